@@ -58,9 +58,9 @@ def daily_scoring(
 
     today = max(due + finished)
     known = _continued(history, feed).where(f"run_date IS NULL OR run_date <= {day(today)}")
-    unfinished = [d for d in arrivals if d <= today and d not in finished]
     if finished:
-        changed = feed.where(f"array_contains({days(unfinished)}, run_date)")
+        is_recent = f"run_date >= {day(min(due))} OR run_date > {day(max(finished))}"
+        changed = feed.where(f"run_date <= {day(today)} AND ({is_recent})")
         known = surroundings(known, changed, MACHINE, MODEL_LOOKBACK)
 
     scored = staged(_score_with_arrivals(staged(keep(known, inputs)), model))
