@@ -4,10 +4,9 @@ import os
 
 import pytest
 
-from tests.fleets import write_awkward_fleet
-from wearwatch.operators import joins, quantiles, slices
+from tests.fleets import write_awkward_fleet, write_empty_fleet
+from tests.support import cut_thinly, pretend_huge
 from wearwatch.session import local_session
-from wearwatch.sources import scratch
 
 
 @pytest.fixture(scope="session")
@@ -41,6 +40,11 @@ def awkward_fleet(tmp_path_factory) -> str:
     return write_awkward_fleet(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def empty_fleet(tmp_path_factory) -> str:
+    return write_empty_fleet(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture(params=["fleet", "awkward_fleet"])
 def any_fleet(request) -> str:
     """The sample fleet as it is, and then the awkward one by the paths for huge tables."""
@@ -51,14 +55,9 @@ def any_fleet(request) -> str:
 
 @pytest.fixture
 def thin_slices(monkeypatch):
-    """Cut even short series into many slices."""
-    monkeypatch.setattr(slices, "MIN_SLICE_ROWS", 24)
-    monkeypatch.setattr(slices, "MARKS_PER_SLICE", 10)
+    cut_thinly(monkeypatch)
 
 
 @pytest.fixture
-def as_if_huge(monkeypatch, thin_slices):
-    """Take the paths meant for huge tables: slices, salted joins, staging and extra passes."""
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", 2)
-    monkeypatch.setattr(scratch, "PINNED_ROWS", 2)
-    monkeypatch.setattr(quantiles, "FANOUT", 8)
+def as_if_huge(monkeypatch):
+    pretend_huge(monkeypatch)

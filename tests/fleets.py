@@ -90,6 +90,13 @@ def deliver_models(folder: Path) -> str:
     return deliver(folder, "saved_medians", medians)
 
 
+def write_empty_fleet(folder: Path) -> str:
+    """Saved models, and no rows in any other table."""
+    for name in (*SCHEMAS, "rig_log"):
+        deliver(folder, name, [])
+    return deliver_models(folder)
+
+
 def write_awkward_fleet(folder: Path) -> str:
     """A fleet with every kind of dirt at a high rate, and a machine with most of the rows.
 

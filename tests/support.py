@@ -1,4 +1,4 @@
-"""Running DuckDB over a data folder, and comparing its tables with Spark's."""
+"""Shrinking size limits, running DuckDB over a data folder, and comparing tables."""
 
 from pathlib import Path
 
@@ -6,8 +6,27 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
+from wearwatch.operators import joins, quantiles, slices
+from wearwatch.sources import scratch
+
+
+def cut_thinly(patch: pytest.MonkeyPatch) -> None:
+    """Cut even short series into many slices."""
+    patch.setattr(slices, "MIN_SLICE_ROWS", 24)
+    patch.setattr(slices, "MARKS_PER_SLICE", 10)
+
+
+def pretend_huge(patch: pytest.MonkeyPatch) -> None:
+    """Take the paths meant for huge tables: slices, salted joins, staging and extra passes."""
+    cut_thinly(patch)
+    patch.setattr(joins, "BROADCAST_ROWS", 2)
+    patch.setattr(scratch, "PINNED_ROWS", 2)
+    patch.setattr(quantiles, "FANOUT", 8)
+    patch.setattr(quantiles, "SMALL_BUCKET", 8)
+
 
 def run_sql(data_dir: str | Path, sql: str, **tables: pa.Table) -> pa.Table:
     """Run a statement with the folder's tables, and any given ones, as views."""

@@ -8,7 +8,7 @@ import pytest
 
 from tests import brute_force
 from tests.fleets import deliver, reading
-from tests.support import assert_same_table, frame, sql_frame, tuples
+from tests.support import assert_same_table, frame, run_sql, sql_frame, tuples
 from wearwatch.plans import classifiers, classifiers_sql, sampling, sketches
 from wearwatch.plans.common_sql import READINGS, RIG_LOG, RIG_SENSORS
 from wearwatch.plans.features_sql import MODEL_MATRIX
@@ -54,6 +54,14 @@ def test_approx_trailing_thresholds(spark, any_fleet):
             assert_rank(recent[row.sensor], row.threshold, 0.85, 0.005)
 
 
+def test_trailing_thresholds_are_refreshed_without_the_old_readings(spark, awkward_fleet, tmp_path):
+    for lot, dates in enumerate(["< DATE '2024-02-20'", "> DATE '2024-02-18'"]):
+        readings = run_sql(awkward_fleet, f"FROM readings WHERE received_at {dates}")
+        data_dir = deliver(tmp_path / str(lot), "readings", readings)
+        refreshed = sketches.approx_trailing_thresholds(spark, data_dir, tmp_path / "out")
+    assert_same_table(refreshed, sketches.approx_trailing_thresholds(spark, awkward_fleet))
+
+
 def test_a_silent_sensor_has_no_trailing_threshold(spark, tmp_path):
     data_dir = deliver(tmp_path, "readings", [reading(1, 0, level=2.5, s1=math.nan)])
     result = sketches.approx_trailing_thresholds(spark, data_dir).where("sensor <= 's2'")

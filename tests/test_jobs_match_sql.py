@@ -1,8 +1,10 @@
 """Every job whose result SQL can state returns exactly that result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_same_table, pretend_huge, run_sql
 from wearwatch.plans import (
     baselines,
     baselines_sql,
@@ -93,15 +95,21 @@ DEFINITIONS = {
     watches.stream_daily_metrics: watches_sql.DAILY_METRICS,
 }
 
-every_job = pytest.mark.parametrize("job", DEFINITIONS, ids=lambda job: job.__name__)
-
 
-@every_job
-def test_on_the_sample_fleet(spark, fleet, job):
-    assert_same_table(job(spark, fleet), run_sql(fleet, DEFINITIONS[job]))
+@pytest.fixture(scope="module", params=["fleet", "awkward_fleet", "empty_fleet"])
+def started(request, spark):
+    """A data folder, and the selected jobs running on it side by side."""
+    data_dir = request.getfixturevalue(request.param)
+    cases = (item.callspec.params for item in request.session.items if item.module is request.module)
+    jobs = [case["job"] for case in cases if case["started"] == request.param]
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        if request.param == "awkward_fleet":
+            pretend_huge(patch)
+        yield data_dir, {job: pool.submit(lambda j: j(spark, data_dir).toArrow(), job) for job in jobs}
+        pool.shutdown(cancel_futures=True)
 
 
-@every_job
-@pytest.mark.usefixtures("as_if_huge")
-def test_on_dirty_skewed_rows_by_the_paths_for_huge_tables(spark, awkward_fleet, job):
-    assert_same_table(job(spark, awkward_fleet), run_sql(awkward_fleet, DEFINITIONS[job]))
+@pytest.mark.parametrize("job", DEFINITIONS, ids=lambda job: job.__name__)
+def test_job_matches_its_sql(started, job):
+    data_dir, results = started
+    assert_same_table(results[job].result(), run_sql(data_dir, DEFINITIONS[job]))

@@ -27,6 +27,7 @@ FRACTIONS = (0.0, 0.25, 0.5, 0.85, 1.0)
 @pytest.mark.parametrize("fanout", [quantiles.FANOUT, 16])
 def test_quantiles_are_exact(spark, monkeypatch, fanout):
     monkeypatch.setattr(quantiles, "FANOUT", fanout)
+    monkeypatch.setattr(quantiles, "SMALL_BUCKET", fanout)
     rows = [{"name": name, "value": v} for name, own in GROUPS.items() for v in [*own, None]]
     values = spark.createDataFrame(pa.Table.from_pylist([*rows, {"name": "none", "value": None}]))
     positions = [*map(interpolated, FRACTIONS), nearest_rank(3, 10)]

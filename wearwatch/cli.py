@@ -28,7 +28,6 @@ from wearwatch.plans import (
     workbooks,
 )
 from wearwatch.session import LARGE_STATE_SETTINGS, get_session
-from wearwatch.sources.tables import write_table
 from wearwatch.streaming import landing, model_update, series, watches
 from wearwatch.streaming.feeds import Pace
 
@@ -73,7 +72,7 @@ def build_parser() -> argparse.ArgumentParser:
         text = inspect.getdoc(function).replace("``", "")
         summary = text.partition("\n")[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=text)
-        command.add_argument("--result", metavar="PATH", help="also write the result as Parquet")
+        command.add_argument("--result", metavar="PATH", help="a new folder to write the result to")
         for option, parameter in _parameters(function, required=False).items():
             if parse := _OPTION_PARSERS.get(parameter.annotation):
                 flag = "--" + option.replace("_", "-")
@@ -107,7 +106,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     else:
         log = workbooks.workbook_ingest(spark, source, options["out_dir"])
         result = tasks.task(name)(log, **options | {"series": tasks.WORKBOOK})
-    (write_table(result, result_path) if result_path else result).show(truncate=40)
+    if result_path:
+        result.write.parquet(result_path)
+        result = spark.read.parquet(result_path)
+    result.show(truncate=40)
 
 
 def _parameters(function: Callable, required: bool) -> dict[str, inspect.Parameter]:

@@ -1,31 +1,37 @@
 """One failure model per machine.
 
-Most logs are short, and each of those is fitted inside a single task. The few that are too long
-for that are fitted by the whole cluster, all in the same passes.
+Most logs are short, and a task fits thousands of those side by side. The few that are too long
+for one task are fitted by the whole cluster, all in the same passes.
 """
 
+import sys
+
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
-from wearwatch.columns import MACHINE, MODEL_FEATURES, MODEL_TERMS, PRESETS, Layout
+from wearwatch.columns import MACHINE, MODEL_TERMS, Layout
 from wearwatch.learning import newton
+from wearwatch.learning.passes import as_lists
 from wearwatch.learning.training_set import Setting, training_set
 from wearwatch.operators.baselines import HAS_PRESETS, GroupBaselines, with_own_baselines
-from wearwatch.operators.features import essentials, matrix_rows
+from wearwatch.operators.features import IS_USABLE, essentials, matrix_rows, model_inputs
 from wearwatch.operators.frames import aggregate, derive
 from wearwatch.operators.series import series_features
 from wearwatch.operators.slices import Slices
 from wearwatch.sources.scratch import staged
 from wearwatch.sources.tables import small_table
 
-_FITS = (
-    "equipment_id bigint, n_rows bigint, n_positive bigint, means array<double>, "
-    "scales array<double>, intercept double, coefs array<double>, objective double"
+# Tasks carry this module's code with them, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_MODEL = (
+    "means array<double>, scales array<double>, intercept double, coefs array<double>, "
+    "objective double"
 )
-_NO_MODEL = (None,) * 5
+_HAS_BOTH_CLASSES = "n_positive > 0 AND n_positive < n_rows"
 
 
 def fit_machine_models(readings: DataFrame, setting: Setting) -> DataFrame:
@@ -33,70 +39,84 @@ def fit_machine_models(readings: DataFrame, setting: Setting) -> DataFrame:
     layout = Layout.infer(readings)
     series = staged(series_features(essentials(readings, layout), layout))
     short, long = Slices.plan(series, MACHINE).split_by_length(series)
-
-    features = staged(_compact(with_own_baselines(short, layout.sensors, "equipment_id")))
-    fits = _fit_within_tasks(matrix_rows(features, MACHINE), setting)
+    models = _fit_within_tasks(with_own_baselines(short, layout.sensors, "equipment_id"), setting)
     if long is not None:
-        long = _compact(GroupBaselines.fit(long, layout.sensors, "equipment_id").apply(long))
-        fits = fits.unionByName(_fit_across_tasks(matrix_rows(long, MACHINE), setting))
-        features = features.unionByName(long)
-
-    models = _baselines(features).join(fits, list(MACHINE), "left")
-    status = "IF(intercept IS NULL, 'skipped', 'fitted')"
-    return derive(models.fillna(0, ["n_rows", "n_positive"]), status=status)
-
-
-def _compact(features: DataFrame) -> DataFrame:
-    statistics = ("thresholds", "median_sum_of_variables", "median_sum_of_variables_preset")
-    return features.selectExpr(*MACHINE, *PRESETS, *statistics, *MODEL_FEATURES, "verge_of_failing")
+        features = GroupBaselines.fit(long, layout.sensors, "equipment_id").apply(long)
+        models = models.unionByName(_fit_across_tasks(features, setting))
+    return derive(models, status=f"IF({_HAS_BOTH_CLASSES}, 'fitted', 'skipped')")
 
 
-def _baselines(features: DataFrame) -> DataFrame:
+def _per_machine(features: DataFrame, **others: str) -> DataFrame:
     mode = "struct(preset_1, preset_2, median_sum_of_variables_preset AS median_sum)"
-    modes = features.selectExpr(
-        *MACHINE,
-        "thresholds",
-        "median_sum_of_variables AS median_sum",
-        f"IF({HAS_PRESETS}, {mode}, NULL) AS mode",
-    ).distinct()
-    machine = [*MACHINE, "thresholds", "median_sum"]
-    return aggregate(modes, machine, preset_medians="sort_array(collect_list(mode))")
-
-
-def _fit_within_tasks(matrix: DataFrame, setting: Setting) -> DataFrame:
-    schema = to_arrow_schema(StructType.fromDDL(_FITS))
-    l1, l2 = (weights[None] for weights in setting.penalty_weights())
-    c, class_weights = setting.c, np.array(setting.class_weights)
-
-    def fit_machine(rows: pa.Table) -> pa.Table:
-        labels, model = rows["label"].to_numpy(), _NO_MODEL
-        if 0 < labels.sum() < len(labels):
-            features = np.column_stack([rows[name].to_numpy() for name in MODEL_FEATURES])
-            means = features.mean(axis=0)
-            scales = newton.scaling(means, features.var(axis=0))
-            x = newton.design(features, means, scales)
-
-            def expand(_, coefs: np.ndarray):
-                sums = newton.loss_sums(x, labels, coefs, class_weights[labels])
-                return newton.Expansion.unpack(sums, len(MODEL_TERMS))
-
-            coefs, loss = newton.minimise(expand, l1, l2, np.zeros_like(l1))
-            objective = c * (loss + newton.penalty(coefs, l1, l2))
-            model = (means, scales, coefs[0, 0], coefs[0, 1:], objective[0])
-        values = (rows["equipment_id"][0].as_py(), len(labels), labels.sum(), *model)
-        return pa.Table.from_pylist([dict(zip(schema.names, values, strict=True))], schema)
-
-    return matrix.groupBy(*MACHINE).applyInArrow(fit_machine, _FITS)
-
-
-def _fit_across_tasks(matrix: DataFrame, setting: Setting) -> DataFrame:
-    with training_set(matrix, part="equipment_id") as data:
-        samples = {machine: data.sample([machine]) for machine in data.parts}
-        fits = data.fit(list(samples.values()), [setting])
-    rows = []
-    for i, (machine, sample) in enumerate(samples.items()):
-        scaler, coefs = sample.scaler, fits.coefs[i, 0]
-        model = (scaler.means, scaler.scales, coefs[0], coefs[1:], fits.objective[i, 0])
-        counts = (machine, sample.n_rows, sample.n_positive)
-        rows.append((*counts, *(model if sample.has_both_classes else _NO_MODEL)))
-    return small_table(matrix.sparkSession, rows, _FITS)
+    return aggregate(
+        features,
+        MACHINE,
+        thresholds="any_value(thresholds)",
+        median_sum="any_value(median_sum_of_variables)",
+        preset_medians=f"sort_array(collect_set(IF({HAS_PRESETS}, {mode}, NULL)))",
+        n_rows=f"count_if({IS_USABLE})",
+        n_positive=f"count_if({IS_USABLE} AND verge_of_failing = 1)",
+        **others,
+    )
+
+
+def _fit_within_tasks(features: DataFrame, setting: Setting) -> DataFrame:
+    """Fit machines whose logs are known to be short, each gathered into one row."""
+    example = f"struct(verge_of_failing, {', '.join(model_inputs())})"
+    machines = _per_machine(features, log=f"collect_list(IF({IS_USABLE}, {example}, NULL))")
+    numbers = (setting.c, np.array(setting.class_weights), *setting.penalty_weights())
+
+    @F.arrow_udf(_MODEL)
+    def fit(logs: pa.Array) -> pa.Array:
+        return _fit_logs(logs, *numbers)
+
+    fitted = machines.withColumn("model", fit(F.expr(f"IF({_HAS_BOTH_CLASSES}, log, NULL)")))
+    return fitted.selectExpr("* EXCEPT (log, model)", "model.*")
+
+
+def _fit_logs(
+    logs: pa.ListArray, c: float, class_weights: np.ndarray, l1: np.ndarray, l2: np.ndarray
+) -> pa.StructArray:
+    """The model of each log; null for a null log."""
+    sizes = logs.value_lengths().drop_null().to_numpy()
+    labels, *columns = (column.to_numpy() for column in logs.flatten().flatten())
+    features = np.stack(columns)
+    means, variances = newton.group_moments(features, sizes)
+    scales = newton.scaling(means, variances)
+    x = newton.design(features, means.repeat(sizes, axis=1), scales.repeat(sizes, axis=1))
+
+    def expand(models: np.ndarray, coefs: np.ndarray) -> newton.Expansion:
+        rows = np.isin(np.arange(len(sizes)), models).repeat(sizes)
+        weights = class_weights[labels[rows]]
+        sums = newton.own_loss_sums(x[:, rows], labels[rows], weights, sizes[models], coefs)
+        return newton.Expansion.unpack(sums, len(MODEL_TERMS))
+
+    start = np.zeros((len(sizes), len(MODEL_TERMS)))
+    coefs, loss = newton.minimise(expand, start + l1, start + l2, start)
+    models = pa.record_batch(
+        {
+            "means": as_lists(means.T),
+            "scales": as_lists(scales.T),
+            "intercept": coefs[:, 0],
+            "coefs": as_lists(coefs[:, 1:]),
+            "objective": c * (loss + newton.penalty(coefs, l1, l2)),
+        }
+    )
+    present = logs.is_valid().to_numpy(zero_copy_only=False)
+    return models.to_struct_array().take(pa.array(np.cumsum(present) - 1, mask=~present))
+
+
+def _fit_across_tasks(features: DataFrame, setting: Setting) -> DataFrame:
+    """Fit a few machines with long logs."""
+    with training_set(matrix_rows(features, MACHINE), part="equipment_id") as data:
+        machines = [machine for machine in data.parts if data.sample([machine]).has_both_classes]
+        samples = [data.sample([machine]) for machine in machines]
+        fits = data.fit(samples, [setting])
+    rows = [
+        (machine, sample.scaler.means, sample.scaler.scales, coefs[0], coefs[1:], objective)
+        for machine, sample, (coefs,), (objective,) in zip(
+            machines, samples, fits.coefs, fits.objective, strict=True
+        )
+    ]
+    models = small_table(data.spark, rows, f"equipment_id bigint, {_MODEL}")
+    return _per_machine(features).join(models, list(MACHINE), "left")

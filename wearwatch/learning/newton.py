@@ -2,12 +2,14 @@
 
 With seven features, a model's loss, gradient and Hessian are 45 numbers that add up over rows.
 So one pass over the data can advance thousands of models by a Newton step, and a handful of
-passes fits them all. Coefficient vectors here start with the intercept.
+passes fits them all. Coefficient vectors start with the intercept. Data arrays have one line per
+feature, so that each feature is contiguous in memory.
 """
 
 import logging
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -22,9 +24,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 TOLERANCE = 2e-3
 MAX_PASSES = 100
 
-# Rows and models per tile, small enough for the temporaries to stay in the processor's cache.
-_TILE_ROWS = 512
-_TILE_MODELS = 64
+# The most rows, and rows times models, in one tile. This keeps temporaries in the processor's cache.
+_TILE_ROWS = 1_024
+_TILE_CELLS = 32_768
 
 
 class Expansion(NamedTuple):
@@ -50,9 +52,13 @@ class Solution(NamedTuple):
     loss: np.ndarray
 
 
-def design(features: np.ndarray, means: np.ndarray, scales: np.ndarray) -> np.ndarray:
-    """Z-scored features behind a column of ones."""
-    return np.column_stack([np.ones(len(features)), (features - means) / scales])
+def group_moments(features: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each feature's mean and variance in consecutive groups of rows; exact for equal values."""
+    starts = np.cumsum(sizes) - sizes
+    offsets = features - np.repeat(features[:, starts], sizes, axis=1)
+    shifts = np.add.reduceat(offsets, starts, axis=1) / sizes
+    deviations = offsets - np.repeat(shifts, sizes, axis=1)
+    return features[:, starts] + shifts, np.add.reduceat(deviations**2, starts, axis=1) / sizes
 
 
 def scaling(means: np.ndarray, variances: np.ndarray) -> np.ndarray:
@@ -61,43 +67,50 @@ def scaling(means: np.ndarray, variances: np.ndarray) -> np.ndarray:
     return np.where(deviations > 1e-13 * np.abs(means), deviations, 1.0)
 
 
-def loss_sums(x: np.ndarray, labels: np.ndarray | int, coefs: np.ndarray, weights=None):
-    """Per model: log loss, gradient and upper Hessian triangle, summed over the rows of ``x``."""
-    width = x.shape[1]
+def design(features: np.ndarray, means: np.ndarray, scales: np.ndarray) -> np.ndarray:
+    """A line of ones, and then the z-scored features."""
+    x = np.ones((len(features) + 1, features.shape[1]))
+    np.subtract(features, means, out=x[1:])
+    x[1:] /= scales
+    return x
+
+
+def loss_sums(x: np.ndarray, label: int, coefs: np.ndarray) -> np.ndarray:
+    """Per model: log loss, gradient and upper Hessian triangle, summed over rows of one label."""
+    width = len(x)
     upper, lower = np.triu_indices(width)
     sums = np.zeros((len(coefs), 1 + width + len(upper)))
-    # With the sign flipped for class 1, every row's loss is log(1 + exp(x . coefs)).
-    signed = x * np.reshape(1 - 2 * labels, (-1, 1))
-    weights = np.ones(len(x)) if weights is None else weights
-    for first in range(0, len(x), _TILE_ROWS):
-        tile, weight = signed[first : first + _TILE_ROWS], weights[first : first + _TILE_ROWS]
-        weighted = tile * weight[:, None]
-        products = weighted[:, upper] * tile[:, lower]
-        for start in range(0, len(coefs), _TILE_MODELS):
-            models = slice(start, start + _TILE_MODELS)
-            against = coefs[models] @ tile.T
-            if against.max() > 700:
-                sums[models, 0] += np.maximum(against - 700, 0) @ weight
-                np.minimum(against, 700, out=against)
-            odds = np.exp(against, out=against)
-            right = np.reciprocal(odds + 1)
-            wrong = np.multiply(odds, right, out=odds)
-            sums[models, 1 : 1 + width] += wrong @ weighted
-            sums[models, 1 + width :] += np.multiply(wrong, right, out=wrong) @ products
-            sums[models, 0] -= np.log(right, out=right) @ weight
+    for tile, groups in _tiles(x * (1 - 2 * label), len(coefs)):
+        products = tile[upper] * tile[lower]
+        for models in groups:
+            loss, slope, curvature = _row_terms(coefs[models] @ tile)
+            sums[models, 0] += loss.sum(axis=1)
+            sums[models, 1 : 1 + width] += slope @ tile.T
+            sums[models, 1 + width :] += curvature @ products.T
     return sums
 
 
+def own_loss_sums(
+    x: np.ndarray, labels: np.ndarray, weights: np.ndarray, sizes: np.ndarray, coefs: np.ndarray
+) -> np.ndarray:
+    """Like ``loss_sums``, where each model has its own consecutive group of weighted rows."""
+    upper, lower = np.triu_indices(len(x))
+    signed = x * (1 - 2 * labels)
+    loss, slope, curvature = _row_terms(np.sum(np.repeat(coefs.T, sizes, axis=1) * signed, axis=0))
+    bent, starts = weights * curvature * x, np.cumsum(sizes) - sizes
+    products = (bent[i] * x[j] for i, j in zip(upper, lower, strict=True))
+    terms = chain([weights * loss], weights * slope * signed, products)
+    return np.column_stack([np.add.reduceat(term, starts) for term in terms])
+
+
 def confusion_sums(x: np.ndarray, label: int, coefs: np.ndarray) -> np.ndarray:
-    """Per model: tn, fp, fn and tp among the rows of ``x``, which all have one label."""
+    """Per model: tn, fp, fn and tp among rows of one label."""
     sums = np.zeros((len(coefs), 4))
-    for first in range(0, len(x), 4 * _TILE_ROWS):
-        tile = x[first : first + 4 * _TILE_ROWS].T
-        for start in range(0, len(coefs), _TILE_MODELS):
-            models = slice(start, start + _TILE_MODELS)
+    for tile, groups in _tiles(x, len(coefs)):
+        for models in groups:
             alarms = np.packbits(coefs[models] @ tile > 0, axis=1)
             sums[models, 2 * label + 1] += np.bitwise_count(alarms).sum(axis=1)
-    sums[:, 2 * label] = len(x) - sums[:, 2 * label + 1]
+    sums[:, 2 * label] = x.shape[1] - sums[:, 2 * label + 1]
     return sums
 
 
@@ -115,12 +128,12 @@ def minimise(
 ) -> Solution:
     """Minimise loss plus penalty for each row of ``start``, by damped proximal Newton steps.
 
-    ``expand(models, coefs)`` measures the numbered models at the given coefficients, in one pass
-    over the data. Models drop out as they converge. They are measured on a lattice much finer
+    ``expand(models, coefs)`` measures the models with those ascending numbers, in one pass over
+    the data. Models drop out as they converge. They are measured on a lattice finer
     than the tolerance, so near-identical models ask for the very same point and share the work.
     The larger the data, the more of a search's models coincide.
     """
-    pitch = tolerance / 16
+    pitch = tolerance / 4
     coefs, trial = start.copy(), start.copy()
     loss, lowest = np.zeros(len(start)), np.full(len(start), np.inf)
     models = np.arange(len(start))
@@ -130,7 +143,7 @@ def minimise(
         point = np.rint(trial[models] / pitch) * pitch
         here = expand(models, point)
         objective = here.loss + penalty(point, l1[models], l2[models])
-        lattice_noise = here.hessian[:, 0, 0] * (4 * pitch) ** 2
+        lattice_noise = here.hessian[:, 0, 0] * (2 * pitch) ** 2
         better = objective <= lowest[models] + lattice_noise
 
         overshot = models[~better]
@@ -148,12 +161,32 @@ def minimise(
         coefs[moving] = np.where(settled[:, None], trial[moving], point)
         loss[moving] = here.loss + np.where(settled, gain, 0)
         lowest[moving] = objective[better]
-        models = np.concatenate([moving[~settled], retrying])
+        models = np.union1d(moving[~settled], retrying)
     if models.size:
         logger.warning("%d models did not converge in %d passes", models.size, MAX_PASSES)
     return Solution(coefs, loss)
 
 
+def _tiles(x: np.ndarray, n_models: int) -> Iterator[tuple[np.ndarray, list[slice]]]:
+    """The rows in pieces, each with the groups in which to go through the models."""
+    for first in range(0, x.shape[1], _TILE_ROWS):
+        tile = np.ascontiguousarray(x[:, first : first + _TILE_ROWS])
+        size = _TILE_CELLS // max(tile.shape[1], 32)
+        yield tile, [slice(start, start + size) for start in range(0, n_models, size)]
+
+
+def _row_terms(against: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The log loss and its two derivatives, given the margins against each row's true class."""
+    # Beyond this margin exp() would overflow, and the loss grows one for one.
+    excess = np.maximum(against - 700, 0) if against.max() > 700 else None
+    odds = np.exp(against if excess is None else against - excess, out=against)
+    total = odds + 1
+    right = np.reciprocal(total)
+    wrong = np.multiply(odds, right, out=odds)
+    loss = np.log(total, out=total)
+    return loss if excess is None else loss + excess, wrong, np.multiply(wrong, right, out=right)
+
+
 def _quadratic_minimum(
     here: Expansion, point: np.ndarray, l1: np.ndarray, l2: np.ndarray
 ) -> np.ndarray:

@@ -1,8 +1,13 @@
-"""One Spark pass over the model matrix, on behalf of many models."""
+"""The model matrix as blocks of numbers, and Spark passes over them on behalf of many models.
+
+Handing single rows to Python costs several times what a fit does with them. So the matrix is
+converted once into blocks, each a row of the DataFrame that holds a dense array.
+"""
 
 import sys
 from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
 from functools import partial
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -11,12 +16,15 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-from wearwatch.learning.newton import design
+from wearwatch.learning.newton import design, group_moments
 from wearwatch.operators.frames import aggregate
 
 # Tasks carry this module's code with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# How many Arrow batches, of 10,000 rows by default, are sorted into blocks together.
+BATCHES_PER_LOT = 8
+
 # If all tasks together return more numbers than this, Spark adds them up before they are fetched.
 FETCHED_NUMBERS = 16_000_000
 
@@ -32,25 +40,40 @@ class Audience(NamedTuple):
 
 
 class Requests(NamedTuple):
-    """What to measure. Entry ``i`` of the three arrays describes model ``i``."""
+    """What to measure. Model ``i`` has the coefficients ``points[point_of[i]]``."""
 
     audiences: Mapping[Hashable, Sequence[Audience]]
-    samples: np.ndarray
-    coefs: np.ndarray
+    sample_of: np.ndarray
     class_weights: np.ndarray
+    points: np.ndarray
+    point_of: np.ndarray
 
 
-def sum_over_rows(rows: DataFrame, kernel: Kernel, requests: Requests) -> np.ndarray:
-    """For each model, ``kernel`` summed over the rows of its sample and weighted by class.
+def pack(rows: DataFrame) -> DataFrame:
+    """Turn rows of ``part``, ``label`` and features into blocks that share a part and a label.
 
-    ``rows`` has ``part``, ``label`` and then the features, and is sorted by the first two within
-    its partitions. Only the sums leave the executors.
+    Each block has its ``n_rows``, the ``means`` and ``variances`` of its features, and the
+    ``features`` themselves as bytes, one feature after the other.
     """
-    n_models, n_coefs = requests.coefs.shape
-    width = kernel(np.empty((0, n_coefs)), 0, requests.coefs[:1]).shape[1]
+    schema = (
+        f"part {dict(rows.dtypes)['part']}, label int, n_rows bigint, means array<double>, "
+        "variances array<double>, features binary"
+    )
+    return rows.mapInArrow(_pack_partition, schema)
+
+
+def sum_over_blocks(
+    blocks: DataFrame, n_tasks: int, kernel: Kernel, requests: Requests
+) -> np.ndarray:
+    """For each model, ``kernel`` summed over the blocks of its sample and weighted by class.
+
+    Only the sums leave the executors.
+    """
+    n_models, n_terms = len(requests.point_of), requests.points.shape[1]
+    width = kernel(np.empty((n_terms, 0)), 0, requests.points[:1]).shape[1]
     task = partial(_sum_partition, kernel, requests, width)
-    partials = rows.mapInArrow(task, "model bigint, sums array<double>")
-    if rows.rdd.getNumPartitions() * n_models * width > FETCHED_NUMBERS:
+    partials = blocks.coalesce(n_tasks).mapInArrow(task, "model bigint, sums array<double>")
+    if n_tasks * n_models * width > FETCHED_NUMBERS:
         added = ", ".join(f"sum(sums[{i}])" for i in range(width))
         partials = aggregate(partials, ["model"], sums=f"array({added})")
     fetched = partials.toArrow()
@@ -60,31 +83,45 @@ def sum_over_rows(rows: DataFrame, kernel: Kernel, requests: Requests) -> np.nda
     return totals
 
 
+def as_lists(matrix: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as an Arrow column of arrays."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def _pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for lot in batched(batches, BATCHES_PER_LOT):
+        part, label, *columns = (c.combine_chunks() for c in pa.Table.from_batches(lot).columns)
+        block_of = 2 * part.dictionary_encode().indices.to_numpy() + label.to_numpy()
+        order = np.argsort(block_of, kind="stable")
+        starts = np.flatnonzero(np.diff(block_of[order], prepend=-1))
+        features = np.stack([column.to_numpy()[order] for column in columns])
+        sizes = np.diff(starts, append=len(order))
+        means, variances = group_moments(features, sizes)
+        yield pa.record_batch(
+            {
+                "part": part.take(order[starts]),
+                "label": label.take(order[starts]),
+                "n_rows": sizes,
+                "means": as_lists(means.T),
+                "variances": as_lists(variances.T),
+                "features": [block.tobytes() for block in np.split(features, starts[1:], axis=1)],
+            }
+        )
+
+
 def _sum_partition(
     kernel: Kernel, requests: Requests, width: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    points, point_of = np.unique(requests.coefs, axis=0, return_inverse=True)
-    totals = np.zeros((len(point_of), width))
-    for part, label, features in _blocks(batches):
-        for audience in requests.audiences.get(part, ()):
-            models = np.flatnonzero(np.isin(requests.samples, audience.samples))
+    totals = np.zeros((len(requests.point_of), width))
+    for block in (block for batch in batches for block in batch.to_pylist()):
+        label, features = block["label"], np.frombuffer(block["features"])
+        for audience in requests.audiences.get(block["part"], ()):
+            models = np.flatnonzero(np.isin(requests.sample_of, audience.samples))
             if models.size:
-                asked, answer_of = np.unique(point_of[models], return_inverse=True)
-                x = design(features, audience.means, audience.scales)
-                sums = kernel(x, label, points[asked])
+                asked, answer_of = np.unique(requests.point_of[models], return_inverse=True)
+                x = design(features.reshape(-1, block["n_rows"]), audience.means, audience.scales)
+                sums = kernel(x, label, requests.points[asked])
                 totals[models] += requests.class_weights[models, label, None] * sums[answer_of]
     models = np.flatnonzero(totals.any(axis=1))
-    offsets = np.arange(len(models) + 1, dtype=np.int32) * width
-    sums = pa.ListArray.from_arrays(offsets, totals[models].ravel())
-    yield pa.record_batch({"model": models, "sums": sums})
-
-
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Hashable, int, np.ndarray]]:
-    """The stretches of rows that share a part and a label."""
-    for batch in batches:
-        parts = batch["part"].dictionary_encode().indices.to_numpy()
-        labels = batch["label"].to_numpy()
-        features = np.column_stack([column.to_numpy() for column in batch.columns[2:]])
-        starts = np.flatnonzero(np.diff(2 * parts + labels, prepend=-1))
-        for start, block in zip(starts, np.split(features, starts[1:]), strict=True):
-            yield batch["part"][start].as_py(), int(labels[start]), block
+    yield pa.record_batch({"model": models, "sums": as_lists(totals[models])})

@@ -2,6 +2,7 @@
 
 from collections.abc import Hashable, Iterable
 from dataclasses import dataclass
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -25,16 +26,23 @@ class Scaler:
     @classmethod
     def fit(cls, matrix: DataFrame) -> "Scaler | None":
         """The scaler of model matrix rows, or ``None`` if there are none."""
-        moments = part_moments(derive(matrix, part="0"))
-        return moments[0].scaler() if moments else None
+        means = ", ".join(f"avg({name})" for name in MODEL_FEATURES)
+        variances = ", ".join(f"var_pop({name})" for name in MODEL_FEATURES)
+        row = aggregate(matrix, [], means=f"array({means})", variances=f"array({variances})").first()
+        return None if row.means[0] is None else cls.of(*map(np.array, row))
+
+    @classmethod
+    def of(cls, means: np.ndarray, variances: np.ndarray) -> "Scaler":
+        """The scaler for given moments. A constant feature gets scale 1, and so becomes 0."""
+        return cls(tuple(means.tolist()), tuple(scaling(means, variances).tolist()))
 
     def apply(self, matrix: DataFrame) -> DataFrame:
         """Replace the features by their z-scores."""
-        columns = zip(MODEL_FEATURES, self.means, self.scales, strict=True)
-        return derive(
-            matrix,
-            **{name: f"({name} - {double(mean)}) / {double(scale)}" for name, mean, scale in columns},
-        )
+        scores = {
+            name: f"({name} - {double(mean)}) / {double(scale)}"
+            for name, mean, scale in zip(MODEL_FEATURES, self.means, self.scales, strict=True)
+        }
+        return derive(matrix, **scores)
 
 
 class Moments(NamedTuple):
@@ -56,28 +64,33 @@ class Moments(NamedTuple):
         variance = np.average(variances + (means - mean) ** 2, axis=0, weights=sizes)
         return cls(int(sizes.sum()), int(positives.sum()), mean, variance)
 
-    def scaler(self) -> Scaler:
-        """The scaler of these rows. A constant feature gets scale 1, and so becomes 0."""
-        scales = scaling(self.means, self.variances)
-        return Scaler(tuple(self.means.tolist()), tuple(scales.tolist()))
-
-
-def part_moments(matrix: DataFrame) -> dict[Hashable, Moments]:
-    """The moments of each ``part`` of a model matrix. Refuses labels other than 0 and 1."""
-    parts = aggregate(
-        matrix,
-        ["part"],
-        n_rows="count(*)",
-        n_positive="count_if(label = 1)",
-        n_negative="count_if(label = 0)",
-        means=f"array({', '.join(f'avg({name})' for name in MODEL_FEATURES)})",
-        variances=f"array({', '.join(f'var_pop({name})' for name in MODEL_FEATURES)})",
-    ).take(MAX_PARTS + 1)
-    if len(parts) > MAX_PARTS:
+
+def part_moments(blocks: DataFrame) -> dict[Hashable, Moments]:
+    """The moments of each ``part`` of a packed matrix. Refuses labels other than 0 and 1."""
+    entries = blocks.selectExpr("part", "label", "n_rows", "variances", "posexplode(means) AS (i, m)")
+    mean = "(sum(n_rows * m) / sum(n_rows))"
+    between = f"sum(n_rows * m * m) / sum(n_rows) - {mean} * {mean}"
+    # Holding both within the spread of the blocks' means keeps a constant feature exact.
+    rows = aggregate(
+        entries,
+        ["part", "i"],
+        n_rows="sum(n_rows)",
+        n_positive="sum(IF(label = 1, n_rows, 0))",
+        is_binary="bool_and(label IN (0, 1))",
+        mean=f"greatest(min(m), least(max(m), {mean}))",
+        within="sum(n_rows * variances[i]) / sum(n_rows)",
+        between=f"greatest(0, least(pow(max(m) - min(m), 2), {between}))",
+    ).take(MAX_PARTS * len(MODEL_FEATURES) + 1)
+    if len(rows) > MAX_PARTS * len(MODEL_FEATURES):
         raise ValueError(f"cannot train on more than {MAX_PARTS} parts at once")
-    if any(part.n_rows != part.n_positive + part.n_negative for part in parts):
+    if not all(row.is_binary for row in rows):
         raise ValueError("training needs exactly two classes, but there are labels besides 0 and 1")
     return {
-        part.part: Moments(part.n_rows, part.n_positive, *np.array([part.means, part.variances]))
-        for part in sorted(parts)
+        features[0].part: Moments(
+            features[0].n_rows,
+            features[0].n_positive,
+            np.array([feature.mean for feature in features]),
+            np.array([feature.within + feature.between for feature in features]),
+        )
+        for features in batched(sorted(rows), len(MODEL_FEATURES))
     }

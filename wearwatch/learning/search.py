@@ -72,7 +72,7 @@ class NestedSearch:
     def __init__(self, data: TrainingSet, folder: str, candidates: Sequence[Candidate] = CANDIDATES):
         self.data, self.candidates = data, candidates
         self.everything = data.sample().require_both_classes()
-        self.spark = data.rows.sparkSession
+        self.spark = data.spark
         self.results = UpsertTable(
             self.spark, folder, _FOLD_RESULTS, ["search_id", "candidate_no", "outer_fold"]
         )

@@ -1,5 +1,6 @@
 """Distributed fitting of class-weighted, penalised logistic regressions."""
 
+import logging
 from collections import defaultdict
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -11,15 +12,17 @@ from pyspark.sql import DataFrame
 
 from wearwatch.columns import MODEL_FEATURES, MODEL_TERMS
 from wearwatch.learning import newton
-from wearwatch.learning.passes import Audience, Requests, sum_over_rows
+from wearwatch.learning.passes import Audience, Kernel, Requests, pack, sum_over_blocks
 from wearwatch.learning.scaling import Moments, Scaler, part_moments
 from wearwatch.sources.scratch import cached
 
+logger = logging.getLogger(__name__)
+
 PENALTIES = ("l1", "l2")
 
 # A pass uses every core, unless that would leave its tasks fewer or more rows than this.
 MIN_TASK_ROWS = 1_000
-MAX_TASK_ROWS = 2_000_000
+MAX_TASK_ROWS = 4_000_000
 
 # The intercept of a model that has seen one class only, and so always predicts it.
 _CERTAIN = 50.0
@@ -105,12 +108,13 @@ class TrainingSet:
     Any number of models, each on its own choice of parts, are fitted in the same few passes.
     """
 
-    def __init__(self, rows: DataFrame):
-        self.moments = part_moments(rows)
+    def __init__(self, blocks: DataFrame):
+        self.spark = blocks.sparkSession
+        self.moments = part_moments(blocks)
+        self._blocks = blocks.drop("means", "variances")
         n_rows = sum(part.n_rows for part in self.moments.values())
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        tasks = max(1, min(cores, n_rows // MIN_TASK_ROWS), n_rows // MAX_TASK_ROWS)
-        self.rows = rows.coalesce(tasks)
+        cores = self.spark.sparkContext.defaultParallelism
+        self._n_tasks = max(1, min(cores, n_rows // MIN_TASK_ROWS), n_rows // MAX_TASK_ROWS)
 
     @property
     def parts(self) -> list[Hashable]:
@@ -123,7 +127,7 @@ class TrainingSet:
         """Some parts, or all. Unless given a scaler, they are scaled by their own moments."""
         chosen = sorted(self.moments if parts is None else self.moments.keys() & parts)
         moments = Moments.merged(self.moments[part] for part in chosen)
-        scaler = scaler or moments.scaler()
+        scaler = scaler or Scaler.of(moments.means, moments.variances)
         return Sample(frozenset(chosen), scaler, moments.n_rows, moments.n_positive)
 
     def fit(
@@ -139,7 +143,8 @@ class TrainingSet:
         """
         shape, width = (len(samples), len(settings)), len(MODEL_TERMS)
         coefs, loss = np.zeros((*shape, width)), np.zeros(shape)
-        coefs[:, :, 0] = np.reshape([_CERTAIN if s.n_positive else -_CERTAIN for s in samples], (-1, 1))
+        for own, sample in zip(coefs, samples, strict=True):
+            own[:, 0] = _CERTAIN if sample.n_positive else -_CERTAIN
 
         learnable = np.array([sample.has_both_classes for sample in samples], dtype=bool)
         sample_of, setting_of = np.nonzero(np.broadcast_to(learnable[:, None], shape))
@@ -160,11 +165,10 @@ class TrainingSet:
         self, samples: Sequence[Sample], sample_of: np.ndarray, class_weights: np.ndarray
     ) -> Callable[[np.ndarray, np.ndarray], newton.Expansion]:
         """The callback of ``newton.minimise``, where model ``i`` uses ``samples[sample_of[i]]``."""
-        audiences = _audiences(samples)
 
         def expand(models: np.ndarray, coefs: np.ndarray) -> newton.Expansion:
-            requests = Requests(audiences, sample_of[models], coefs, class_weights[models])
-            sums = sum_over_rows(self.rows, newton.loss_sums, requests)
+            chosen = sample_of[models], class_weights[models]
+            sums = self._pass(newton.loss_sums, samples, *chosen, coefs)
             return newton.Expansion.unpack(sums, len(MODEL_TERMS))
 
         return expand
@@ -173,19 +177,31 @@ class TrainingSet:
         """The tn, fp, fn and tp of the models ``coefs[i]`` on ``samples[i]``, in one pass."""
         n_samples, n_settings, width = coefs.shape
         sample_of = np.repeat(np.arange(n_samples), n_settings)
-        requests = Requests(
-            _audiences(samples), sample_of, coefs.reshape(-1, width), np.ones((len(sample_of), 2))
+        weights = np.ones((len(sample_of), 2))
+        counts = self._pass(
+            newton.confusion_sums, samples, sample_of, weights, coefs.reshape(-1, width)
         )
-        counts = sum_over_rows(self.rows, newton.confusion_sums, requests)
         return counts.astype(np.int64).reshape(n_samples, n_settings, 4)
 
+    def _pass(
+        self,
+        kernel: Kernel,
+        samples: Sequence[Sample],
+        sample_of: np.ndarray,
+        class_weights: np.ndarray,
+        coefs: np.ndarray,
+    ) -> np.ndarray:
+        points, point_of = np.unique(coefs, axis=0, return_inverse=True)
+        logger.debug("%s for %d models at %d points", kernel.__name__, len(coefs), len(points))
+        requests = Requests(_audiences(samples), sample_of, class_weights, points, point_of)
+        return sum_over_blocks(self._blocks, self._n_tasks, kernel, requests)
+
 
 @contextmanager
 def training_set(matrix: DataFrame, part: str = "0") -> Iterator[TrainingSet]:
     """Cache model matrix rows for fitting. ``part`` is the SQL of a row's part, never null."""
-    rows = matrix.selectExpr(f"{part} AS part", "label", *MODEL_FEATURES)
-    with cached(rows.sortWithinPartitions("part", "label")) as rows:
-        yield TrainingSet(rows)
+    with cached(pack(matrix.selectExpr(f"{part} AS part", "label", *MODEL_FEATURES))) as blocks:
+        yield TrainingSet(blocks)
 
 
 def _audiences(samples: Sequence[Sample]) -> dict[Hashable, list[Audience]]:
@@ -195,5 +211,6 @@ def _audiences(samples: Sequence[Sample]) -> dict[Hashable, list[Audience]]:
             members[part, sample.scaler].append(number)
     audiences = defaultdict(list)
     for (part, scaler), numbers in members.items():
-        audiences[part].append(Audience(*map(np.array, (scaler.means, scaler.scales, numbers))))
+        means, scales = np.array([scaler.means, scaler.scales])[:, :, None]
+        audiences[part].append(Audience(means, scales, np.array(numbers)))
     return dict(audiences)

@@ -44,7 +44,8 @@ def daily_drift(history: DataFrame, recent: DataFrame) -> DataFrame:
 
 def _shares(values: DataFrame, cuts: DataFrame, keys: list[str]) -> DataFrame:
     """Each group's smoothed share of every bin. The last entry of ``cuts`` is the threshold."""
-    located = lookup(values.where("value IS NOT NULL"), cuts, ["sensor"], "inner", "value")
+    values = values.where("value IS NOT NULL")
+    located = lookup(values, cuts, ["sensor"], "inner", spread_by="value")
     binned = derive(located, bin_no=count_true(f"cuts[{i}] < value" for i in range(N_BINS - 1)))
     shares = ", ".join(
         f"(count_if(bin_no = {i}) + {SMOOTHING}D) / (count(*) + {N_BINS * SMOOTHING}D)"

@@ -16,8 +16,11 @@ from wearwatch.sources.scratch import staged
 WARMUP_VALUE = -1.0
 WARMUP_FEATURES = ("sum_of_variables_ma", "sum_of_variables_std")
 
-# Whether a row has a sensor value and a median for its operating mode, and so all features.
-IS_COMPLETE = "max_value_among_feat IS NOT NULL AND diff_median_sum_of_variables_preset IS NOT NULL"
+# Whether a row can be fitted: it has a label, a sensor value and a median for its operating mode.
+IS_USABLE = (
+    "verge_of_failing IS NOT NULL AND max_value_among_feat IS NOT NULL "
+    "AND diff_median_sum_of_variables_preset IS NOT NULL"
+)
 
 
 class Matrix(NamedTuple):
@@ -62,7 +65,7 @@ def model_inputs() -> list[str]:
 def matrix_rows(features: DataFrame, kept: Sequence[str]) -> DataFrame:
     """The ``kept`` columns, model features and ``label`` of the complete, labelled rows."""
     inputs = (f"{sql} AS {name}" for name, sql in zip(MODEL_FEATURES, model_inputs(), strict=True))
-    usable = features.where(f"verge_of_failing IS NOT NULL AND {IS_COMPLETE}")
+    usable = features.where(IS_USABLE)
     return usable.selectExpr(*all_quoted(kept), *inputs, "verge_of_failing AS label")
 
 

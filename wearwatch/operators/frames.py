@@ -30,6 +30,11 @@ def distinct_days(rows: DataFrame, column: str) -> list[date]:
     return sorted(row[0] for row in rows.select(column).distinct().collect())
 
 
+def one_task_per_core(rows: DataFrame) -> DataFrame:
+    """Limit the tasks ahead of a sketch, since one task must merge what each of them builds."""
+    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def melt(rows: DataFrame, kept: Sequence[str], columns: Sequence[str], name: str) -> DataFrame:
     """One row per row and column, with the column's name in ``name`` and a double ``value``."""
     values = ", ".join(f"DOUBLE({quoted(column)})" for column in columns)

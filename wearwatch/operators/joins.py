@@ -12,8 +12,16 @@ BROADCAST_ROWS = 500_000
 SALTS = 16
 
 
-def join_on(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join on equally named columns, letting null match null as it does in a grouping."""
+def join_on(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    null_safe: bool = False,
+) -> DataFrame:
+    """Join on equally named columns. The slower ``null_safe`` form lets null match null."""
+    if not null_safe:
+        return rows.join(table, list(keys), how)
     renamed = {key: f"_key_{i}" for i, key in enumerate(keys)}
     condition = " AND ".join(f"{quoted(key)} <=> {other}" for key, other in renamed.items())
     joined = rows.join(table.withColumnsRenamed(renamed), F.expr(condition), how)
@@ -25,8 +33,10 @@ def lookup(
     table: DataFrame,
     keys: Sequence[str],
     how: str = "left",
+    *,
     spread_by: str = "seq",
     row_weight: int = 1,
+    null_safe: bool = False,
 ) -> DataFrame:
     """Attach the columns of ``table`` to ``rows``, however unevenly these use the keys.
 
@@ -36,7 +46,7 @@ def lookup(
     further. The check reads the table, so pass one that is stored or pinned.
     """
     if table.select().offset(BROADCAST_ROWS // row_weight).isEmpty():
-        return join_on(rows, F.broadcast(table), keys, how)
+        return join_on(rows, F.broadcast(table), keys, how, null_safe)
     salted = derive(rows, _salt=f"pmod(hash({spread_by}), {SALTS})")
-    copies = derive(table, _salt=f"explode(sequence(0, {SALTS - 1}))")
-    return join_on(salted, copies, [*keys, "_salt"], how).drop("_salt")
+    copies = derive(table, _salt=f"explode(sequence(0, {SALTS - 1}))").hint("merge")
+    return join_on(salted, copies, [*keys, "_salt"], how, null_safe).drop("_salt")

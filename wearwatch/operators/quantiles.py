@@ -3,8 +3,8 @@
 Spark's ``percentile`` keeps every distinct value of a group in one task. Here a first pass counts
 the values in coarse buckets, which shows the bucket that holds each wanted rank. Each further
 pass looks only at the values in those buckets and splits them again. Counts are combined before
-every shuffle, so a hot group costs no more than any other. Two passes settle groups of up to
-some millions of values, and every further pass multiplies that by ``FANOUT``.
+every shuffle, so a hot group costs no more than any other. Two passes settle groups of
+about ten million values, and every further pass multiplies that by ``FANOUT``.
 """
 
 from collections.abc import Sequence
@@ -18,7 +18,10 @@ from wearwatch.operators.frames import aggregate, derive, distinct_days
 from wearwatch.operators.joins import lookup
 from wearwatch.sources.scratch import pinned
 
+# A bucket is split into this many parts, or into its distinct values once it has at most
+# SMALL_BUCKET values. So no task ever lines up more rows than that.
 FANOUT = 16_384
+SMALL_BUCKET = 250_000
 
 # The value cut to its eight leading bits (Veltkamp's splitting). This keeps the order and gives
 # 128 buckets per power of two, so the range of the data need not be known.
@@ -99,13 +102,17 @@ def _first_pass(
 def _next_pass(
     values: DataFrame, keys: Sequence[str], unsettled: DataFrame, periods: Periods | None
 ) -> DataFrame:
-    inside, shared = "value BETWEEN _low AND _high", list(keys)
+    inside, shared = "value BETWEEN _low AND _high", [*keys, "_bucket"]
     if periods:
         values = values.withColumnRenamed(periods.key, "_origin")
         inside += f" AND _origin < {periods.key}"
         shared.remove(periods.key)
-    candidates = lookup(values, unsettled, [*shared, "_bucket"], "inner", spread_by="value")
-    part = f"IF(_n <= {FANOUT}, value, floor((value - _low) / (_high - _low) * {FANOUT}))"
+    # Nearly all values lie in other buckets. Probing an integer drops them at little cost.
+    cell = f"hash({', '.join(shared)}) AS _cell"
+    values, cells = values.selectExpr("*", cell), unsettled.selectExpr(cell)
+    values = lookup(values, cells, ["_cell"], "left_semi", spread_by="value")
+    candidates = lookup(values, unsettled, shared, "inner", spread_by="value", null_safe=True)
+    part = f"IF(_n <= {SMALL_BUCKET}, value, floor((value - _low) / (_high - _low) * {FANOUT}))"
     target = [*keys, "n_values", "quantile_no", "_position", "_bucket"]
     parts = aggregate(derive(candidates.where(inside), _part=part), [*target, "_part"], **_EXTENT)
     return _locate(_line_up(parts, [*keys, "quantile_no"]), keys)

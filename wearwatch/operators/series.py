@@ -173,15 +173,27 @@ def surroundings(
 ) -> DataFrame:
     """The rows of ``history`` that are needed to redo windows around the ``changed`` rows.
 
-    Per series these are the rows from its first change to its last, at ``distance`` 0, and the
-    ``margin`` nearest rows on either side, at distances -1, -2, ... and 1, 2, ... Each task picks
-    its own nearest rows first, so the rest of the history is not shuffled for the ranking.
+    Per series these are the rows from its first change to its last, at ``distance`` 0, and at
+    least ``margin`` rows on either side, at distances -1, -2, ... and 1, 2, ... Far from the
+    changes several rows can share a distance.
+
+    The history is neither shuffled nor sorted. Cycles outside the changes are divided into ever
+    wider rings, one scan notes in a bit mask which rings hold rows, and a second keeps the
+    nearest ``margin`` of those.
     """
+    side = "IF(seq < _first, -1, INT(seq > _last))"
+    gap = f"coalesce(try_subtract(greatest(seq, _first), least(seq, _last)), {2**63 - 1})"
+    ring = f"shiftleft(1L, INT(IF({gap} <= 30, {gap}, 30 + log2({gap}) / 2)))"
+
     spans = pinned(aggregate(changed, series, _first="min(seq)", _last="max(seq)"))
-    near = lookup(history, spans, series, "inner").selectExpr(
-        "* EXCEPT (_first, _last)", "IF(seq < _first, -1, INT(seq > _last)) AS distance"
+    occupied = aggregate(
+        lookup(history, spans, series, "inner"),
+        [*series, "_first", "_last"],
+        _below=f"bit_or(IF(seq < _first, {ring}, 0))",
+        _above=f"bit_or(IF(seq > _last, {ring}, 0))",
+    )
+    nearer_rings = f"bit_count(IF(seq < _first, _below, _above) & ({ring} - 1))"
+    placed = lookup(history, pinned(occupied), series, "inner").selectExpr(
+        *all_quoted(history.columns), f"{side} * ({nearer_rings} + 1) AS distance"
     )
-    window = f"PARTITION BY {', '.join(series)}, distance ORDER BY IF(distance < 0, ~seq, seq)"
-    ranked = derive(near.where("distance != 0"), _rank=f"dense_rank() OVER ({window})")
-    outside = derive(ranked.where(f"_rank <= {margin}"), distance="distance * _rank")
-    return near.where("distance = 0").unionByName(outside.drop("_rank"))
+    return placed.where(f"abs(distance) <= {margin}")

@@ -28,7 +28,7 @@ from wearwatch.operators.frames import aggregate, derive, with_bin
 from wearwatch.operators.joins import join_on
 from wearwatch.session import shuffle_partitions
 
-SLICES_PER_PARTITION = 8
+SLICES_PER_PARTITION = 16
 MIN_SLICE_ROWS = 1024
 
 # Together these bound the marks at about two million, whatever the size of the table.
@@ -76,10 +76,10 @@ class Slices:
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    n_rows: int
     marks: DataFrame | None = None
     most_slices: int = 1
     crowded: bool = False
+    null_keys: bool = False
 
     @classmethod
     def plan(
@@ -96,7 +96,7 @@ class Slices:
         n_slices = min(MAX_SLICES, SLICES_PER_PARTITION * shuffle_partitions(spark))
         slice_rows = max(MIN_SLICE_ROWS, n_rows / n_slices)
         if n_rows <= 2 * slice_rows:
-            return cls(keys, order, n_rows)
+            return cls(keys, order)
 
         positions = rows.selectExpr(*all_quoted(keys), f"{_position(order)} AS _position")
         drawn = aggregate(
@@ -107,18 +107,23 @@ class Slices:
         )
         long_series = drawn.where(f"_draws >= {2 * MARKS_PER_SLICE}").toArrow()
         if not long_series.num_rows:
-            return cls(keys, order, n_rows)
+            return cls(keys, order)
         n_marks = pc.list_value_length(long_series["_marks"])
         repeats = pc.subtract(long_series["_draws"], n_marks)
         return cls(
             keys,
             order,
-            n_rows,
             marks=spark.createDataFrame(long_series.drop_columns("_draws")),
             most_slices=(pc.max(n_marks).as_py() - 1) // MARKS_PER_SLICE + 1,
             crowded=pc.max(repeats).as_py() > MARKS_PER_SLICE,
+            null_keys=any(long_series[key].null_count for key in keys),
         )
 
+    @property
+    def position(self) -> str:
+        """The SQL of a row's place in its series, as one comparable value."""
+        return _position(self.order)
+
     def over(self, frame: str = "", direction: str = "ASC") -> str:
         """The ``OVER`` clause of a window within one slice."""
         partition = ", ".join([*all_quoted(self.keys), "_slice", "_cut"])
@@ -129,31 +134,27 @@ class Slices:
         """Put each row in its slice, and lend rows near a cut to the slice across it.
 
         Afterwards every row finds its ``before`` predecessors and ``after`` successors in its own
-        slice. The loans are dropped again by ``own``, ``running`` or ``finish``.
+        slice. The loans are dropped again by ``running`` or ``finish``.
         """
         if max(before, after) > MARKS_PER_SLICE:
             raise ValueError(f"a window can reach at most {MARKS_PER_SLICE} rows either way")
         if self.most_slices == 1:
             return derive(rows, _slice="0", _cut="false", _own="true")
 
-        if self.keys:
-            rows = join_on(rows, F.broadcast(self.marks), self.keys)
-        else:
-            rows = rows.withColumn("_marks", self.marks.scalar())
-        position = _position(self.order)
-        rows = with_bin(rows, "_home", position, "_marks", self.most_slices, MARKS_PER_SLICE)
+        rows = derive(self.attach(rows, self.marks), _position=self.position)
+        rows = with_bin(rows, "_home", "_position", "_marks", self.most_slices, MARKS_PER_SLICE)
 
         targets = ["_home"]
         if before:
             mark = f"(_home + 1) * {MARKS_PER_SLICE}"
-            lent = f"{mark} < size(_marks) AND {position} >= get(_marks, {mark} - {before})"
+            lent = f"{mark} < size(_marks) AND _position >= get(_marks, {mark} - {before})"
             targets.append(f"IF({lent}, _home + 1, NULL)")
         if after:
             mark = f"get(_marks, _home * {MARKS_PER_SLICE} + {after - 1})"
-            lent = f"_home > 0 AND coalesce({position} <= {mark}, true)"
+            lent = f"_home > 0 AND coalesce(_position <= {mark}, true)"
             targets.append(f"IF({lent}, _home - 1, NULL)")
         placed = rows.selectExpr(
-            "* EXCEPT (_marks)",
+            "* EXCEPT (_marks, _position)",
             "_marks IS NOT NULL AS _cut",
             f"explode(array({', '.join(targets)})) AS _slice",
         )
@@ -167,9 +168,8 @@ class Slices:
         """
         if self.crowded:
             return self.assign(rows.dropDuplicates([*self.keys, *self.order]), before, after)
-        position = _position(self.order)
-        placed = self.assign(rows, before, after)
-        placed = derive(placed, _repeat=f"{position} <=> lag({position}) {self.over()}")
+        repeat = f"{self.position} <=> lag({self.position}) {self.over()}"
+        placed = derive(self.assign(rows, before, after), _repeat=repeat)
         return placed.where("NOT _repeat").drop("_repeat")
 
     def tally(self, rows: DataFrame, before: int = 0, after: int = 0, **columns: str) -> DataFrame:
@@ -180,20 +180,16 @@ class Slices:
         placed = self.assign(rows, before, after).repartition(*all_quoted(self.keys), "_slice")
         return aggregate(placed, [*place, *_BOOKKEEPING], **columns)
 
-    def own(self, rows: DataFrame) -> DataFrame:
-        """Drop the borrowed rows."""
-        return rows.where("_own")
-
     def finish(self, rows: DataFrame) -> DataFrame:
         """Drop the borrowed rows and the columns that slicing added."""
-        return self.own(rows).drop(*_BOOKKEEPING)
+        return rows.where("_own").drop(*_BOOKKEEPING)
 
     def running(self, rows: DataFrame, /, **columns: Running) -> DataFrame:
         """Drop the borrowed rows and add aggregates that run along whole series.
 
         The rows of long series are read a second time, for the totals of their slices.
         """
-        rows = self.own(rows)
+        rows = rows.where("_own")
         within, totals, carried, combined = {}, {}, {}, {}
         series = ", ".join([*all_quoted(self.keys), "_cut"])
         for name, running in columns.items():
@@ -209,21 +205,27 @@ class Slices:
 
         result = derive(rows, **within)
         if self.most_slices > 1:
-            # One row per slice of a long series, so far fewer rows than there are marks.
             per_slice = aggregate(rows.where("_cut"), [*self.keys, "_cut", "_slice"], **totals)
-            carries = F.broadcast(derive(per_slice, **carried).drop("_cut"))
-            result = derive(join_on(result, carries, [*self.keys, "_slice"]), **combined)
+            carries = derive(per_slice, **carried).drop("_cut")
+            result = derive(self._join(result, carries, "left", "_slice"), **combined)
         return result.drop(*carried)
 
     def split_by_length(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         """The rows of series that fit in one task, and those of the long ones if there are any."""
         if self.marks is None:
             return rows, None
-        long_keys = F.broadcast(self.marks.drop("_marks"))
-        return (
-            join_on(rows, long_keys, self.keys, "left_anti"),
-            join_on(rows, long_keys, self.keys, "left_semi"),
-        )
+        long_keys = self.marks.drop("_marks")
+        return self._join(rows, long_keys, "left_anti"), self._join(rows, long_keys, "left_semi")
+
+    def attach(self, rows: DataFrame, per_series: DataFrame) -> DataFrame:
+        """Add the one other column of a small table that has at most one row per series."""
+        if self.keys:
+            return self._join(rows, per_series, "left")
+        return rows.withColumn(per_series.columns[0], per_series.scalar())
+
+    def _join(self, rows: DataFrame, table: DataFrame, how: str, *more_keys: str) -> DataFrame:
+        """Join a table that has at most one row per slice of a long series."""
+        return join_on(rows, F.broadcast(table), [*self.keys, *more_keys], how, self.null_keys)
 
 
 def _position(order: Sequence[str]) -> str:

@@ -4,12 +4,17 @@ All rest on the rank of a row in a total order, so they do not depend on how the
 or partitioned.
 """
 
+import math
+from bisect import bisect_right
 from collections.abc import Sequence
+from fractions import Fraction
+from itertools import chain, pairwise
 
 from pyspark.sql import DataFrame
 
 from wearwatch.functions.literals import all_quoted
 from wearwatch.operators.frames import derive
+from wearwatch.operators.ranks import with_stretch
 from wearwatch.operators.slices import Running, Slices
 
 SEED = 42
@@ -17,22 +22,17 @@ TEST_SHARE = 0.2
 N_FOLDS = 6
 
 
-def with_rank(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add each row's ``rank`` in its group, counted from 0, and the ``group_size``."""
-    slices = Slices.plan(rows, group, order)
-    counted = slices.running(
-        slices.assign(rows), rank=Running("sum", "1L"), group_size=Running("sum", "1L", "all")
-    )
-    return derive(slices.finish(counted), rank="rank - 1")
-
-
 def with_latest_held_out(
     rows: DataFrame, series: Sequence[str], share: float = TEST_SHARE
 ) -> DataFrame:
     """Add ``is_test``, true for the last ``share`` of each series, taken up to a whole row."""
-    ranked = with_rank(rows, series, ["seq"])
-    held_out = f"rank >= group_size - {_test_rows('group_size', share)}"
-    return derive(ranked, is_test=held_out).drop("rank", "group_size")
+    part, whole = _exactly(share).as_integer_ratio()
+    slices = Slices.plan(rows, series)
+    counted = slices.running(
+        slices.assign(rows), _so_far=Running("sum", "1L"), _size=Running("sum", "1L", "all")
+    )
+    held_out = f"(_size - _so_far) * {whole} < _size * {part}"
+    return slices.finish(counted).selectExpr("* EXCEPT (_so_far, _size)", f"{held_out} AS is_test")
 
 
 def with_random_split(
@@ -42,33 +42,48 @@ def with_random_split(
 
     Also adds the seeded hash of ``key`` that shuffles the rows, as ``shuffle_key``.
     """
+    fraction = _exactly(share)
+
+    def starts(size: int) -> dict[int, int]:
+        return {0: 1, math.ceil(fraction * size): 0}
+
     hashed = derive(rows, shuffle_key=f"xxhash64({seed}L, {', '.join(all_quoted(key))})")
-    ranked = with_rank(hashed, [], ["shuffle_key", *key])
-    held_out = f"rank < {_test_rows('group_size', share)}"
-    return derive(ranked, is_test=held_out).drop("rank", "group_size")
+    split = with_stretch(hashed, "is_test", ["shuffle_key", *key], starts)
+    return derive(split, is_test="is_test = 1")
 
 
 def with_folds(rows: DataFrame, order: Sequence[str], n_folds: int = N_FOLDS) -> DataFrame:
     """Add ``fold``: each label's rows, in order, are cut into runs of near-equal size."""
-    ranked = with_rank(rows, ["label"], order)
-    return derive(ranked, fold=_run_of("rank", "group_size", n_folds)).drop("rank", "group_size")
+
+    def starts(size: int) -> dict[int, int]:
+        return {start: fold for fold, start in enumerate(_run_bounds(size, n_folds))}
+
+    return derive(with_stretch(rows, "fold", order, starts, within=["label"]), fold="INT(fold)")
 
 
 def with_nested_folds(rows: DataFrame, order: Sequence[str], n_folds: int = N_FOLDS) -> DataFrame:
     """Add ``folds``, which places a row in the inner folds of every outer fold.
 
-    The inner folds cut the rows outside an outer fold by the rule of ``with_folds``. Read the
-    column with ``inner_fold``. It takes only a few dozen different values.
+    The inner folds cut the rows outside an outer fold by the rule of ``with_folds``. The column
+    has one digit per outer fold and takes only a few dozen values. Read it with ``inner_fold``.
     """
-    ranked = with_rank(rows, ["label"], order)
-    ranked = derive(ranked, _outer=_run_of("rank", "group_size", n_folds))
-    digits = []
-    for outer in range(n_folds):
-        size = f"(group_size DIV {n_folds} + INT({outer} < group_size % {n_folds}))"
-        rank = f"(rank - IF(_outer > {outer}, {size}, 0))"
-        inner = _run_of(rank, f"(group_size - {size})", n_folds)
-        digits.append(f"IF(_outer = {outer}, {n_folds}, {inner}) * {(n_folds + 1) ** outer}L")
-    return derive(ranked, folds=" + ".join(digits)).drop("rank", "group_size", "_outer")
+
+    def starts(size: int) -> dict[int, int]:
+        outer, inner = _run_bounds(size, n_folds), []
+        for start, end in pairwise(outer):
+            among_others = _run_bounds(size - (end - start), n_folds)
+            inner.append([rank if rank < start else rank + end - start for rank in among_others])
+
+        def digit(rank: int, fold: int) -> int:
+            held_out = outer[fold] <= rank < outer[fold + 1]
+            return n_folds if held_out else bisect_right(inner[fold], rank) - 1
+
+        return {
+            rank: sum(digit(rank, fold) * (n_folds + 1) ** fold for fold in range(n_folds))
+            for rank in chain(outer, *inner)
+        }
+
+    return with_stretch(rows, "folds", order, starts, within=["label"])
 
 
 def inner_fold(folds: int, outer: int, n_folds: int = N_FOLDS) -> int | None:
@@ -77,17 +92,14 @@ def inner_fold(folds: int, outer: int, n_folds: int = N_FOLDS) -> int | None:
     return None if digit == n_folds else digit
 
 
-def _test_rows(size: str, share: float) -> str:
-    if not 0 < share < 1:
-        raise ValueError(f"the test share must lie between 0 and 1, not {share}")
-    # A decimal share keeps the product exact: as doubles, 0.2 * 15 would come out above 3.
-    return f"BIGINT(ceil({size} * {share}BD))"
+def _run_bounds(size: int, n_runs: int) -> list[int]:
+    """Where each of ``n_runs`` consecutive runs starts and the last one ends, longer runs first."""
+    length, n_longer = divmod(size, n_runs)
+    return [run * length + min(run, n_longer) for run in range(n_runs + 1)]
 
 
-def _run_of(rank: str, size: str, n_runs: int) -> str:
-    """Which of ``n_runs`` consecutive runs holds a rank, when the longer runs come first."""
-    short, n_long = f"({size} DIV {n_runs})", f"({size} % {n_runs})"
-    return (
-        f"INT(IF({rank} < {n_long} * ({short} + 1), "
-        f"{rank} DIV ({short} + 1), ({rank} - {n_long}) DIV greatest({short}, 1)))"
-    )
+def _exactly(share: float) -> Fraction:
+    """The share as written. In floating point, 0.2 * 15 would come out above 3."""
+    if not 0 < share < 1:
+        raise ValueError(f"the test share must lie between 0 and 1, not {share}")
+    return Fraction(share).limit_denominator()

@@ -77,7 +77,8 @@ def daily_scoring(
 def _continued(history: DataFrame, feed: DataFrame) -> DataFrame:
     """The feed, and as much of the history as its windows can reach."""
     reachable = surroundings(history, feed, MACHINE, MODEL_LOOKBACK).drop("distance")
-    return reachable.join(feed.select(*CYCLE), list(CYCLE), "left_anti").unionByName(feed)
+    clashes = feed.select(*CYCLE).distinct()
+    return reachable.join(clashes, list(CYCLE), "left_anti").unionByName(feed)
 
 
 def _score_with_arrivals(known: DataFrame, model: FailureModel) -> DataFrame:

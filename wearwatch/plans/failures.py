@@ -71,15 +71,21 @@ def fleet_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     fleet = per_machine.join(read_table(spark, data_dir, "machines"), list(MACHINE), "full")
     fleet = derive(fleet, site=f"coalesce(site, {UNKNOWN})", kind=f"coalesce(kind, {UNKNOWN})")
-    totals = (
-        "count(*) AS n_machines",
-        "coalesce(sum(n_readings), 0) AS n_readings",
-        "coalesce(sum(n_episodes), 0) AS n_episodes",
-        "count_if(n_episodes > 0) AS n_failed_machines",
-        "try_divide(sum(n_healthy), sum(n_episodes)) AS readings_between_failures",
-        "try_divide(sum(n_failing), sum(n_episodes)) AS readings_per_episode",
+    cells = aggregate(
+        fleet,
+        ["site", "kind"],
+        n_machines="count(*)",
+        n_failed_machines="count_if(n_episodes > 0)",
+        **{name: f"sum({name})" for name in ("n_readings", "n_episodes", "n_healthy", "n_failing")},
     )
-    return fleet.cube("site", "kind").agg(*map(F.expr, totals))
+    counts = ("n_machines", "n_readings", "n_episodes", "n_failed_machines")
+    totals = [
+        *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts),
+        F.expr("try_divide(sum(n_healthy), sum(n_episodes)) AS readings_between_failures"),
+        F.expr("try_divide(sum(n_failing), sum(n_episodes)) AS readings_per_episode"),
+    ]
+    groups = cells.groupingSets([["site", "kind"], ["site"], ["kind"]], "site", "kind")
+    return groups.agg(*totals).unionByName(cells.agg(*totals), allowMissingColumns=True)
 
 
 def preset_change_risk(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from wearwatch.columns import FLEET_SENSORS, LOAD, MACHINE, MODEL_FEATURES, Layo
 from wearwatch.functions.literals import string, strings
 from wearwatch.operators.curves import area_under_roc, plan_by_score
 from wearwatch.operators.features import essentials, fit_features
-from wearwatch.operators.frames import aggregate, derive, melt
+from wearwatch.operators.frames import aggregate, derive
 from wearwatch.operators.series import with_sensor_std
 from wearwatch.operators.slices import Slices
 from wearwatch.plans.features import model_matrix
@@ -89,16 +89,19 @@ def feature_auc_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     An AUC far below 0.5 separates as well as one far above it.
     """
     features = with_sensor_std(_fleet_features(spark, data_dir), FLEET_SENSORS)
-    labelled = derive(features.where("verge_of_failing IS NOT NULL"), label="verge_of_failing")
-    scores = melt(labelled, ["label"], RANKED_FEATURES, "feature")
-    scores = scores.where("value IS NOT NULL").withColumnRenamed("value", "score")
-    areas = area_under_roc(scores, plan_by_score(scores, ["feature"]))
+    values = ", ".join(f"DOUBLE({name})" for name in RANKED_FEATURES)
+    scores = (
+        features.where("verge_of_failing IS NOT NULL")
+        .selectExpr("verge_of_failing AS label", f"posexplode(array({values})) AS (i, score)")
+        .where("score IS NOT NULL")
+    )
+    areas = area_under_roc(scores, plan_by_score(scores, ["i"]))
 
     # One entry per feature, so that those without values are listed and ranks need no self-join.
-    entry = "struct(feature, struct(n_positive + n_negative AS n_rows, auc))"
+    entry = "struct(i, struct(n_positive + n_negative AS n_rows, auc))"
     found = aggregate(areas, [], found=f"map_from_entries(collect_list({entry}))")
-    listed = derive(found, feature=f"explode({strings(RANKED_FEATURES)})")
-    listed = derive(listed, n_rows="coalesce(found[feature].n_rows, 0)", auc="found[feature].auc")
+    listed = found.selectExpr("found", f"posexplode({strings(RANKED_FEATURES)}) AS (i, feature)")
+    listed = derive(listed, n_rows="coalesce(found[i].n_rows, 0)", auc="found[i].auc")
     ahead = f"filter(map_values(found), x -> abs(x.auc - 0.5) - abs(auc - 0.5) > {AUC_TIE})"
     return listed.selectExpr(
         "feature", "n_rows", "auc", f"IF(auc IS NULL, NULL, size({ahead}) + 1) AS rank_no"

@@ -5,11 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from wearwatch.columns import FLEET_SENSORS, LOAD, PRESETS, Layout
 from wearwatch.functions.literals import quoted, string
 from wearwatch.operators.baselines import HAS_PRESETS, HIGH_QUANTILE, threshold_report
-from wearwatch.operators.frames import aggregate, derive
+from wearwatch.operators.frames import aggregate, derive, one_task_per_core
 from wearwatch.operators.series import distinct_readings, without_nan
 from wearwatch.sources.folders import output_folder
 from wearwatch.sources.scratch import staged
-from wearwatch.sources.tables import read_table, write_table
+from wearwatch.sources.tables import read_table
+from wearwatch.sources.upserts import UpsertTable
 
 # percentile_approx is off by at most 1 / ACCURACY in rank.
 ACCURACY = 10_000
@@ -18,6 +19,8 @@ ACCURACY = 10_000
 SKETCH_SIZE = 2_048
 TRAILING_DAYS = 28
 
+_SKETCHES = "day date, sensor string, sketch binary, received_until timestamp_ntz"
+
 
 def approx_sensor_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the 85th percentile of each of the rig's sensors; count exactly what it flags."""
@@ -28,13 +31,14 @@ def approx_sensor_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
         sensor: f"percentile_approx({quoted(sensor)}, {HIGH_QUANTILE}, {ACCURACY})"
         for sensor in sensors
     }
-    return threshold_report(rows, aggregate(rows, [], **estimates).first().asDict())
+    thresholds = aggregate(one_task_per_core(rows), [], **estimates).first()
+    return threshold_report(rows, thresholds.asDict())
 
 
 def approx_preset_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median load of each operating mode and, under null presets, of the fleet."""
     readings = distinct_readings(read_table(spark, data_dir, "readings"), *PRESETS)
-    rows = staged(readings.selectExpr(*PRESETS, LOAD))
+    rows = one_task_per_core(staged(readings.selectExpr(*PRESETS, LOAD)))
     median = f"percentile_approx({LOAD}, 0.5, {ACCURACY})"
     per_mode = aggregate(rows.where(HAS_PRESETS), PRESETS, n_readings="count(*)", median_sum=median)
     fleet = aggregate(rows, [], n_readings="count(*)", median_sum=median)
@@ -46,21 +50,39 @@ def approx_trailing_thresholds(
 ) -> DataFrame:
     """Estimate each day's sensor thresholds over the last 28 days.
 
-    Stores one sketch per day and sensor in ``daily_sketches`` and answers from those alone.
+    Keeps one sketch per day and sensor in ``daily_sketches`` and answers from those alone. A later
+    run adds only the readings that were received since, late ones to the days they belong to.
     """
     out_dir = output_folder(spark, out_dir, "approx_trailing_thresholds")
-    sketches = daily_sketches(read_table(spark, data_dir, "readings"))
-    return trailing_thresholds(write_table(sketches, f"{out_dir}/daily_sketches"))
+    table = UpsertTable(spark, f"{out_dir}/daily_sketches", _SKETCHES, ["day", "sensor"])
+    readings, stored = read_table(spark, data_dir, "readings"), table.read()
+    if stored.isEmpty():
+        table.write(daily_sketches(readings))
+    else:
+        (known_until,) = stored.selectExpr("max(received_until)").first()
+        added = daily_sketches(readings.where(f"received_at > TIMESTAMP_NTZ '{known_until}'"))
+        merged = aggregate(
+            added.unionByName(stored),
+            table.keys,
+            sketch=f"kll_merge_agg_double(sketch, {SKETCH_SIZE})",
+            received_until="max(received_until)",
+        )
+        table.write(merged.where(f"received_until > TIMESTAMP_NTZ '{known_until}'"))
+    return trailing_thresholds(table.read())
 
 
 def daily_sketches(readings: DataFrame) -> DataFrame:
-    """A mergeable ``sketch`` of each ``day`` and ``sensor``. Those of new days can be appended."""
-    rows = distinct_readings(derive(readings.where("ts IS NOT NULL"), day="DATE(ts)"), "day")
-    sketches = {name: f"kll_sketch_agg_double({name}, {SKETCH_SIZE})" for name in FLEET_SENSORS}
-    pairs = ", ".join(f"{string(name)}, {name}" for name in sketches)
-    return aggregate(rows, ["day"], **sketches).selectExpr(
-        "day", f"stack({len(sketches)}, {pairs}) AS (sensor, sketch)"
+    """A mergeable ``sketch`` of each ``day`` and ``sensor``, and when its last reading arrived."""
+    dated = derive(readings.where("ts IS NOT NULL"), day="DATE(ts)")
+    per_day = aggregate(
+        distinct_readings(dated, "day", "received_at"),
+        ["day"],
+        received_until="max(received_at)",
+        **{name: f"kll_sketch_agg_double({name}, {SKETCH_SIZE})" for name in FLEET_SENSORS},
     )
+    pairs = ", ".join(f"{string(name)}, {name}" for name in FLEET_SENSORS)
+    sketches = f"stack({len(FLEET_SENSORS)}, {pairs}) AS (sensor, sketch)"
+    return per_day.selectExpr("day", sketches, "received_until")
 
 
 def trailing_thresholds(sketches: DataFrame, n_days: int = TRAILING_DAYS) -> DataFrame:

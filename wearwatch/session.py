@@ -10,7 +10,12 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Jobs repeat similar small queries, so keep their generated code and spare them bookkeeping.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Slicing relies on generated code, which Spark would give up on logs of over 100 columns.
+    "spark.sql.codegen.maxFields": "1000",
 }
 
 # The streams remember every key that they have seen, which outgrows the heap on a real feed.
