@@ -57,7 +57,8 @@ class Problem(NamedTuple):
                 p, (_, slope, bend) = probability(x, coefs), size(coefs)
                 gradient = x.T @ (weights * (p - y)) + slope * penalised
                 hessian = (x.T * (weights * p * (1 - p))) @ x + np.diag(bend * penalised)
-                step = np.linalg.solve(hessian + np.diag(1e-12 * np.diag(hessian) + 1e-14), gradient)
+                hessian += np.diag(1e-12 * np.diag(hessian) + 1e-14)
+                step = np.linalg.solve(hessian, gradient)
                 now = value(coefs)
                 if gradient @ step < 1e-13 * now:
                     break

@@ -16,7 +16,6 @@ def spark(tmp_path_factory):
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            "spark.driver.memory": "6g",
             # Clocks change in this zone within the data's last day. No result may notice.
             "spark.sql.session.timeZone": "America/New_York",
         },

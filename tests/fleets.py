@@ -79,7 +79,8 @@ def deliver_models(folder: Path) -> str:
         "intercept": -1.5,
     }
     versions = {2: {"coefs": [0.0] * 7}, 3: {"intercept": -0.5}, 5: {}, 8: {"classes": [0]}}
-    deliver(folder, "saved_models", [model | own | {"model_version": v} for v, own in versions.items()])
+    models = [model | own | {"model_version": version} for version, own in versions.items()]
+    deliver(folder, "saved_models", models)
     medians = [
         {"model_version": v, "preset_1": a, "preset_2": b, "median_sum": 55.0 + v + a - b}
         for v in versions
@@ -100,8 +101,9 @@ def write_empty_fleet(folder: Path) -> str:
 def write_awkward_fleet(folder: Path) -> str:
     """A fleet with every kind of dirt at a high rate, and a machine with most of the rows.
 
-    That machine's cycles start below zero and jump by billions, and its failures and quiet spells
-    are long enough to span several slices. The live days cover a change to summer time.
+    That machine's cycles start below zero and jump by billions, and its failures, quiet spells
+    and a frozen sensor last long enough to span several slices. The live days cover a change to
+    summer time.
     """
     rng = random.Random(7)
     history, live = [], []
@@ -113,6 +115,8 @@ def write_awkward_fleet(folder: Path) -> str:
         # The last two stored cycles come again on the live feed, with other values.
         again = [row | {"s1": 9.75} for row in cycles[max(n_old - 2, 0) : n_old] if n_new]
         live += _dated(rng, machine, again + cycles[n_old:], LIVE, days=8)
+    for row in history[300:420]:
+        row["s3"] = 11.0
     history += [reading(20, seq, level=0.1, fail=seq == 2) for seq in range(6)]
     history += [reading(21, seq, level=math.nan, fail=None) for seq in range(3)]
 

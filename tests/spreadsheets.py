@@ -43,7 +43,7 @@ def workbook(rows: Sequence[Sequence], shared: bool = True, addressed: bool = Tr
         lines.append((f'<row r="{row_no}">' if addressed else "<row>") + "".join(cells) + "</row>")
 
     sheet = f'<worksheet xmlns="{_MAIN}"><sheetData>{{}}</sheetData></worksheet>'
-    tabs = '<sheet name="Log" sheetId="2" r:id="link1"/><sheet name="Old" sheetId="1" r:id="link0"/>'
+    tabs = '<sheet name="Log" sheetId="2" r:id="link1"/><sheet name="B" sheetId="1" r:id="link0"/>'
     parts = {
         "_rels/.rels": _links([("officeDocument", "xl/workbook.xml")]),
         "xl/workbook.xml": (

@@ -2,8 +2,11 @@
 
 import pytest
 
-from tests.support import tuples
+from tests.spreadsheets import workbook
+from tests.support import assert_same_table, run_sql, tuples
 from wearwatch import cli
+from wearwatch.learning.store import load_model
+from wearwatch.plans.common_sql import READINGS, SCORED_BATCH
 
 
 def test_help_lists_every_job(capsys):
@@ -28,10 +31,30 @@ def test_a_job_takes_its_options_from_the_command_line(spark, small_fleet, tmp_p
     assert tuples(result.selectExpr("STRING(run_date)").distinct()) == [("2024-03-01",)]
 
 
-def test_train_on_a_table_and_predict_on_workbooks(spark, small_fleet, tmp_path):
-    log = f"{small_fleet}/readings.parquet"
-    cli.main(["train", log, str(tmp_path), "--series", "equipment_id"])
-    cli.main(["predict", small_fleet, str(tmp_path)])
+def test_train_and_predict_on_one_workbook_with_its_own_sensor_names(spark, small_fleet, tmp_path):
+    log = run_sql(
+        small_fleet,
+        f"""SELECT seq, preset_1, preset_2, s1, s2, s3, fail FROM ({READINGS})
+            ORDER BY equipment_id, seq""",
+    )
+    titles = ["Cycle", "Preset_1", "Preset_2", "Temp. (°C)", "Pressure", "Shake X", "Fail"]
+    path = tmp_path / "pump.xlsx"
+    path.write_bytes(workbook([titles, *(row.values() for row in log.to_pylist())]))
+    for task in ("train", "predict"):
+        cli.main([task, str(path), f"{tmp_path}/out"])
+
+    assert load_model(spark, f"{tmp_path}/out/model").sensors == tuple(titles[3:6])
+    predictions = spark.read.parquet(f"{tmp_path}/out/predictions")
+    assert tuples(predictions, "seq", "Cycle") == list(enumerate(log["seq"].to_pylist()))
+    hits = predictions.where("verge_of_failing = 1").selectExpr("avg(pred)").first()[0]
+    false_alarms = predictions.where("verge_of_failing = 0").selectExpr("avg(pred)").first()[0]
+    assert hits > 5 * false_alarms
+
+
+def test_predict_takes_a_parquet_log_and_a_model_from_elsewhere(spark, small_fleet, tmp_path):
+    log = f"{small_fleet}/new_readings.parquet"
+    options = ["--series", "equipment_id", "--model-dir", small_fleet]
+    cli.main(["predict", log, str(tmp_path), *options])
+    expected = run_sql(small_fleet, f"SELECT equipment_id, seq, prob_pos FROM ({SCORED_BATCH})")
     predictions = spark.read.parquet(f"{tmp_path}/predictions")
-    assert predictions.count() == spark.read.parquet(f"{tmp_path}/workbook_readings").count()
-    assert predictions.selectExpr("avg(INT(pred = verge_of_failing))").first()[0] > 0.8
+    assert_same_table(predictions.select(expected.column_names), expected)

@@ -1,16 +1,17 @@
 """Distributed fits reach the optimum that a plain solver finds on the collected rows."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tests import brute_force
 from tests.brute_force import FEATURES, Problem, fleet_matrix, z_scored
 from tests.fleets import deliver, reading
-from tests.support import frame, sql_frame
-from wearwatch.columns import MODEL_TERMS
+from tests.support import frame, run_sql, sql_frame
+from wearwatch.columns import CYCLE, MODEL_TERMS
 from wearwatch.learning import passes
-from wearwatch.plans import fitting
-from wearwatch.plans.common_sql import SERIES, compared, own_baselines
+from wearwatch.plans import fitting, scoring, training
+from wearwatch.plans.common_sql import SCORED_BATCH, SERIES, compared, own_baselines
 from wearwatch.plans.features_sql import matrix_of
 
 
@@ -120,3 +121,21 @@ def test_per_machine_models(spark, any_fleet, tmp_path):
     assert list(saved.equipment_id) == list(expected.equipment_id)
     assert list(saved.median_sum) == pytest.approx(list(expected.median_sum))
     assert list(saved.preset_medians.map(len)) == list(expected.n_modes)
+
+
+def test_machines_are_scored_by_their_own_model_where_it_is_trusted(spark, any_fleet, tmp_path):
+    models = frame(fitting.per_machine_models(spark, any_fleet, tmp_path), "n_positive")
+    scored = scoring.score_with_machine_models(spark, any_fleet, f"{tmp_path}/machine_models")
+    result = frame(scored, *CYCLE).set_index(list(CYCLE))
+    by_fleet = sql_frame(any_fleet, SCORED_BATCH).set_index(list(CYCLE)).loc[result.index]
+    others = result.model != "machine"
+    pd.testing.assert_series_equal(result.prob_pos[others], by_fleet.prob_pos[others])
+    trusted = models.equipment_id[models.n_positive >= scoring.OWN_MODEL_POSITIVES]
+    assert set(result[~others].reset_index().equipment_id) <= set(trusted)
+
+    for name in ("readings", "new_readings"):
+        own_rows = run_sql(any_fleet, f"FROM {name} WHERE equipment_id = {trusted.iloc[-1]}")
+        alone = deliver(tmp_path / "alone", name, own_rows)
+    by_own = frame(training.model_save_load(spark, alone), *CYCLE).set_index(list(CYCLE)).dropna()
+    assert set(result.model[by_own.index]) == {"machine"}
+    assert list(result.prob_pos[by_own.index]) == pytest.approx(list(by_own.prob_pos), abs=1e-5)

@@ -66,6 +66,7 @@ DEFINITIONS = {
     failures.failure_episodes: failures_sql.FAILURE_EPISODES,
     failures.fleet_reliability: failures_sql.FLEET_RELIABILITY,
     failures.preset_change_risk: failures_sql.PRESET_CHANGE_RISK,
+    failures.survival_by_kind: failures_sql.SURVIVAL_BY_KIND,
     features.feature_table: features_sql.FEATURE_TABLE,
     features.feature_table_single_series: features_sql.FEATURE_TABLE_SINGLE_SERIES,
     features.failure_label: features_sql.FAILURE_LABEL,
@@ -76,6 +77,7 @@ DEFINITIONS = {
     monitoring.reported_outcome_metrics: monitoring_sql.REPORTED_OUTCOME_METRICS,
     quality.readings_validation: quality_sql.READINGS_VALIDATION,
     quality.sequence_gaps: quality_sql.SEQUENCE_GAPS,
+    quality.stuck_sensors: quality_sql.STUCK_SENSORS,
     sampling.standard_scale: sampling_sql.STANDARD_SCALE,
     sampling.stratified_folds: sampling_sql.STRATIFIED_FOLDS,
     scoring.score_new_readings: scoring_sql.SCORE_NEW_READINGS,
@@ -100,12 +102,17 @@ DEFINITIONS = {
 def started(request, spark):
     """A data folder, and the selected jobs running on it side by side."""
     data_dir = request.getfixturevalue(request.param)
-    cases = (item.callspec.params for item in request.session.items if item.module is request.module)
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = (item.callspec.params for item in selected)
     jobs = [case["job"] for case in cases if case["started"] == request.param]
+
+    def run(job):
+        return job(spark, data_dir).toArrow()
+
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
         if request.param == "awkward_fleet":
             pretend_huge(patch)
-        yield data_dir, {job: pool.submit(lambda j: j(spark, data_dir).toArrow(), job) for job in jobs}
+        yield data_dir, {job: pool.submit(run, job) for job in jobs}
         pool.shutdown(cancel_futures=True)
 
 

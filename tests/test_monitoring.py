@@ -34,13 +34,14 @@ def test_a_feed_like_the_history_is_healthy(spark, small_fleet, tmp_path):
     data_dir = altered(
         small_fleet,
         tmp_path,
-        new_readings="SELECT * EXCLUDE (fail, remark) REPLACE (TIMESTAMP '2024-03-01' AS received_at)"
-        " FROM readings",
+        new_readings="SELECT * EXCLUDE (fail, remark)"
+        " REPLACE (TIMESTAMP '2024-03-01' AS received_at) FROM readings",
         fail_reports="SELECT row_number() OVER () AS report_id, equipment_id, seq,"
         " received_at AS reported_at, fail FROM readings",
     )
     outcome = drift_triggered_retraining(spark, data_dir).first()
-    assert (outcome.decision, outcome.reasons, outcome.challenger_version) == ("healthy", None, None)
+    assert outcome.decision == "healthy"
+    assert (outcome.reasons, outcome.challenger_version) == (None, None)
     assert (outcome.psi, outcome.recent_f1) == (0, outcome.history_f1)
 
 
@@ -74,5 +75,6 @@ def test_a_challenger_that_gains_too_little_is_not_promoted(spark, small_fleet,
 
 def test_nothing_is_trained_before_there_are_reports(spark, small_fleet, tmp_path):
     data_dir = altered(small_fleet, tmp_path, fail_reports="FROM fail_reports LIMIT 0")
-    outcome = drift_triggered_retraining(spark, data_dir, policy=RetrainingPolicy(max_psi=0)).first()
+    policy = RetrainingPolicy(max_psi=0)
+    outcome = drift_triggered_retraining(spark, data_dir, policy=policy).first()
     assert (outcome.decision, outcome.reasons) == ("awaiting_reports", "drift")

@@ -41,7 +41,9 @@ def series_table(spark, lengths: list[int], steps: list[int], copies: int = 0):
     after=st.integers(0, 10),
     copies=st.sampled_from([0, 300]),
 )
-def test_sliced_windows_equal_plain_windows(spark, thin_slices, lengths, steps, before, after, copies):
+def test_sliced_windows_equal_plain_windows(
+    spark, thin_slices, lengths, steps, before, after, copies
+):
     rows = series_table(spark, lengths, STEPS[steps], copies)
     slices = Slices.plan(rows, ["key"] if len(lengths) > 1 else [])
     near = derive(

@@ -24,9 +24,10 @@ SHEET_SERIES = common_sql.rolling(
 def test_train_job(spark, fleet, tmp_path):
     report = tasks.train_job(spark, fleet, tmp_path).first()
     features = common_sql.compared(common_sql.own_baselines(SHEET_SERIES))
+    key = "workbook_id, seq"
     matrix = sql_frame(
         fleet,
-        f"FROM ({matrix_of(features, 'workbook_id, seq')}) FULL JOIN split USING (workbook_id, seq)",
+        f"FROM ({matrix_of(features, key)}) FULL JOIN split USING ({key})",
         sheet_rows=spark.read.parquet(f"{tmp_path}/workbook_readings").toArrow(),
         split=spark.read.parquet(f"{tmp_path}/split")["workbook_id", "seq", "is_test"].toArrow(),
     )
@@ -49,7 +50,8 @@ def test_each_training_run_is_a_new_dev_version(spark, small_fleet, tmp_path):
     assert registry.load(1).terms == pytest.approx(registry.load(2).terms, abs=1e-4)
     run = registry.runs.read().where("model_version = 2").first()
     assert run.metrics == {name: report[name] for name in ("precision", "recall", "f1score")}
-    assert run.parameters == {name: str(report[name]) for name in ("cs", "weight_0", "penalty", "c")}
+    parameters = ("cs", "weight_0", "penalty", "c")
+    assert run.parameters == {name: str(report[name]) for name in parameters}
 
 
 def test_score_job(spark, fleet, tmp_path):

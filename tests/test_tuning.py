@@ -61,21 +61,21 @@ def test_grid_search(spark, small_fleet, tmp_path):
 
 def test_grid_search_resumes_without_repeating_folds(spark, awkward_fleet, tmp_path, monkeypatch):
     uninterrupted = tuning.grid_search(spark, awkward_fleet)
-    judge, judged = NestedSearch.judge, []
+    evaluate, done = NestedSearch.evaluate, []
 
-    def judge_and_stop_once(search, outer_folds, start):
-        if judged and "stop" not in judged:
-            judged.append("stop")
+    def evaluate_and_stop_once(search, outer_folds, start):
+        if done and "stop" not in done:
+            done.append("stop")
             raise KeyboardInterrupt
-        judged.extend(outer_folds)
-        return judge(search, outer_folds, start)
+        done.extend(outer_folds)
+        return evaluate(search, outer_folds, start)
 
-    monkeypatch.setattr(NestedSearch, "judge", judge_and_stop_once)
+    monkeypatch.setattr(NestedSearch, "evaluate", evaluate_and_stop_once)
     with pytest.raises(KeyboardInterrupt):
         tuning.grid_search(spark, awkward_fleet, tmp_path)
     for _ in range(2):
         assert_same_table(tuning.grid_search(spark, awkward_fleet, tmp_path), uninterrupted)
-    assert [fold for fold in judged if fold != "stop"] == [0, 1, 2, 3, 4, 5]
+    assert [fold for fold in done if fold != "stop"] == [0, 1, 2, 3, 4, 5]
     recorded = spark.read.parquet(f"{tmp_path}/search/changes")
     assert tuples(recorded, "candidate_no", "outer_fold") == list(product(range(24), range(6)))
 
@@ -97,6 +97,7 @@ def test_approx_grid_search_comes_close_to_the_best(spark, small_fleet):
 
     chosen = tuning.approx_grid_search(spark, small_fleet).first()
     assert chosen.n_rows == len(y)
-    assert chosen.mean_f1 == pytest.approx(score(chosen.c, chosen.penalty, chosen.weight_0), abs=2e-3)
+    true_score = score(chosen.c, chosen.penalty, chosen.weight_0)
+    assert chosen.mean_f1 == pytest.approx(true_score, abs=2e-3)
     grid = product(np.logspace(-4, 4, 100), ("l1", "l2"), WEIGHTS)
     assert chosen.mean_f1 >= max(score(*setting) for setting in grid) - 0.005

@@ -7,6 +7,7 @@ from tests.spreadsheets import EMPTY, ERROR, TITLES, Raw, plain_log, upload, wor
 from tests.support import assert_same_table, tuples
 from wearwatch.plans.workbooks import (
     workbook_ingest,
+    workbook_scan,
     workbook_schema_inference,
     workbook_validation,
 )
@@ -84,7 +85,8 @@ def test_ingest_reads_a_folder_of_files(spark, tmp_path):
     (folder / "medição.xlsx").write_bytes(workbook(MESSY))
     (folder / "broken.XLSX").write_bytes(b"made up for the test")
     (folder / "notes.txt").write_text("ignored")
-    assert tuples(workbook_ingest(spark, f"{tmp_path}/logs", tmp_path / "out"), *COLUMNS) == MESSY_ROWS
+    readings = workbook_ingest(spark, f"{tmp_path}/logs", tmp_path / "out")
+    assert tuples(readings, *COLUMNS) == MESSY_ROWS
     ((path,),) = tuples(spark.read.parquet(f"{tmp_path}/out/rejected_workbooks"), "file_path")
     assert path.endswith("broken.XLSX")
 
@@ -99,7 +101,35 @@ def test_long_wide_and_unaddressed_sheets_keep_their_order(spark, tmp_path):
     assert tuples(workbook_validation(spark, data_dir), "n_rows") == [(2_500,), (2_500,)]
 
 
-def test_validation_judges_every_upload(spark, uploads):
+def test_scan_keeps_every_column_with_the_type_of_most_cells(spark, tmp_path):
+    required = ["Preset_1", "Preset_2", "Fail"]
+    first = [
+        ["Cycle", *required, "Oil °C", "On", "it's `x`", "seq"],
+        [1, 1, 2, False, 50.5, True, "a", 7],
+        [2, 1, 2, True, "n/a", False, "b", 7],
+    ]
+    second = [["oil °c", "Oil °C", *required], [9.5, 61, 3, 4, 0]]
+    files = [upload(1, "a", workbook(first)), upload(2, "b", workbook(second))]
+    table = workbook_scan(spark, deliver(tmp_path, "workbooks", files))
+    assert table.dtypes[6:] == [
+        ("Cycle", "bigint"),
+        ("Oil °C", "double"),
+        ("On", "boolean"),
+        ("it's `x`", "string"),
+    ]
+    assert sorted(map(tuple, table.collect())) == [
+        (1, 0, 101, 1, 2, 0, 1, 50.5, True, "a"),
+        (1, 1, 101, 1, 2, 1, 2, None, False, "b"),
+        (2, 0, 102, 3, 4, 0, None, 61.0, None, None),
+    ]
+
+
+def test_scan_agrees_with_the_declared_columns_on_the_sample_fleet(spark, fleet):
+    declared = workbook_ingest(spark, fleet)
+    assert_same_table(workbook_scan(spark, fleet).select(declared.columns), declared)
+
+
+def test_validation_covers_every_upload(spark, uploads):
     assert tuples(workbook_validation(spark, uploads)) == [
         (1, True, "ok", None, 6, 9, None),
         (2, True, "ok", None, 6, 9, None),
@@ -135,7 +165,8 @@ def test_types_are_inferred_from_all_cells(spark, uploads):
 
 def test_required_columns_are_never_sensors(spark, tmp_path):
     content = workbook([["Preset_1", "Preset_2", "Fail"], [1.5, 2, True], [1, None, False]])
-    columns = workbook_schema_inference(spark, deliver(tmp_path, "workbooks", [upload(1, "a", content)]))
+    data_dir = deliver(tmp_path, "workbooks", [upload(1, "a", content)])
+    columns = workbook_schema_inference(spark, data_dir)
     assert tuples(columns, "column_no", "inferred_type", "is_sensor") == [
         (1, "float", False),
         (2, "integer", False),

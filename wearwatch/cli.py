@@ -81,7 +81,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     for name, function in tasks.TASKS.items():
         command = add_command(name, function)
-        command.add_argument("log", help="a .parquet log, or a folder of workbooks")
+        command.add_argument("log", help="a .parquet log, or a workbook or folder of them")
         command.add_argument("out_dir", help="where models and predictions are kept")
         command.add_argument(
             "--series", nargs="*", default=[], help="the columns that tell a log's series apart"
@@ -104,7 +104,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     elif (source := options.pop("log").rstrip("/")).endswith(".parquet"):
         result = tasks.task(name)(spark.read.parquet(source), **options)
     else:
-        log = workbooks.workbook_ingest(spark, source, options["out_dir"])
+        log = workbooks.workbook_scan(spark, source, options["out_dir"])
         result = tasks.task(name)(log, **options | {"series": tasks.WORKBOOK})
     if result_path:
         result.write.parquet(result_path)

@@ -32,6 +32,14 @@ def contributions(
     return [f"{coef} * ({feature} - {mean}) / {scale}" for feature, mean, scale, coef in terms]
 
 
+def row_margin(features: Sequence[str]) -> str:
+    """The margin of a row with its own ``intercept``, ``means``, ``scales`` and ``coefs``."""
+    numbers = (
+        [f"{array}[{i}]" for i in range(len(features))] for array in ("means", "scales", "coefs")
+    )
+    return " + ".join(["intercept", *contributions(features, *numbers)])
+
+
 def probability(margin: str) -> str:
     """The probability of class 1 at a margin."""
     return f"1 / (1 + exp(-({margin})))"

@@ -5,6 +5,7 @@ for one task are fitted by the whole cluster, all in the same passes.
 """
 
 import sys
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -12,13 +13,21 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearwatch.columns import MACHINE, MODEL_TERMS, Layout
+from wearwatch.columns import MACHINE, MODEL_TERMS, PRESETS, Layout
+from wearwatch.functions.literals import all_quoted
+from wearwatch.functions.metrics import row_margin
 from wearwatch.learning import newton
 from wearwatch.learning.passes import as_lists
 from wearwatch.learning.training_set import Setting, training_set
-from wearwatch.operators.baselines import HAS_PRESETS, GroupBaselines, with_own_baselines
+from wearwatch.operators.baselines import (
+    HAS_PRESETS,
+    GroupBaselines,
+    compared_with_baselines,
+    with_own_baselines,
+)
 from wearwatch.operators.features import IS_USABLE, essentials, matrix_rows, model_inputs
 from wearwatch.operators.frames import aggregate, derive
+from wearwatch.operators.joins import lookup
 from wearwatch.operators.series import series_features
 from wearwatch.operators.slices import Slices
 from wearwatch.sources.scratch import staged
@@ -46,6 +55,25 @@ def fit_machine_models(readings: DataFrame, setting: Setting) -> DataFrame:
     return derive(models, status=f"IF({_HAS_BOTH_CLASSES}, 'fitted', 'skipped')")
 
 
+def own_model_margins(series: DataFrame, models: DataFrame, sensors: Sequence[str]) -> DataFrame:
+    """Add ``own_margin`` to rows with rolling features, from a stored table of machine models.
+
+    It is null where the machine has no fitted model or has never run in the row's operating mode.
+    """
+    fitted = models.where("status = 'fitted'")
+    numbers = ("thresholds", "means", "scales", "intercept", "coefs")
+    per_machine = fitted.selectExpr(*MACHINE, "median_sum AS median_sum_of_variables", *numbers)
+    per_mode = fitted.selectExpr(
+        *MACHINE, "inline(preset_medians) AS (preset_1, preset_2, median_sum_of_variables_preset)"
+    )
+    rows = lookup(series, per_mode, [*MACHINE, *PRESETS])
+    rows = lookup(rows, per_machine, MACHINE, row_weight=8)
+    margin = row_margin(model_inputs())
+    return compared_with_baselines(rows, sensors).selectExpr(
+        *all_quoted(series.columns), f"{margin} AS own_margin"
+    )
+
+
 def _per_machine(features: DataFrame, **others: str) -> DataFrame:
     mode = "struct(preset_1, preset_2, median_sum_of_variables_preset AS median_sum)"
     return aggregate(
@@ -92,7 +120,8 @@ def _fit_logs(
         return newton.Expansion.unpack(sums, len(MODEL_TERMS))
 
     start = np.zeros((len(sizes), len(MODEL_TERMS)))
-    coefs, loss = newton.minimise(expand, start + l1, start + l2, start)
+    extremes = np.maximum.reduceat(np.abs(x), np.cumsum(sizes) - sizes, axis=1).T
+    coefs, loss = newton.minimise(expand, start + l1, start + l2, start, extremes)
     models = pa.record_batch(
         {
             "means": as_lists(means.T),

@@ -20,11 +20,14 @@ logger = logging.getLogger(__name__)
 # Tasks carry this module's code with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A fit ends with a step that moves margins by less than this; the error left is about its square.
+# A fit ends with a step that moves typical margins by less than this, leaving about its square.
 TOLERANCE = 2e-3
 MAX_PASSES = 100
 
-# The most rows, and rows times models, in one tile. This keeps temporaries in the processor's cache.
+# The last step of a fit must move no row at all by more than this.
+_OUTLIER_STEP = 0.75
+
+# The most rows, and rows times models, in one tile, so that temporaries stay in the CPU's cache.
 _TILE_ROWS = 1_024
 _TILE_CELLS = 32_768
 
@@ -124,6 +127,7 @@ def minimise(
     l1: np.ndarray,
     l2: np.ndarray,
     start: np.ndarray,
+    extremes: np.ndarray,
     tolerance: float = TOLERANCE,
 ) -> Solution:
     """Minimise loss plus penalty for each row of ``start``, by damped proximal Newton steps.
@@ -132,36 +136,42 @@ def minimise(
     the data. Models drop out as they converge. They are measured on a lattice finer
     than the tolerance, so near-identical models ask for the very same point and share the work.
     The larger the data, the more of a search's models coincide.
+
+    ``extremes`` is the largest absolute value of each term in each model's rows. A far outlier can
+    keep steps short long before the minimum. It then moves by about 1 in each, which is ruled out.
     """
-    pitch = tolerance / 4
     coefs, trial = start.copy(), start.copy()
     loss, lowest = np.zeros(len(start)), np.full(len(start), np.inf)
+    pitch = np.full(len(start), tolerance / 4)
     models = np.arange(len(start))
     for _ in range(MAX_PASSES):
         if not models.size:
             break
-        point = np.rint(trial[models] / pitch) * pitch
+        point = np.rint(trial[models] / pitch[models, None]) * pitch[models, None]
         here = expand(models, point)
         objective = here.loss + penalty(point, l1[models], l2[models])
-        lattice_noise = here.hessian[:, 0, 0] * (2 * pitch) ** 2
-        better = objective <= lowest[models] + lattice_noise
-
-        overshot = models[~better]
-        trial[overshot] = (point[~better] + coefs[overshot]) / 2
-        retrying = overshot[np.abs(trial[overshot] - coefs[overshot]).max(axis=1) > 2 * pitch]
+        better = objective <= lowest[models] * (1 + 1e-12)
 
-        moving, point = models[better], point[better]
+        moving, overshot = models[better], models[~better]
+        coefs[moving], lowest[moving] = point[better], objective[better]
         here = Expansion(*(part[better] for part in here))
-        trial[moving] = _quadratic_minimum(here, point, l1[moving], l2[moving])
-        step = trial[moving] - point
+        trial[moving] = _quadratic_minimum(here, coefs[moving], l1[moving], l2[moving])
+        trial[overshot] = (trial[overshot] + coefs[overshot]) / 2
+        distance = np.abs(trial - coefs).max(axis=1)
+
+        step = trial[moving] - coefs[moving]
         curvature = np.einsum("mi,mij,mj->m", step, here.hessian, step)
         settled = curvature <= tolerance**2 * here.hessian[:, 0, 0]
-        settled &= np.abs(step).max(axis=1) <= 10 * tolerance
+        settled &= np.abs(step * extremes[moving]).sum(axis=1) <= _OUTLIER_STEP
         gain = np.sum(here.gradient * step, axis=1) + curvature / 2
-        coefs[moving] = np.where(settled[:, None], trial[moving], point)
+        coefs[moving[settled]] = trial[moving[settled]]
         loss[moving] = here.loss + np.where(settled, gain, 0)
-        lowest[moving] = objective[better]
-        models = np.union1d(moving[~settled], retrying)
+
+        models = np.union1d(moving[~settled], overshot[distance[overshot] > tolerance**2])
+        # The lattice must be far finer than the step, or moving onto it could undo the step.
+        while (too_coarse := models[pitch[models] > distance[models] / 4]).size:
+            pitch[too_coarse] /= 4
+        pitch[overshot] /= 4
     if models.size:
         logger.warning("%d models did not converge in %d passes", models.size, MAX_PASSES)
     return Solution(coefs, loss)

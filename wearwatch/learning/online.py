@@ -43,7 +43,8 @@ class Belief(NamedTuple):
             return newton.Expansion(loss + doubt, gradient + pull, hessian + precision)
 
         start = self.coefs[None]
-        (coefs,), _ = newton.minimise(expand, np.zeros_like(start), np.zeros_like(start), start)
+        none, extremes = np.zeros_like(start), np.array([sample.extremes])
+        (coefs,), _ = newton.minimise(expand, none, none, start, extremes)
         belief = Belief(coefs, precision + passes[-1].hessian[0])
         return Update(belief, float(passes[0].loss[0]), float(passes[-1].loss[0]))
 

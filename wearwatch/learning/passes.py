@@ -6,7 +6,7 @@ converted once into blocks, each a row of the DataFrame that holds a dense array
 
 import sys
 from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
-from functools import partial
+from functools import cache, partial
 from itertools import batched
 from typing import NamedTuple
 
@@ -28,22 +28,24 @@ BATCHES_PER_LOT = 8
 # If all tasks together return more numbers than this, Spark adds them up before they are fetched.
 FETCHED_NUMBERS = 16_000_000
 
+# About how many sums a task holds back before it adds them to its models' totals.
+PENDING_NUMBERS = 2_000_000
+
 Kernel = Callable[[np.ndarray, int, np.ndarray], np.ndarray]
 
 
 class Audience(NamedTuple):
-    """The samples that include some part of the rows and scale its features alike."""
+    """The ranges of models that use some part of the rows and scale its features alike."""
 
     means: np.ndarray
     scales: np.ndarray
-    samples: np.ndarray
+    models: list[slice]
 
 
 class Requests(NamedTuple):
     """What to measure. Model ``i`` has the coefficients ``points[point_of[i]]``."""
 
     audiences: Mapping[Hashable, Sequence[Audience]]
-    sample_of: np.ndarray
     class_weights: np.ndarray
     points: np.ndarray
     point_of: np.ndarray
@@ -52,12 +54,12 @@ class Requests(NamedTuple):
 def pack(rows: DataFrame) -> DataFrame:
     """Turn rows of ``part``, ``label`` and features into blocks that share a part and a label.
 
-    Each block has its ``n_rows``, the ``means`` and ``variances`` of its features, and the
-    ``features`` themselves as bytes, one feature after the other.
+    Each block has its ``n_rows``, the ``means``, ``variances``, ``lows`` and ``highs`` of its
+    features, and the ``features`` themselves as bytes, one feature after the other.
     """
     schema = (
         f"part {dict(rows.dtypes)['part']}, label int, n_rows bigint, means array<double>, "
-        "variances array<double>, features binary"
+        "variances array<double>, lows array<double>, highs array<double>, features binary"
     )
     return rows.mapInArrow(_pack_partition, schema)
 
@@ -65,7 +67,7 @@ def pack(rows: DataFrame) -> DataFrame:
 def sum_over_blocks(
     blocks: DataFrame, n_tasks: int, kernel: Kernel, requests: Requests
 ) -> np.ndarray:
-    """For each model, ``kernel`` summed over the blocks of its sample and weighted by class.
+    """For each model, ``kernel`` summed over the blocks that it uses and weighted by class.
 
     Only the sums leave the executors.
     """
@@ -77,10 +79,9 @@ def sum_over_blocks(
         added = ", ".join(f"sum(sums[{i}])" for i in range(width))
         partials = aggregate(partials, ["model"], sums=f"array({added})")
     fetched = partials.toArrow()
-    totals = np.zeros((n_models, width))
-    sums = pc.list_flatten(fetched["sums"]).to_numpy().reshape(-1, width)
-    np.add.at(totals, fetched["model"].to_numpy(), sums)
-    return totals
+    slots = fetched["model"].to_numpy()[:, None] * width + np.arange(width)
+    sums = pc.list_flatten(fetched["sums"]).to_numpy()
+    return np.bincount(slots.ravel(), sums, n_models * width).reshape(n_models, width)
 
 
 def as_lists(matrix: np.ndarray) -> pa.ListArray:
@@ -105,6 +106,8 @@ def _pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 "n_rows": sizes,
                 "means": as_lists(means.T),
                 "variances": as_lists(variances.T),
+                "lows": as_lists(np.minimum.reduceat(features, starts, axis=1).T),
+                "highs": as_lists(np.maximum.reduceat(features, starts, axis=1).T),
                 "features": [block.tobytes() for block in np.split(features, starts[1:], axis=1)],
             }
         )
@@ -113,15 +116,35 @@ def _pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def _sum_partition(
     kernel: Kernel, requests: Requests, width: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    totals = np.zeros((len(requests.point_of), width))
+    """Sums are first kept per distinct point, and only then handed to the models that share it."""
+    per_class = np.zeros((2, len(requests.point_of), width))
+    pending: dict[tuple[Hashable, int, int], np.ndarray] = {}
+
+    @cache
+    def asked_by(part: Hashable, number: int) -> np.ndarray:
+        asked = np.zeros(len(requests.points), dtype=bool)
+        for models in requests.audiences[part][number].models:
+            asked[requests.point_of[models]] = True
+        return asked
+
+    def hand_out() -> None:
+        while pending:
+            (part, number, label), sums = pending.popitem()
+            line_of = np.cumsum(asked_by(part, number)) - 1
+            for models in requests.audiences[part][number].models:
+                per_class[label, models] += sums[line_of[requests.point_of[models]]]
+
     for block in (block for batch in batches for block in batch.to_pylist()):
-        label, features = block["label"], np.frombuffer(block["features"])
-        for audience in requests.audiences.get(block["part"], ()):
-            models = np.flatnonzero(np.isin(requests.sample_of, audience.samples))
-            if models.size:
-                asked, answer_of = np.unique(requests.point_of[models], return_inverse=True)
-                x = design(features.reshape(-1, block["n_rows"]), audience.means, audience.scales)
-                sums = kernel(x, label, requests.points[asked])
-                totals[models] += requests.class_weights[models, label, None] * sums[answer_of]
-    models = np.flatnonzero(totals.any(axis=1))
-    yield pa.record_batch({"model": models, "sums": as_lists(totals[models])})
+        part, label = block["part"], block["label"]
+        features = np.frombuffer(block["features"]).reshape(-1, block["n_rows"])
+        for number, audience in enumerate(requests.audiences.get(part, ())):
+            x = design(features, audience.means, audience.scales)
+            sums = kernel(x, label, requests.points[asked_by(part, number)])
+            pending[part, number, label] = pending.get((part, number, label), 0) + sums
+            if len(pending) * sums.size > PENDING_NUMBERS:
+                hand_out()
+    hand_out()
+
+    totals = np.einsum("lmw,ml->mw", per_class, requests.class_weights)
+    touched = np.flatnonzero(totals.any(axis=1))
+    yield pa.record_batch({"model": touched, "sums": as_lists(totals[touched])})

@@ -26,10 +26,11 @@ class Scaler:
     @classmethod
     def fit(cls, matrix: DataFrame) -> "Scaler | None":
         """The scaler of model matrix rows, or ``None`` if there are none."""
-        means = ", ".join(f"avg({name})" for name in MODEL_FEATURES)
-        variances = ", ".join(f"var_pop({name})" for name in MODEL_FEATURES)
-        row = aggregate(matrix, [], means=f"array({means})", variances=f"array({variances})").first()
-        return None if row.means[0] is None else cls.of(*map(np.array, row))
+        means, variances = matrix.selectExpr(
+            f"array({', '.join(f'avg({name})' for name in MODEL_FEATURES)})",
+            f"array({', '.join(f'var_pop({name})' for name in MODEL_FEATURES)})",
+        ).first()
+        return None if None in means else cls.of(np.array(means), np.array(variances))
 
     @classmethod
     def of(cls, means: np.ndarray, variances: np.ndarray) -> "Scaler":
@@ -46,29 +47,33 @@ class Scaler:
 
 
 class Moments(NamedTuple):
-    """The class counts of some rows, and the mean and variance of each feature."""
+    """The class counts of some rows, and the mean, variance and range of each feature."""
 
     n_rows: int
     n_positive: int
     means: np.ndarray
     variances: np.ndarray
+    lows: np.ndarray
+    highs: np.ndarray
 
     @classmethod
     def merged(cls, parts: Iterable["Moments"]) -> "Moments":
         """The moments of several parts taken together."""
         parts = list(parts)
         if not parts:
-            return cls(0, 0, np.zeros(len(MODEL_FEATURES)), np.zeros(len(MODEL_FEATURES)))
-        sizes, positives, means, variances = map(np.array, zip(*parts, strict=True))
+            return cls(0, 0, *np.zeros((4, len(MODEL_FEATURES))))
+        sizes, positives, means, variances, lows, highs = map(np.array, zip(*parts, strict=True))
         mean = means[0] + np.average(means - means[0], axis=0, weights=sizes)
         variance = np.average(variances + (means - mean) ** 2, axis=0, weights=sizes)
-        return cls(int(sizes.sum()), int(positives.sum()), mean, variance)
+        counts = int(sizes.sum()), int(positives.sum())
+        return cls(*counts, mean, variance, lows.min(axis=0), highs.max(axis=0))
 
 
 def part_moments(blocks: DataFrame) -> dict[Hashable, Moments]:
     """The moments of each ``part`` of a packed matrix. Refuses labels other than 0 and 1."""
-    entries = blocks.selectExpr("part", "label", "n_rows", "variances", "posexplode(means) AS (i, m)")
+    entries = blocks.selectExpr("*", "posexplode(means) AS (i, m)")
     mean = "(sum(n_rows * m) / sum(n_rows))"
+    within = "sum(n_rows * variances[i]) / sum(n_rows)"
     between = f"sum(n_rows * m * m) / sum(n_rows) - {mean} * {mean}"
     # Holding both within the spread of the blocks' means keeps a constant feature exact.
     rows = aggregate(
@@ -78,8 +83,9 @@ def part_moments(blocks: DataFrame) -> dict[Hashable, Moments]:
         n_positive="sum(IF(label = 1, n_rows, 0))",
         is_binary="bool_and(label IN (0, 1))",
         mean=f"greatest(min(m), least(max(m), {mean}))",
-        within="sum(n_rows * variances[i]) / sum(n_rows)",
-        between=f"greatest(0, least(pow(max(m) - min(m), 2), {between}))",
+        variance=f"{within} + greatest(0, least(pow(max(m) - min(m), 2), {between}))",
+        low="min(lows[i])",
+        high="max(highs[i])",
     ).take(MAX_PARTS * len(MODEL_FEATURES) + 1)
     if len(rows) > MAX_PARTS * len(MODEL_FEATURES):
         raise ValueError(f"cannot train on more than {MAX_PARTS} parts at once")
@@ -89,8 +95,7 @@ def part_moments(blocks: DataFrame) -> dict[Hashable, Moments]:
         features[0].part: Moments(
             features[0].n_rows,
             features[0].n_positive,
-            np.array([feature.mean for feature in features]),
-            np.array([feature.within + feature.between for feature in features]),
+            *np.transpose([(f.mean, f.variance, f.low, f.high) for f in features]),
         )
         for features in batched(sorted(rows), len(MODEL_FEATURES))
     }

@@ -30,6 +30,7 @@ CLASS_0_WEIGHTS = (0.2, 0.4, 0.6, 0.8)
 # Outer folds that share their passes and are recorded together. A stop loses at most this many.
 FOLDS_PER_STEP = 3
 
+_RANKING = "candidate_no int, cs int, weight_0 double, penalty string, mean_f1 double, rank_no int"
 _FOLD_RESULTS = "search_id string, candidate_no int, outer_fold int, c double, f1 double"
 
 
@@ -62,14 +63,16 @@ class NestedSearch:
     """Ranks candidates by nested cross-validation and refits the best.
 
     Within each outer fold a candidate picks its C by accuracy over the inner folds, and is then
-    judged by F1 on the outer fold. The parts of ``data`` must come from ``with_nested_folds``.
+    scored by F1 on the outer fold. The parts of ``data`` must come from ``with_nested_folds``.
     Settings that several candidates have in common are fitted once.
 
     Results per outer fold are recorded under ``folder``. A search that finds results for the same
     rows and candidates there does only the remaining folds.
     """
 
-    def __init__(self, data: TrainingSet, folder: str, candidates: Sequence[Candidate] = CANDIDATES):
+    def __init__(
+        self, data: TrainingSet, folder: str, candidates: Sequence[Candidate] = CANDIDATES
+    ):
         self.data, self.candidates = data, candidates
         self.everything = data.sample().require_both_classes()
         self.spark = data.spark
@@ -78,7 +81,7 @@ class NestedSearch:
         )
         numbers: dict[Setting, int] = {}
         self.choices = [
-            np.array([numbers.setdefault(setting, len(numbers)) for setting in candidate.settings()])
+            np.array([numbers.setdefault(own, len(numbers)) for own in candidate.settings()])
             for candidate in candidates
         ]
         self.settings = list(numbers)
@@ -92,39 +95,36 @@ class NestedSearch:
         remaining = sorted(set(range(N_FOLDS)) - {outer for _, outer, _, _ in results})
         start = warm_start(self.data, self.settings) if remaining else None
         for outer_folds in batched(remaining, FOLDS_PER_STEP):
-            judged = self.judge(outer_folds, start)
-            rows = [(search_id, *row) for row in judged]
+            outcomes = self.evaluate(outer_folds, start)
+            rows = [(search_id, *row) for row in outcomes]
             self.results.write(small_table(self.spark, rows, _FOLD_RESULTS).coalesce(1))
-            results += judged
+            results += outcomes
 
         f1 = np.zeros((len(self.candidates), N_FOLDS))
         for number, outer, _, score in results:
             f1[number, outer] = score
         mean_f1 = f1.mean(axis=1)
         order = np.argsort(-mean_f1, kind="stable")
-        ranking = small_table(
-            self.spark,
-            [(n, *self.candidates[n], mean_f1[n], rank) for rank, n in enumerate(order, start=1)],
-            "candidate_no int, cs int, weight_0 double, penalty string, mean_f1 double, rank_no int",
-        )
+        rows = [(n, *self.candidates[n], mean_f1[n], rank) for rank, n in enumerate(order, start=1)]
+        ranking = small_table(self.spark, rows, _RANKING)
         setting, coefs = self._refit(order[0], start)
         winner = self.candidates[order[0]]
         return SearchResult(ranking, winner, self.everything.scaler, setting, coefs)
 
-    def judge(self, outer_folds: Sequence[int], start: np.ndarray) -> list[tuple]:
+    def evaluate(self, outer_folds: Sequence[int], start: np.ndarray) -> list[tuple]:
         """For each candidate and outer fold: their numbers, the chosen C and its F1."""
         splits = []
         for outer in outer_folds:
             splits += fold_splits(self.data, partial(inner_fold, outer=outer))
             splits.append(self.outer_splits[outer])
         counts = cross_validate(self.data, splits, self.settings, start)
-        judged = []
+        outcomes = []
         for outer, own in zip(outer_folds, np.split(counts, len(outer_folds)), strict=True):
             accuracy, f1 = mean_accuracy(own[:-1]), f1_scores(own[-1])
             for number, choices in enumerate(self.choices):
                 best = choices[np.argmax(accuracy[choices])]
-                judged.append((number, outer, self.settings[best].c, float(f1[best])))
-        return judged
+                outcomes.append((number, outer, self.settings[best].c, float(f1[best])))
+        return outcomes
 
     def _refit(self, number: int, start: np.ndarray | None) -> tuple[Setting, np.ndarray]:
         settings = self.candidates[number].settings()
@@ -138,7 +138,7 @@ class NestedSearch:
         """A digest of the candidates and of each part's size and moments."""
         parts = [
             (part, n_rows, n_positive, [f"{value:.6g}" for value in (*means, *variances)])
-            for part, (n_rows, n_positive, means, variances) in self.data.moments.items()
+            for part, (n_rows, n_positive, means, variances, _, _) in self.data.moments.items()
         ]
         return hashlib.sha256(repr((tuple(self.candidates), parts)).encode()).hexdigest()[:16]
 
@@ -153,7 +153,8 @@ def coarse_to_fine(
     their models differ noticeably. Large data flatten most of the path, which is then skipped.
     """
     splits = fold_splits(data)
-    paths = [Candidate(n_strengths, *pair).settings() for pair in product(CLASS_0_WEIGHTS, PENALTIES)]
+    pairs = product(CLASS_0_WEIGHTS, PENALTIES)
+    paths = [Candidate(n_strengths, weight_0, penalty).settings() for weight_0, penalty in pairs]
     stops = sorted({*range(0, n_strengths, stride), n_strengths - 1})
     settings = [path[stop] for path in paths for stop in stops]
     start = warm_start(data, settings)

@@ -56,7 +56,8 @@ def save_model(model: FailureModel, folder: str) -> None:
         model.coefs,
         model.intercept,
     )
-    write_table(small_table(medians.sparkSession, [row], _MODELS), table_path(folder, "saved_models"))
+    models = small_table(medians.sparkSession, [row], _MODELS)
+    write_table(models, table_path(folder, "saved_models"))
 
 
 def load_model(spark: SparkSession, folder: str, version: int | None = None) -> FailureModel:

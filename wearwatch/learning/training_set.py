@@ -3,8 +3,9 @@
 import logging
 from collections import defaultdict
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +16,7 @@ from wearwatch.learning import newton
 from wearwatch.learning.passes import Audience, Kernel, Requests, pack, sum_over_blocks
 from wearwatch.learning.scaling import Moments, Scaler, part_moments
 from wearwatch.sources.scratch import cached
+from wearwatch.sources.tables import small_table
 
 logger = logging.getLogger(__name__)
 
@@ -24,6 +26,9 @@ PENALTIES = ("l1", "l2")
 MIN_TASK_ROWS = 1_000
 MAX_TASK_ROWS = 4_000_000
 
+# A task pays for every part that it touches. So many parts of up to this size are gathered by task.
+SMALL_PART = 50_000
+
 # The intercept of a model that has seen one class only, and so always predicts it.
 _CERTAIN = 50.0
 # An L1 weight that no gradient can overcome, which holds a coefficient at zero.
@@ -68,12 +73,13 @@ class Setting:
 
 @dataclass(frozen=True)
 class Sample:
-    """The rows of some parts of a training set, and how their features are scaled."""
+    """Some parts of a training set, their scaler, and each term's largest scaled magnitude."""
 
     parts: frozenset[Hashable]
     scaler: Scaler
     n_rows: int
     n_positive: int
+    extremes: tuple[float, ...]
 
     @property
     def has_both_classes(self) -> bool:
@@ -108,10 +114,10 @@ class TrainingSet:
     Any number of models, each on its own choice of parts, are fitted in the same few passes.
     """
 
-    def __init__(self, blocks: DataFrame):
+    def __init__(self, blocks: DataFrame, moments: dict[Hashable, Moments]):
         self.spark = blocks.sparkSession
-        self.moments = part_moments(blocks)
-        self._blocks = blocks.drop("means", "variances")
+        self.moments = moments
+        self._blocks = blocks.select("part", "label", "n_rows", "features")
         n_rows = sum(part.n_rows for part in self.moments.values())
         cores = self.spark.sparkContext.defaultParallelism
         self._n_tasks = max(1, min(cores, n_rows // MIN_TASK_ROWS), n_rows // MAX_TASK_ROWS)
@@ -128,7 +134,9 @@ class TrainingSet:
         chosen = sorted(self.moments if parts is None else self.moments.keys() & parts)
         moments = Moments.merged(self.moments[part] for part in chosen)
         scaler = scaler or Scaler.of(moments.means, moments.variances)
-        return Sample(frozenset(chosen), scaler, moments.n_rows, moments.n_positive)
+        reach = np.maximum(moments.highs - scaler.means, scaler.means - moments.lows)
+        extremes = (1.0, *reach / scaler.scales)
+        return Sample(frozenset(chosen), scaler, moments.n_rows, moments.n_positive, extremes)
 
     def fit(
         self,
@@ -155,6 +163,7 @@ class TrainingSet:
             l1[setting_of],
             l2[setting_of],
             np.broadcast_to(0.0 if start is None else start, coefs.shape)[sample_of, setting_of],
+            np.array([sample.extremes for sample in samples])[sample_of],
             tolerance,
         )
         coefs[sample_of, setting_of], loss[sample_of, setting_of] = solution
@@ -164,7 +173,7 @@ class TrainingSet:
     def loss_function(
         self, samples: Sequence[Sample], sample_of: np.ndarray, class_weights: np.ndarray
     ) -> Callable[[np.ndarray, np.ndarray], newton.Expansion]:
-        """The callback of ``newton.minimise``, where model ``i`` uses ``samples[sample_of[i]]``."""
+        """The callback of ``newton.minimise``. ``sample_of``, ascending, is each model's sample."""
 
         def expand(models: np.ndarray, coefs: np.ndarray) -> newton.Expansion:
             chosen = sample_of[models], class_weights[models]
@@ -193,24 +202,45 @@ class TrainingSet:
     ) -> np.ndarray:
         points, point_of = np.unique(coefs, axis=0, return_inverse=True)
         logger.debug("%s for %d models at %d points", kernel.__name__, len(coefs), len(points))
-        requests = Requests(_audiences(samples), sample_of, class_weights, points, point_of)
+        requests = Requests(_audiences(samples, sample_of), class_weights, points, point_of)
         return sum_over_blocks(self._blocks, self._n_tasks, kernel, requests)
 
 
 @contextmanager
 def training_set(matrix: DataFrame, part: str = "0") -> Iterator[TrainingSet]:
     """Cache model matrix rows for fitting. ``part`` is the SQL of a row's part, never null."""
-    with cached(pack(matrix.selectExpr(f"{part} AS part", "label", *MODEL_FEATURES))) as blocks:
-        yield TrainingSet(blocks)
-
-
-def _audiences(samples: Sequence[Sample]) -> dict[Hashable, list[Audience]]:
-    members = defaultdict(list)
-    for number, sample in enumerate(samples):
-        for part in sample.parts:
-            members[part, sample.scaler].append(number)
+    with ExitStack() as stack:
+        rows = matrix.selectExpr(f"{part} AS part", "label", *MODEL_FEATURES)
+        blocks = stack.enter_context(cached(pack(rows)))
+        moments = part_moments(blocks)
+        cores = matrix.sparkSession.sparkContext.defaultParallelism
+        if len(moments) > 2 * cores and all(own.n_rows <= SMALL_PART for own in moments.values()):
+            blocks = stack.enter_context(cached(_gathered_by_part(blocks, moments, cores)))
+        yield TrainingSet(blocks, moments)
+
+
+def _gathered_by_part(
+    blocks: DataFrame, moments: dict[Hashable, Moments], n_tasks: int
+) -> DataFrame:
+    """Deal whole parts out to tasks, the largest first and each to the task with least to do."""
+    loads, shares = [0] * n_tasks, []
+    for part in sorted(moments, key=lambda part: -moments[part].n_rows):
+        task = loads.index(min(loads))
+        loads[task] += moments[part].n_rows
+        shares.append((part, task))
+    schema = f"part {dict(blocks.dtypes)['part']}, task int"
+    tasks = small_table(blocks.sparkSession, shares, schema)
+    return blocks.join(tasks, "part").repartitionById(n_tasks, "task").drop("task")
+
+
+def _audiences(samples: Sequence[Sample], sample_of: np.ndarray) -> dict[Hashable, list[Audience]]:
+    bounds = np.searchsorted(sample_of, np.arange(len(samples) + 1)).tolist()
+    users = defaultdict(list)
+    for sample, (first, end) in zip(samples, pairwise(bounds), strict=True):
+        for part in sample.parts if first < end else ():
+            users[part, sample.scaler].append(slice(first, end))
     audiences = defaultdict(list)
-    for (part, scaler), numbers in members.items():
+    for (part, scaler), models in users.items():
         means, scales = np.array([scaler.means, scaler.scales])[:, :, None]
-        audiences[part].append(Audience(means, scales, np.array(numbers)))
+        audiences[part].append(Audience(means, scales, models))
     return dict(audiences)

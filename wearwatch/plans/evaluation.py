@@ -124,7 +124,7 @@ def warning_lead(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alarm_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the saved model's consecutive positive predictions into alarms, and judge each.
+    """Group the saved model's consecutive positive predictions into alarms, and rate each.
 
     An alarm is ``late`` if it starts during a failure, ``early`` if one begins during it or on the
     next reading, a ``false_alarm`` if all those readings are healthy, and otherwise ``unknown``.

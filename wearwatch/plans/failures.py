@@ -5,10 +5,16 @@ from pyspark.sql import functions as F
 
 from wearwatch.columns import CYCLE, FLEET_SENSORS, LOAD, MACHINE, PRESETS
 from wearwatch.operators.baselines import HAS_PRESETS
-from wearwatch.operators.fleet import UNKNOWN
+from wearwatch.operators.fleet import UNKNOWN, with_machine_details
 from wearwatch.operators.frames import aggregate, derive
 from wearwatch.operators.quantiles import exact_quantiles, interpolated
-from wearwatch.operators.series import labelled_readings, runs, with_load
+from wearwatch.operators.series import (
+    labelled_readings,
+    runs,
+    with_failure_code,
+    with_label,
+    with_load,
+)
 from wearwatch.operators.slices import Slices
 from wearwatch.sources.scratch import staged
 from wearwatch.sources.tables import read_table
@@ -104,3 +110,33 @@ def preset_change_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     counts = aggregate(pairs, pairs.columns[:-1], n_pairs="count(*)", n_onsets="count_if(fail)")
     return derive(counts, onset_rate="n_onsets / n_pairs")
+
+
+def survival_by_kind(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each kind of machine is to stay healthy beyond each number of readings.
+
+    This is the Kaplan-Meier estimate over unbroken runs of healthy readings, for choosing service
+    intervals. A run that ends with the log or at an unknown state is ``censored``: it counts as
+    at risk for as long as it lasted, but not as a failure.
+    """
+    readings = read_table(spark, data_dir, "readings").selectExpr(*CYCLE, "fail")
+    slices = Slices.plan(readings, MACHINE)
+    spells = runs(
+        with_label(slices.spread(with_failure_code(readings), 1, 1), slices),
+        slices,
+        "nullif(fail, 1)",
+        n_readings="count(*)",
+        has_failed="bool_or(next_fail <=> 1)",
+    )
+    machines = read_table(spark, data_dir, "machines")
+    lengths = aggregate(
+        with_machine_details(spells, machines, "kind", spread_by="first_seq"),
+        ["kind", "n_readings"],
+        n_failed="count_if(has_failed)",
+        n_censored="count_if(NOT has_failed)",
+    )
+    # The lengths add up to at most n readings, so there are fewer than sqrt(2n) different ones.
+    by_length = "PARTITION BY kind ORDER BY n_readings"
+    lengths = derive(lengths, n_at_risk=f"sum(n_failed + n_censored) OVER ({by_length} DESC)")
+    survival = f"exp(sum(log1p(-n_failed / n_at_risk)) OVER ({by_length}))"
+    return derive(lengths, survival=f"IF(n_failed = n_at_risk, 0, {survival})")

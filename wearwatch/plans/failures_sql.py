@@ -46,3 +46,21 @@ SELECT from_preset_1, from_preset_2, to_preset_1, to_preset_2,
        count(*) AS n_pairs, count(*) FILTER (later_fail) AS n_onsets,
        avg(later_fail::INT) AS onset_rate
 FROM pairs WHERE COLUMNS(*) IS NOT NULL AND NOT fail GROUP BY ALL"""
+
+SURVIVAL_BY_KIND = f"""
+WITH spells AS (
+    SELECT coalesce(any_value(kind), 'unknown') AS kind, count(*) AS n_readings,
+           coalesce(last(following ORDER BY seq), false) AS failed
+    FROM (SELECT *, lead(fail) OVER ({BY_MACHINE}) AS following,
+                 row_number() OVER ({BY_MACHINE})
+                 - row_number() OVER (PARTITION BY equipment_id, fail ORDER BY seq) AS island
+          FROM ({READINGS}))
+    LEFT JOIN machines USING (equipment_id) WHERE NOT fail GROUP BY equipment_id, island),
+steps AS (
+    SELECT kind, n_readings, count(*) FILTER (failed) AS n_failed,
+           count(*) FILTER (NOT failed) AS n_censored,
+           (SELECT count(*) FROM spells b WHERE b.kind = a.kind AND b.n_readings >= a.n_readings)
+               AS n_at_risk
+    FROM spells a GROUP BY kind, n_readings)
+SELECT *, product(1 - n_failed / n_at_risk) OVER (PARTITION BY kind ORDER BY n_readings) AS survival
+FROM steps"""

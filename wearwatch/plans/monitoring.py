@@ -25,8 +25,8 @@ from wearwatch.sources.tables import read_table, small_table
 CHAMPION_ALIAS = "champion"
 
 _DECISION = """
-    model_version bigint, drifted_sensor string, psi double, history_f1 double, recent_f1 double,
-    reasons string, holdout_start date, champion_f1 double, challenger_version bigint,
+    model_version bigint, holdout_start date, drifted_sensor string, psi double, history_f1 double,
+    recent_f1 double, reasons string, champion_f1 double, challenger_version bigint,
     challenger_f1 double, decision string
 """
 
@@ -35,13 +35,16 @@ _DECISION = """
 class RetrainingPolicy:
     """When to retrain, and when to promote the result.
 
-    Retraining starts if a sensor's mean daily stability index exceeds ``max_psi``, or if F1 on the
-    reported readings is more than ``max_f1_drop`` below F1 on the history. The two models are
-    compared on the latest days that hold ``holdout_share`` of the labelled readings, and the new
-    one is promoted if its F1 there is more than ``min_f1_gain`` higher.
+    The latest days are those that hold the last ``holdout_share`` of the new readings. Retraining
+    starts if a sensor's stability index over these days exceeds ``max_psi``, or if F1 on all
+    reported readings is more than ``max_f1_drop`` below F1 on the history. The new model is
+    promoted if its F1 on the latest days is more than ``min_f1_gain`` higher than the old one's.
+
+    An index of 0.1 is the usual mark of a moderate shift. That is reason enough to try, since a
+    new model that is no better is never used.
     """
 
-    max_psi: float = 0.2
+    max_psi: float = 0.1
     max_f1_drop: float = 0.05
     holdout_share: float = 0.3
     min_f1_gain: float = 0.0
@@ -90,22 +93,22 @@ def drift_triggered_retraining(
     readings = essentials(read_table(spark, data_dir, "readings"), Layout(champion.sensors))
     recent = staged(_reported_series(spark, data_dir, champion))
 
-    sensor, psi = _worst_drift(readings, recent)
+    holdout_start = _holdout_start(recent, policy.holdout_share)
+    holdout = recent.where(f"day >= {day(holdout_start)}")
+    sensor, psi = _worst_drift(readings, derive(holdout, day=day(holdout_start)))
     history_f1, recent_f1 = _f1(champion.score(readings)), _f1(champion.predict(recent))
     f1_drop = 0 if None in (history_f1, recent_f1) else history_f1 - recent_f1
     signs = {"drift": psi > policy.max_psi, "quality": f1_drop > policy.max_f1_drop}
     reasons = ",".join(sign for sign, is_seen in signs.items() if is_seen) or None
-    evidence = (champion.version, sensor, psi, history_f1, recent_f1, reasons)
-
-    holdout_start = _holdout_start(recent, policy.holdout_share) if reasons else None
-    if holdout_start is None:
+    champion_f1 = _f1(champion.predict(holdout))
+    evidence = (champion.version, holdout_start, sensor, psi, history_f1, recent_f1, reasons)
+    if not reasons or champion_f1 is None:
         decision = "awaiting_reports" if reasons else "healthy"
-        return small_table(spark, [(*evidence, None, None, None, None, decision)], _DECISION)
+        return small_table(spark, [(*evidence, champion_f1, None, None, decision)], _DECISION)
 
     earlier = keep(recent.where(f"day < {day(holdout_start)}"), readings.columns)
     challenger, _, _ = fit_model(fit_matrix(superseded_by(with_failure_code(readings), earlier)))
-    holdout = recent.where(f"day >= {day(holdout_start)}")
-    champion_f1, challenger_f1 = (_f1(model.predict(holdout)) for model in (champion, challenger))
+    challenger_f1 = _f1(challenger.predict(holdout))
     challenger = registry.register(
         challenger,
         {**Setting().parameters(), "reasons": reasons, "holdout_start": holdout_start},
@@ -113,10 +116,10 @@ def drift_triggered_retraining(
         after=highest_version(spark, data_dir),
         run_key=challenger.fingerprint(),
     )
-    is_better = (challenger_f1 or 0) - (champion_f1 or 0) > policy.min_f1_gain
+    is_better = challenger_f1 - champion_f1 > policy.min_f1_gain
     if is_better:
         registry.set_alias(CHAMPION_ALIAS, challenger.version)
-    contest = (holdout_start, champion_f1, challenger.version, challenger_f1)
+    contest = (champion_f1, challenger.version, challenger_f1)
     decision = "promoted" if is_better else "kept"
     return small_table(spark, [(*evidence, *contest, decision)], _DECISION)
 
@@ -130,30 +133,27 @@ def _reported_series(spark: SparkSession, data_dir: str, model: FailureModel) ->
 
 
 def _worst_drift(history: DataFrame, recent: DataFrame) -> tuple[str | None, float]:
-    """The sensor with the highest stability index, each day weighing by its number of values."""
-    per_sensor = aggregate(
-        daily_drift(history, recent), ["sensor"], psi="sum(psi * n_values) / sum(n_values)"
-    )
+    """The sensor with the highest stability index, and that index."""
+    per_sensor = daily_drift(history, recent).select("sensor", "psi")
     return tuple(per_sensor.orderBy("psi", "sensor", ascending=False).first() or (None, 0.0))
 
 
 def _f1(scored: DataFrame) -> float | None:
     """F1 on the labelled rows, ``None`` without a failure among them.
 
-    A reading that cannot be scored raises no alarm, so all models are judged on the same rows.
+    A reading that cannot be scored raises no alarm, so all models are compared on the same rows.
     """
     judged = scored.selectExpr("verge_of_failing AS label", "coalesce(pred, 0) AS pred")
     f1 = f"IF(tp + fn > 0, coalesce({F1}, 0), NULL)"
     return confusion_totals(judged, []).selectExpr(f1).first()[0]
 
 
-def _holdout_start(recent: DataFrame, share: float) -> date | None:
-    """The latest day from which on lie at least ``share`` of the labelled readings."""
-    labelled = recent.where("verge_of_failing IS NOT NULL")
-    per_day = sorted(aggregate(labelled, ["day"], n_rows="count(*)").collect(), reverse=True)
+def _holdout_start(recent: DataFrame, share: float) -> date:
+    """The latest day from which on lie at least ``share`` of the readings."""
+    per_day = sorted(aggregate(recent, ["day"], n_rows="count(*)").collect(), reverse=True)
     missing = share * sum(row.n_rows for row in per_day)
     for row in per_day:
         missing -= row.n_rows
         if missing <= 0:
             return row.day
-    return None
+    raise ValueError("there are no new readings to check the model against")

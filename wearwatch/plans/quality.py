@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wearwatch.columns import CYCLE, FLEET_SENSORS, MACHINE
+from wearwatch.functions.literals import string
 from wearwatch.functions.rowwise import row_count
 from wearwatch.functions.times import IS_LATE, seconds_between
 from wearwatch.operators.baselines import HAS_PRESETS
@@ -12,6 +13,8 @@ from wearwatch.operators.slices import Running, Slices
 from wearwatch.sources.folders import output_folder
 from wearwatch.sources.tables import SCHEMAS, read_table, require_schema, write_table
 
+STUCK_READINGS = 4
+
 
 def readings_validation(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
@@ -76,3 +79,30 @@ def sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{seconds_between('last_ts', 'ts')} AS gap_seconds",
         "coalesce(fail AND NOT last_fail, false) AS hides_onset",
     )
+
+
+def stuck_sensors(
+    spark: SparkSession, data_dir: str, min_readings: int = STUCK_READINGS
+) -> DataFrame:
+    """List the stretches in which a sensor repeats one value, as a frozen or saturated one does.
+
+    Such values pass every other check, yet they hold a flag on or off and damp the rolling
+    deviation. A missing value ends a stretch.
+    """
+    readings = read_table(spark, data_dir, "readings").selectExpr(*CYCLE, *FLEET_SENSORS)
+    slices = Slices.plan(readings, MACHINE)
+    rows = slices.spread(without_nan(readings, FLEET_SENSORS), before=1)
+    moved = {f"{s}_moved": f"NOT {s} <=> lag({s}) {slices.over()}" for s in FLEET_SENSORS}
+    since = {f"{s}_since": Running("max", f"IF({s}_moved, seq, NULL)") for s in FLEET_SENSORS}
+    stacked = ", ".join(f"{string(s)}, {s}_since, {s}" for s in FLEET_SENSORS)
+    values = slices.running(derive(rows, **moved), **since).selectExpr(
+        *CYCLE, f"stack({len(FLEET_SENSORS)}, {stacked}) AS (sensor, first_seq, sensor_value)"
+    )
+    # Only repeats are grouped, which are few. A stretch's first reading is counted afterwards.
+    stretches = aggregate(
+        values.where("sensor_value IS NOT NULL AND seq > first_seq"),
+        [*MACHINE, "sensor", "sensor_value", "first_seq"],
+        last_seq="max(seq)",
+        n_readings="count(*) + 1",
+    )
+    return stretches.where(f"n_readings >= {min_readings}")

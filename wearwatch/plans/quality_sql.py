@@ -25,3 +25,17 @@ SELECT equipment_id, seq AS after_seq, lead(seq) OVER w AS before_seq,
        (epoch_us(lead(ts) OVER w) - epoch_us(ts)) / 1e6 AS gap_seconds,
        coalesce(NOT fail AND lead(fail) OVER w, false) AS hides_onset
 FROM ({READINGS}) WINDOW w AS ({BY_MACHINE}) QUALIFY n_missing > 0"""
+
+STUCK_SENSORS = f"""
+WITH cells AS (
+    SELECT equipment_id, seq, unnest([{each("'{c}'")}]) AS sensor,
+           unnest([{each("{c}")}]) AS sensor_value
+    FROM ({READINGS}))
+SELECT equipment_id, sensor, sensor_value, min(seq) AS first_seq, max(seq) AS last_seq,
+       count(*) AS n_readings
+FROM (SELECT *, row_number() OVER (PARTITION BY equipment_id, sensor ORDER BY seq)
+                - row_number() OVER (PARTITION BY equipment_id, sensor, sensor_value ORDER BY seq)
+                AS island
+      FROM cells)
+WHERE sensor_value IS NOT NULL
+GROUP BY equipment_id, sensor, sensor_value, island HAVING count(*) >= 4"""

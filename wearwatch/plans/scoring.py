@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from wearwatch.columns import CYCLE, MACHINE, MODEL_FEATURES, PRESETS, Layout
 from wearwatch.functions.literals import strings
 from wearwatch.functions.metrics import probability
+from wearwatch.learning.machine_models import fit_machine_models, own_model_margins
 from wearwatch.learning.store import load_model
+from wearwatch.learning.training_set import Setting
 from wearwatch.operators.baselines import Baselines
 from wearwatch.operators.features import model_inputs
 from wearwatch.operators.fleet import with_machine_details
@@ -19,6 +21,7 @@ from wearwatch.sources.tables import read_table, write_table
 
 EXPLAINING_FEATURES = 3
 MACHINES_PER_SITE = 10
+OWN_MODEL_POSITIVES = 10
 
 
 def score_new_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -56,6 +59,36 @@ def score_with_batch_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def score_with_machine_models(
+    spark: SparkSession,
+    data_dir: str,
+    models_path: str | None = None,
+    min_positives: int = OWN_MODEL_POSITIVES,
+) -> DataFrame:
+    """Score each new reading with its machine's own model, or else with the saved fleet model.
+
+    An own model is trusted once it has learnt from ``min_positives`` rows labelled 1, and only in
+    operating modes that the machine has run in. ``models_path`` names the table that
+    ``per_machine_models`` stored; without it the models are fitted first.
+    """
+    fleet_model = load_model(spark, data_dir)
+    if models_path:
+        models = spark.read.parquet(models_path)
+    else:
+        models = staged(fit_machine_models(read_table(spark, data_dir, "readings"), Setting()))
+    batch = read_table(spark, data_dir, "new_readings")
+    series = series_features(batch, Layout(fleet_model.sensors))
+    trusted = models.where(f"n_positive >= {min_positives}")
+    scored = fleet_model.predict(own_model_margins(series, trusted, fleet_model.sensors))
+    return derive(scored, margin="coalesce(own_margin, margin)").selectExpr(
+        *CYCLE,
+        "IF(margin IS NULL, NULL, IF(own_margin IS NULL, 'fleet', 'machine')) AS model",
+        f"{probability('margin')} AS prob_pos",
+        "INT(margin > 0) AS pred",
+        "pred AS fleet_pred",
+    )
+
+
 def alarm_explanations(
     spark: SparkSession, data_dir: str, n_features: int = EXPLAINING_FEATURES
 ) -> DataFrame:

@@ -8,8 +8,10 @@ from wearwatch.sources.folders import output_folder
 from wearwatch.sources.scratch import cached, pinned, staged
 from wearwatch.sources.tables import write_table
 from wearwatch.sources.workbooks import (
+    FLEET_COLUMNS,
     audit,
     column_types,
+    common_columns,
     newest_per_path,
     read_uploads,
     rejections,
@@ -26,11 +28,17 @@ def workbook_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = No
     rerun replaces both.
     """
     out_dir = output_folder(spark, out_dir, "workbook_ingest")
-    uploads = read_uploads(spark, data_dir).drop("uploaded_at")
-    with cached(unpack(uploads, only=newest_per_path(uploads))) as sheets:
-        readings = write_table(sheet_readings(sheets), f"{out_dir}/workbook_readings")
-        write_table(rejections(sheets), f"{out_dir}/rejected_workbooks")
-    return readings
+    return _load(read_uploads(spark, data_dir), out_dir, infer_columns=False)
+
+
+def workbook_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Like ``workbook_ingest``, for logs whose columns are not known in advance.
+
+    Every titled column is kept, with the type that most of its cells have. The fractional ones
+    come out as doubles, which makes them the sensors of any job that reads the result.
+    """
+    out_dir = output_folder(spark, out_dir, "workbook_scan")
+    return _load(read_uploads(spark, data_dir), out_dir, infer_columns=True)
 
 
 def workbook_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +48,7 @@ def workbook_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     lacks, how many of its cells are unusable and which earlier upload has the very same bytes.
     """
     uploads = derive(
-        read_uploads(spark, data_dir).drop("uploaded_at"),
+        read_uploads(spark, data_dir),
         digest="IF(length(file_bytes) > 0, sha2(file_bytes, 256), NULL)",
     )
     files = staged(audit(unpack(uploads), ["file_path", "digest"]))
@@ -62,3 +70,11 @@ def workbook_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def workbook_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the column types of every readable upload from its cells, and name its sensors."""
     return column_types(unpack(read_uploads(spark, data_dir).select("workbook_id", "file_bytes")))
+
+
+def _load(uploads: DataFrame, out_dir: str, infer_columns: bool) -> DataFrame:
+    with cached(unpack(uploads, only=newest_per_path(uploads))) as sheets:
+        columns = common_columns(sheets) if infer_columns else FLEET_COLUMNS
+        readings = write_table(sheet_readings(sheets, columns), f"{out_dir}/workbook_readings")
+        write_table(rejections(sheets), f"{out_dir}/rejected_workbooks")
+    return readings

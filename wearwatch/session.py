@@ -26,6 +26,12 @@ LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A local JVM lives for minutes and spends much of them compiling, so favour a quick warm-up.
+_LOCAL_JVM_OPTIONS = (
+    "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:MetaspaceSize=512m "
+    "-XX:ReservedCodeCacheSize=512m -XX:CICompilerCount=8"
+)
+
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on whichever cluster ``spark-submit`` names, with the recommended settings."""
@@ -34,7 +40,7 @@ def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def local_session(
-    cores: int | None = None, settings: Mapping[str, str] | None = None
+    cores: int | None = None, settings: Mapping[str, str] | None = None, memory: str = "8g"
 ) -> SparkSession:
     """A quiet session on this machine, with one shuffle partition per core."""
     cores = cores or os.cpu_count() or 1
@@ -43,6 +49,8 @@ def local_session(
             "spark.master": f"local[{cores}]",
             "spark.sql.shuffle.partitions": str(cores),
             "spark.ui.showConsoleProgress": "false",
+            "spark.driver.memory": memory,
+            "spark.driver.extraJavaOptions": _LOCAL_JVM_OPTIONS,
             **(settings or {}),
         }
     )

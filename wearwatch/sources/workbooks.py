@@ -1,18 +1,19 @@
 """Spreadsheet logs as Spark tables.
 
 Files are unpacked in parallel on the executors into *sheets*: records with a ``header`` and
-``rows`` of raw cells. Finding columns, typing cells and judging files is all done in SQL on those.
+``rows`` of raw cells. Finding columns, typing cells and checking files is all done in SQL on those.
 """
 
 from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wearwatch.columns import FLEET_SENSORS
-from wearwatch.functions.literals import strings
+from wearwatch.functions.literals import quoted, string, strings
 from wearwatch.functions.rowwise import count_true
 from wearwatch.operators.frames import aggregate, derive
 from wearwatch.session import shuffle_partitions
@@ -23,44 +24,79 @@ from wearwatch.sources.xlsx import BOOLEAN, ERROR, NUMBER, TEXT, sheet_records
 # The column titles that a log must have.
 REQUIRED_TITLES = ("Fail", "Preset_1", "Preset_2")
 
+MAX_TITLES = 900
+
 READING_FIELDS = (
     f"workbook_id bigint, seq bigint, equipment_id bigint, {VALUE_FIELDS}, fail int, remark string"
 )
+_ROW_KEYS = ("workbook_id", "seq", "equipment_id")
 
 _SHEET_FIELDS = """
     problem string,
     header array<struct<column_no: int, title: string>>,
-    rows array<struct<row_no: bigint, cells: array<struct<kind: tinyint, number: double, text: string>>>>
+    rows array<struct<
+        row_no: bigint, cells: array<struct<kind: tinyint, number: double, text: string>>>>
 """
 
-# How a cell becomes a value, by column title. Any other cell becomes null.
-_WHOLE_NUMBER = f"IF({{0}}.kind = {NUMBER} AND {{0}}.number % 1 = 0, try_cast({{0}}.number AS INT), NULL)"
+# How a cell is read as each type. A cell that does not fit becomes null.
 _CONVERSIONS = {
-    "Preset_1": _WHOLE_NUMBER,
-    "Preset_2": _WHOLE_NUMBER,
-    **dict.fromkeys(FLEET_SENSORS, f"IF({{0}}.kind = {NUMBER}, {{0}}.number, NULL)"),
-    "Fail": "IF({0}.number IN (0, 1), INT({0}.number), NULL)",
-    "Remark": f"IF({{0}}.kind = {TEXT}, {{0}}.text, NULL)",
+    "preset": "IF({0}.kind = {NUMBER} AND {0}.number % 1 = 0, try_cast({0}.number AS INT), NULL)",
+    "failure": "IF({0}.number IN (0, 1), INT({0}.number), NULL)",
+    "integer": "IF({0}.kind = {NUMBER}, try_cast({0}.number AS BIGINT), NULL)",
+    "float": "IF({0}.kind = {NUMBER}, {0}.number, NULL)",
+    "boolean": "IF({0}.kind = {BOOLEAN}, {0}.number = 1, NULL)",
+    "text": "IF({0}.kind = {TEXT}, {0}.text, NULL)",
+}
+
+_CELL_COUNTS = {
+    "n_values": f"count_if(kind != {ERROR})",
+    "n_booleans": f"count_if(kind = {BOOLEAN})",
+    "n_numbers": f"count_if(kind = {NUMBER})",
+    "n_whole": f"count_if(kind = {NUMBER} AND number % 1 = 0)",
 }
 
 
+class SheetColumn(NamedTuple):
+    """The leftmost sheet column with this ``title``, read as ``type`` into the column ``name``."""
+
+    title: str
+    name: str
+    type: str
+
+    def value(self, cell: str) -> str:
+        """The SQL that reads a raw cell."""
+        return _CONVERSIONS[self.type].format(cell, NUMBER=NUMBER, BOOLEAN=BOOLEAN, TEXT=TEXT)
+
+
+_PRESET_COLUMNS = (
+    SheetColumn("Preset_1", "preset_1", "preset"),
+    SheetColumn("Preset_2", "preset_2", "preset"),
+)
+_FAIL_COLUMN = SheetColumn("Fail", "fail", "failure")
+_CHECKED_COLUMNS = (
+    *_PRESET_COLUMNS,
+    *(SheetColumn(sensor, sensor, "float") for sensor in FLEET_SENSORS),
+    _FAIL_COLUMN,
+)
+FLEET_COLUMNS = (*_CHECKED_COLUMNS, SheetColumn("Remark", "remark", "text"))
+
+
 def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``workbooks`` table of a folder or, if it has none, the ``.xlsx`` files below it."""
     path = table_path(data_dir, "workbooks")
     if exists(spark, path):
-        return spark.read.schema(SCHEMAS["workbooks"]).parquet(path)
-    return read_workbook_folder(spark, data_dir)
+        return spark.read.schema(SCHEMAS["workbooks"]).parquet(path).drop("uploaded_at")
+    return read_workbook_files(spark, data_dir)
 
 
-def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``.xlsx`` files below a folder as a table of uploads, with a path's hash as its id."""
+def read_workbook_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``.xlsx`` files at or below a path as uploads. A file's id is the hash of its path."""
     reader = spark.read.format("binaryFile")
-    files = reader.load(folder, pathGlobFilter="*.[xX][lL][sS][xX]", recursiveFileLookup=True)
+    files = reader.load(path, pathGlobFilter="*.[xX][lL][sS][xX]", recursiveFileLookup=True)
     return files.selectExpr(
         "xxhash64(path) AS workbook_id",
         "path AS file_path",
         "BIGINT(NULL) AS equipment_id",
-        "convert_timezone('UTC', CAST(modificationTime AS TIMESTAMP_NTZ)) AS uploaded_at",
         "content AS file_bytes",
     )
 
@@ -84,25 +120,26 @@ def unpack(uploads: DataFrame, only: DataFrame | None = None) -> DataFrame:
     sheets = dealt.mapInArrow(partial(sheet_records, to_arrow_schema(schema)), schema)
 
     lacking = f"array_except({strings(REQUIRED_TITLES)}, header.title)"
+    readable_status = f"IF(size({lacking}) > 0, 'missing_columns', 'ok')"
     return derive(
         sheets,
-        status=f"""CASE WHEN problem IS NOT NULL THEN 'unreadable'
-                        WHEN size({lacking}) > 0 THEN 'missing_columns' ELSE 'ok' END""",
+        status=f"IF(problem IS NULL, {readable_status}, 'unreadable')",
         missing_names=f"IF(problem IS NULL, nullif(array_join({lacking}, ','), ''), NULL)",
     )
 
 
 def rejections(sheets: DataFrame) -> DataFrame:
     """One row per upload that cannot be used, with the reason."""
-    reason = "coalesce(problem, concat('lacks ', missing_names))"
+    reason = "coalesce(problem, concat('lacks ', missing_names)) AS reason"
     rejected = sheets.where("status != 'ok'")
-    return rejected.selectExpr("workbook_id", "file_path", "status", f"{reason} AS reason").distinct()
+    return rejected.selectExpr("workbook_id", "file_path", "status", reason).distinct()
 
 
-def sheet_readings(sheets: DataFrame) -> DataFrame:
+def sheet_readings(sheets: DataFrame, columns: Sequence[SheetColumn] = FLEET_COLUMNS) -> DataFrame:
     """The typed rows of the usable sheets. ``seq`` counts sheet rows from 0 below the header."""
-    rows = _typed_rows(sheets.where("status = 'ok'"), ["workbook_id", "equipment_id"])
-    return rows.where("seq IS NOT NULL").selectExpr(*StructType.fromDDL(READING_FIELDS).names)
+    rows = _picked_cells(sheets.where("status = 'ok'"), ["workbook_id", "equipment_id"], columns)
+    values = (f"{c.value(f'cell_{i}')} AS {quoted(c.name)}" for i, c in enumerate(columns))
+    return rows.where("seq IS NOT NULL").selectExpr(*_ROW_KEYS, *values)
 
 
 def audit(sheets: DataFrame, details: Sequence[str]) -> DataFrame:
@@ -112,11 +149,11 @@ def audit(sheets: DataFrame, details: Sequence[str]) -> DataFrame:
     """
     upload = ["workbook_id", *details, "status", "missing_names"]
     lost = count_true(
-        f"{title}_cell IS NOT NULL AND {title.lower()} IS NULL"
-        for title in (*REQUIRED_TITLES, *FLEET_SENSORS)
+        f"cell_{i} IS NOT NULL AND {column.value(f'cell_{i}')} IS NULL"
+        for i, column in enumerate(_CHECKED_COLUMNS)
     )
     return aggregate(
-        _typed_rows(sheets, upload),
+        _picked_cells(sheets, upload, _CHECKED_COLUMNS),
         upload,
         n_rows="IF(status = 'ok', count(seq), NULL)",
         bad_cells=f"IF(status = 'ok', sum({lost}), NULL)",
@@ -124,18 +161,8 @@ def audit(sheets: DataFrame, details: Sequence[str]) -> DataFrame:
 
 
 def column_types(sheets: DataFrame) -> DataFrame:
-    """Each titled column's type, judged from all its values, and whether it is a sensor."""
-    cells = sheets.selectExpr("workbook_id", "header", "inline_outer(rows)").selectExpr(
-        "workbook_id", "inline(arrays_zip(header, coalesce(cells, array()))) AS (heading, cell)"
-    )
-    counts = aggregate(
-        cells.selectExpr("workbook_id", "heading.column_no", "heading.title AS column_name", "cell.*"),
-        ["workbook_id", "column_no", "column_name"],
-        n_values=f"count_if(kind != {ERROR})",
-        n_booleans=f"count_if(kind = {BOOLEAN})",
-        n_numbers=f"count_if(kind = {NUMBER})",
-        n_whole=f"count_if(kind = {NUMBER} AND number % 1 = 0)",
-    )
+    """Per sheet: the type that fits all of a column's values, and whether it is a sensor."""
+    counts = aggregate(_cells(sheets), ["workbook_id", "column_no", "column_name"], **_CELL_COUNTS)
     inferred = """CASE n_values WHEN 0 THEN 'empty' WHEN n_booleans THEN 'boolean'
                   WHEN n_whole THEN 'integer' WHEN n_numbers THEN 'float' ELSE 'text' END"""
     is_required = f"array_contains({strings(REQUIRED_TITLES)}, column_name)"
@@ -145,17 +172,50 @@ def column_types(sheets: DataFrame) -> DataFrame:
     )
 
 
-def _typed_rows(sheets: DataFrame, kept: Sequence[str]) -> DataFrame:
-    """One row per sheet row, with each known column as a raw ``<title>_cell`` and as a value.
+def common_columns(sheets: DataFrame) -> list[SheetColumn]:
+    """One set of columns for all usable sheets: the required ones and every other title.
+
+    A title gets the type of most of its cells, so stray text does not spoil a sensor. Spark takes
+    names that differ only in case as equal, so of those the one with most values is kept.
+    """
+    kind = """CASE
+        WHEN 2 * n_numbers > n_values THEN IF(n_whole = n_numbers, 'integer', 'float')
+        WHEN 2 * n_booleans > n_values THEN 'boolean'
+        ELSE 'text'
+    END"""
+    cells = _cells(sheets.where("status = 'ok'"))
+    counts = aggregate(cells, ["column_name"], place="min(column_no)", **_CELL_COUNTS)
+    titles = derive(counts, type=kind).take(MAX_TITLES + 1)
+    if len(titles) > MAX_TITLES:
+        raise ValueError(f"the workbooks have more than {MAX_TITLES} different column titles")
+
+    required = (*_PRESET_COLUMNS, _FAIL_COLUMN)
+    taken = {*_ROW_KEYS, *(column.name for column in required)}
+    by_name = {t.column_name.lower(): t for t in sorted(titles, key=lambda t: (t.n_values, t))}
+    others = sorted((t.place, t.column_name, t.type) for n, t in by_name.items() if n not in taken)
+    return [*required, *(SheetColumn(title, title, kind) for _, title, kind in others)]
+
+
+def _cells(sheets: DataFrame) -> DataFrame:
+    """One row per cell under a title, and a row of nulls for each empty one."""
+    rows = sheets.selectExpr("workbook_id", "header", "inline_outer(rows)")
+    pairs = "inline(arrays_zip(header, coalesce(cells, array()))) AS (heading, cell)"
+    return rows.selectExpr("workbook_id", pairs).selectExpr(
+        "workbook_id", "heading.column_no", "heading.title AS column_name", "cell.*"
+    )
+
+
+def _picked_cells(
+    sheets: DataFrame, kept: Sequence[str], columns: Sequence[SheetColumn]
+) -> DataFrame:
+    """One row per sheet row, with the raw cell of each of ``columns`` as ``cell_0`` and so on.
 
     A sheet without rows gives one row of nulls.
     """
-    places = ", ".join(f"INT(array_position(header.title, '{title}'))" for title in _CONVERSIONS)
+    places = ", ".join(f"INT(array_position(header.title, {string(c.title)}))" for c in columns)
     located = derive(sheets, places=f"array({places})")
-    cells = located.selectExpr(*kept, "places", "inline_outer(rows)").selectExpr(
+    return located.selectExpr(*kept, "places", "inline_outer(rows)").selectExpr(
         *kept,
         "row_no - 2 AS seq",
-        *(f"get(cells, places[{i}] - 1) AS {title}_cell" for i, title in enumerate(_CONVERSIONS)),
+        *(f"get(cells, places[{i}] - 1) AS cell_{i}" for i in range(len(columns))),
     )
-    values = {title.lower(): sql.format(f"{title}_cell") for title, sql in _CONVERSIONS.items()}
-    return derive(cells, **values)
