@@ -1,6 +1,7 @@
 """The Spark session and data folders that the tests share."""
 
 import os
+from contextlib import chdir
 
 import pytest
 
@@ -11,15 +12,14 @@ from wearwatch.session import local_session
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = local_session(
-        4,
-        {
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            # Clocks change in this zone within the data's last day. No result may notice.
-            "spark.sql.session.timeZone": "America/New_York",
-        },
-    )
+    settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        # Clocks change in this zone within the data's last day. No result may notice.
+        "spark.sql.session.timeZone": "America/New_York",
+    }
+    # Started elsewhere, Spark's Python workers cannot import the package, just as on a cluster.
+    with chdir(tmp_path_factory.mktemp("home")):
+        session = local_session(4, settings)
     yield session
     session.stop()
 

@@ -10,8 +10,10 @@ from tests.fleets import deliver, reading
 from tests.support import frame, run_sql, sql_frame
 from wearwatch.columns import CYCLE, MODEL_TERMS
 from wearwatch.learning import passes
+from wearwatch.learning.training_set import Setting, training_set
 from wearwatch.plans import fitting, scoring, training
 from wearwatch.plans.common_sql import SCORED_BATCH, SERIES, compared, own_baselines
+from wearwatch.plans.features import model_matrix
 from wearwatch.plans.features_sql import matrix_of
 
 
@@ -43,6 +45,13 @@ def test_sums_added_up_by_spark_give_the_same_fit(spark, fleet, monkeypatch):
     assert coefs == pytest.approx(Problem().solve(*fleet_matrix(fleet)), abs=1e-4)
 
 
+def test_a_fit_survives_losing_its_cached_blocks(spark, small_fleet):
+    with training_set(model_matrix(spark, small_fleet)) as data:
+        spark.catalog.clearCache()
+        coefs = data.fit([data.sample()], [Setting()]).coefs[0, 0]
+    assert coefs == pytest.approx(Problem().solve(*fleet_matrix(small_fleet)), abs=1e-4)
+
+
 @pytest.mark.parametrize("job", [fitting.logistic_fit_l2, fitting.logistic_fit_l1])
 def test_one_class_is_refused(spark, tmp_path, job):
     data_dir = deliver(tmp_path, "readings", [reading(1, seq, level=seq) for seq in range(9)])

@@ -27,16 +27,34 @@ from wearwatch.plans import (
     tuning,
     workbooks,
 )
-from wearwatch.session import LARGE_STATE_SETTINGS, get_session
+from wearwatch.session import LARGE_STATE_SETTINGS, find_session
 from wearwatch.streaming import landing, model_update, series, watches
 from wearwatch.streaming.feeds import Pace
 
 _JOB_MODULES = (
-    *(tasks, workbooks, quality, corrections),
-    *(features, baselines, sketches, failures, signals),
-    *(sampling, fitting, tuning, backtests, training),
-    *(scoring, daily, evaluation, classifiers, monitoring),
-    *(landing, series, watches, model_update),
+    tasks,
+    workbooks,
+    quality,
+    corrections,
+    features,
+    baselines,
+    sketches,
+    failures,
+    signals,
+    sampling,
+    fitting,
+    tuning,
+    backtests,
+    training,
+    scoring,
+    daily,
+    evaluation,
+    classifiers,
+    monitoring,
+    landing,
+    series,
+    watches,
+    model_update,
 )
 
 # How the options of a job are read, by their type. Options of other types are for Python only.
@@ -97,7 +115,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     name, result_path = options.pop("name"), options.pop("result")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("wearwatch").setLevel(logging.INFO)
-    spark = get_session(LARGE_STATE_SETTINGS if "pace" in options else None)
+    spark = find_session(LARGE_STATE_SETTINGS if "pace" in options else None)
 
     if name not in tasks.TASKS:
         result = jobs()[name](spark, **options)

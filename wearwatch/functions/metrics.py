@@ -34,9 +34,8 @@ def contributions(
 
 def row_margin(features: Sequence[str]) -> str:
     """The margin of a row with its own ``intercept``, ``means``, ``scales`` and ``coefs``."""
-    numbers = (
-        [f"{array}[{i}]" for i in range(len(features))] for array in ("means", "scales", "coefs")
-    )
+    places = range(len(features))
+    numbers = ([f"get({array}, {i})" for i in places] for array in ("means", "scales", "coefs"))
     return " + ".join(["intercept", *contributions(features, *numbers)])
 
 

@@ -5,9 +5,9 @@ A null takes up a place in the window but is no value. Every statistic is null w
 """
 
 from collections.abc import Sequence
-from itertools import pairwise
+from itertools import combinations, pairwise
 
-from wearwatch.functions.rowwise import row_count, row_mean, row_std, row_sum
+from wearwatch.functions.rowwise import row_count, row_mean, row_sum
 
 MIN_VALUES = 2
 
@@ -28,8 +28,10 @@ def rolling_mean(window: Sequence[str], min_values: int = MIN_VALUES) -> str:
 
 
 def rolling_std(window: Sequence[str], min_values: int = MIN_VALUES) -> str:
-    """The sample standard deviation of the window."""
-    return _given_enough(row_std(window, ddof=1), window, min_values)
+    """The sample standard deviation of the window; exactly 0 if its values are equal."""
+    squares = row_sum([f"({a} - {b}) * ({a} - {b})" for a, b in combinations(window, 2)])
+    divisors = (f"WHEN {n} THEN {n * (n - 1)}" for n in range(max(min_values, 2), len(window) + 1))
+    return f"sqrt({squares} / CASE {row_count(window)} {' '.join(divisors)} END)"
 
 
 def _given_enough(statistic: str, window: Sequence[str], min_values: int) -> str:

@@ -33,17 +33,16 @@ def row_max(values: Sequence[str]) -> str:
     return f"greatest({', '.join(values)}, NULL)"
 
 
-def row_std(values: Sequence[str], ddof: int = 0, origin: str | None = None) -> str:
-    """The standard deviation with ``n - ddof`` as divisor, null where that is not positive.
+def row_std(values: Sequence[str], origin: str) -> str:
+    """The population standard deviation, null without values.
 
     Distances are taken from ``origin``, which must be one of the present values. That avoids
     cancellation among large values and makes equal values give exactly 0.
     """
-    origin = origin or f"coalesce({', '.join(values)})"
     offsets = [f"({value} - {origin})" for value in values]
     squares = row_sum([f"{offset} * {offset}" for offset in offsets])
     total, n = row_sum(offsets), row_count(values)
-    return f"sqrt(try_divide({n} * {squares} - {total} * {total}, {n} * ({n} - {ddof})))"
+    return f"sqrt(try_divide({n} * {squares} - {total} * {total}, {n} * {n}))"
 
 
 def is_high(value: str, threshold: str) -> str:
@@ -53,4 +52,4 @@ def is_high(value: str, threshold: str) -> str:
 
 def count_high(values: Sequence[str], thresholds: str) -> str:
     """How many values are at or above their entry in the array ``thresholds``."""
-    return count_true(f"{value} >= {thresholds}[{i}]" for i, value in enumerate(values))
+    return count_true(f"{value} >= get({thresholds}, {i})" for i, value in enumerate(values))

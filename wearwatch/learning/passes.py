@@ -26,7 +26,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BATCHES_PER_LOT = 8
 
 # If all tasks together return more numbers than this, Spark adds them up before they are fetched.
-FETCHED_NUMBERS = 16_000_000
+FETCHED_NUMBERS = 1_000_000
 
 # About how many sums a task holds back before it adds them to its models' totals.
 PENDING_NUMBERS = 2_000_000

@@ -126,7 +126,7 @@ def with_flags(rows: DataFrame, sensors: Sequence[str], thresholds: str) -> Data
     Flags are found by name. The pattern is strict, so a log's own flag columns never count.
     """
     flags = {
-        f"flag_{sensor}": is_high(quoted(sensor), f"{thresholds}[{i}]")
+        f"flag_{sensor}": is_high(quoted(sensor), f"get({thresholds}, {i})")
         for i, sensor in enumerate(sensors)
     }
     rows = derive(rows, **flags)

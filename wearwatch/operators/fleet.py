@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from wearwatch.columns import CYCLE, MACHINE
 from wearwatch.operators.frames import aggregate, derive
-from wearwatch.operators.joins import lookup
+from wearwatch.operators.joins import lookup, without_keys_of
 from wearwatch.sources.scratch import pinned
 
 UNKNOWN = "'unknown'"
@@ -35,5 +35,5 @@ def superseded_by(history: DataFrame, recent: DataFrame) -> DataFrame:
     marked = lookup(history, pinned(aggregate(recent, MACHINE, _first="min(seq)")), MACHINE)
     # Only history at or after a machine's first recent cycle can clash, so only that is probed.
     clear = marked.where("_first IS NULL OR seq < _first")
-    doubtful = marked.where("seq >= _first").join(recent.select(*CYCLE), list(CYCLE), "left_anti")
+    doubtful = without_keys_of(marked.where("seq >= _first"), recent, CYCLE)
     return clear.unionByName(doubtful).drop("_first").unionByName(recent)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wearwatch.functions.literals import quoted
 from wearwatch.operators.frames import derive
 
-BROADCAST_ROWS = 500_000
+BROADCAST_ROWS = 1_000_000
 SALTS = 16
 
 
@@ -50,3 +50,13 @@ def lookup(
     salted = derive(rows, _salt=f"pmod(hash({spread_by}), {SALTS})")
     copies = derive(table, _salt=f"explode(sequence(0, {SALTS - 1}))").hint("merge")
     return join_on(salted, copies, [*keys, "_salt"], how, null_safe).drop("_salt")
+
+
+def without_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys do not occur in ``others``.
+
+    An anti join gives the same rows, but Spark moves it ahead of earlier joins. If those narrow
+    down a huge table, all of that table would be shuffled.
+    """
+    taken = others.selectExpr(*keys, "true AS _taken").distinct()
+    return rows.join(taken, list(keys), "left").where("_taken IS NULL").drop("_taken")

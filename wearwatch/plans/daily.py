@@ -10,6 +10,7 @@ from wearwatch.functions.literals import day, days
 from wearwatch.learning.model import FailureModel
 from wearwatch.learning.store import load_model
 from wearwatch.operators.frames import derive, distinct_days, keep
+from wearwatch.operators.joins import without_keys_of
 from wearwatch.operators.series import (
     MODEL_LOOKBACK,
     surroundings,
@@ -77,8 +78,7 @@ def daily_scoring(
 def _continued(history: DataFrame, feed: DataFrame) -> DataFrame:
     """The feed, and as much of the history as its windows can reach."""
     reachable = surroundings(history, feed, MACHINE, MODEL_LOOKBACK).drop("distance")
-    clashes = feed.select(*CYCLE).distinct()
-    return reachable.join(clashes, list(CYCLE), "left_anti").unionByName(feed)
+    return without_keys_of(reachable, feed, CYCLE).unionByName(feed)
 
 
 def _score_with_arrivals(known: DataFrame, model: FailureModel) -> DataFrame:

@@ -1,20 +1,28 @@
 """How the saved models do on the labelled history."""
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
-from wearwatch.columns import MACHINE, Layout
+from wearwatch.columns import MACHINE, PRESETS, Layout
+from wearwatch.functions.literals import all_quoted, double, doubles
 from wearwatch.functions.metrics import (
     CELLS,
     F1,
     FALSE_POSITIVE_RATE,
     QUALITY_COLUMNS,
     confusion_counts,
+    row_margin,
 )
+from wearwatch.learning.model import FailureModel
 from wearwatch.learning.store import load_model, load_models
+from wearwatch.operators.baselines import compared_with_baselines
 from wearwatch.operators.curves import area_under_roc, plan_by_score, roc_points
 from wearwatch.operators.diagnostics import confusion_cells, confusion_totals, score_histogram
-from wearwatch.operators.features import essentials
-from wearwatch.operators.frames import aggregate, derive, keep
+from wearwatch.operators.features import essentials, model_inputs
+from wearwatch.operators.frames import aggregate, derive
+from wearwatch.operators.joins import lookup
 from wearwatch.operators.series import runs, series_features
 from wearwatch.operators.slices import Slices
 from wearwatch.sources.folders import output_folder
@@ -66,18 +74,8 @@ def model_version_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     if any(model.sensors != layout.sensors for model in models):
         raise ValueError("only models of the same sensors can be compared")
     rows = series_features(essentials(read_table(spark, data_dir, "readings"), layout), layout)
-    margins = [f"margin_{i}" for i in range(len(models))]
-    for model, margin in zip(models, margins, strict=True):
-        scored = derive(model.baselines.apply(rows), **{margin: model.margin()})
-        rows = keep(scored, [*rows.columns, margin])
-
-    versions = ", ".join(f"{m.version}L, {name}" for m, name in zip(models, margins, strict=True))
-    scores = staged(rows.selectExpr("verge_of_failing AS label", *margins)).selectExpr(
-        "label",
-        f"INT({margins[-1]} > 0) AS newest_pred",
-        f"stack({len(models)}, {versions}) AS (model_version, score)",
-    )
-    scores = derive(scores.where("score IS NOT NULL"), pred="INT(score > 0)")
+    margins = staged(_margins_by_version(rows, models))
+    scores = derive(margins.where("score IS NOT NULL"), pred="INT(score > 0)")
     counts = {
         "n_scored": "count(*)",
         **confusion_counts(),
@@ -147,6 +145,28 @@ def alarm_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return alarms.drop("state")
 
 
+def _margins_by_version(series: DataFrame, models: Sequence[FailureModel]) -> DataFrame:
+    """Each version's margin of each reading as ``score``, beside the newest one's prediction."""
+    newest = models[-1]
+    rows = newest.predict(series).selectExpr(*all_quoted(series.columns), "pred AS newest_pred")
+    numbers = ", ".join(
+        f"struct({m.version}L AS model_version, {doubles(m.baselines.thresholds)} AS thresholds, "
+        f"{double(m.baselines.median_sum)} AS median_sum_of_variables, "
+        f"{doubles(m.scaler.means)} AS means, {doubles(m.scaler.scales)} AS scales, "
+        f"{double(m.intercept)} AS intercept, {doubles(m.coefs)} AS coefs)"
+        for m in models
+    )
+    medians = reduce(
+        lambda a, b: a.unionByName(b),
+        (derive(m.baselines.preset_medians, model_version=f"{m.version}L") for m in models),
+    ).withColumnRenamed("median_sum", "median_sum_of_variables_preset")
+    rows = lookup(rows.selectExpr("*", f"inline(array({numbers}))"), medians, [*VERSION, *PRESETS])
+    margin = row_margin(model_inputs())
+    return compared_with_baselines(rows, newest.sensors).selectExpr(
+        *VERSION, "verge_of_failing AS label", "newest_pred", f"{margin} AS score"
+    )
+
+
 def _scored_history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Slices]:
     model = load_model(spark, data_dir)
     readings = essentials(read_table(spark, data_dir, "readings"), Layout(model.sensors))

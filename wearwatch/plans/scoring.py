@@ -77,7 +77,7 @@ def score_with_machine_models(
     else:
         models = staged(fit_machine_models(read_table(spark, data_dir, "readings"), Setting()))
     batch = read_table(spark, data_dir, "new_readings")
-    series = series_features(batch, Layout(fleet_model.sensors))
+    series = staged(series_features(batch.drop("ts", "received_at"), Layout(fleet_model.sensors)))
     trusted = models.where(f"n_positive >= {min_positives}")
     scored = fleet_model.predict(own_model_margins(series, trusted, fleet_model.sensors))
     return derive(scored, margin="coalesce(own_margin, margin)").selectExpr(

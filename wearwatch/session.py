@@ -33,7 +33,7 @@ _LOCAL_JVM_OPTIONS = (
 )
 
 
-def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+def cluster_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on whichever cluster ``spark-submit`` names, with the recommended settings."""
     builder = SparkSession.builder.appName("wearwatch")
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
@@ -44,7 +44,7 @@ def local_session(
 ) -> SparkSession:
     """A quiet session on this machine, with one shuffle partition per core."""
     cores = cores or os.cpu_count() or 1
-    spark = get_session(
+    spark = cluster_session(
         {
             "spark.master": f"local[{cores}]",
             "spark.sql.shuffle.partitions": str(cores),
@@ -58,6 +58,14 @@ def local_session(
     return spark
 
 
+def find_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """The running session, else one on the cluster under ``spark-submit``, else a local one."""
+    if running := SparkSession.getActiveSession():
+        return running
+    is_submitted = "PYSPARK_GATEWAY_PORT" in os.environ
+    return cluster_session(settings) if is_submitted else local_session(settings=settings)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -9,7 +9,6 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from functools import reduce
-from itertools import batched
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -22,7 +21,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 NUMBER, BOOLEAN, TEXT, ERROR = range(4)
 
 ROWS_PER_RECORD = 1_000
-ROWS_PER_BATCH = 10_000
 
 # What the zip and XML readers raise on a damaged file.
 _DAMAGE = (
@@ -46,34 +44,24 @@ def sheet_records(schema: pa.Schema, uploads: Iterator[pa.RecordBatch]) -> Itera
     Each row's cells line up with the header. A long sheet gives several records and any other
     file exactly one, with a ``problem`` if it cannot be read.
     """
-    records, n_rows = [], 0
     for batch in uploads:
         details = batch.drop_columns("file_bytes").to_pylist()
         for upload, content in zip(details, batch["file_bytes"], strict=True):
+            # Damage may show only at a file's end, so nothing is passed on before that. The format
+            # limits a sheet to about a million rows.
             try:
-                sheet, problem = read_first_sheet(content.as_py() or b""), None
+                pieces = [
+                    pa.RecordBatch.from_pylist([upload | record], schema)
+                    for record in _records(first_sheet_rows(content.as_py() or b""))
+                ]
             except _DAMAGE as error:
-                sheet, problem = {}, f"{type(error).__name__}: {error}"
-            titles = sorted(sheet.pop(1, {}).items())
-            header = [(column, text or f"{number:.15g}") for column, (_, number, text) in titles]
-            rows = (
-                (row_no, [cells.get(column) for column, _ in header])
-                for row_no, cells in sheet.items()
-            )
-            for chunk in batched(rows, ROWS_PER_RECORD) if sheet else [()]:
-                records.append({**upload, "problem": problem, "header": header, "rows": chunk})
-                n_rows += len(chunk) + 1
-                if n_rows >= ROWS_PER_BATCH:
-                    yield pa.RecordBatch.from_pylist(records, schema)
-                    records, n_rows = [], 0
-    yield pa.RecordBatch.from_pylist(records, schema)
-
-
-def read_first_sheet(content: bytes) -> dict[int, dict[int, Cell]]:
-    """The non-empty cells of the leftmost tab, by row and column number, both counted from 1.
-
-    The format limits a sheet to about a million rows, so one sheet always fits in a task.
-    """
+                record = {"problem": f"{type(error).__name__}: {error}", "header": [], "rows": []}
+                pieces = [pa.RecordBatch.from_pylist([upload | record], schema)]
+            yield from pieces
+
+
+def first_sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, Cell]]]:
+    """The leftmost tab's non-empty rows, as their number and their cells by column, from 1."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         book = dict(_links(archive, "").values())["officeDocument"]
         links = _links(archive, book)
@@ -83,14 +71,27 @@ def read_first_sheet(content: bytes) -> dict[int, dict[int, Cell]]:
         if strings_part := dict(links.values()).get("sharedStrings"):
             shared = [_text(item) for item in ElementTree.fromstring(archive.read(strings_part))]
 
-        sheet, row_no, column_of = {}, 0, {}
+        row_no, column_of = 0, {}
         for _, element in ElementTree.iterparse(archive.open(links[link][1])):
             if element.tag.endswith("}row"):
                 row_no = int(element.get("r", row_no + 1))
                 if cells := _cells(element, shared, column_of):
-                    sheet[row_no] = cells
+                    yield row_no, cells
                 element.clear()
-        return sheet
+
+
+def _records(sheet: Iterator[tuple[int, dict[int, Cell]]]) -> Iterator[dict]:
+    header, rows = [], []
+    for row_no, cells in sheet:
+        if row_no == 1:
+            titles = sorted(cells.items())
+            header = [(column, text or f"{number:.15g}") for column, (_, number, text) in titles]
+            continue
+        if len(rows) == ROWS_PER_RECORD:
+            yield {"header": header, "rows": rows}
+            rows = []
+        rows.append((row_no, [cells.get(column) for column, _ in header]))
+    yield {"header": header, "rows": rows}
 
 
 def _links(archive: zipfile.ZipFile, part: str) -> dict[str, tuple[str, str]]:

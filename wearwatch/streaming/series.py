@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wearwatch.columns import CYCLE, FLEET_SENSORS, LOAD, MACHINE, PRESETS, SERIES_FEATURES
 from wearwatch.learning.store import load_model
 from wearwatch.operators.frames import derive, keep
+from wearwatch.operators.joins import without_keys_of
 from wearwatch.operators.series import (
     LOOKBACK,
     surroundings,
@@ -84,7 +85,7 @@ def revised_windows(batch: DataFrame, stored: DataFrame) -> Iterator[DataFrame]:
     rows = derive(batch, is_new="true")
     if not stored.isEmpty():
         near = surroundings(keep(stored, batch.columns), batch, MACHINE, LOOKBACK + ahead)
-        near = near.drop("distance").join(batch.select(*CYCLE), list(CYCLE), "left_anti")
+        near = without_keys_of(near.drop("distance"), batch, CYCLE)
         rows = rows.unionByName(derive(near, is_new="false"))
     with cached(rows):
         slices = Slices.plan(rows, MACHINE)
