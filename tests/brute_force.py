@@ -99,10 +99,11 @@ def folds(y: np.ndarray) -> np.ndarray:
 
 
 def held_out_probabilities(problem: Problem, x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    fold_of, result = folds(y), np.zeros(len(y))
+    fold_of, result, coefs = folds(y), np.zeros(len(y)), None
     for fold in set(fold_of):
         test = fold_of == fold
-        result[test] = probability(x[test], problem.solve(x[~test], y[~test]))
+        coefs = problem.solve(x[~test], y[~test], start=coefs)
+        result[test] = probability(x[test], coefs)
     return result
 
 

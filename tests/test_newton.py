@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tests.brute_force import Problem, weighted
-from wearwatch.learning import newton
+from wearwatch.learning import kernels, newton
 from wearwatch.learning.training_set import Setting
 from wearwatch.learning.validation import SEARCH_TOLERANCE, strength_grid
 
@@ -41,7 +41,7 @@ def test_every_setting_reaches_its_minimum(seed, tolerance, allowed):
 
     def expand(models: np.ndarray, coefs: np.ndarray) -> newton.Expansion:
         passes.append(len(models))
-        sums = (weights[models, k, None] * newton.loss_sums(x[y == k].T, k, coefs) for k in (0, 1))
+        sums = (weights[models, k, None] * kernels.loss_sums(x[y == k].T, k, coefs) for k in (0, 1))
         return newton.Expansion.unpack(sum(sums), x.shape[1])
 
     start = np.zeros_like(l1)
@@ -55,5 +55,5 @@ def test_every_setting_reaches_its_minimum(seed, tolerance, allowed):
 
 def test_huge_margins_do_not_overflow():
     x = np.array([[1.0, 1.0], [1e4, -1e4]])
-    ((loss, *gradient, _, _, _),) = newton.loss_sums(x, 0, np.array([[0.0, 1.0]]))
+    ((loss, *gradient, _, _, _),) = kernels.loss_sums(x, 0, np.array([[0.0, 1.0]]))
     assert (loss, gradient) == (pytest.approx(1e4), pytest.approx([1, 1e4]))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wearwatch.columns import MACHINE, MODEL_TERMS, PRESETS, Layout
 from wearwatch.functions.literals import all_quoted
 from wearwatch.functions.metrics import row_margin
-from wearwatch.learning import newton
+from wearwatch.learning import kernels, newton
 from wearwatch.learning.passes import as_lists
 from wearwatch.learning.training_set import Setting, training_set
 from wearwatch.operators.baselines import (
@@ -109,14 +109,14 @@ def _fit_logs(
     sizes = logs.value_lengths().drop_null().to_numpy()
     labels, *columns = (column.to_numpy() for column in logs.flatten().flatten())
     features = np.stack(columns)
-    means, variances = newton.group_moments(features, sizes)
-    scales = newton.scaling(means, variances)
-    x = newton.design(features, means.repeat(sizes, axis=1), scales.repeat(sizes, axis=1))
+    means, variances = kernels.group_moments(features, sizes)
+    scales = kernels.scaling(means, variances)
+    x = kernels.design(features, means.repeat(sizes, axis=1), scales.repeat(sizes, axis=1))
 
     def expand(models: np.ndarray, coefs: np.ndarray) -> newton.Expansion:
         rows = np.isin(np.arange(len(sizes)), models).repeat(sizes)
         weights = class_weights[labels[rows]]
-        sums = newton.own_loss_sums(x[:, rows], labels[rows], weights, sizes[models], coefs)
+        sums = kernels.own_loss_sums(x[:, rows], labels[rows], weights, sizes[models], coefs)
         return newton.Expansion.unpack(sums, len(MODEL_TERMS))
 
     start = np.zeros((len(sizes), len(MODEL_TERMS)))

@@ -1,15 +1,13 @@
-"""The arithmetic of penalised logistic regression, for many small models at once.
+"""Newton's method with L1 and L2 penalties, for many small models at once.
 
 With seven features, a model's loss, gradient and Hessian are 45 numbers that add up over rows.
 So one pass over the data can advance thousands of models by a Newton step, and a handful of
-passes fits them all. Coefficient vectors start with the intercept. Data arrays have one line per
-feature, so that each feature is contiguous in memory.
+passes fits them all. Coefficient vectors start with the intercept.
 """
 
 import logging
 import sys
-from collections.abc import Callable, Iterator
-from itertools import chain
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -27,10 +25,6 @@ MAX_PASSES = 100
 # The last step of a fit must move no row at all by more than this.
 _OUTLIER_STEP = 0.75
 
-# The most rows, and rows times models, in one tile, so that temporaries stay in the CPU's cache.
-_TILE_ROWS = 1_024
-_TILE_CELLS = 32_768
-
 
 class Expansion(NamedTuple):
     """Each model's loss at some coefficients, with its first and second derivatives."""
@@ -41,7 +35,7 @@ class Expansion(NamedTuple):
 
     @classmethod
     def unpack(cls, sums: np.ndarray, width: int) -> "Expansion":
-        """Read the rows that ``loss_sums`` returns."""
+        """Read the rows that ``kernels.loss_sums`` returns."""
         hessian = np.empty((len(sums), width, width))
         upper, lower = np.triu_indices(width)
         hessian[:, upper, lower] = hessian[:, lower, upper] = sums[:, 1 + width :]
@@ -55,68 +49,6 @@ class Solution(NamedTuple):
     loss: np.ndarray
 
 
-def group_moments(features: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each feature's mean and variance in consecutive groups of rows; exact for equal values."""
-    starts = np.cumsum(sizes) - sizes
-    offsets = features - np.repeat(features[:, starts], sizes, axis=1)
-    shifts = np.add.reduceat(offsets, starts, axis=1) / sizes
-    deviations = offsets - np.repeat(shifts, sizes, axis=1)
-    return features[:, starts] + shifts, np.add.reduceat(deviations**2, starts, axis=1) / sizes
-
-
-def scaling(means: np.ndarray, variances: np.ndarray) -> np.ndarray:
-    """Standard deviations to divide by; 1 for a feature that is constant up to float noise."""
-    deviations = np.sqrt(variances)
-    return np.where(deviations > 1e-13 * np.abs(means), deviations, 1.0)
-
-
-def design(features: np.ndarray, means: np.ndarray, scales: np.ndarray) -> np.ndarray:
-    """A line of ones, and then the z-scored features."""
-    x = np.ones((len(features) + 1, features.shape[1]))
-    np.subtract(features, means, out=x[1:])
-    x[1:] /= scales
-    return x
-
-
-def loss_sums(x: np.ndarray, label: int, coefs: np.ndarray) -> np.ndarray:
-    """Per model: log loss, gradient and upper Hessian triangle, summed over rows of one label."""
-    width = len(x)
-    upper, lower = np.triu_indices(width)
-    sums = np.zeros((len(coefs), 1 + width + len(upper)))
-    for tile, groups in _tiles(x * (1 - 2 * label), len(coefs)):
-        products = tile[upper] * tile[lower]
-        for models in groups:
-            loss, slope, curvature = _row_terms(coefs[models] @ tile)
-            sums[models, 0] += loss.sum(axis=1)
-            sums[models, 1 : 1 + width] += slope @ tile.T
-            sums[models, 1 + width :] += curvature @ products.T
-    return sums
-
-
-def own_loss_sums(
-    x: np.ndarray, labels: np.ndarray, weights: np.ndarray, sizes: np.ndarray, coefs: np.ndarray
-) -> np.ndarray:
-    """Like ``loss_sums``, where each model has its own consecutive group of weighted rows."""
-    upper, lower = np.triu_indices(len(x))
-    signed = x * (1 - 2 * labels)
-    loss, slope, curvature = _row_terms(np.sum(np.repeat(coefs.T, sizes, axis=1) * signed, axis=0))
-    bent, starts = weights * curvature * x, np.cumsum(sizes) - sizes
-    products = (bent[i] * x[j] for i, j in zip(upper, lower, strict=True))
-    terms = chain([weights * loss], weights * slope * signed, products)
-    return np.column_stack([np.add.reduceat(term, starts) for term in terms])
-
-
-def confusion_sums(x: np.ndarray, label: int, coefs: np.ndarray) -> np.ndarray:
-    """Per model: tn, fp, fn and tp among rows of one label."""
-    sums = np.zeros((len(coefs), 4))
-    for tile, groups in _tiles(x, len(coefs)):
-        for models in groups:
-            alarms = np.packbits(coefs[models] @ tile > 0, axis=1)
-            sums[models, 2 * label + 1] += np.bitwise_count(alarms).sum(axis=1)
-    sums[:, 2 * label] = x.shape[1] - sums[:, 2 * label + 1]
-    return sums
-
-
 def penalty(coefs: np.ndarray, l1: np.ndarray, l2: np.ndarray) -> np.ndarray:
     """Each model's penalty, given the L1 and L2 weight of every coefficient."""
     return np.sum(l1 * np.abs(coefs) + l2 * coefs**2 / 2, axis=-1)
@@ -133,12 +65,13 @@ def minimise(
     """Minimise loss plus penalty for each row of ``start``, by damped proximal Newton steps.
 
     ``expand(models, coefs)`` measures the models with those ascending numbers, in one pass over
-    the data. Models drop out as they converge. They are measured on a lattice finer
-    than the tolerance, so near-identical models ask for the very same point and share the work.
-    The larger the data, the more of a search's models coincide.
+    the data. Models drop out as they converge. They are measured on a lattice finer than the
+    tolerance, so near-identical models ask for the very same point and share the work. The larger
+    the data, the more of a search's models coincide.
 
     ``extremes`` is the largest absolute value of each term in each model's rows. A far outlier can
-    keep steps short long before the minimum. It then moves by about 1 in each, which is ruled out.
+    keep steps short long before the minimum is reached. Its own margin then moves by about 1 per
+    step, so a fit goes on until no row can have moved that far.
     """
     coefs, trial = start.copy(), start.copy()
     loss, lowest = np.zeros(len(start)), np.full(len(start), np.inf)
@@ -177,26 +110,6 @@ def minimise(
     return Solution(coefs, loss)
 
 
-def _tiles(x: np.ndarray, n_models: int) -> Iterator[tuple[np.ndarray, list[slice]]]:
-    """The rows in pieces, each with the groups in which to go through the models."""
-    for first in range(0, x.shape[1], _TILE_ROWS):
-        tile = np.ascontiguousarray(x[:, first : first + _TILE_ROWS])
-        size = _TILE_CELLS // max(tile.shape[1], 32)
-        yield tile, [slice(start, start + size) for start in range(0, n_models, size)]
-
-
-def _row_terms(against: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The log loss and its two derivatives, given the margins against each row's true class."""
-    # Beyond this margin exp() would overflow, and the loss grows one for one.
-    excess = np.maximum(against - 700, 0) if against.max() > 700 else None
-    odds = np.exp(against if excess is None else against - excess, out=against)
-    total = odds + 1
-    right = np.reciprocal(total)
-    wrong = np.multiply(odds, right, out=odds)
-    loss = np.log(total, out=total)
-    return loss if excess is None else loss + excess, wrong, np.multiply(wrong, right, out=right)
-
-
 def _quadratic_minimum(
     here: Expansion, point: np.ndarray, l1: np.ndarray, l2: np.ndarray
 ) -> np.ndarray:

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-from wearwatch.learning.newton import design, group_moments
+from wearwatch.learning.kernels import design, group_moments
 from wearwatch.operators.frames import aggregate
 
 # Tasks carry this module's code with them, so executors need no copy of the package.

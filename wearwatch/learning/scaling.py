@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from wearwatch.columns import MODEL_FEATURES
 from wearwatch.functions.literals import double
-from wearwatch.learning.newton import scaling
+from wearwatch.learning.kernels import scaling
 from wearwatch.operators.frames import aggregate, derive
 
 MAX_PARTS = 50_000

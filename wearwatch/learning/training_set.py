@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from wearwatch.columns import MODEL_FEATURES, MODEL_TERMS
-from wearwatch.learning import newton
+from wearwatch.learning import kernels, newton
 from wearwatch.learning.passes import Audience, Kernel, Requests, pack, sum_over_blocks
 from wearwatch.learning.scaling import Moments, Scaler, part_moments
 from wearwatch.sources.scratch import cached
@@ -177,7 +177,7 @@ class TrainingSet:
 
         def expand(models: np.ndarray, coefs: np.ndarray) -> newton.Expansion:
             chosen = sample_of[models], class_weights[models]
-            sums = self._pass(newton.loss_sums, samples, *chosen, coefs)
+            sums = self._pass(kernels.loss_sums, samples, *chosen, coefs)
             return newton.Expansion.unpack(sums, len(MODEL_TERMS))
 
         return expand
@@ -188,7 +188,7 @@ class TrainingSet:
         sample_of = np.repeat(np.arange(n_samples), n_settings)
         weights = np.ones((len(sample_of), 2))
         counts = self._pass(
-            newton.confusion_sums, samples, sample_of, weights, coefs.reshape(-1, width)
+            kernels.confusion_sums, samples, sample_of, weights, coefs.reshape(-1, width)
         )
         return counts.astype(np.int64).reshape(n_samples, n_settings, 4)
 

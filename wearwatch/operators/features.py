@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from wearwatch.columns import MACHINE, MODEL_FEATURES, PRESETS, Layout
+from wearwatch.columns import MACHINE, MODEL_FEATURES, PRESETS, ROLLING_FEATURES, Layout
 from wearwatch.functions.literals import all_quoted, double
 from wearwatch.operators.baselines import Baselines
 from wearwatch.operators.frames import keep
@@ -31,12 +31,15 @@ class Matrix(NamedTuple):
     baselines: Baselines
 
 
-def fit_features(log: DataFrame, layout: Layout) -> tuple[DataFrame, Baselines]:
+def fit_features(
+    log: DataFrame, layout: Layout, without: Sequence[str] = ()
+) -> tuple[DataFrame, Baselines]:
     """The features of a raw log against its own baselines, and those baselines.
 
-    The log is shuffled once. The quantile passes and the result all read that staged output.
+    The log is shuffled once. The quantile passes and the result all read that staged output,
+    from which the columns in ``without`` are left out.
     """
-    series = staged(series_features(log, layout))
+    series = staged(series_features(log, layout).drop(*without))
     baselines = Baselines.fit(series, layout.sensors)
     return baselines.apply(series), baselines
 
@@ -75,5 +78,6 @@ def fit_matrix(log: DataFrame, series: Sequence[str] = MACHINE) -> Matrix:
     Rows that cannot be fitted are dropped last, so they still feed windows and baselines.
     """
     layout = Layout.infer(log, series)
-    features, baselines = fit_features(essentials(log, layout), layout)
+    unused = [name for name in ("fail", *ROLLING_FEATURES) if name not in MODEL_FEATURES]
+    features, baselines = fit_features(essentials(log, layout), layout, without=unused)
     return Matrix(matrix_rows(features, layout.key), layout, baselines)

@@ -10,7 +10,7 @@ from wearwatch.functions.literals import day, days
 from wearwatch.learning.model import FailureModel
 from wearwatch.learning.store import load_model
 from wearwatch.operators.frames import derive, distinct_days, keep
-from wearwatch.operators.joins import without_keys_of
+from wearwatch.operators.joins import SALTS, without_keys_of
 from wearwatch.operators.series import (
     MODEL_LOOKBACK,
     surroundings,
@@ -68,10 +68,12 @@ def daily_scoring(
     upserts = _first_scores(scored, model, due)
     if finished:
         overtaken = scored.where(f"latest_predecessor > {day(max(finished))}")
-        stored = table.every_row().selectExpr(*CYCLE, "first_prob_pos")
-        rescored = overtaken.join(stored, list(CYCLE)).select(upserts.columns).distinct()
+        stored = table.every_row().selectExpr(*CYCLE, "run_date", "first_prob_pos")
+        rescored = overtaken.join(stored, [*CYCLE, "run_date"]).select(upserts.columns).distinct()
         upserts = upserts.unionByName(rescored)
-    table.write(upserts.hint("rebalance", "run_date"))
+    # Gathering rows by date avoids tiny files, and the salt keeps a busy date off a single task.
+    salted = derive(upserts, salt=f"pmod(hash(seq), {SALTS})")
+    table.write(salted.hint("rebalance", "run_date", "salt"))
     return table.read()
 
 

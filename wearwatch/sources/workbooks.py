@@ -113,7 +113,9 @@ def unpack(uploads: DataFrame, only: DataFrame | None = None) -> DataFrame:
     ``missing_columns``, the latter with ``missing_names``. Unpacking costs far more than reading,
     so the files are first dealt out evenly, in the same shuffle that filters them.
     """
-    dealt = uploads.repartition(shuffle_partitions(uploads.sparkSession), "workbook_id")
+    spark = uploads.sparkSession
+    n_tasks = min(shuffle_partitions(spark), 4 * spark.sparkContext.defaultParallelism)
+    dealt = uploads.repartition(n_tasks, "workbook_id")
     if only is not None:
         dealt = dealt.join(only.select("workbook_id"), "workbook_id", "left_semi")
     schema = StructType([*dealt.drop("file_bytes").schema, *StructType.fromDDL(_SHEET_FIELDS)])

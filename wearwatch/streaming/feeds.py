@@ -1,8 +1,10 @@
 """Reading tables as streams, and running a stream into its sink."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -72,3 +74,20 @@ class Pace:
 
 
 UNTIL_DONE = Pace()
+
+
+def first_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The first row of a stream for each key, however much later a copy comes.
+
+    A stream's ``dropDuplicates`` sends every copy to the task that owns its key. So copies that
+    lie near each other are dropped first, in case a sender floods the feed with one row.
+    """
+    keys = list(keys)
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table({key: batch[key] for key in keys} | {"row": np.arange(len(batch))})
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].combine_chunks())
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(keys)

@@ -20,7 +20,7 @@ from wearwatch.sources.workbooks import (
     sheet_readings,
     unpack,
 )
-from wearwatch.streaming.feeds import UNTIL_DONE, Pace
+from wearwatch.streaming.feeds import UNTIL_DONE, Pace, first_copies
 
 CYCLE_RECORD = (
     f"{CYCLE_FIELDS}, status string, ts timestamp_ntz, received_at timestamp_ntz, {VALUE_FIELDS}, "
@@ -45,7 +45,7 @@ def stream_reading_ingest(
         WHEN {IS_LATE} THEN 'late'
         ELSE 'accepted'
     END"""
-    routed = derive(readings.dropDuplicates(list(CYCLE)), route=route)
+    routed = derive(first_copies(readings, CYCLE), route=route)
     landed = f"{out_dir}/landed_readings"
     writer = routed.writeStream.format("parquet").partitionBy("route").option("path", landed)
     pace.run(writer, out_dir)
@@ -73,7 +73,7 @@ def reported_cycles(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame
     show unmatched rows without a watermark.
     """
     readings = without_nan(pace.read(spark, data_dir, "new_readings"), FLEET_SENSORS)
-    reports = pace.read(spark, data_dir, "fail_reports").dropDuplicates(["report_id"])
+    reports = first_copies(pace.read(spark, data_dir, "fail_reports"), ["report_id"])
     values = ("ts", "received_at", *PRESETS, *FLEET_SENSORS)
     cycles = aggregate(
         readings.unionByName(reports, allowMissingColumns=True),

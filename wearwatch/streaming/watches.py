@@ -15,7 +15,7 @@ from wearwatch.sources.folders import output_folder
 from wearwatch.sources.scratch import cached
 from wearwatch.sources.tables import read_table
 from wearwatch.sources.upserts import UpsertTable
-from wearwatch.streaming.feeds import UNTIL_DONE, Pace
+from wearwatch.streaming.feeds import UNTIL_DONE, Pace, first_copies
 
 # A reading is an overload when this many sensors are at or above their thresholds.
 OVERLOAD_FLAGS = 3
@@ -44,7 +44,7 @@ def stream_flag_windows(
     """Count readings and overloads per site in ``site_windows``: 24 hours long, one every six."""
     out_dir = output_folder(spark, out_dir, "stream_flag_windows")
     table = UpsertTable(spark, f"{out_dir}/site_windows", _WINDOWS, ["site", "window_start"])
-    readings = _flagged_readings(spark, data_dir, pace).dropDuplicates(list(CYCLE))
+    readings = first_copies(_flagged_readings(spark, data_dir, pace), CYCLE)
     located = with_machine_details(readings, read_table(spark, data_dir, "machines"), "site")
     start = f"window(ts, '{WINDOW_HOURS} hours', '{SLIDE_HOURS} hours').start"
     windows = aggregate(
@@ -88,7 +88,7 @@ def stream_overload_sessions(
             table.write(sessions, absorbed, version=batch_no)
 
     overloads = _flagged_readings(spark, data_dir, pace).where(f"n_flags >= {OVERLOAD_FLAGS}")
-    return pace.maintain(table, overloads.dropDuplicates(list(CYCLE)), out_dir, apply)
+    return pace.maintain(table, first_copies(overloads, CYCLE), out_dir, apply)
 
 
 def stream_daily_metrics(
@@ -98,7 +98,7 @@ def stream_daily_metrics(
     out_dir = output_folder(spark, out_dir, "stream_daily_metrics")
     table = UpsertTable(spark, f"{out_dir}/daily_metrics", _DAYS, ["scorer", "day"])
     scores = usable_scores(pace.read(spark, data_dir, "score_log"), "DATE(scored_at) AS day")
-    totals = confusion_totals(scores.dropDuplicates(["score_id"]), table.keys)
+    totals = confusion_totals(first_copies(scores, ["score_id"]), table.keys)
     return pace.maintain(table, totals.selectExpr("*", *QUALITY_COLUMNS), out_dir)
 
 
