@@ -59,6 +59,17 @@ def test_the_matrix_of_a_single_sensor(spark):
     assert matrix[0] == (0, 1.0, -1.0, 0.0, 1.0, -1.0, -0.5, -2.5, 0)
 
 
+def test_a_log_may_have_many_sensors(spark):
+    sensors = (f"DOUBLE(id + {i}) AS probe_{i}" for i in range(120))
+    log = spark.range(21).selectExpr("id seq", "1 preset_1", "1 preset_2", "0 fail", *sensors)
+    layout = Layout.infer(log, series=())
+    table = as_feature_table(fit_features(log, layout)[0], layout, ["seq"])
+    assert tuples(table, "sum_of_variables", "std_equip_features", "n_equip_feats_abv_85_pct") == [
+        (120 * (seq + 59.5), pytest.approx(math.sqrt((120**2 - 1) / 12)), 120 * (seq >= 17))
+        for seq in range(21)
+    ]
+
+
 def test_columns_are_found_by_a_case_sensitive_pattern(spark):
     rows = spark.range(1).selectExpr("1 AS FLAG_a", "2 AS b_FLAG", "3 AS flag_c")
     assert columns_matching(rows, "FLAG") == ["FLAG_a", "b_FLAG"]

@@ -53,8 +53,7 @@ def test_train_and_predict_on_one_workbook_with_its_own_sensor_names(spark, smal
 
 def test_predict_takes_a_parquet_log_and_a_model_from_elsewhere(spark, small_fleet, tmp_path):
     log = f"{small_fleet}/new_readings.parquet"
-    options = ["--series", "equipment_id", "--model-dir", small_fleet]
-    cli.main(["predict", log, str(tmp_path), *options])
+    cli.main(["predict", log, str(tmp_path), "--model-dir", small_fleet])
     expected = run_sql(small_fleet, f"SELECT equipment_id, seq, prob_pos FROM ({SCORED_BATCH})")
     predictions = spark.read.parquet(f"{tmp_path}/predictions")
     assert_same_table(predictions.select(expected.column_names), expected)

@@ -7,10 +7,12 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from tests.support import assert_same_table
+from tests.support import assert_same_table, tuples
 from wearwatch.operators import slices as slicing
 from wearwatch.operators.frames import derive
+from wearwatch.operators.series import surroundings
 from wearwatch.operators.slices import Running, Slices
+from wearwatch.sources.tables import small_table
 
 STEPS = {"dense": [1], "gappy": [1, 1, 2, 7], "jumpy": [1] * 30 + [10**12], "sparse": [10**9]}
 
@@ -90,3 +92,27 @@ def test_a_window_wider_than_a_slice_is_refused(spark):
     rows = series_table(spark, [5], [1])
     with pytest.raises(ValueError, match="at most 64 rows"):
         Slices.plan(rows, ["key"]).assign(rows, before=65)
+
+
+def test_surroundings_hold_the_nearest_rows_across_any_gap(spark):
+    lowest, highest = -(2**63), 2**63 - 1
+    cycles = {
+        1: range(100),
+        2: [lowest, -(10**9) - 1, -(10**9), 48, 48, 51, highest],
+        3: [lowest, highest],
+        4: range(100),
+    }
+    fields = "key int, seq bigint"
+    history = small_table(spark, [(k, seq) for k, own in cycles.items() for seq in own], fields)
+    changed = small_table(spark, [(key, seq) for key in (1, 2, 3) for seq in (50, 52)], fields)
+    assert tuples(surroundings(history, changed, ["key"], margin=2)) == [
+        *((1, 48 + i, distance) for i, distance in enumerate([-2, -1, 0, 0, 0, 1, 2])),
+        (2, -(10**9) - 1, -2),
+        (2, -(10**9), -2),
+        (2, 48, -1),
+        (2, 48, -1),
+        (2, 51, 0),
+        (2, highest, 1),
+        (3, lowest, -1),
+        (3, highest, 1),
+    ]

@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from wearwatch.columns import MACHINE
 from wearwatch.plans import (
     backtests,
     baselines,
@@ -102,7 +103,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("log", help="a .parquet log, or a workbook or folder of them")
         command.add_argument("out_dir", help="where models and predictions are kept")
         command.add_argument(
-            "--series", nargs="*", default=[], help="the columns that tell a log's series apart"
+            "--series",
+            nargs="*",
+            help="the columns that tell a log's series apart; by default any equipment_id",
         )
     for name, function in jobs().items():
         add_command(name, function).add_argument("data_dir", help="the folder of input tables")
@@ -120,7 +123,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if name not in tasks.TASKS:
         result = jobs()[name](spark, **options)
     elif (source := options.pop("log").rstrip("/")).endswith(".parquet"):
-        result = tasks.task(name)(spark.read.parquet(source), **options)
+        log = spark.read.parquet(source)
+        if options["series"] is None:
+            options["series"] = [column for column in MACHINE if column in log.columns]
+        result = tasks.task(name)(log, **options)
     else:
         log = workbooks.workbook_scan(spark, source, options["out_dir"])
         result = tasks.task(name)(log, **options | {"series": tasks.WORKBOOK})

@@ -35,6 +35,12 @@ SCHEMAS = {
     ),
 }
 
+# Whatever the session prefers, a write replaces all partitions and marks its folder when done.
+_WRITE_OPTIONS = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies: one Parquet file or a folder of them, called ``<name>.parquet``."""
@@ -62,7 +68,7 @@ def require_schema(rows: DataFrame, schema: str, optional: Sequence[str] = ()) -
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table, replacing an earlier one, and return it as read back."""
-    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    rows.write.mode("overwrite").options(**_WRITE_OPTIONS).partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from wearwatch.operators.frames import derive, keep
 from wearwatch.sources.folders import finished_writes
-from wearwatch.sources.tables import small_table
+from wearwatch.sources.tables import small_table, write_table
 
 COMPACT_AFTER = 100
 
@@ -74,8 +74,7 @@ class UpsertTable:
             self._store(derive(self.read(), _deleted="false"), "snapshots", version)
 
     def _store(self, rows: DataFrame, kind: str, version: int) -> None:
-        writer = rows.write.mode("overwrite").partitionBy(*self.partition_by)
-        writer.parquet(f"{self.folder}/{kind}/table_version={version}")
+        write_table(rows, f"{self.folder}/{kind}/table_version={version}", self.partition_by)
 
     def _live_folders(self, before: int | None = None) -> list[tuple[int, str]]:
         """The newest snapshot and the changes since, as ascending (version, kind) pairs."""
