@@ -51,6 +51,8 @@ def test_daily_scoring_in_steps(spark, awkward_fleet, tmp_path, ranges):
         dates = date(2024, 3, first), date(2024, 3, last)
         table = daily.daily_scoring(spark, awkward_fleet, tmp_path, *dates)
     assert_same_table(table, run_sql(awkward_fleet, daily_sql.DAILY_SCORING))
+    reopened = UpsertTable.open(spark, f"{tmp_path}/daily_predictions", CYCLE).read()
+    assert_same_table(reopened, table.selectExpr("* EXCEPT (run_date)", "run_date"))
     assert all("/run_date=2024-03-" in file for file in table.inputFiles())
 
 

@@ -51,6 +51,13 @@ def test_unusable_scores_are_filtered_in_the_scan(spark, fleet, plan_of):
     assert re.search(r"PushedFilters: .*In\(true_class", plan_of(classifiers.roc_auc(spark, fleet)))
 
 
+@pytest.mark.usefixtures("thin_slices")
+def test_a_curve_and_its_totals_share_a_shuffle(spark, fleet, plan_of):
+    curve = classifiers.roc_curve(spark, fleet)
+    curve.collect()
+    assert re.search(r"ReusedExchange .*hashpartitioning\(scorer#\d+, _slice", plan_of(curve))
+
+
 @pytest.mark.parametrize("job", [sampling.stratified_folds, sampling.train_test_split])
 def test_splits_leave_the_rows_where_they_are(spark, fleet, plan_of, job):
     assert shuffles(plan_of(job(spark, fleet))) == []

@@ -72,13 +72,18 @@ class Running(NamedTuple):
 
 @dataclass(frozen=True)
 class Slices:
-    """Where the long series of a table are cut. Made by ``Slices.plan``."""
+    """Where the long series of a table are cut. Made by ``Slices.plan``.
+
+    ``marks`` has one row per long series. The table is ``crowded`` if so many rows share positions
+    that they must be merged before a shuffle, and ``mostly_long`` if long series hold most rows.
+    """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
     marks: DataFrame | None = None
     most_slices: int = 1
     crowded: bool = False
+    mostly_long: bool = False
     null_keys: bool = False
 
     @classmethod
@@ -88,8 +93,7 @@ class Slices:
         """Choose the cuts, reading only the key and order columns of ``rows``, twice.
 
         The plan can be applied to any table that has all the positions of ``rows``, and to any
-        table at all if no neighbours are borrowed. Order columns must not be null. The plan is
-        ``crowded`` if so many rows share positions that they must be merged before a shuffle.
+        table at all if no neighbours are borrowed. Order columns must not be null.
         """
         keys, order, spark = tuple(keys), tuple(order), rows.sparkSession
         n_rows = rows.count()
@@ -99,8 +103,9 @@ class Slices:
             return cls(keys, order)
 
         positions = rows.selectExpr(*all_quoted(keys), f"{_position(order)} AS _position")
+        rate = min(1.0, MARKS_PER_SLICE / slice_rows)
         drawn = aggregate(
-            positions.sample(min(1.0, MARKS_PER_SLICE / slice_rows), seed=0),
+            positions.sample(rate, seed=0),
             keys,
             _marks="sort_array(collect_set(_position))",
             _draws="count(*)",
@@ -116,6 +121,7 @@ class Slices:
             marks=spark.createDataFrame(long_series.drop_columns("_draws")),
             most_slices=(pc.max(n_marks).as_py() - 1) // MARKS_PER_SLICE + 1,
             crowded=pc.max(repeats).as_py() > MARKS_PER_SLICE,
+            mostly_long=pc.sum(long_series["_draws"]).as_py() > rate * n_rows / 2,
             null_keys=any(long_series[key].null_count for key in keys),
         )
 
@@ -187,7 +193,7 @@ class Slices:
     def running(self, rows: DataFrame, /, **columns: Running) -> DataFrame:
         """Drop the borrowed rows and add aggregates that run along whole series.
 
-        The rows of long series are read a second time, for the totals of their slices.
+        The rows of long series are read a second time, for a table of one row per slice.
         """
         rows = rows.where("_own")
         within, totals, carried, combined = {}, {}, {}, {}
@@ -205,9 +211,14 @@ class Slices:
 
         result = derive(rows, **within)
         if self.most_slices > 1:
-            per_slice = aggregate(rows.where("_cut"), [*self.keys, "_cut", "_slice"], **totals)
-            carries = derive(per_slice, **carried).drop("_cut")
-            result = derive(self._join(result, carries, "left", "_slice"), **combined)
+            # Unfiltered, the rows can come from the window's own shuffle instead of a second one.
+            # That is also why the join is null-safe: Spark would derive a filter from any other.
+            counted = rows if self.mostly_long else rows.where("_cut")
+            place = [*self.keys, "_slice"]
+            per_slice = aggregate(counted, [*place, "_cut"], _long="max(_cut)", **totals)
+            carries = derive(per_slice.where("_long"), **carried).drop("_cut", "_long")
+            result = join_on(result, F.broadcast(carries), place, null_safe=True)
+            result = derive(result, **combined)
         return result.drop(*carried)
 
     def split_by_length(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
@@ -223,9 +234,9 @@ class Slices:
             return self._join(rows, per_series, "left")
         return rows.withColumn(per_series.columns[0], per_series.scalar())
 
-    def _join(self, rows: DataFrame, table: DataFrame, how: str, *more_keys: str) -> DataFrame:
-        """Join a table that has at most one row per slice of a long series."""
-        return join_on(rows, F.broadcast(table), [*self.keys, *more_keys], how, self.null_keys)
+    def _join(self, rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
+        """Join a table with one row for each of at most ``MAX_SLICES`` series."""
+        return join_on(rows, F.broadcast(table), self.keys, how, self.null_keys)
 
 
 def _position(order: Sequence[str]) -> str:

@@ -29,6 +29,16 @@ class UpsertTable:
     keys: Sequence[str]
     partition_by: Sequence[str] = ()
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str, keys: Sequence[str]) -> "UpsertTable":
+        """A stored table, for reading, with the schema of its files: partition columns last."""
+        folders = cls(spark, folder, "", keys)._live_folders()
+        if not folders:
+            raise ValueError(f"{folder} holds no completed change")
+        version, kind = folders[0]
+        stored = spark.read.parquet(f"{folder}/{kind}/table_version={version}")
+        return cls(spark, folder, stored.drop("_deleted").schema.toDDL(), keys)
+
     def last_version(self) -> int:
         """The number of the newest completed change, -1 if there is none."""
         return max((version for version, _ in self._live_folders()), default=-1)
