@@ -1,15 +1,17 @@
 """Joins of many rows to a table with few rows per key."""
 
 from collections.abc import Sequence
+from math import isqrt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearwatch.functions.literals import quoted
 from wearwatch.operators.frames import derive
+from wearwatch.session import shuffle_partitions
 
 BROADCAST_ROWS = 1_000_000
-SALTS = 16
+LEAST_SALTS = 16
 
 
 def join_on(
@@ -34,7 +36,7 @@ def lookup(
     keys: Sequence[str],
     how: str = "left",
     *,
-    spread_by: str = "seq",
+    spread_by: str | None = "seq",
     row_weight: int = 1,
     null_safe: bool = False,
 ) -> DataFrame:
@@ -43,15 +45,33 @@ def lookup(
     The table is broadcast if it has at most ``BROADCAST_ROWS`` rows, counting each of them
     ``row_weight`` times if they are wide. A larger one is joined on the keys and a salt taken
     from ``spread_by``, so that a hot key lands on many tasks, which adaptive execution can split
-    further. The check reads the table, so pass one that is stored or pinned.
+    further. Pass None if no key is frequent in ``rows``. The check reads the table, so pass one
+    that is stored or pinned.
     """
     if table.select().offset(BROADCAST_ROWS // row_weight).isEmpty():
         return join_on(rows, F.broadcast(table), keys, how, null_safe)
-    salted = derive(rows, _salt=f"pmod(hash({spread_by}), {SALTS})")
-    copies = derive(table, _salt=f"explode(sequence(0, {SALTS - 1}))").hint("merge")
+    if spread_by is None:
+        return join_on(rows, table.hint("merge"), keys, how, null_safe)
+    # Each salt costs a copy of the table, so their number grows more slowly than the cluster.
+    salts = max(LEAST_SALTS, isqrt(shuffle_partitions(rows.sparkSession)))
+    salted = derive(rows, _salt=f"pmod(hash({spread_by}), {salts})")
+    copies = derive(table, _salt=f"explode(sequence(0, {salts - 1}))").hint("merge")
     return join_on(salted, copies, [*keys, "_salt"], how, null_safe).drop("_salt")
 
 
+def spread_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Left join ``rows`` to a table with one row per key, where both are expected to be large.
+
+    Rows are salted by ``spread_by``, and a table row is copied only to the salts that ask for
+    it. So a frequent key is shared by all tasks, while a rare one costs no copies. ``rows`` is
+    read twice.
+    """
+    salts = shuffle_partitions(rows.sparkSession)
+    salted = derive(rows, _salt=f"pmod(xxhash64({spread_by}), {salts})")
+    copies = salted.select(key, "_salt").distinct().join(table, key)
+    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+
+
 def without_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys do not occur in ``others``.
 

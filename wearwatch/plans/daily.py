@@ -10,7 +10,7 @@ from wearwatch.functions.literals import day, days
 from wearwatch.learning.model import FailureModel
 from wearwatch.learning.store import load_model
 from wearwatch.operators.frames import derive, distinct_days, keep
-from wearwatch.operators.joins import SALTS, without_keys_of
+from wearwatch.operators.joins import LEAST_SALTS, without_keys_of
 from wearwatch.operators.series import (
     MODEL_LOOKBACK,
     surroundings,
@@ -72,7 +72,7 @@ def daily_scoring(
         rescored = overtaken.join(stored, [*CYCLE, "run_date"]).select(upserts.columns).distinct()
         upserts = upserts.unionByName(rescored)
     # Gathering rows by date avoids tiny files, and the salt keeps a busy date off a single task.
-    salted = derive(upserts, salt=f"pmod(hash(seq), {SALTS})")
+    salted = derive(upserts, salt=f"pmod(hash(seq), {LEAST_SALTS})")
     table.write(salted.hint("rebalance", "run_date", "salt"))
     return table.read()
 

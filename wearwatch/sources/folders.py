@@ -46,6 +46,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def full_uri(spark: SparkSession, location: str) -> str:
+    """``location`` with the scheme and root that Spark would assume for it."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
 def finished_writes(spark: SparkSession, folder: str) -> list[str]:
     """The names of the subfolders that hold a completed Spark write."""
     file_system, pattern = _resolve(spark, f"{folder}/*/_SUCCESS")
