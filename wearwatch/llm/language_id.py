@@ -1,8 +1,8 @@
 """Language identification by cross-parsing (Ziv and Merhav, 1993).
 
-A text is cut greedily into the longest phrases that occur in a language's reference text. Naming a
-phrase costs the logarithm of the reference's length, so phrases times that cost estimate the
-cross-entropy, and languages with references of different lengths can be compared.
+A text is cut greedily into the longest phrases that occur in a language's known text. Naming a
+phrase costs the logarithm of that text's length, so phrases times that cost estimate the
+cross-entropy, and languages with more and with less known text can be compared.
 """
 
 from dataclasses import dataclass
@@ -74,29 +74,29 @@ class LanguageIdentifier:
 
 def fit_language_identifier(
     examples: DataFrame,
-    reference_bytes: int = 128 << 10,
+    language_bytes: int = 128 << 10,
     total_bytes: int = 8 << 20,
     seed: int = 0,
 ) -> LanguageIdentifier:
     """Learn the languages of ``examples`` (``lang``, ``text``).
 
-    A language's reference is a seeded sample of its distinct texts, of at most
-    ``reference_bytes``, or less where all together would exceed ``total_bytes``. The model takes
-    about 15 bytes per byte of reference. Rows without a language or a letter are ignored.
+    A language's known text is a seeded sample of its distinct texts, of at most
+    ``language_bytes``, or less where all together would exceed ``total_bytes``. The model takes
+    about 15 bytes per byte of known text. Rows without a language or a letter are ignored.
     """
     usable = examples.selectExpr("STRING(lang) AS stratum", "text").where("stratum IS NOT NULL")
     n_languages = usable.select("stratum").distinct().count()
-    budget = min(reference_bytes, -(-total_bytes // max(n_languages, 1)))
+    budget = min(language_bytes, -(-total_bytes // max(n_languages, 1)))
 
     def build(sample: pa.Table) -> pa.Table:
         # The short texts come first, so that one long text cannot crowd out all others.
         texts = sample.sort_by([("size", "ascending"), ("text", "ascending")])["text"]
-        reference = _letters_and_spaces(pa.array([" ".join(texts.to_pylist())]))[0][:budget]
-        automaton = SuffixAutomaton.of(reference.tobytes())
+        known = _letters_and_spaces(pa.array([" ".join(texts.to_pylist())]))[0][:budget]
+        automaton = SuffixAutomaton.of(known.tobytes())
         return pa.table(
             {
                 "lang": sample["stratum"][:1],
-                "phrase_bits": [np.log2(max(len(reference), 256))],
+                "phrase_bits": [np.log2(max(len(known), 256))],
                 "labels": [automaton.labels],
                 "targets": [automaton.targets],
             }

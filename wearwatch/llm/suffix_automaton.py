@@ -1,4 +1,4 @@
-"""A suffix automaton that cuts many texts at once into longest matches with a reference."""
+"""A suffix automaton that cuts many texts at once into longest matches with a known text."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -14,7 +14,7 @@ _DEAD = 1
 
 @dataclass(frozen=True)
 class SuffixAutomaton:
-    """Accepts exactly the substrings of a reference, in space linear in its length.
+    """Accepts exactly the substrings of a known text, in space linear in its length.
 
     The edges of all states are interleaved in one table, and a state is the offset of its row.
     It has an edge for ``byte`` if ``labels[state + byte] == byte``, to ``targets[state + byte]``.
@@ -24,9 +24,9 @@ class SuffixAutomaton:
     targets: np.ndarray
 
     @classmethod
-    def of(cls, reference: bytes) -> "SuffixAutomaton":
+    def of(cls, known: bytes) -> "SuffixAutomaton":
         """Build the automaton of a text."""
-        edges = _substring_edges(reference)
+        edges = _substring_edges(known)
         offsets = _row_offsets(edges)
         labels = np.full(max(*offsets, _DEAD) + _ALPHABET, -1, np.int16)
         targets = np.full(len(labels), _DEAD, np.int32)
@@ -50,11 +50,11 @@ class SuffixAutomaton:
         return phrases
 
 
-def _substring_edges(reference: bytes) -> list[dict[int, int]]:
+def _substring_edges(known: bytes) -> list[dict[int, int]]:
     """The edges of each state, by the online construction of Blumer et al. (1985)."""
     edges: list[dict[int, int]] = [{}]
     link, depth, last = [-1], [0], 0
-    for byte in reference:
+    for byte in known:
         state, last = last, len(edges)
         edges.append({})
         link.append(0)
