@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearwatch.operators.frames import aggregate, derive
-from wearwatch.operators.joins import join_on, lookup
+from wearwatch.operators.joins import lookup
 from wearwatch.sources.scratch import staged
 
 _UNWANTED = "unwanted"
@@ -57,14 +57,12 @@ def mine_rules(
 
     Returns ``tokens``, the ``rarest`` of them, ``support`` and ``confidence``.
     """
-    labelled = _with_tokens(examples.select("url", "unwanted").where("unwanted IS NOT NULL"))
-    labelled = staged(
-        labelled.selectExpr("monotonically_increasing_id() AS id", "url_tokens", "unwanted")
-    )
+    labelled = examples.select("url", "unwanted").where("unwanted IS NOT NULL")
+    labelled = staged(derive(labelled, id="monotonically_increasing_id()"))
     n_examples = labelled.count()
     least_count = max(ceil(min_support * n_examples), min_count, 1)
 
-    uses = labelled.selectExpr("id", "unwanted", "explode(url_tokens) AS token")
+    uses = _with_tokens(labelled).selectExpr("id", "unwanted", "explode(url_tokens) AS token")
     tallies = {"n": "count(*)", "n_unwanted": "count_if(unwanted)"}
     frequent = staged(aggregate(uses, ["token"], **tallies).where(f"n_unwanted >= {least_count}"))
     by_risk = "sort_array(collect_list(struct(n_unwanted / n AS risk, token)), false).token"
@@ -80,8 +78,8 @@ def mine_rules(
     )
     members = lookup(members, frequent, ["token"], "inner", spread_by="tokens", row_weight=4)
     candidates = staged(aggregate(members, ["tokens"], rarest="min(struct(n, token)).token"))
-    counted = aggregate(_matches(labelled, candidates), ["tokens", "rarest"], **tallies)
-    rules = counted.selectExpr(
+    fits = _with_fitting(labelled, candidates).selectExpr("unwanted", "inline(fitting)")
+    rules = aggregate(fits, ["tokens", "rarest"], **tallies).selectExpr(
         "tokens",
         "rarest",
         f"n_unwanted / {max(n_examples, 1)} AS support",
@@ -100,13 +98,9 @@ def judge_urls(pages: DataFrame, mined: DataFrame, listed: Sequence[ListedRule]
     Returns ``page_id``, ``host``, ``path``, the listed ``rule``, ``verdict``, and the most
     confident fitting ``mined_rule`` with its ``confidence``.
     """
-    urls = pages.selectExpr("page_id AS id", "url")
-    best = aggregate(
-        _matches(_with_tokens(urls), mined),
-        ["id", "url"],
-        mined="max(struct(confidence, array_join(tokens, ' & ') AS rule))",
-    )
-    judged = derive(join_on(urls, best, ["id", "url"], null_safe=True), **_URL_PARTS)
+    named = "struct(rule.confidence AS confidence, array_join(rule.tokens, ' & ') AS rule)"
+    matched = _with_fitting(pages.selectExpr("page_id AS id", "url"), mined)
+    judged = derive(matched, mined=f"array_max(transform(fitting, rule -> {named}))")
     return judged.withColumn("listed", _longest_fit(listed)).selectExpr(
         "id AS page_id",
         "host",
@@ -144,11 +138,21 @@ def _confident_combinations(
     return confident.subtract(redundant.select("tokens"))
 
 
-def _matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """A row per URL and fitting rule. Rules are indexed under their rarest token alone."""
-    probes = derive(urls, rarest="explode(url_tokens)")
-    found = lookup(probes, rules, ["rarest"], "inner", spread_by="id", row_weight=16)
-    return found.where("forall(tokens, token -> array_contains(url_tokens, token))")
+def _with_fitting(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add the rules that are ``fitting`` to rows of ``id`` and ``url``.
+
+    Rules are indexed under their rarest token alone. Each token probes the index with only a short
+    key of its row, and the candidates that come back are checked against the whole URL.
+    """
+    keyed = derive(urls, url_key="xxhash64(id, url)")
+    probes = _with_tokens(keyed).selectExpr("url_key", "explode(url_tokens) AS rarest")
+    found = lookup(probes, rules, ["rarest"], "inner", spread_by="url_key", row_weight=16)
+    rule = f"struct({', '.join(rules.columns)})"
+    candidates = aggregate(found, ["url_key"], candidates=f"collect_set({rule})")
+    return derive(
+        _with_tokens(keyed.join(candidates, "url_key", "left")),
+        fitting="filter(candidates, rule -> size(array_except(rule.tokens, url_tokens)) = 0)",
+    )
 
 
 def _longest_fit(listed: Sequence[ListedRule]) -> Column:
