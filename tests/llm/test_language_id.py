@@ -53,8 +53,10 @@ def test_odd_rows_are_learnt_from_and_identified(spark):
     found = identified(spark, model, texts)
     assert [lang for lang, _ in found[:4]] == [*SYLLABLES, "south"]
     for text, (lang, score) in zip(texts, found, strict=True):
-        has_letter = any(map(str.isalpha, text or ""))
-        assert (lang in SYLLABLES and 0 <= score <= 1) if has_letter else (lang, score) == ("und", 0)
+        if any(map(str.isalpha, text or "")):
+            assert lang in SYLLABLES and 0 <= score <= 1
+        else:
+            assert (lang, score) == ("und", 0)
     assert identified(spark, model, texts[::-1]) == found[::-1]
 
 

@@ -65,7 +65,8 @@ def test_the_gradient_equals_finite_differences(network):
     targets = np.array([[3, 1, END, 5, 5, 2], [4, 4, 2, 1, END, END]])
 
     def loss(weights: np.ndarray) -> float:
-        return -sum(plain_log_likelihood(network.with_weights(weights), t) for t in targets.tolist())
+        nudged = network.with_weights(weights)
+        return -sum(plain_log_likelihood(nudged, text) for text in targets.tolist())
 
     previous = np.insert(targets[:, :-1], 0, END, axis=1)
     gradient, _ = network.gradient(previous.T, targets.T, np.ones((4, 2)))

@@ -44,8 +44,8 @@ def test_odd_rows_are_learnt_from_and_scored(spark):
     labels = small_table(spark, [*marks, (1, 1), (2, None), (4, 7), (None, 0), (999, 0)], LABELS)
     model = fit_quality_model(documents(spark, rows), labels, steps=600)
     spoilt_late = prose(102, 500) + " " + " ".join(map(junk, range(200, 260)))
-    unseen = [prose(100, 50), junk(101), spoilt_late, *ODD_TEXTS]
-    good, bad, late, null, empty, blank, *others = scores(documents(spark, enumerate(unseen)), model)
+    unseen = documents(spark, enumerate([prose(100, 50), junk(101), spoilt_late, *ODD_TEXTS]))
+    good, bad, late, null, empty, blank, *others = scores(unseen, model)
     assert good > 0.9 and max(bad, late) < 0.1
     assert null == empty == blank == pytest.approx(1 / (1 + np.exp(-model.bias)))
     assert all(0 <= score <= 1 for score in others)

@@ -61,7 +61,8 @@ def test_components_of_a_long_chain_a_hub_and_a_tangle(spark, links_per_task):
     links = [*pairwise(nodes[:40]), *((nodes[40], node) for node in nodes[40:140])]
     links += [tuple(rng.choices(nodes[140:], k=2)) for _ in range(60)] + links[:9]
     table = small_table(spark, rng.sample(links, len(links)), "x long, y long")
-    expected = sorted((n, root) for n, root in smallest_reachable(nodes, links).items() if n != root)
+    roots = smallest_reachable(nodes, links)
+    expected = sorted((node, root) for node, root in roots.items() if node != root)
     assert tuples(connected_components(table, links_per_task)) == expected
 
 

@@ -1,4 +1,4 @@
-"""Choosing documents: a training sample of bounded size, or all that an operator has not refused."""
+"""Choosing documents: a training sample of bounded size, or all but the unwanted ones."""
 
 from pyspark.sql import DataFrame
 

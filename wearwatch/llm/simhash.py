@@ -15,7 +15,6 @@ from itertools import combinations, repeat
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from wearwatch.llm.components import connected_components
