@@ -51,12 +51,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix(docs, jobs.training_recipe(), jobs.word_count(), epoch=None)
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write every row's token ids to a new shared folder, and list what the files hold.
+def write_tokens(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Write every row's token ids to ``out_dir`` or a new shared folder, and list what it holds.
 
     A repeated row is written each time. A null or empty text is just the end id.
     """
-    return jobs.export_tokens(docs)
+    return jobs.export_tokens(docs, out_dir)
 
 
 STAGES = [
@@ -68,9 +70,10 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply all stages to the ``documents`` table, storing each one's result as Parquet."""
+    *selections, (_, export) = STAGES
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
-    return docs
+    for _, select in selections:
+        docs = staged(select(spark, docs, sf_dir))
+    return staged(export(spark, docs, sf_dir, out_dir))
