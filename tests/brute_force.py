@@ -113,14 +113,21 @@ def mean_over_folds(metric, problem: Problem, x: np.ndarray, y: np.ndarray) -> f
 
 
 def nested_f1(cs: int, weight_0: float, penalty: str, x: np.ndarray, y: np.ndarray) -> float:
-    fold_of, scores = folds(y), []
+    return np.mean([score for _, score in nested_choices(cs, weight_0, penalty, x, y)])
+
+
+def nested_choices(
+    cs: int, weight_0: float, penalty: str, x: np.ndarray, y: np.ndarray
+) -> list[tuple[float, float]]:
+    """Each outer fold's chosen C and its F1."""
+    fold_of, choices = folds(y), []
     problems = [Problem(c, penalty, weighted(weight_0)) for c in np.logspace(-4, 4, cs)]
     for fold in range(6):
         train, test = fold_of != fold, fold_of == fold
         inner = [mean_over_folds(accuracy, problem, x[train], y[train]) for problem in problems]
-        coefs = problems[np.argmax(np.around(inner, 12))].solve(x[train], y[train])
-        scores.append(f1(y[test], x[test] @ coefs > 0))
-    return np.mean(scores)
+        best = problems[np.argmax(np.around(inner, 12))]
+        choices.append((best.c, f1(y[test], x[test] @ best.solve(x[train], y[train]) > 0)))
+    return choices
 
 
 def accuracy(y: np.ndarray, pred: np.ndarray) -> float:

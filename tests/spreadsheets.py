@@ -4,42 +4,58 @@ import io
 import zipfile
 from collections.abc import Sequence
 from typing import NamedTuple
-from xml.sax.saxutils import escape
+from xml.sax.saxutils import escape, quoteattr
 
 from tests.fleets import START
 
 TITLES = ["Preset_1", "Preset_2", "s1", "s2", "s3", "s4", "s5", "s6", "Fail"]
 
+# Number formats, built in by their id or custom by their code.
+FORMATS = [0, 14, "DD.MM.YYYY hh:mm", '[Red]0.0 "days"\\d']
+
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _LINK_TYPES = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 _LINKS = "http://schemas.openxmlformats.org/package/2006/relationships"
 
 
 class Raw(NamedTuple):
-    """A cell given by its type attribute and its XML content."""
+    """A cell given by its type attribute, its XML content and its place in ``FORMATS``."""
 
     kind: str
     content: str
+    style: int = 0
 
 
 EMPTY = Raw("n", "")
 ERROR = Raw("e", "<v>#N/A</v>")
 
 
-def workbook(rows: Sequence[Sequence], shared: bool = True, addressed: bool = True) -> bytes:
+def formatted(number: float, number_format: int | str) -> Raw:
+    """A number in one of the ``FORMATS``."""
+    return Raw("n", f"<v>{number}</v>", FORMATS.index(number_format))
+
+
+def workbook(
+    rows: Sequence[Sequence],
+    shared: bool = True,
+    addressed: bool = True,
+    date_1904: bool = False,
+    damage: tuple[str, str] = ("", ""),
+) -> bytes:
     """A workbook whose first tab holds ``rows`` but is stored behind a decoy sheet.
 
     ``None`` omits a cell. Text goes to the shared table or inline, split into two runs.
+    ``damage`` replaces one piece of the sheet's XML by another.
     """
     strings, lines = [], []
     for row_no, row in enumerate(rows, start=1):
         cells = []
         for column, value in enumerate(row):
             if value is not None:
-                kind, content = _cell(value, strings if shared else None)
+                kind, content, style = _cell(value, strings if shared else None)
                 letters = (chr(64 + column // 26) if column >= 26 else "") + chr(65 + column % 26)
                 address = f' r="{letters}{row_no}"' if addressed else ""
-                cells.append(f'<c{address} t="{kind}">{content}</c>')
+                cells.append(f'<c{address} t="{kind}" s="{style}">{content}</c>')
         lines.append((f'<row r="{row_no}">' if addressed else "<row>") + "".join(cells) + "</row>")
 
     sheet = f'<worksheet xmlns="{_MAIN}"><sheetData>{{}}</sheetData></worksheet>'
@@ -47,18 +63,21 @@ def workbook(rows: Sequence[Sequence], shared: bool = True, addressed: bool = Tr
     parts = {
         "_rels/.rels": _links([("officeDocument", "xl/workbook.xml")]),
         "xl/workbook.xml": (
-            f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINK_TYPES}"><sheets>{tabs}</sheets></workbook>'
+            f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINK_TYPES}">'
+            f'<workbookPr date1904="{date_1904:d}"/><sheets>{tabs}</sheets></workbook>'
         ),
         "xl/_rels/workbook.xml.rels": _links(
             [
                 ("worksheet", "worksheets/sheet1.xml"),
                 ("worksheet", "/xl/worksheets/sheet2.xml"),
                 ("sharedStrings", "sharedStrings.xml"),
+                ("styles", "styles.xml"),
             ]
         ),
         "xl/sharedStrings.xml": f'<sst xmlns="{_MAIN}">{"".join(strings)}</sst>',
         "xl/worksheets/sheet1.xml": sheet.format('<row r="1"><c r="A1"><v>1</v></c></row>'),
-        "xl/worksheets/sheet2.xml": sheet.format("".join(lines)),
+        "xl/worksheets/sheet2.xml": sheet.format("".join(lines).replace(*damage)),
+        "xl/styles.xml": _styles(),
     }
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
@@ -94,6 +113,17 @@ def _cell(value, strings: list[str] | None) -> Raw:
     return Raw("s", f"<v>{len(strings) - 1}</v>")
 
 
+def _styles() -> str:
+    custom = {164 + i: code for i, code in enumerate(FORMATS) if isinstance(code, str)}
+    codes = (f'<numFmt numFmtId="{i}" formatCode={quoteattr(code)}/>' for i, code in custom.items())
+    ids = (164 + i if isinstance(code, str) else code for i, code in enumerate(FORMATS))
+    styles = "".join(f'<xf numFmtId="{i}"/>' for i in ids)
+    return (
+        f'<styleSheet xmlns="{_MAIN}"><numFmts>{"".join(codes)}</numFmts>'
+        f"<cellXfs>{styles}</cellXfs></styleSheet>"
+    )
+
+
 def _links(targets: Sequence[tuple[str, str]]) -> str:
     links = (
         f'<Relationship Id="link{i}" Type="{_LINK_TYPES}/{kind}" Target="{target}"/>'

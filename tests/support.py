@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
-from wearwatch.operators import joins, quantiles, slices
+from wearwatch.operators import joins, quantiles, series, slices
 from wearwatch.sources import scratch
 
 
@@ -23,6 +23,7 @@ def pretend_huge(patch: pytest.MonkeyPatch) -> None:
     """Take the paths meant for huge tables: slices, salted joins, staging and extra passes."""
     cut_thinly(patch)
     patch.setattr(joins, "BROADCAST_ROWS", 2)
+    patch.setattr(series, "SHORT_ROWS", 48)
     patch.setattr(scratch, "PINNED_ROWS", 2)
     patch.setattr(quantiles, "FANOUT", 8)
     patch.setattr(quantiles, "SMALL_BUCKET", 8)

@@ -7,9 +7,11 @@ import pytest
 from tests.fleets import START, deliver, reading
 from tests.support import tuples
 from wearwatch.columns import Layout, columns_matching
+from wearwatch.learning import newton
+from wearwatch.operators import series
 from wearwatch.operators.features import as_feature_table, fit_features, fit_matrix
 from wearwatch.operators.splits import with_folds, with_random_split
-from wearwatch.plans import classifiers, features, quality
+from wearwatch.plans import classifiers, failures, features, fitting, quality, signals
 from wearwatch.sources.tables import small_table
 
 LOG_FIELDS = "seq bigint, preset_1 double, preset_2 int, s1 double, `oil.temp` float, fail boolean"
@@ -144,3 +146,74 @@ def test_diagnostics_of_eight_scores(spark, tmp_path):
         (5, 0.2, 0.75, 1),
         (6, 0.1, 1, 1),
     ]
+
+
+def failure_log(folder, *machines: str) -> str:
+    """Readings from a sketch of each machine: ``.`` is healthy, ``X`` failing, ``?`` unknown."""
+    states = {".": False, "X": True, "?": None}
+    rows = [
+        reading(machine, seq, fail=states[mark])
+        for machine, sketch in enumerate(machines)
+        for seq, mark in enumerate(sketch)
+    ]
+    return deliver(folder, "readings", rows + rows[:2])
+
+
+def test_a_stuck_sensor_needs_an_unbroken_stretch(spark, tmp_path):
+    values = [5, 5, 5, 6, 6, math.nan, 6, 7, 7, 7, 7]
+    rows = [reading(1, 2 * i, level=i, s2=value) for i, value in enumerate(values)]
+    data_dir = deliver(tmp_path, "readings", [*rows, rows[3], reading(2, 21, s2=7)])
+    assert tuples(quality.stuck_sensors(spark, data_dir, min_readings=3)) == [
+        (1, "s2", 5.0, 0, 4, 3),
+        (1, "s2", 7.0, 14, 20, 4),
+    ]
+
+
+def test_censored_runs_are_at_risk_but_do_not_fail(spark, tmp_path):
+    data_dir = failure_log(tmp_path, ".X..XX...", "..?....X")
+    deliver(tmp_path, "machines", [{"equipment_id": i, "kind": "pump"} for i in (0, 1)])
+    curve = failures.survival_by_kind(spark, data_dir)
+    assert tuples(curve, "n_readings", "n_at_risk", "n_failed", "n_censored", "survival") == [
+        (1, 5, 1, 0, pytest.approx(4 / 5)),
+        (2, 4, 1, 1, pytest.approx(3 / 5)),
+        (3, 2, 0, 1, pytest.approx(3 / 5)),
+        (4, 1, 1, 0, 0),
+    ]
+
+
+def test_an_unknown_state_ends_a_failure(spark, tmp_path):
+    episodes = failures.failure_episodes(spark, failure_log(tmp_path, "XX?X.", ".XXX"))
+    assert tuples(episodes, "equipment_id", "first_seq", "last_seq", "n_readings") == [
+        (0, 0, 1, 2),
+        (0, 3, 3, 1),
+        (1, 1, 3, 3),
+    ]
+
+
+@pytest.mark.usefixtures("thin_slices")
+def test_warnings_can_reach_far_ahead(spark, tmp_path):
+    data_dir = failure_log(tmp_path, "." * 300 + "X" + "." * 250)
+    labels = tuples(features.readings_to_failure(spark, data_dir, 200), "seq", "fails_within_200")
+    assert [label for _, label in labels] == [0] * 100 + [1] * 201 + [0] * 50 + [None] * 200
+    trend = tuples(signals.pre_failure_trend(spark, data_dir, 200), "steps_before", "n_readings")
+    assert trend == [*((steps, 1) for steps in range(201)), (201, 350)]
+
+
+def test_a_constant_feature_correlates_with_nothing(spark, fleet, tmp_path):
+    readings = spark.read.parquet(f"{fleet}/readings.parquet")
+    saturated = readings.selectExpr("* EXCEPT (s1)", "99999900.1D AS s1")
+    saturated.write.parquet(f"{tmp_path}/readings.parquet")
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    for a, b, _, correlation in signals.feature_correlation(session, str(tmp_path)).collect():
+        assert (correlation is None) == ("max_value_among_feat" in (a, b))
+
+
+def test_a_fit_that_falls_short_never_passes_as_fitted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(newton, "MAX_PASSES", 1)
+    monkeypatch.setattr(series, "SHORT_ROWS", 10)
+    data_dir = failure_log(tmp_path, "......X..", "." * 20 + "X", "...")
+    statuses = tuples(fitting.per_machine_models(spark, data_dir), "equipment_id", "status")
+    assert statuses == [(0, "unconverged"), (1, "unconverged"), (2, "skipped")]
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        fitting.logistic_fit_l2(spark, data_dir)

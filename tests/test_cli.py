@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.spreadsheets import workbook
+from tests.spreadsheets import formatted, workbook
 from tests.support import assert_same_table, run_sql, tuples
 from wearwatch import cli
 from wearwatch.learning.store import load_model
@@ -39,7 +39,10 @@ def test_train_and_predict_on_one_workbook_with_its_own_sensor_names(spark, smal
     )
     titles = ["Cycle", "Preset_1", "Preset_2", "Temp. (°C)", "Pressure", "Shake X", "Fail"]
     path = tmp_path / "pump.xlsx"
-    path.write_bytes(workbook([titles, *(row.values() for row in log.to_pylist())]))
+    rows = [["Clock", *titles]]
+    for hour, row in enumerate(log.to_pylist()):
+        rows.append([formatted(45_000 + hour / 24, 14), *row.values()])
+    path.write_bytes(workbook(rows))
     for task in ("train", "predict"):
         cli.main([task, str(path), f"{tmp_path}/out"])
 
@@ -50,6 +53,16 @@ def test_train_and_predict_on_one_workbook_with_its_own_sensor_names(spark, smal
     false_alarms = predictions.where("verge_of_failing = 0").selectExpr("avg(pred)").first()[0]
     assert hits > 5 * false_alarms
 
+    cli.main(["evaluate", str(path), f"{tmp_path}/out"])
+    report = spark.read.parquet(f"{tmp_path}/out/evaluation/report").first()
+    assert (report.recall, report.fpr) == pytest.approx((hits, false_alarms))
+
+    expected = tuples(predictions, "seq", "prob_pos")
+    path.write_bytes(workbook([row[:-1] for row in rows]))
+    alias = f"{tmp_path}/out/registry/failure_model@dev"
+    cli.main(["predict", str(path), f"{tmp_path}/new", "--model-dir", alias])
+    assert tuples(spark.read.parquet(f"{tmp_path}/new/predictions"), "seq", "prob_pos") == expected
+
 
 def test_predict_takes_a_parquet_log_and_a_model_from_elsewhere(spark, small_fleet, tmp_path):
     log = f"{small_fleet}/new_readings.parquet"

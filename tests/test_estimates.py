@@ -2,6 +2,7 @@
 
 import math
 from datetime import timedelta
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ from tests.support import assert_same_table, frame, run_sql, sql_frame, tuples
 from wearwatch.plans import classifiers, classifiers_sql, sampling, sketches
 from wearwatch.plans.common_sql import READINGS, RIG_LOG, RIG_SENSORS
 from wearwatch.plans.features_sql import MODEL_MATRIX
+from wearwatch.sources.upserts import UpsertTable
 
 
 def assert_rank(values, estimate: float, fraction: float, error: float) -> None:
@@ -62,6 +64,21 @@ def test_trailing_thresholds_are_refreshed_without_the_old_readings(spark, awkwa
     assert_same_table(refreshed, sketches.approx_trailing_thresholds(spark, awkward_fleet))
 
 
+def test_trailing_thresholds_count_rows_that_land_with_old_stamps(
+    spark, awkward_fleet, tmp_path, monkeypatch
+):
+    def refresh(lot: str):
+        rows = run_sql(awkward_fleet, f"FROM readings WHERE {lot}")
+        data_dir = deliver(tmp_path, "readings", rows)
+        return sketches.approx_trailing_thresholds(spark, data_dir, tmp_path / "out")
+
+    refresh("seq % 3 = 0")
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(UpsertTable, "write", Mock(side_effect=OSError("stopped for the test")))
+        refresh("seq % 2 = 0")
+    assert_same_table(refresh("true"), sketches.approx_trailing_thresholds(spark, awkward_fleet))
+
+
 def test_a_silent_sensor_has_no_trailing_threshold(spark, tmp_path):
     data_dir = deliver(tmp_path, "readings", [reading(1, 0, level=2.5, s1=math.nan)])
     result = sketches.approx_trailing_thresholds(spark, data_dir).where("sensor <= 's2'")

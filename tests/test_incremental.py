@@ -3,12 +3,14 @@
 from datetime import date
 
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
-from tests.fleets import deliver
+from tests.fleets import deliver, deliver_models, reading, table_of
 from tests.support import assert_same_table, run_sql
 from wearwatch.columns import CYCLE
 from wearwatch.plans import corrections, corrections_sql, daily, daily_sql
+from wearwatch.sources.arrivals import new_arrivals
 from wearwatch.sources.tables import SERIES_FIELDS
 from wearwatch.sources.upserts import UpsertTable
 from wearwatch.streaming.series_sql import LABELLED_FEATURES
@@ -17,11 +19,15 @@ pytestmark = pytest.mark.usefixtures("thin_slices")
 
 
 def corrections_in_two_lots(source: str, folder):
-    """Yield a data folder after each lot, and once more with nothing new."""
-    deliver(folder, "readings", run_sql(source, "FROM readings"))
-    fixes = run_sql(source, "FROM corrections")
-    for lot in (fixes[:60], fixes[60:], fixes[:0]):
+    """Yield a data folder after each lot, and once more with nothing new.
+
+    The readings grow too: by rows between stored ones, corrected ones, and copies of old ones.
+    """
+    readings, fixes = (run_sql(source, f"FROM {name}") for name in ("readings", "corrections"))
+    for rows, lot in [(readings[:900], fixes[:60]), (readings[800:], fixes[60:])]:
+        deliver(folder, "readings", rows)
         yield deliver(folder, "corrections", lot)
+    yield str(folder)
 
 
 def test_merging_in_lots(spark, awkward_fleet, tmp_path):
@@ -62,3 +68,33 @@ def test_a_single_date_sees_nothing_of_later_dates(spark, awkward_fleet):
     final = run_sql(awkward_fleet, daily_sql.DAILY_SCORING).filter(pc.field("run_date") == day)
     expected = final.select([*CYCLE, "first_prob_pos"])
     assert_same_table(table.selectExpr(*CYCLE, "prob_pos AS first_prob_pos"), expected)
+
+
+def test_daily_scoring_completes_days_that_landed_in_lots(spark, awkward_fleet, tmp_path):
+    deliver_models(tmp_path)
+    deliver(tmp_path, "readings", run_sql(awkward_fleet, "FROM readings"))
+    noon = "TIMESTAMP '2024-03-07 12:00'"
+    lots = [f"received_at < {noon} AND seq % 9 != 0", f"received_at >= {noon}", "seq % 9 = 0"]
+    for lot in lots:
+        rows = run_sql(awkward_fleet, f"FROM new_readings WHERE {lot}")
+        data_dir = deliver(tmp_path, "new_readings", rows)
+        table = daily.daily_scoring(spark, data_dir, tmp_path / "out")
+    assert_same_table(table, run_sql(awkward_fleet, daily_sql.DAILY_SCORING))
+    rerun = daily.daily_scoring(spark, data_dir, tmp_path / "out")
+    assert sorted(rerun.inputFiles()) == sorted(table.inputFiles())
+
+
+def test_a_file_arrives_until_it_is_dealt_with_and_again_when_rewritten(spark, tmp_path):
+    data_dir = tmp_path / "fleet é"
+    data_dir.mkdir()
+
+    def n_new_rows() -> int | None:
+        with new_arrivals(spark, str(data_dir), "readings", f"{tmp_path}/out") as rows:
+            return None if rows is None else rows.count()
+
+    for n_rows in (2, 3):
+        table = table_of("readings", [reading(1, seq) for seq in range(n_rows)])
+        pq.write_table(table, data_dir / "readings.parquet")
+        with pytest.raises(OSError), new_arrivals(spark, data_dir, "readings", f"{tmp_path}/out"):
+            raise OSError("stopped for the test")
+        assert [n_new_rows(), n_new_rows()] == [n_rows, None]

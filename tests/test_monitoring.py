@@ -7,7 +7,7 @@ import pytest
 from tests import brute_force
 from tests.fleets import deliver
 from tests.support import run_sql, sql_frame
-from wearwatch.learning.store import ModelRegistry
+from wearwatch.learning.store import ModelRegistry, current_save
 from wearwatch.plans.monitoring import RetrainingPolicy, drift_triggered_retraining
 from wearwatch.plans.monitoring_sql import REPORTED_SCORES
 
@@ -55,7 +55,8 @@ def test_a_stale_model_is_replaced_once(spark, fleet, tmp_path):
     outcome = drift_triggered_retraining(spark, data_dir, tmp_path / "out").first()
     assert (outcome.decision, outcome.drifted_sensor) == ("promoted", "s1")
     assert outcome.champion_f1 == pytest.approx(holdout_f1(data_dir, outcome.holdout_start))
-    folder = tmp_path / f"out/registry/versions/{outcome.challenger_version}"
+    versions = f"{tmp_path}/out/registry/failure_model/versions"
+    folder = current_save(spark, f"{versions}/{outcome.challenger_version}")
     challenger = {name: run_sql(folder, f"FROM {name}") for name in TABLES[3:]}
     expected = holdout_f1(data_dir, outcome.holdout_start, **challenger)
     assert outcome.challenger_f1 == pytest.approx(expected)

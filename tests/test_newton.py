@@ -6,7 +6,7 @@ import pytest
 from tests.brute_force import Problem, weighted
 from wearwatch.learning import kernels, newton
 from wearwatch.learning.training_set import Setting
-from wearwatch.learning.validation import SEARCH_TOLERANCE, strength_grid
+from wearwatch.learning.validation import WARM_START_TOLERANCE, strength_grid
 
 SETTINGS = [
     Setting(c, penalty, weight_0)
@@ -30,7 +30,7 @@ def hard_problem(seed: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 @pytest.mark.parametrize(
-    ("tolerance", "allowed"), [(newton.TOLERANCE, 1e-6), (SEARCH_TOLERANCE, 1e-4)]
+    ("tolerance", "allowed"), [(newton.TOLERANCE, 1e-6), (WARM_START_TOLERANCE, 1e-4)]
 )
 @pytest.mark.parametrize("seed", [*range(20), *STALLED_BY_AN_OUTLIER])
 def test_every_setting_reaches_its_minimum(seed, tolerance, allowed):
@@ -46,7 +46,7 @@ def test_every_setting_reaches_its_minimum(seed, tolerance, allowed):
 
     start = np.zeros_like(l1)
     solution = newton.minimise(expand, l1, l2, start, start + np.abs(x).max(axis=0), tolerance)
-    assert len(passes) < 40
+    assert len(passes) < 40 and solution.converged.all()
     for setting, coefs in zip(SETTINGS, solution.coefs, strict=True):
         problem = Problem(setting.c, setting.penalty, weighted(setting.weight_0))
         polished = problem.objective(x, y, problem.solve(x, y, start=coefs))

@@ -8,9 +8,10 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from tests.support import assert_same_table, tuples
+from wearwatch.operators import series
 from wearwatch.operators import slices as slicing
 from wearwatch.operators.frames import derive
-from wearwatch.operators.series import surroundings
+from wearwatch.operators.series import split_by_length, surroundings
 from wearwatch.operators.slices import Running, Slices
 from wearwatch.sources.tables import small_table
 
@@ -39,8 +40,8 @@ def series_table(spark, lengths: list[int], steps: list[int], copies: int = 0):
 @given(
     lengths=st.lists(st.sampled_from([1, 3, 60, 400]), min_size=1, max_size=3),
     steps=st.sampled_from(list(STEPS)),
-    before=st.integers(0, 10),
-    after=st.integers(0, 10),
+    before=st.integers(0, 35),
+    after=st.integers(0, 35),
     copies=st.sampled_from([0, 300]),
 )
 def test_sliced_windows_equal_plain_windows(
@@ -88,10 +89,38 @@ def test_a_flood_of_copies_is_merged_before_the_shuffle(spark):
     assert Slices.plan(series_table(spark, [9_000], [1], copies=4_500), ["key"]).crowded
 
 
-def test_a_window_wider_than_a_slice_is_refused(spark):
-    rows = series_table(spark, [5], [1])
-    with pytest.raises(ValueError, match="at most 64 rows"):
-        Slices.plan(rows, ["key"]).assign(rows, before=65)
+def test_a_window_may_be_wider_than_many_slices(spark, thin_slices):
+    rows = series_table(spark, [900], STEPS["gappy"]).distinct()
+    slices = Slices.plan(rows, ["key"])
+    frame = "ROWS BETWEEN 130 PRECEDING AND 200 FOLLOWING"
+    sliced = derive(slices.assign(rows, 130, 200), total=f"sum(x) {slices.over(frame)}")
+    plain = derive(rows, total=f"sum(x) OVER (PARTITION BY key ORDER BY seq {frame})")
+    assert_same_table(slices.finish(sliced), plain)
+
+
+def test_slices_do_not_grow_with_the_table(spark, monkeypatch):
+    monkeypatch.setattr(slicing, "MAX_SLICE_ROWS", 1_000)
+    monkeypatch.setattr(slicing, "MOST_MARKS", 8_000)
+    rows = spark.range(400_000).toDF("seq")
+    slices = Slices.plan(rows, [])
+    assert slices.assign(rows).groupBy("_slice").count().selectExpr("max(count)").first()[0] < 2_000
+    assert len(slices.marks.first()[0]) < 8_800
+
+
+def test_series_are_short_by_their_rows_and_long_ones_come_in_lots(spark, monkeypatch):
+    monkeypatch.setattr(series, "SHORT_ROWS", 5)
+    monkeypatch.setattr(series, "LONG_SERIES_PER_LOT", 4)
+    rows = spark.range(1, 16).selectExpr("id AS key", "explode(sequence(1, id)) AS seq")
+    short, lots = split_by_length(rows, ["key"])
+    assert tuples(short) == tuples(rows.where("key <= 5")) and len(lots) == 3
+    assert sorted(row for lot in lots for row in tuples(lot)) == tuples(rows.where("key > 5"))
+
+
+def test_scattered_changes_pull_in_only_their_own_surroundings(spark):
+    history = spark.range(50_000).selectExpr("1 AS key", "2 * id AS seq")
+    changed = small_table(spark, [(1, 0), (1, 500), (1, 503), (1, 70_001)], "key int, seq bigint")
+    near = [seq for (seq,) in tuples(surroundings(history, changed, ["key"], margin=2), "seq")]
+    assert near == [0, 2, 4, 496, 498, 500, 502, 504, 506, 69_998, 70_000, 70_002, 70_004]
 
 
 def test_surroundings_hold_the_nearest_rows_across_any_gap(spark):
@@ -106,13 +135,17 @@ def test_surroundings_hold_the_nearest_rows_across_any_gap(spark):
     history = small_table(spark, [(k, seq) for k, own in cycles.items() for seq in own], fields)
     changed = small_table(spark, [(key, seq) for key in (1, 2, 3) for seq in (50, 52)], fields)
     assert tuples(surroundings(history, changed, ["key"], margin=2)) == [
-        *((1, 48 + i, distance) for i, distance in enumerate([-2, -1, 0, 0, 0, 1, 2])),
-        (2, -(10**9) - 1, -2),
-        (2, -(10**9), -2),
-        (2, 48, -1),
-        (2, 48, -1),
-        (2, 51, 0),
-        (2, highest, 1),
-        (3, lowest, -1),
-        (3, highest, 1),
+        (1, 48, None, 2),
+        (1, 49, None, 1),
+        *((1, seq, 0, 0) for seq in (50, 51, 52)),
+        (1, 53, 1, None),
+        (1, 54, 2, None),
+        (2, -(10**9) - 1, None, 2),
+        (2, -(10**9), None, 2),
+        (2, 48, None, 1),
+        (2, 48, None, 1),
+        (2, 51, 0, 0),
+        (2, highest, 1, None),
+        (3, lowest, None, 1),
+        (3, highest, 1, None),
     ]

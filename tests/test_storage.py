@@ -1,18 +1,21 @@
 """Stored tables and models survive stops and reruns."""
 
 from dataclasses import replace
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
 
 from tests.fleets import deliver_models
 from tests.support import tuples
-from wearwatch.learning.store import ModelRegistry, load_model, load_models, save_model
+from wearwatch.learning import store
+from wearwatch.learning.store import ModelRegistry, load_model, model_tables, save_model
 from wearwatch.sources import upserts
-from wearwatch.sources.folders import shared_folder
+from wearwatch.sources.folders import shared_folder, short_lived_scratch
 from wearwatch.sources.scratch import staged
-from wearwatch.sources.tables import small_table
+from wearwatch.sources.tables import small_table, write_table
 from wearwatch.sources.upserts import UpsertTable
 
 FIELDS = "id bigint, word string"
@@ -30,7 +33,8 @@ def test_changes_apply_in_order(spark, table, monkeypatch, compact_after):
     for version in range(11):
         earlier.append(sorted(expected.items()))
         written, deleted = {version % 4: f"v{version}", 10 + version: None}, (version + 2) % 4
-        table.write(
+        # Each change comes from a run of its own, so that all earlier folders stay.
+        replace(table).write(
             small_table(spark, written.items(), FIELDS), small_table(spark, [(deleted,)], "id long")
         )
         expected = {key: word for key, word in (expected | written).items() if key != deleted}
@@ -50,6 +54,25 @@ def test_a_failed_change_leaves_no_trace_and_a_finished_one_is_not_repeated(spar
     assert tuples(table.read()) == [(1, "second")]
 
 
+def test_a_run_removes_its_own_outdated_folders_and_no_others(spark, table, tmp_path):
+    table.write(small_table(spark, [(0, "earlier run")], FIELDS))
+    later = replace(table, compact_after=2)
+    for key in range(1, 7):
+        later.write(small_table(spark, [(key, "later run")], FIELDS))
+    kinds = ("changes", "snapshots")
+    left = [sorted(int(path.name[-1]) for path in (tmp_path / kind).iterdir()) for kind in kinds]
+    assert left == [[0, 5, 6], [4, 6]]
+    assert (later.read().count(), later.read(before=6).count()) == (7, 6)
+
+
+def test_short_lived_scratch_goes_with_its_block(spark):
+    lasting = staged(spark.range(5))
+    with short_lived_scratch(spark):
+        (file, *_) = staged(lasting).inputFiles()
+        assert Path(urlparse(file).path).exists()
+    assert not Path(urlparse(file).path).exists() and lasting.count() == 5
+
+
 def test_scratch_tables_go_to_the_shared_folder(spark):
     files = staged(spark.range(5)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
@@ -64,7 +87,7 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 def test_only_two_class_models_are_loaded(spark, tmp_path):
     folder = deliver_models(tmp_path)
     assert load_model(spark, folder).version == 5
-    assert [model.version for model in load_models(spark, folder)] == [2, 3, 5]
+    assert tuples(model_tables(spark, folder)[0], "model_version") == [(2,), (3,), (5,)]
     with pytest.raises(ValueError, match="exactly two classes"):
         load_model(spark, folder, version=8)
     with pytest.raises(ValueError, match="holds no model"):
@@ -75,14 +98,49 @@ def test_a_model_can_be_saved_over_its_own_folder(spark, tmp_path):
     folder = deliver_models(tmp_path)
     model = replace(load_model(spark, folder), intercept=1 / 3)
     save_model(model, folder)
-    (loaded,) = load_models(spark, folder)
+    loaded = load_model(spark, folder)
+    assert model_tables(spark, folder)[0].count() == 1
     assert (loaded.terms, loaded.scaler) == (model.terms, model.scaler)
     assert loaded.baselines.thresholds == model.baselines.thresholds
     assert tuples(loaded.baselines.preset_medians) == tuples(model.baselines.preset_medians)
 
 
+@pytest.mark.parametrize("lost_table", ["saved_medians", "saved_models"])
+def test_a_stopped_save_leaves_the_whole_old_model(spark, tmp_path, monkeypatch, lost_table):
+    source, folder = deliver_models(tmp_path), f"{tmp_path}/model"
+    old, new = (load_model(spark, source, version) for version in (3, 5))
+
+    def write_or_fail(rows, path):
+        write_table(rows.where(f"IF({lost_table in path}, raise_error('lost'), true)"), path)
+
+    def contents(model) -> tuple:
+        return model.version, model.terms, tuples(model.baselines.preset_medians)
+
+    save_model(old, folder)
+    with monkeypatch.context() as patch, pytest.raises(PySparkException):
+        patch.setattr(store, "write_table", write_or_fail)
+        save_model(new, folder)
+    assert contents(load_model(spark, folder)) == contents(old)
+    save_model(new, folder)
+    assert contents(load_model(spark, folder)) == contents(new)
+
+
+def test_aliases_lead_only_to_whole_two_class_models(spark, tmp_path):
+    registry = ModelRegistry(spark, f"{tmp_path}/registry", "pumps")
+    registry.adopt(deliver_models(tmp_path))
+    registry.set_alias("dev", 3)
+    for version, complaint in [(8, "exactly two classes"), (4, "no version 4")]:
+        with pytest.raises(ValueError, match=complaint):
+            registry.set_alias("dev", version)
+    for address, complaint in [("pumps@live", "no alias 'live'"), ("fans@dev", "named 'fans'")]:
+        with pytest.raises(ValueError, match=complaint):
+            load_model(spark, f"{tmp_path}/registry/{address}")
+    assert load_model(spark, f"{tmp_path}/registry/pumps@dev").intercept == -0.5
+
+
 def test_the_registry_keeps_every_version(spark, tmp_path):
-    first, second, _ = load_models(spark, deliver_models(tmp_path))
+    folder = deliver_models(tmp_path)
+    first, second = (load_model(spark, folder, version) for version in (2, 3))
     registry = ModelRegistry(spark, f"{tmp_path}/registry")
     assert registry.version_of("dev") is None
     assert registry.register(first, {}, {}, after=8, run_key="it's").version == 9

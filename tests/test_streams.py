@@ -5,16 +5,24 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import brute_force
-from tests.fleets import deliver, deliver_models
+from tests.fleets import deliver, deliver_models, reading
 from tests.spreadsheets import plain_log, upload
 from tests.support import assert_same_table, frame, run_sql, sql_frame, tuples
-from wearwatch.columns import MODEL_TERMS
-from wearwatch.learning.online import PRIOR_PRECISION
+from wearwatch.columns import CYCLE, MODEL_TERMS
+from wearwatch.learning.online import LEAST_PRECISION
 from wearwatch.learning.store import load_model
 from wearwatch.plans.features_sql import matrix_of
 from wearwatch.plans.monitoring_sql import REPORTED_SCORES
 from wearwatch.sources.upserts import UpsertTable
-from wearwatch.streaming import landing, landing_sql, series, series_sql, watches, watches_sql
+from wearwatch.streaming import (
+    landing,
+    landing_sql,
+    series,
+    series_sql,
+    stored_series,
+    watches,
+    watches_sql,
+)
 from wearwatch.streaming.feeds import Pace
 from wearwatch.streaming.model_update import stream_model_update
 
@@ -35,6 +43,7 @@ def run_with_stops(job, spark, source: str, folder, monkeypatch):
     """Deliver the feeds in four random lots, losing the job just before and just after a write."""
     data_dir = deliver_models(folder / "data")
     deliver(folder / "data", "machines", run_sql(source, "FROM machines"))
+    monkeypatch.setattr(stored_series, "TAIL_ROWS", 12)
     write = UpsertTable.write
 
     def stop_before(*args, **kwargs):
@@ -44,7 +53,11 @@ def run_with_stops(job, spark, source: str, folder, monkeypatch):
         write(*args, **kwargs)
         raise OSError("stopped for the test")
 
-    lots = [(0, 0.5, write), (0.5, 0.8, stop_before), (0.8, 0.99, write), (0.99, 1, stop_after)]
+    def stop_after_tails(table, *args, **kwargs):
+        (write if table.folder.endswith("tails") else stop_after)(table, *args, **kwargs)
+
+    lots = [(0, 0.5, stop_after_tails), (0.5, 0.8, stop_before)]
+    lots += [(0.8, 0.99, write), (0.99, 1, stop_after)]
     for start, end, writer in lots:
         for name in FEEDS:
             rows = run_sql(source, f"FROM {name}")
@@ -82,14 +95,41 @@ def test_each_path_holds_its_newest_usable_upload(spark, tmp_path):
     assert arrive(upload(15, "b", plain_log(3.5))) == expected
     rejected = spark.read.parquet(f"{tmp_path}/out/rejected_workbooks/changes")
     assert tuples(rejected, "workbook_id", "status") == [(22, "unreadable")]
+    assert arrive(upload(23, "d", plain_log())) == expected[:3]
+    stored = UpsertTable.open(spark, f"{tmp_path}/out/workbook_rows", ["workbook_id", "seq"])
+    assert stored.every_row().count() == 3
+
+
+def test_state_is_kept_on_disk_and_the_session_is_left_as_it_was(spark, awkward_fleet, tmp_path):
+    landing.stream_reading_ingest(spark, awkward_fleet, tmp_path)
+    assert "RocksDBStateStoreProvider" in (tmp_path / "progress/offsets/0").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
 
+def test_rows_near_the_end_of_their_series_read_nothing_of_the_history(spark, tmp_path):
+    def arrive(cycles) -> None:
+        rows = [reading(machine, seq, level=seq % 7) for machine in (1, 2) for seq in cycles]
+        data_dir = deliver(tmp_path, "readings", rows)
+        series.stream_labelled_features(spark, data_dir, tmp_path / "out")
 
-def posterior_slope(model, examples, coefs: np.ndarray) -> np.ndarray:
+    arrive(seq for seq in range(3_000) if seq != 2_970)
+    files = (tmp_path / "out/series_features/changes").rglob("*.parquet")
+    history = {file: file.read_bytes() for file in files}
+    for file in history:
+        file.write_bytes(b"unreadable for the test")
+    arrive([2_970, *range(3_000, 3_010)])
+    for file, content in history.items():
+        file.write_bytes(content)
+    features = series.stream_labelled_features(spark, str(tmp_path), tmp_path / "out")
+    assert_same_table(features, run_sql(tmp_path, series_sql.LABELLED_FEATURES))
+
+
+def posterior_slope(model, examples, coefs: np.ndarray, weights, precision: float) -> np.ndarray:
     """The gradient of the examples' log loss plus the pull of the saved model, per example."""
     scaled = (examples[brute_force.FEATURES].to_numpy() - model.scaler.means) / model.scaler.scales
-    x = np.column_stack([np.ones(len(scaled)), scaled])
-    residuals = brute_force.probability(x, coefs) - examples.label.to_numpy()
-    return (x.T @ residuals + PRIOR_PRECISION * (coefs - model.terms)) / len(x)
+    x, y = np.column_stack([np.ones(len(scaled)), scaled]), examples.label.to_numpy(int)
+    residuals = np.take(weights, y) * (brute_force.probability(x, coefs) - y)
+    return (x.T @ residuals + precision * (coefs - model.terms)) / len(x)
 
 
 def test_one_batch_updates_the_model_to_its_exact_optimum(spark, fleet, tmp_path):
@@ -100,21 +140,33 @@ def test_one_batch_updates_the_model_to_its_exact_optimum(spark, fleet, tmp_path
     assert tuple(result.coefficient[list(MODEL_TERMS)]) == updated.terms
     assert set(result.n_rows) == {len(examples)}
     assert (result.log_loss_after < result.log_loss_before).all()
-    assert posterior_slope(saved, examples, np.array(updated.terms)) == pytest.approx(0, abs=1e-6)
+    fit = sql_frame(fleet, f"FROM saved_fits WHERE model_version = {saved.version}").iloc[0]
+    weights = brute_force.weighted(fit.weight_0)
+    totals = np.multiply(weights, [fit.n_rows - fit.n_positive, fit.n_positive])
+    precision = totals.prod() / totals.sum()
+    slope = posterior_slope(saved, examples, np.array(updated.terms), weights, precision)
+    assert slope == pytest.approx(0, abs=1e-6)
 
 
 def test_many_batches_end_near_one_fit_on_all_examples(spark, awkward_fleet, tmp_path, monkeypatch):
     result = run_with_stops(stream_model_update, spark, awkward_fleet, tmp_path, monkeypatch)
-    examples = frame(spark.read.parquet(f"{tmp_path}/out/examples/changes"), "batch_no")
-    assert examples.batch_no.nunique() == 4
-    assert not examples.duplicated(["equipment_id", "seq"]).any()
-    assert result.first().n_rows == len(examples)
-    labelled = sql_frame(awkward_fleet, matrix_of(REPORTED_SCORES)).dropna()
-    assert len(labelled.merge(examples, on=["equipment_id", "seq"])) == len(labelled)
-
-    saved, updated = load_model(spark, awkward_fleet), load_model(spark, f"{tmp_path}/out/model")
+    expected = run_sql(awkward_fleet, matrix_of(REPORTED_SCORES)).drop_null()
+    examples = UpsertTable.open(spark, f"{tmp_path}/out/examples", CYCLE).read()
+    assert_same_table(examples.select(expected.column_names), expected)
+    examples, totals = expected.to_pandas(), result.first()
+    assert (totals.n_rows, totals.n_positive) == (len(examples), examples.label.sum())
+
+    steps = frame(spark.read.parquet(f"{tmp_path}/out/updates/changes"), "batch_no")
+    assert len(steps) == 4 and steps.n_taken_back.sum() > len(examples) / 2
+    stream_model_update(spark, awkward_fleet, tmp_path / "once")
+    saved, once, updated = (
+        load_model(spark, folder)
+        for folder in (awkward_fleet, f"{tmp_path}/once/model", f"{tmp_path}/out/model")
+    )
+    standard_errors = np.sqrt(np.diag(np.linalg.inv(np.stack(steps.precision.iloc[-1]))))
+    assert (np.abs(np.subtract(updated.terms, once.terms)) < standard_errors / 4).all()
     before, after = (
-        np.abs(posterior_slope(saved, examples, np.array(model.terms))).max()
-        for model in (saved, updated)
+        np.abs(posterior_slope(saved, examples, np.array(m.terms), (1, 1), LEAST_PRECISION)).max()
+        for m in (saved, updated)
     )
     assert after < before / 20

@@ -10,10 +10,11 @@ from tests import brute_force
 from tests.brute_force import Problem, fleet_matrix, weighted, z_scored
 from tests.support import assert_same_table, frame, run_sql, sql_frame, tuples
 from wearwatch.columns import MODEL_TERMS
-from wearwatch.learning.store import ModelRegistry, load_model
-from wearwatch.plans import common_sql, tasks, training
+from wearwatch.learning.store import ModelRegistry, current_save, load_model
+from wearwatch.plans import common_sql, daily, scoring, tasks, training
 from wearwatch.plans.features_sql import MODEL_MATRIX, RIG_FEATURES, matrix_of
 from wearwatch.plans.scoring_sql import SCORE_NEW_READINGS
+from wearwatch.streaming.series import stream_scoring
 
 BY_WORKBOOK = "PARTITION BY workbook_id ORDER BY seq"
 SHEET_SERIES = common_sql.rolling(
@@ -97,7 +98,8 @@ def test_model_save_load(spark, any_fleet, tmp_path):
     model = load_model(spark, f"{tmp_path}/model")
     assert model.terms == pytest.approx(Problem().solve(*fleet_matrix(any_fleet)), abs=1e-4)
     batch = run_sql(any_fleet, "FROM new_readings")
-    expected = run_sql(tmp_path / "model", SCORE_NEW_READINGS, new_readings=batch)
+    tables = current_save(spark, f"{tmp_path}/model")
+    expected = run_sql(tables, SCORE_NEW_READINGS, new_readings=batch)
     assert_same_table(scored, expected.drop_columns(["model_version", "margin"]))
 
     history = spark.read.parquet(f"{any_fleet}/readings.parquet")
@@ -124,3 +126,54 @@ def test_retrain_with_reports(spark, any_fleet, tmp_path):
         assert facts == {(len(matrix), matrix.label.sum(), version)}
     runs = ModelRegistry(spark, f"{tmp_path}/registry").runs.read()
     assert tuples(runs, "model_version") == [(version,)]
+
+
+def test_scoring_follows_a_promotion_and_its_reversal(spark, awkward_fleet, tmp_path):
+    training.promote_then_score(spark, awkward_fleet, tmp_path)
+    result = training.promote_then_score(spark, awkward_fleet, tmp_path)
+    phases = result.select("phase", "model_version", "stage").distinct()
+    assert tuples(phases) == [("after", 9, "Dev"), ("before", 5, None)]
+    registry = ModelRegistry(spark, f"{tmp_path}/registry")
+    assert tuples(registry.runs.read(), "model_version") == [(2,), (3,), (5,), (8,), (9,)]
+
+    saved = run_sql(awkward_fleet, SCORE_NEW_READINGS)
+    before = result.where("phase = 'before'").drop("phase", "stage")
+    assert_same_table(before, saved.drop_columns("margin"))
+    after = result.where("phase = 'after'").drop("phase", "stage", "model_version")
+    assert_same_table(after, training.model_save_load(spark, awkward_fleet))
+
+    dev = registry.address("dev")
+    for job in (daily.daily_scoring, stream_scoring):
+        new_machine = job(spark, awkward_fleet, model=dev).where("equipment_id = 4")
+        assert_same_table(new_machine.select(after.columns), after.where("equipment_id = 4"))
+    registry.set_alias("dev", 5)
+    restarted = spark.newSession()
+    assert_same_table(scoring.score_new_readings(restarted, awkward_fleet, model=dev), saved)
+
+
+def test_train_then_evaluate(spark, fleet, tmp_path):
+    result = frame(tasks.train_then_evaluate(spark, fleet, tmp_path), "workbook_id", "seq")
+    split = frame(spark.read.parquet(f"{tmp_path}/split"), "workbook_id", "seq")
+    test, train = result[result.is_test], split[~split.is_test]
+    assert len(test) == math.ceil(len(split) / 5) == len(result) - len(train)
+    assert result.loc[~result.is_test, "prob_pos":].isna().all(axis=None)
+
+    (winner,) = result[["c", "penalty", "weight_0"]].drop_duplicates().itertuples()
+    problem = Problem(winner.c, winner.penalty, weighted(winner.weight_0))
+    coefs = problem.solve(z_scored(train), train.label.to_numpy())
+    y, scores = test.label.to_numpy(), test.prob_pos.to_numpy()
+    expected = brute_force.probability(z_scored(split[split.is_test], by=train), coefs)
+    assert scores == pytest.approx(expected, abs=1e-4)
+    for label, rates in enumerate([test.fpr, test.tpr]):
+        assert list(rates) == pytest.approx((scores[y == label] >= scores[:, None]).mean(axis=1))
+        density, _ = np.histogram(scores[y == label], bins=25, density=True)
+        own = test[y == label]
+        assert list(own.density) == pytest.approx(density[own.bin_no.astype(int)])
+
+    metrics = ModelRegistry(spark, f"{tmp_path}/registry").run_of(1).metrics
+    assert {metrics["auc"]} == set(test.auc)
+    assert metrics["auc"] == pytest.approx(brute_force.pairwise_auc(y, scores))
+    assert metrics["f1score"] == pytest.approx(brute_force.f1(y, scores > 0.5))
+    cells = spark.read.parquet(f"{tmp_path}/evaluation/confusion_cells")
+    counts = frame(cells, "actual", "predicted").n_rows
+    assert list(counts) == list(np.bincount(2 * y + test.pred.astype(int), minlength=4))

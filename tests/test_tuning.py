@@ -46,9 +46,11 @@ def test_grid_search(spark, small_fleet, tmp_path):
     result = frame(tuning.grid_search(spark, small_fleet, tmp_path), "candidate_no")
     candidates = list(product((1, 10, 100), WEIGHTS, ("l1", "l2")))
     assert list(zip(result.cs, result.weight_0, result.penalty, strict=True)) == candidates
+    recorded = frame(spark.read.parquet(f"{tmp_path}/search/changes"), "outer_fold")
     for number in (0, 1, 8, 9, 12, 15, 19):
-        expected = brute_force.nested_f1(*candidates[number], x, y)
-        assert result.mean_f1[number] == pytest.approx(expected, abs=0.005)
+        chosen, scores = zip(*brute_force.nested_choices(*candidates[number], x, y), strict=True)
+        assert tuple(recorded.c[recorded.candidate_no == number]) == pytest.approx(chosen)
+        assert result.mean_f1[number] == pytest.approx(np.mean(scores))
 
     ranked = result.sort_values(["mean_f1", "candidate_no"], ascending=[False, True])
     assert list(ranked.rank_no) == list(range(1, 25))

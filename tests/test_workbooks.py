@@ -1,16 +1,32 @@
 """Spreadsheet logs are read back exactly as they were written, and bad files are set aside."""
 
+from collections import Counter
+from datetime import datetime
+from xml.etree.ElementTree import ParseError
+from zipfile import BadZipFile
+
 import pytest
 
 from tests.fleets import deliver
-from tests.spreadsheets import EMPTY, ERROR, TITLES, Raw, plain_log, upload, workbook
-from tests.support import assert_same_table, tuples
+from tests.spreadsheets import (
+    EMPTY,
+    ERROR,
+    FORMATS,
+    TITLES,
+    Raw,
+    formatted,
+    plain_log,
+    upload,
+    workbook,
+)
+from tests.support import assert_same_table, run_sql, tuples
 from wearwatch.plans.workbooks import (
     workbook_ingest,
     workbook_scan,
     workbook_schema_inference,
     workbook_validation,
 )
+from wearwatch.sources import xlsx
 
 MESSY = [
     ["Fail", "s2", "Lap", "Preset_2", None, "Preset_1", "s1", "s1", "Remark", "s7"],
@@ -79,16 +95,37 @@ def test_a_rerun_replaces_the_table(spark, uploads, tmp_path):
     assert tuples(readings.groupBy("workbook_id").count()) == [(2, 6), (20, 1)]
 
 
-def test_ingest_reads_a_folder_of_files(spark, tmp_path):
-    folder = tmp_path / "logs" / "unit 7"
-    folder.mkdir(parents=True)
-    (folder / "medição.xlsx").write_bytes(workbook(MESSY))
-    (folder / "broken.XLSX").write_bytes(b"made up for the test")
-    (folder / "notes.txt").write_text("ignored")
+def test_every_file_of_a_folder_is_loaded_or_quarantined(spark, tmp_path):
+    files = {
+        "unit 7/medição.xlsx": workbook(MESSY),
+        "unit 7/_draft [é].xlsx": plain_log(11.5),
+        ".hidden.xlsx": plain_log(12.5),
+        "_old/a.xlsx": plain_log(13.5),
+        "_metadata.xlsx": plain_log(14.5),
+        "broken.XLSX": b"made up for the test",
+        "empty.xlsx": b"",
+        "_empty.xlsx": b"",
+        "notes.txt": b"",
+    }
+    for name, content in files.items():
+        (tmp_path / "logs" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "logs" / name).write_bytes(content)
     readings = workbook_ingest(spark, f"{tmp_path}/logs", tmp_path / "out")
-    assert tuples(readings, *COLUMNS) == MESSY_ROWS
-    ((path,),) = tuples(spark.read.parquet(f"{tmp_path}/out/rejected_workbooks"), "file_path")
-    assert path.endswith("broken.XLSX")
+    assert tuples(readings.where("s3 IS NULL"), *COLUMNS) == MESSY_ROWS
+    assert tuples(readings.dropna(subset="s3"), "s3") == [(11.5,), (12.5,), (13.5,), (14.5,)]
+    rejected = tuples(spark.read.parquet(f"{tmp_path}/out/rejected_workbooks"), "file_path")
+    names = [path.rpartition("/")[2] for (path,) in rejected]
+    assert names == ["_empty.xlsx", "broken.XLSX", "empty.xlsx"]
+    assert tuples(workbook_ingest(spark, f"{tmp_path}/logs/.hidden.xlsx"), "s3") == [(12.5,)]
+
+
+def test_no_damage_stops_a_job(spark, tmp_path):
+    # The damage is made up for the test.
+    harms = [('row r="2"', f'row r="{n}"') for n in (10**22, 0, "x")]
+    harms += [('r="A2"', f'r="{"Z" * 20}2"'), ("<v>8</v>", f"<v>{10**30}</v>")]
+    files = [upload(i, f"{i}", workbook([TITLES, [1]], damage=h)) for i, h in enumerate(harms)]
+    audited = workbook_validation(spark, deliver(tmp_path, "workbooks", files))
+    assert tuples(audited, "status") == [("unreadable",)] * len(harms)
 
 
 def test_long_wide_and_unaddressed_sheets_keep_their_order(spark, tmp_path):
@@ -101,32 +138,81 @@ def test_long_wide_and_unaddressed_sheets_keep_their_order(spark, tmp_path):
     assert tuples(workbook_validation(spark, data_dir), "n_rows") == [(2_500,), (2_500,)]
 
 
-def test_scan_keeps_every_column_with_the_type_of_most_cells(spark, tmp_path):
-    required = ["Preset_1", "Preset_2", "Fail"]
+def scanned(spark, folder, *contents: bytes) -> dict[str, list]:
+    files = [upload(i, f"{i}.xlsx", content) for i, content in enumerate(contents)]
+    table = workbook_scan(spark, deliver(folder, "workbooks", files))
+    return table.orderBy("workbook_id", "seq").toArrow().to_pydict()
+
+
+def test_scan_loses_no_column_and_no_value(spark, tmp_path):
     first = [
-        ["Cycle", *required, "Oil °C", "On", "it's `x`", "seq"],
-        [1, 1, 2, False, 50.5, True, "a", 7],
-        [2, 1, 2, True, "n/a", False, "b", 7],
-    ]
-    second = [["oil °c", "Oil °C", *required], [9.5, 61, 3, 4, 0]]
-    files = [upload(1, "a", workbook(first)), upload(2, "b", workbook(second))]
-    table = workbook_scan(spark, deliver(tmp_path, "workbooks", files))
-    assert table.dtypes[6:] == [
-        ("Cycle", "bigint"),
-        ("Oil °C", "double"),
-        ("On", "boolean"),
-        ("it's `x`", "string"),
+        ["Cycle", "Preset_1", "Fail", "Oil °C", "On", "it's `x`", "seq", "Oil °C", None, "Idle"],
+        [1, 1, False, 50.5, True, "n/a", 7, 1.5],
+        [2, 1.5, True, "n/a", False, 2.5, 8, ERROR, "stray"],
     ]
-    assert sorted(map(tuple, table.collect())) == [
-        (1, 0, 101, 1, 2, 0, 1, 50.5, True, "a"),
-        (1, 1, 101, 1, 2, 1, 2, None, False, "b"),
-        (2, 0, 102, 3, 4, 0, None, 61.0, None, None),
+    second = [[" oil\n°c", "preset 2", "ON", "Equipment ID", "cyclé"], [61, 4, 1, "P-7", 3]]
+    assert scanned(spark, tmp_path, workbook(first), workbook(second)) == {
+        "workbook_id": [0, 0, 1],
+        "seq": [0, 1, 0],
+        "equipment_id": [100, 100, 101],
+        "preset_1": [1, None, None],
+        "preset_1_text": [None, "1.5", None],
+        "preset_2": [None, None, 4],
+        "fail": [0, 1, None],
+        "Cycle": [1, 2, 3],
+        "Oil °C": [50.5, None, 61.0],
+        "Oil °C_text": [None, "n/a", None],
+        "Oil °C (2)": [1.5, None, None],
+        "On": [True, False, True],
+        "it's `x`": ["n/a", "2.5", None],
+        "sheet_seq": [7, 8, None],
+        "sheet_Equipment ID": [None, None, "P-7"],
+        "column 9": [None, "stray", None],
+        "Idle": [None, None, None],
+    }
+
+
+def test_scan_tells_dates_from_sensors_and_decodes_escapes(spark, tmp_path):
+    _, built_in, custom, no_date = FORMATS
+    titles = ["Clock", "Wear", "Note"]
+    first = [
+        titles,
+        [formatted(45_352, built_in), formatted(1.5, no_date), "a_x000D_\nb"],
+        [formatted(45_352 + 1 / 3, custom), 2.5, "_x005F_x000D_"],
+        [Raw("d", "<v>2024-03-02T06:30:00Z</v>"), 3.5, "_xD83D__xDE00_"],
     ]
+    second = workbook([titles, [formatted(43_890.5, custom)]], date_1904=True)
+    table = scanned(spark, tmp_path, workbook(first), second)
+    moments = [(1, 0, 0), (1, 8, 0), (2, 6, 30), (1, 12, 0)]
+    assert table["Clock"] == [datetime(2024, 3, *moment) for moment in moments]
+    assert table["Wear"] == [1.5, 2.5, 3.5, None]
+    assert table["Note"] == ["a\r\nb", "_x000D_", "😀", None]
+
+
+def test_scan_keeps_every_value_of_the_sample_vendor_files(spark, fleet, tmp_path):
+    newest = "row_number() OVER (PARTITION BY file_path ORDER BY workbook_id DESC) = 1"
+    expected, unreadable = Counter(), []
+    for file in run_sql(fleet, f"FROM vendor_workbooks QUALIFY {newest} ORDER BY 1").to_pylist():
+        try:
+            rows = dict(xlsx.first_sheet_rows(file["file_bytes"] or b"", with_dates=False))
+        except (BadZipFile, ParseError):
+            unreadable.append((file["workbook_id"],))
+            continue
+        kinds = [cell[0] for row_no in rows.keys() - {1} for cell in rows[row_no].values()]
+        expected[file["workbook_id"]] = len(kinds) - kinds.count(xlsx.ERROR)
+
+    table, found = workbook_scan(spark, fleet, tmp_path), Counter()
+    for workbook_id, _, _, *values in table.collect():
+        found[workbook_id] += len(values) - values.count(None)
+    assert found == expected
+    assert "timestamp_ntz" in dict(table.dtypes).values()
+    assert tuples(spark.read.parquet(f"{tmp_path}/rejected_workbooks"), "workbook_id") == unreadable
 
 
 def test_scan_agrees_with_the_declared_columns_on_the_sample_fleet(spark, fleet):
     declared = workbook_ingest(spark, fleet)
-    assert_same_table(workbook_scan(spark, fleet).select(declared.columns), declared)
+    inferred = workbook_scan(spark, fleet, table="workbooks").join(declared, "workbook_id", "semi")
+    assert_same_table(inferred.select(declared.columns), declared)
 
 
 def test_validation_covers_every_upload(spark, uploads):

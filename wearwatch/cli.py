@@ -28,7 +28,7 @@ from wearwatch.plans import (
     tuning,
     workbooks,
 )
-from wearwatch.session import LARGE_STATE_SETTINGS, find_session
+from wearwatch.session import find_session
 from wearwatch.streaming import landing, model_update, series, watches
 from wearwatch.streaming.feeds import Pace
 
@@ -118,7 +118,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     name, result_path = options.pop("name"), options.pop("result")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("wearwatch").setLevel(logging.INFO)
-    spark = find_session(LARGE_STATE_SETTINGS if "pace" in options else None)
+    spark = find_session()
 
     if name not in tasks.TASKS:
         result = jobs()[name](spark, **options)

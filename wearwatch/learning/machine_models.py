@@ -1,7 +1,7 @@
 """One failure model per machine.
 
-Most logs are short, and a task fits thousands of those side by side. The few that are too long
-for one task are fitted by the whole cluster, all in the same passes.
+A task fits thousands of short logs side by side. Those beyond a fixed number of rows are fitted by
+the whole cluster from blocks of their rows, thousands in the same passes.
 """
 
 import sys
@@ -28,8 +28,7 @@ from wearwatch.operators.baselines import (
 from wearwatch.operators.features import IS_USABLE, essentials, matrix_rows, model_inputs
 from wearwatch.operators.frames import aggregate, derive
 from wearwatch.operators.joins import lookup
-from wearwatch.operators.series import series_features
-from wearwatch.operators.slices import Slices
+from wearwatch.operators.series import series_features, split_by_length
 from wearwatch.sources.scratch import staged
 from wearwatch.sources.tables import small_table
 
@@ -38,7 +37,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _MODEL = (
     "means array<double>, scales array<double>, intercept double, coefs array<double>, "
-    "objective double"
+    "objective double, converged boolean"
 )
 _HAS_BOTH_CLASSES = "n_positive > 0 AND n_positive < n_rows"
 
@@ -47,12 +46,13 @@ def fit_machine_models(readings: DataFrame, setting: Setting) -> DataFrame:
     """One row per machine: its baselines, class counts, ``status`` and, if fitted, its model."""
     layout = Layout.infer(readings)
     series = staged(series_features(essentials(readings, layout), layout))
-    short, long = Slices.plan(series, MACHINE).split_by_length(series)
+    short, long_lots = split_by_length(series, MACHINE)
     models = _fit_within_tasks(with_own_baselines(short, layout.sensors, "equipment_id"), setting)
-    if long is not None:
+    for long in long_lots:
         features = GroupBaselines.fit(long, layout.sensors, "equipment_id").apply(long)
         models = models.unionByName(_fit_across_tasks(features, setting))
-    return derive(models, status=f"IF({_HAS_BOTH_CLASSES}, 'fitted', 'skipped')")
+    status = f"IF({_HAS_BOTH_CLASSES}, IF(converged, 'fitted', 'unconverged'), 'skipped')"
+    return derive(models, status=status).drop("converged")
 
 
 def own_model_margins(series: DataFrame, models: DataFrame, sensors: Sequence[str]) -> DataFrame:
@@ -121,7 +121,7 @@ def _fit_logs(
 
     start = np.zeros((len(sizes), len(MODEL_TERMS)))
     extremes = np.maximum.reduceat(np.abs(x), np.cumsum(sizes) - sizes, axis=1).T
-    coefs, loss = newton.minimise(expand, start + l1, start + l2, start, extremes)
+    coefs, loss, converged = newton.minimise(expand, start + l1, start + l2, start, extremes)
     models = pa.record_batch(
         {
             "means": as_lists(means.T),
@@ -129,6 +129,7 @@ def _fit_logs(
             "intercept": coefs[:, 0],
             "coefs": as_lists(coefs[:, 1:]),
             "objective": c * (loss + newton.penalty(coefs, l1, l2)),
+            "converged": converged,
         }
     )
     present = logs.is_valid().to_numpy(zero_copy_only=False)
@@ -136,15 +137,15 @@ def _fit_logs(
 
 
 def _fit_across_tasks(features: DataFrame, setting: Setting) -> DataFrame:
-    """Fit a few machines with long logs."""
+    """Fit one lot of machines with long logs."""
     with training_set(matrix_rows(features, MACHINE), part="equipment_id") as data:
         machines = [machine for machine in data.parts if data.sample([machine]).has_both_classes]
         samples = [data.sample([machine]) for machine in machines]
-        fits = data.fit(samples, [setting])
+        fits = data.fit(samples, [setting], must_converge=False)
     rows = [
-        (machine, sample.scaler.means, sample.scaler.scales, coefs[0], coefs[1:], objective)
-        for machine, sample, (coefs,), (objective,) in zip(
-            machines, samples, fits.coefs, fits.objective, strict=True
+        (machine, own.scaler.means, own.scaler.scales, coefs[0], coefs[1:], objective, converged)
+        for machine, own, (coefs,), _, (objective,), (converged,) in zip(
+            machines, samples, *fits, strict=True
         )
     ]
     models = small_table(data.spark, rows, f"equipment_id bigint, {_MODEL}")

@@ -24,6 +24,7 @@ MAX_PASSES = 100
 
 # The last step of a fit must move no row at all by more than this.
 _OUTLIER_STEP = 0.75
+_MAX_SIGN_CHANGES = 100
 
 
 class Expansion(NamedTuple):
@@ -43,10 +44,17 @@ class Expansion(NamedTuple):
 
 
 class Solution(NamedTuple):
-    """Each model's coefficients and its loss there, without the penalty."""
+    """Each model's coefficients, its loss there without the penalty, and whether it converged."""
 
     coefs: np.ndarray
     loss: np.ndarray
+    converged: np.ndarray
+
+    def require_convergence(self) -> "Solution":
+        """This solution; raises ``ArithmeticError`` if a model is short of its minimum."""
+        if n_short := np.count_nonzero(~self.converged):
+            raise ArithmeticError(f"{n_short} models did not converge in {MAX_PASSES} passes")
+        return self
 
 
 def penalty(coefs: np.ndarray, l1: np.ndarray, l2: np.ndarray) -> np.ndarray:
@@ -105,9 +113,7 @@ def minimise(
         while (too_coarse := models[pitch[models] > distance[models] / 4]).size:
             pitch[too_coarse] /= 4
         pitch[overshot] /= 4
-    if models.size:
-        logger.warning("%d models did not converge in %d passes", models.size, MAX_PASSES)
-    return Solution(coefs, loss)
+    return Solution(coefs, loss, ~np.isin(np.arange(len(start)), models))
 
 
 def _quadratic_minimum(
@@ -129,7 +135,7 @@ def _quadratic_minimum(
 
     coefs, signs = point.copy(), np.sign(point)
     models = np.arange(len(point))
-    for _ in range(MAX_PASSES):
+    for _ in range(_MAX_SIGN_CHANGES):
         if not models.size:
             break
         a, b, weight, sign, now = (part[models] for part in (matrix, pull, l1, signs, coefs))
@@ -149,4 +155,6 @@ def _quadratic_minimum(
         released = (excess > 1e-3 * damping[models, None]) & (identity[excess.argmax(axis=1)] > 0)
         coefs[models], signs[models] = now, np.where(released, np.sign(slope), sign)
         models = models[(stopped | released).any(axis=1)]
+    if models.size:
+        logger.warning("the signs of %d models did not settle within a step", models.size)
     return coefs

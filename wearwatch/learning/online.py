@@ -4,18 +4,29 @@ What the earlier examples taught is kept as a Gaussian belief: the coefficients,
 matrix that says how firmly each direction is known. A batch is fitted with that belief as its
 penalty, and its curvature is added to the precision (a Laplace approximation). A run of batches
 therefore ends close to one fit on all of them, with no learning rate to tune.
+
+An example enters the belief as the quadratic that matches its loss at the coefficients of its
+batch. Subtracting that same quadratic takes it back exactly.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
 from wearwatch.learning import newton
+from wearwatch.learning.scaling import Scaler
 from wearwatch.learning.training_set import Sample, TrainingSet
 
-# How firmly saved coefficients are held at first: a standard deviation of 0.2 on each.
-PRIOR_PRECISION = 25.0
+# Saved coefficients are held at least this firmly: a standard deviation of 0.2 on each.
+LEAST_PRECISION = 25.0
+
+
+class Lesson(NamedTuple):
+    """The coefficients at which a batch was learnt, and what its two classes still weigh."""
+
+    coefs: Sequence[float]
+    class_weights: Sequence[float]
 
 
 class Belief(NamedTuple):
@@ -25,32 +36,51 @@ class Belief(NamedTuple):
     precision: np.ndarray
 
     @classmethod
-    def around(cls, coefs: Sequence[float], precision: float = PRIOR_PRECISION) -> "Belief":
-        """The belief in a model of which only the coefficients are known."""
-        return cls(np.array(coefs), precision * np.eye(len(coefs)))
+    def around(cls, coefs: Sequence[float], class_totals: Sequence[float] = (0, 0)) -> "Belief":
+        """The belief in a model that was fitted on z-scored rows of these total class weights.
+
+        Each coefficient gets the curvature that those rows have at their mean probability.
+        """
+        healthy, failing = class_totals
+        curvature = healthy * failing / (healthy + failing or 1)
+        return cls(np.array(coefs), max(curvature, LEAST_PRECISION) * np.eye(len(coefs)))
+
+    def without(self, data: TrainingSet, scaler: Scaler, lessons: Mapping[int, Lesson]) -> "Belief":
+        """Take back examples. Each part of ``data`` was learnt in the lesson of its number."""
+        if not data.parts:
+            return self
+        points, weights = map(np.array, zip(*(lessons[part] for part in data.parts), strict=True))
+        samples = [data.sample([part], scaler) for part in data.parts]
+        models = np.arange(len(samples))
+        _, gradients, hessians = data.loss_function(samples, models, weights)(models, points)
+        slope = gradients.sum(axis=0) + np.einsum("mij,mj->i", hessians, self.coefs - points)
+        precision = self.precision - hessians.sum(axis=0)
+        return Belief(self.coefs + np.linalg.solve(precision, slope), precision)
 
-    def updated(self, data: TrainingSet, sample: Sample, memory: float = 1.0) -> "Update":
-        """Learn from a sample, unweighted. ``memory`` below 1 lets earlier evidence fade."""
+    def updated(
+        self, data: TrainingSet, sample: Sample, class_weights: Sequence[float], memory: float = 1.0
+    ) -> "Update":
+        """Learn from a sample. ``memory`` below 1 lets earlier evidence fade."""
         precision = memory * self.precision
-        measure = data.loss_function([sample], np.zeros(1, dtype=int), np.ones((1, 2)))
-        passes = []
+        measure = data.loss_function([sample], np.zeros(1, dtype=int), np.array([class_weights]))
+        losses = []
 
         def expand(models: np.ndarray, coefs: np.ndarray) -> newton.Expansion:
-            passes.append(measure(models, coefs))
-            loss, gradient, hessian = passes[-1]
+            loss, gradient, hessian = measure(models, coefs)
+            losses.append(float(loss[0]))
             pull = (coefs - self.coefs) @ precision
             doubt = np.sum(pull * (coefs - self.coefs), axis=1) / 2
             return newton.Expansion(loss + doubt, gradient + pull, hessian + precision)
 
         start = self.coefs[None]
         none, extremes = np.zeros_like(start), np.array([sample.extremes])
-        (coefs,), _ = newton.minimise(expand, none, none, start, extremes)
-        belief = Belief(coefs, precision + passes[-1].hessian[0])
-        return Update(belief, float(passes[0].loss[0]), float(passes[-1].loss[0]))
+        coefs = newton.minimise(expand, none, none, start, extremes).require_convergence().coefs
+        (curvature,) = expand(np.zeros(1, dtype=int), coefs).hessian
+        return Update(Belief(coefs[0], curvature), losses[0], losses[-1])
 
 
 class Update(NamedTuple):
-    """The new belief, and the sample's total log loss before and after learning from it."""
+    """The new belief, and the sample's weighted log loss before and after learning from it."""
 
     belief: Belief
     loss_before: float

@@ -57,11 +57,35 @@ def pack(rows: DataFrame) -> DataFrame:
     Each block has its ``n_rows``, the ``means``, ``variances``, ``lows`` and ``highs`` of its
     features, and the ``features`` themselves as bytes, one feature after the other.
     """
-    schema = (
-        f"part {dict(rows.dtypes)['part']}, label int, n_rows bigint, means array<double>, "
+    return rows.mapInArrow(_pack_partition, block_schema(dict(rows.dtypes)["part"]))
+
+
+def block_schema(part_type: str) -> str:
+    """The columns of a packed matrix."""
+    return (
+        f"part {part_type}, label int, n_rows bigint, means array<double>, "
         "variances array<double>, lows array<double>, highs array<double>, features binary"
     )
-    return rows.mapInArrow(_pack_partition, schema)
+
+
+def as_blocks(
+    parts: pa.Array, labels: pa.Array, features: np.ndarray, sizes: np.ndarray
+) -> pa.RecordBatch:
+    """The blocks of consecutive groups of rows, given each group's part, label and size."""
+    starts = np.cumsum(sizes) - sizes
+    means, variances = group_moments(features, sizes)
+    return pa.record_batch(
+        {
+            "part": parts,
+            "label": labels,
+            "n_rows": sizes,
+            "means": as_lists(means.T),
+            "variances": as_lists(variances.T),
+            "lows": as_lists(np.minimum.reduceat(features, starts, axis=1).T),
+            "highs": as_lists(np.maximum.reduceat(features, starts, axis=1).T),
+            "features": [block.tobytes() for block in np.split(features, starts[1:], axis=1)],
+        }
+    )
 
 
 def sum_over_blocks(
@@ -98,19 +122,7 @@ def _pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         starts = np.flatnonzero(np.diff(block_of[order], prepend=-1))
         features = np.stack([column.to_numpy()[order] for column in columns])
         sizes = np.diff(starts, append=len(order))
-        means, variances = group_moments(features, sizes)
-        yield pa.record_batch(
-            {
-                "part": part.take(order[starts]),
-                "label": label.take(order[starts]),
-                "n_rows": sizes,
-                "means": as_lists(means.T),
-                "variances": as_lists(variances.T),
-                "lows": as_lists(np.minimum.reduceat(features, starts, axis=1).T),
-                "highs": as_lists(np.maximum.reduceat(features, starts, axis=1).T),
-                "features": [block.tobytes() for block in np.split(features, starts[1:], axis=1)],
-            }
-        )
+        yield as_blocks(part.take(order[starts]), label.take(order[starts]), features, sizes)
 
 
 def _sum_partition(

@@ -69,7 +69,7 @@ class Moments(NamedTuple):
         return cls(*counts, mean, variance, lows.min(axis=0), highs.max(axis=0))
 
 
-def part_moments(blocks: DataFrame) -> dict[Hashable, Moments]:
+def part_moments(blocks: DataFrame, max_parts: int = MAX_PARTS) -> dict[Hashable, Moments]:
     """The moments of each ``part`` of a packed matrix. Refuses labels other than 0 and 1."""
     entries = blocks.selectExpr("*", "posexplode(means) AS (i, m)")
     mean = "(sum(n_rows * m) / sum(n_rows))"
@@ -86,9 +86,9 @@ def part_moments(blocks: DataFrame) -> dict[Hashable, Moments]:
         variance=f"{within} + greatest(0, least(pow(max(m) - min(m), 2), {between}))",
         low="min(lows[i])",
         high="max(highs[i])",
-    ).take(MAX_PARTS * len(MODEL_FEATURES) + 1)
-    if len(rows) > MAX_PARTS * len(MODEL_FEATURES):
-        raise ValueError(f"cannot train on more than {MAX_PARTS} parts at once")
+    ).take(max_parts * len(MODEL_FEATURES) + 1)
+    if len(rows) > max_parts * len(MODEL_FEATURES):
+        raise ValueError(f"cannot train on more than {max_parts} parts at once")
     if not all(row.is_binary for row in rows):
         raise ValueError("training needs exactly two classes, but there are labels besides 0 and 1")
     return {

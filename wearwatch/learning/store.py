@@ -1,8 +1,8 @@
 """Saved models, and a registry of their versions.
 
-A model folder holds two Parquet tables: ``saved_models`` with one row per version, and
-``saved_medians`` with each version's median load per operating mode. Models made elsewhere load
-the same way as those saved here.
+Models are two Parquet tables: ``saved_models`` with one row per version, and ``saved_medians``
+with each version's median load per operating mode. A folder of models made elsewhere holds them
+directly. One that ``save_model`` wrote holds them in ``saves/<number>``, once for each save.
 """
 
 from collections.abc import Mapping
@@ -12,16 +12,22 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from wearwatch.columns import FLEET_SENSORS, PRESETS
-from wearwatch.functions.literals import string
+from wearwatch.functions.literals import string, strings
 from wearwatch.learning.model import FailureModel
 from wearwatch.learning.scaling import Scaler
 from wearwatch.operators.baselines import Baselines
+from wearwatch.operators.frames import derive
+from wearwatch.sources.folders import finished_writes
 from wearwatch.sources.scratch import pinned
 from wearwatch.sources.tables import read_table, small_table, table_path, write_table
 from wearwatch.sources.upserts import UpsertTable
 
 CLASSES = [0, 1]
-MAX_COMPARED_VERSIONS = 100
+DEFAULT_NAME = "failure_model"
+
+# The alias and the tags of the model that was trained last.
+LATEST_ALIAS = "dev"
+LATEST_TAGS = {"stage": "Dev"}
 
 _MODELS = (
     "model_version bigint, saved_at timestamp_ntz, classes array<int>, sensors array<string>, "
@@ -29,21 +35,22 @@ _MODELS = (
     "coefs array<double>, intercept double"
 )
 _RUNS = (
-    "model_version bigint, run_key string, parameters map<string, string>, "
-    "metrics map<string, double>"
+    "model_name string, model_version bigint, classes array<int>, saved_under bigint, "
+    "run_key string, parameters map<string, string>, metrics map<string, double>, "
+    "tags map<string, string>"
 )
 _ALIASES = "alias string, model_version bigint"
 _IS_BINARY = "classes = array(0, 1)"
 
 
-def save_model(model: FailureModel, folder: str) -> None:
-    """Save a model with all its statistics, replacing an earlier save."""
+def save_model(model: FailureModel, folder: str) -> str:
+    """Save a model with all its statistics in place of an earlier one, and return where they lie.
+
+    The save goes to a new subfolder and counts only once its last table is complete. So a stop at
+    any point leaves either the whole old model or the whole new one.
+    """
     baselines, scaler = model.baselines, model.scaler
     medians = baselines.preset_medians
-    write_table(
-        medians.selectExpr(f"{model.version}L AS model_version", *PRESETS, "median_sum"),
-        table_path(folder, "saved_medians"),
-    )
     row = (
         model.version,
         datetime.now(UTC).replace(tzinfo=None),
@@ -56,45 +63,69 @@ def save_model(model: FailureModel, folder: str) -> None:
         model.coefs,
         model.intercept,
     )
-    models = small_table(medians.sparkSession, [row], _MODELS)
-    write_table(models, table_path(folder, "saved_models"))
+    return _save_tables(
+        small_table(medians.sparkSession, [row], _MODELS),
+        medians.selectExpr(f"{model.version}L AS model_version", *PRESETS, "median_sum"),
+        folder,
+    )
 
 
-def load_model(spark: SparkSession, folder: str, version: int | None = None) -> FailureModel:
-    """Load a version, by default the newest that knows both classes.
+def load_model(spark: SparkSession, location: str, version: int | None = None) -> FailureModel:
+    """Load a model from a folder, or by an alias written as ``<registry>/<name>@<alias>``.
 
-    Raises ``ValueError`` if there is no such version or it does not know exactly two classes.
+    From a folder comes ``version``, by default the newest that knows both classes. Raises
+    ``ValueError`` for an unknown name, alias or version, or one without exactly two classes.
     """
+    parent, _, last = str(location).rpartition("/")
+    if "@" in last:
+        name, _, alias = last.rpartition("@")
+        return ModelRegistry(spark, parent or ".", name).load_alias(alias)
+    tables = current_save(spark, location)
     wanted = _IS_BINARY if version is None else f"model_version = {version}"
-    row = _models(spark, folder).where(wanted).orderBy("model_version", ascending=False).first()
+    row = _models(spark, tables).where(wanted).orderBy("model_version", ascending=False).first()
     if row is None:
-        raise ValueError(f"{folder} holds no model with {wanted}")
-    if row.classes != CLASSES:
-        raise ValueError(f"model {version} must have exactly two classes, but has {row.classes}")
-    medians = read_table(spark, folder, "saved_medians")
-    return _as_model(row, pinned(medians.where(f"model_version = {row.model_version}")))
+        raise ValueError(f"{location} holds no model with {wanted}")
+    _require_two_classes(row)
+    medians = read_table(spark, tables, "saved_medians")
+    medians = medians.where(f"model_version = {row.model_version}").drop("model_version")
+    return FailureModel(
+        Baselines(tuple(row.sensors), tuple(row.thresholds), row.median_sum, pinned(medians)),
+        Scaler(tuple(row.means), tuple(row.scales)),
+        row.intercept,
+        tuple(row.coefs),
+        row.model_version,
+    )
+
+
+def model_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """All of a folder's models that know both classes, and the medians, however many they are."""
+    tables = current_save(spark, folder)
+    return _models(spark, tables).where(_IS_BINARY), read_table(spark, tables, "saved_medians")
 
 
-def load_models(spark: SparkSession, folder: str) -> list[FailureModel]:
-    """Every version that knows both classes, oldest first."""
-    rows = _models(spark, folder).where(_IS_BINARY).take(MAX_COMPARED_VERSIONS + 1)
-    if not 0 < len(rows) <= MAX_COMPARED_VERSIONS:
-        raise ValueError(f"{folder} must hold 1 to {MAX_COMPARED_VERSIONS} two-class models")
-    medians = pinned(read_table(spark, folder, "saved_medians"))
-    return [_as_model(row, medians) for row in sorted(rows, key=lambda row: row.model_version)]
+def current_save(spark: SparkSession, folder: str) -> str:
+    """Where the two tables of a model folder lie."""
+    number = _last_save(spark, folder)
+    return f"{folder}/saves/{number}" if number else str(folder)
+
+
+def highest_version(spark: SparkSession, folder: str) -> int:
+    """The highest version in a model folder, whatever its classes; 0 if it is empty."""
+    models = _models(spark, current_save(spark, folder))
+    return models.selectExpr("coalesce(max(model_version), 0)").first()[0]
 
 
 class ModelRegistry:
-    """Numbered model versions, the runs that made them, and aliases such as ``dev``.
+    """The numbered versions of the model ``name``, their runs, and aliases such as ``dev``.
 
     A version exists once its run is recorded, which happens after its model is saved. Versions
     are never changed, so moving an alias switches its readers from one whole model to another.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, folder
-        self.runs = UpsertTable(spark, f"{folder}/runs", _RUNS, ["model_version"])
-        self.aliases = UpsertTable(spark, f"{folder}/aliases", _ALIASES, ["alias"])
+    def __init__(self, spark: SparkSession, folder: str, name: str = DEFAULT_NAME):
+        self.spark, self.name, self.folder = spark, name, f"{folder}/{name}"
+        self.runs = UpsertTable(spark, f"{self.folder}/runs", _RUNS, ["model_version"])
+        self.aliases = UpsertTable(spark, f"{self.folder}/aliases", _ALIASES, ["alias"])
 
     def register(
         self,
@@ -103,28 +134,52 @@ class ModelRegistry:
         metrics: Mapping[str, float | None],
         after: int = 0,
         run_key: str | None = None,
+        tags: Mapping[str, str] | None = None,
     ) -> FailureModel:
         """Save a model as the next version, numbered above ``after``, and return it so numbered.
 
         A ``run_key`` that was registered before adds nothing and gives that version's number.
         """
-        if run_key is not None:
-            same = self.runs.every_row().where(f"run_key = {string(run_key)}").first()
-            if same is not None:
-                return replace(model, version=same.model_version)
-        model = replace(model, version=max(after, self.runs.last_version()) + 1)
+        is_same = "false" if run_key is None else f"run_key = {string(run_key)}"
+        versions = ("max(model_version)", f"max(IF({is_same}, model_version, NULL))")
+        highest, same = self.runs.every_row().selectExpr(*versions).first()
+        if same is not None:
+            return replace(model, version=same)
+        model = replace(model, version=max(after, highest or 0) + 1)
         save_model(model, self._version_folder(model.version))
-        run = (
-            model.version,
-            run_key,
-            {name: str(value) for name, value in parameters.items()},
-            dict(metrics),
-        )
-        self.runs.write(small_table(self.spark, [run], _RUNS), version=model.version)
+        texts = {name: str(value) for name, value in parameters.items()}
+        identity = (self.name, model.version, CLASSES, model.version, run_key)
+        self._record((*identity, texts, dict(metrics), dict(tags or {})))
         return model
 
+    def adopt(self, folder: str) -> None:
+        """Copy in the models of a folder under their own numbers, except those already in use."""
+        tables = current_save(self.spark, folder)
+        models = _models(self.spark, tables).join(self.runs.every_row(), "model_version", "anti")
+        (highest,) = models.selectExpr("max(model_version)").first()
+        if highest is None:
+            return
+        medians = read_table(self.spark, tables, "saved_medians")
+        _save_tables(models, medians, self._version_folder(highest))
+        runs = derive(models, model_name=string(self.name), saved_under=f"{highest}L")
+        runs = derive(runs, run_key="NULL", parameters="map()", metrics="map()", tags="map()")
+        self.runs.write(runs.to(self.runs.every_row().schema))
+
+    def run_of(self, version: int) -> Row:
+        """What is recorded about a version. Raises ``ValueError`` if there is none such."""
+        run = self.runs.read().where(f"model_version = {version}").first()
+        if run is None:
+            raise ValueError(f"{self.folder} has no version {version}")
+        return run
+
+    def add_metrics(self, version: int, metrics: Mapping[str, float | None]) -> None:
+        """Record further metrics of a version."""
+        run = self.run_of(version)
+        self._record(tuple((run.asDict() | {"metrics": run.metrics | dict(metrics)}).values()))
+
     def set_alias(self, alias: str, version: int) -> None:
-        """Point an alias at a version."""
+        """Point an alias at a version, which must be registered and know exactly two classes."""
+        _require_two_classes(self.run_of(version))
         self.aliases.write(small_table(self.spark, [(alias, version)], _ALIASES))
 
     def version_of(self, alias: str) -> int | None:
@@ -132,29 +187,49 @@ class ModelRegistry:
         row = self.aliases.read().where(f"alias = {string(alias)}").first()
         return None if row is None else row.model_version
 
+    def address(self, alias: str) -> str:
+        """What to give ``load_model``, or a job's ``model`` option, to follow an alias."""
+        return f"{self.folder}@{alias}"
+
     def load(self, version: int) -> FailureModel:
         """A registered version."""
-        return load_model(self.spark, self._version_folder(version), version)
+        folder = self._version_folder(self.run_of(version).saved_under)
+        return load_model(self.spark, folder, version)
+
+    def load_alias(self, alias: str) -> FailureModel:
+        """The version that an alias points at. Raises ``ValueError`` if it or the name is new."""
+        if self.runs.last_version() < 0:
+            raise ValueError(f"no model named {self.name!r} is registered at {self.folder}")
+        if (version := self.version_of(alias)) is None:
+            raise ValueError(f"the model {self.name!r} has no alias {alias!r}")
+        return self.load(version)
+
+    def _record(self, run: tuple) -> None:
+        self.runs.write(small_table(self.spark, [run], _RUNS))
 
     def _version_folder(self, version: int) -> str:
         return f"{self.folder}/versions/{version}"
 
 
-def highest_version(spark: SparkSession, folder: str) -> int:
-    """The highest version in a model folder, whatever its classes; 0 if it is empty."""
-    return _models(spark, folder).selectExpr("coalesce(max(model_version), 0)").first()[0]
+def _save_tables(models: DataFrame, medians: DataFrame, folder: str) -> str:
+    tables = f"{folder}/saves/{_last_save(models.sparkSession, folder) + 1}"
+    write_table(medians, table_path(tables, "saved_medians"))
+    write_table(models, table_path(tables, "saved_models"))
+    return tables
 
 
-def _models(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(_MODELS).parquet(table_path(folder, "saved_models"))
+def _last_save(spark: SparkSession, folder: str) -> int:
+    saves = finished_writes(spark, f"{folder}/saves", "saved_models.parquet/_SUCCESS")
+    return max(map(int, saves), default=0)
 
 
-def _as_model(row: Row, medians: DataFrame) -> FailureModel:
-    baselines = Baselines(
-        sensors=tuple(row.sensors or FLEET_SENSORS),
-        thresholds=tuple(row.thresholds),
-        median_sum=row.median_sum,
-        preset_medians=medians.where(f"model_version = {row.model_version}").drop("model_version"),
-    )
-    scaler = Scaler(tuple(row.means), tuple(row.scales))
-    return FailureModel(baselines, scaler, row.intercept, tuple(row.coefs), row.model_version)
+def _models(spark: SparkSession, tables: str) -> DataFrame:
+    models = spark.read.schema(_MODELS).parquet(table_path(tables, "saved_models"))
+    return derive(models, sensors=f"coalesce(sensors, {strings(FLEET_SENSORS)})")
+
+
+def _require_two_classes(row: Row) -> None:
+    if row.classes != CLASSES:
+        raise ValueError(
+            f"model {row.model_version} must have exactly two classes, but has {row.classes}"
+        )

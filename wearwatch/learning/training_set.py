@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from wearwatch.columns import MODEL_FEATURES, MODEL_TERMS
 from wearwatch.learning import kernels, newton
 from wearwatch.learning.passes import Audience, Kernel, Requests, pack, sum_over_blocks
-from wearwatch.learning.scaling import Moments, Scaler, part_moments
+from wearwatch.learning.scaling import MAX_PARTS, Moments, Scaler, part_moments
 from wearwatch.sources.scratch import cached
 from wearwatch.sources.tables import small_table
 
@@ -106,6 +106,7 @@ class Fits(NamedTuple):
     coefs: np.ndarray
     loss: np.ndarray
     objective: np.ndarray
+    converged: np.ndarray
 
 
 class TrainingSet:
@@ -144,10 +145,12 @@ class TrainingSet:
         settings: Sequence[Setting],
         start: np.ndarray | None = None,
         tolerance: float = newton.TOLERANCE,
+        must_converge: bool = True,
     ) -> Fits:
         """Fit every setting on every sample, from the coefficients in ``start`` if given.
 
-        A sample with one class gives a model that always predicts that class.
+        A sample with one class gives a model that always predicts that class. A fit that does not
+        converge raises ``ArithmeticError``, or without ``must_converge`` is only marked.
         """
         shape, width = (len(samples), len(settings)), len(MODEL_TERMS)
         coefs, loss = np.zeros((*shape, width)), np.zeros(shape)
@@ -166,9 +169,13 @@ class TrainingSet:
             np.array([sample.extremes for sample in samples])[sample_of],
             tolerance,
         )
-        coefs[sample_of, setting_of], loss[sample_of, setting_of] = solution
+        if must_converge:
+            solution.require_convergence()
+        converged = np.ones(shape, dtype=bool)
+        for results, solved in zip((coefs, loss, converged), solution, strict=True):
+            results[sample_of, setting_of] = solved
         c = np.array([setting.c for setting in settings])
-        return Fits(coefs, loss, c * (loss + newton.penalty(coefs, l1, l2)))
+        return Fits(coefs, loss, c * (loss + newton.penalty(coefs, l1, l2)), converged)
 
     def loss_function(
         self, samples: Sequence[Sample], sample_of: np.ndarray, class_weights: np.ndarray
@@ -207,12 +214,17 @@ class TrainingSet:
 
 
 @contextmanager
-def training_set(matrix: DataFrame, part: str = "0") -> Iterator[TrainingSet]:
-    """Cache model matrix rows for fitting. ``part`` is the SQL of a row's part, never null."""
+def training_set(
+    matrix: DataFrame, part: str = "0", max_parts: int = MAX_PARTS
+) -> Iterator[TrainingSet]:
+    """Cache model matrix rows for fitting. ``part`` is the SQL of a row's part, never null.
+
+    Each part's moments are fetched, so more than ``max_parts`` are refused.
+    """
     with ExitStack() as stack:
         rows = matrix.selectExpr(f"{part} AS part", "label", *MODEL_FEATURES)
         blocks = stack.enter_context(cached(pack(rows)))
-        moments = part_moments(blocks)
+        moments = part_moments(blocks, max_parts)
         cores = matrix.sparkSession.sparkContext.defaultParallelism
         if len(moments) > 2 * cores and all(own.n_rows <= SMALL_PART for own in moments.values()):
             blocks = stack.enter_context(cached(_gathered_by_part(blocks, moments, cores)))

@@ -11,8 +11,8 @@ from wearwatch.operators.splits import N_FOLDS
 # The range of penalty strengths C that searches cover, as powers of ten.
 C_EXPONENTS = (-4, 4)
 
-# Fits that only serve to compare settings stop earlier, with probabilities right to about 1e-4.
-SEARCH_TOLERANCE = 0.03
+# A fit that only gives other fits their start may stop early.
+WARM_START_TOLERANCE = 0.03
 
 
 class Split(NamedTuple):
@@ -52,7 +52,7 @@ def warm_start(
     data: TrainingSet, settings: Sequence[Setting], start: np.ndarray | None = None
 ) -> np.ndarray:
     """Each setting's coefficients on all rows, from which any fold is a step or two away."""
-    return data.fit([data.sample()], settings, start, SEARCH_TOLERANCE).coefs[0]
+    return data.fit([data.sample()], settings, start, WARM_START_TOLERANCE).coefs[0]
 
 
 def cross_validate(
@@ -60,10 +60,9 @@ def cross_validate(
     splits: Sequence[Split],
     settings: Sequence[Setting],
     start: np.ndarray | None = None,
-    tolerance: float = SEARCH_TOLERANCE,
 ) -> np.ndarray:
     """Held-out tn, fp, fn and tp, indexed by split and then by setting."""
-    fits = data.fit([split.train for split in splits], settings, start, tolerance)
+    fits = data.fit([split.train for split in splits], settings, start)
     return data.confusion([split.test for split in splits], fits.coefs)
 
 

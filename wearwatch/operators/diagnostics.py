@@ -58,18 +58,28 @@ def score_bounds(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     return aggregate(scores, keys, low=f"min(score) - {widening}", high=f"max(score) + {widening}")
 
 
-def score_histogram(
+def with_score_bin(
     scores: DataFrame,
     keys: Sequence[str],
     bounds: DataFrame | None = None,
     n_bins: int = HISTOGRAM_BINS,
 ) -> DataFrame:
-    """Each group's density in equal bins between its ``score_bounds``; the last bin is closed."""
+    """Add the group's ``low`` and ``high`` score, and the row's ``bin_no`` in its histogram."""
     bounds = pinned(score_bounds(scores, keys) if bounds is None else bounds)
-    binned = derive(
+    return derive(
         lookup(scores, bounds, keys, spread_by="score"),
         bin_no=f"INT(least(floor({n_bins} * (score - low) / (high - low)), {n_bins - 1}))",
     )
+
+
+def score_histogram(
+    scores: DataFrame,
+    keys: Sequence[str],
+    bounds: DataFrame | None = None,
+    n_bins: int = HISTOGRAM_BINS,
+) -> DataFrame:
+    """Each group's density in equal bins between its ``score_bounds``; the last bin is closed."""
+    binned = with_score_bin(scores, keys, bounds, n_bins)
     bins = _every_bin(binned, [*keys, "low", "high"], n_bins)
     return derive(bins, width=f"(high - low) / {n_bins}").selectExpr(
         *keys,

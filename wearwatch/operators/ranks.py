@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 
 from wearwatch.operators.frames import aggregate, derive, keep, with_bin
 from wearwatch.operators.joins import lookup
-from wearwatch.operators.slices import MAX_SLICES, Slices
-from wearwatch.sources.scratch import pinned
+from wearwatch.operators.slices import Slices
+from wearwatch.sources.scratch import pinned, staged
 from wearwatch.sources.tables import small_table
 
 
@@ -26,10 +26,11 @@ def with_stretch(
     groups is cut on its own.
 
     Only the positions at those ranks are searched for. Every row then finds its stretch by
-    comparing itself with them, so ``rows`` is read several times but never shuffled.
+    comparing itself with them, so ``rows`` is read twice but never shuffled.
     """
-    slices = Slices.plan(rows, within, order)
-    placed = slices.assign(keep(rows, [*within, *order]))
+    positions = staged(keep(rows, [*within, *order]))
+    slices = Slices.plan(positions, within, order)
+    placed = slices.assign(positions)
     wanted = _locate(placed, within, starts)
     fields = [*(f"{key} bigint" for key in within), "_slice int, _row_no int, _value bigint"]
     targets = small_table(rows.sparkSession, wanted, ", ".join(fields))
@@ -49,9 +50,7 @@ def _locate(
     placed: DataFrame, within: Sequence[str], starts: Callable[[int], Mapping[int, int]]
 ) -> list[tuple]:
     """Each stretch as its group, the slice and row number at which it begins, and its value."""
-    counts = aggregate(placed, [*within, "_slice"], n_rows="count(*)").take(2 * MAX_SLICES)
-    if len(counts) == 2 * MAX_SLICES:
-        raise ValueError(f"too many different values in {', '.join(within)}")
+    counts = aggregate(placed, [*within, "_slice"], n_rows="count(*)").collect()
     groups = defaultdict(list)
     for *group, slice_no, n_rows in sorted(counts):
         groups[tuple(group)].append((slice_no, n_rows))

@@ -1,6 +1,7 @@
 """Labels and features that come from a reading and its neighbours in the series."""
 
 from collections.abc import Sequence
+from math import ceil
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -17,7 +18,7 @@ from wearwatch.columns import (
 from wearwatch.functions.literals import all_quoted, quoted
 from wearwatch.functions.rolling import differences, rolling_mean, rolling_std, rolling_sum
 from wearwatch.functions.rowwise import measured, row_max, row_std, row_sum
-from wearwatch.operators.frames import aggregate, derive
+from wearwatch.operators.frames import aggregate, derive, keep, with_bin
 from wearwatch.operators.joins import lookup
 from wearwatch.operators.slices import Running, Slices
 from wearwatch.sources.scratch import pinned
@@ -31,6 +32,14 @@ STD_ROWS = 3
 LOOKBACK = max(TREND_ROWS, MEAN_ROWS - 1, STD_ROWS - 1)
 MODEL_LOOKBACK = max(MEAN_ROWS, STD_ROWS) - 1
 
+# A series of up to this many rows, some ten megabytes, may be held by one task.
+SHORT_ROWS = 100_000
+LONG_SERIES_PER_LOT = 20_000
+
+# Changes are merged into few enough ranges for these to be broadcast.
+MOST_RANGES = 500_000
+RANGES_PER_SERIES = 4_096
+
 
 class Rolling(NamedTuple):
     """The SQL of the four rolling statistics of one column."""
@@ -168,32 +177,74 @@ def runs(rows: DataFrame, slices: Slices, state: str, /, **columns: str) -> Data
     return aggregate(members, [*slices.keys, "first_seq", "state"], **columns)
 
 
+def split_by_length(rows: DataFrame, series: Sequence[str]) -> tuple[DataFrame, list[DataFrame]]:
+    """The rows of the series of up to ``SHORT_ROWS``, and those of the others in lots.
+
+    A lot has about ``LONG_SERIES_PER_LOT`` series at most. Pass stored rows.
+    """
+    sizes = aggregate(rows, series, _n="count(*)")
+    long = pinned(sizes.where(f"_n > {SHORT_ROWS}").drop("_n"))
+    n_lots = ceil(long.count() / LONG_SERIES_PER_LOT)
+    lot = f"pmod(xxhash64({', '.join(all_quoted(series))}), {n_lots})"
+    lots = [lookup(rows, long.where(f"{lot} = {i}"), series, "left_semi") for i in range(n_lots)]
+    return lookup(rows, long, series, "left_anti") if lots else rows, lots
+
+
 def surroundings(
     history: DataFrame, changed: DataFrame, series: Sequence[str], margin: int
 ) -> DataFrame:
     """The rows of ``history`` that are needed to redo windows around the ``changed`` rows.
 
-    Per series these are the rows from its first change to its last, at ``distance`` 0, and at
-    least ``margin`` rows on either side, at distances -1, -2, ... and 1, 2, ... Far from the
-    changes several rows can share a distance.
+    Changes that lie close together form a range. Kept are the rows within a range, and at least
+    ``margin`` rows on either side of it. ``steps_after`` counts from the range before a row and
+    ``steps_before`` to the one after it. They are 0 within a range and null without one, and far
+    from the changes several rows can share a step.
 
-    The history is neither shuffled nor sorted. Cycles outside the changes are divided into ever
-    wider rings, one scan notes in a bit mask which rings hold rows, and a second keeps the
-    nearest ``margin`` of those.
+    The gaps between ranges are divided into ever wider rings from both ends. One scan notes in bit
+    masks which rings hold rows, and a second keeps the nearest ``margin`` of those. So the history
+    is not sorted, and it is shuffled only if the changed series are too many to broadcast.
     """
-    side = "IF(seq < _first, -1, INT(seq > _last))"
-    gap = f"coalesce(try_subtract(greatest(seq, _first), least(seq, _last)), {2**63 - 1})"
-    ring = f"shiftleft(1L, INT(IF({gap} <= 30, {gap}, 30 + log2({gap}) / 2)))"
-
-    spans = pinned(aggregate(changed, series, _first="min(seq)", _last="max(seq)"))
+    ranges, most_ranges, mean_ranges = _changed_ranges(changed, series)
+    placed = lookup(history, ranges, series, "inner", row_weight=mean_ranges)
+    placed = with_bin(placed, "_gap", "seq", "_firsts", most_ranges + 1)
+    placed = derive(placed, _from="_lasts[_gap]", _to="get(_firsts, _gap + 1)")
+    placed = derive(
+        placed.drop("_firsts", "_lasts"),
+        _ring_after=_ring("seq", "_from"),
+        _ring_before=_ring("_to", "seq"),
+    )
     occupied = aggregate(
-        lookup(history, spans, series, "inner"),
-        [*series, "_first", "_last"],
-        _below=f"bit_or(IF(seq < _first, {ring}, 0))",
-        _above=f"bit_or(IF(seq > _last, {ring}, 0))",
+        placed, [*series, "_gap"], _after="bit_or(_ring_after)", _before="bit_or(_ring_before)"
+    )
+    steps = (
+        f"IF(_ring_{side} = 0, 0, bit_count(_{side} & (_ring_{side} - 1)) + 1) AS steps_{side}"
+        for side in ("after", "before")
     )
-    nearer_rings = f"bit_count(IF(seq < _first, _below, _above) & ({ring} - 1))"
-    placed = lookup(history, pinned(occupied), series, "inner").selectExpr(
-        *all_quoted(history.columns), f"{side} * ({nearer_rings} + 1) AS distance"
+    counted = lookup(placed, pinned(occupied), [*series, "_gap"], "inner")
+    return counted.selectExpr(*all_quoted(history.columns), *steps).where(
+        f"least(steps_after, steps_before) <= {margin}"
     )
-    return placed.where(f"abs(distance) <= {margin}")
+
+
+def _changed_ranges(changed: DataFrame, series: Sequence[str]) -> tuple[DataFrame, int, int]:
+    """Each series' ``_firsts`` and ``_lasts``, behind a null, and the most and mean ranges."""
+    spans = pinned(aggregate(changed, series, _first="DOUBLE(min(seq))", _last="DOUBLE(max(seq))"))
+    n_cells = min(max(MOST_RANGES // max(spans.count(), 1), 1), RANGES_PER_SERIES)
+    width = f"greatest((_last - _first) / {n_cells}, {2 * LOOKBACK})"
+    cell = f"least(floor((seq - _first) / {width}), {n_cells - 1})"
+    cells = derive(lookup(keep(changed, [*series, "seq"]), spans, series), _cell=cell)
+    ranges = aggregate(cells, [*series, "_cell"], _first="min(seq)", _last="max(seq)")
+    ends = {
+        f"{end}s": f"array_prepend(sort_array(collect_list({end})), NULL)"
+        for end in ("_first", "_last")
+    }
+    listed = pinned(aggregate(ranges, series, **ends))
+    most, mean = listed.selectExpr("max(size(_firsts) - 1)", "avg(size(_firsts) - 1)").first()
+    return listed, most or 1, ceil(mean or 1)
+
+
+def _ring(high: str, low: str) -> str:
+    """One bit for the distance of two cycles: 0 within a range, and null if an end is missing."""
+    gap = f"coalesce(try_subtract({high}, {low}), {2**63 - 1})"
+    bit = f"shiftleft(1L, INT(IF({gap} <= 30, {gap}, 30 + log2({gap}) / 2)))"
+    return f"CASE WHEN seq <= _from THEN 0 WHEN {high} > {low} THEN {bit} END"

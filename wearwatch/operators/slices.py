@@ -17,6 +17,7 @@ and cost what a plain window costs.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import ceil
 from typing import Literal, NamedTuple
 
 import pyarrow.compute as pc
@@ -30,10 +31,13 @@ from wearwatch.session import shuffle_partitions
 
 SLICES_PER_PARTITION = 16
 MIN_SLICE_ROWS = 1024
+MAX_SLICE_ROWS = 8_000_000
 
-# Together these bound the marks at about two million, whatever the size of the table.
-MAX_SLICES = 32_768
+# Where there would be more marks than MOST_MARKS, each slice gets fewer. That holds their number
+# up to two trillion rows, beyond which there is one mark per million rows.
 MARKS_PER_SLICE = 64
+LEAST_MARKS_PER_SLICE = 8
+MOST_MARKS = 2_000_000
 
 _BOOKKEEPING = ("_slice", "_cut", "_own")
 
@@ -74,13 +78,15 @@ class Running(NamedTuple):
 class Slices:
     """Where the long series of a table are cut. Made by ``Slices.plan``.
 
-    ``marks`` has one row per long series. The table is ``crowded`` if so many rows share positions
-    that they must be merged before a shuffle, and ``mostly_long`` if long series hold most rows.
+    ``marks`` has one row per long series, and every ``stride``-th mark starts a slice. The table is
+    ``crowded`` if so many rows share positions that they must be merged before a shuffle, and
+    ``mostly_long`` if long series hold most rows.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
     marks: DataFrame | None = None
+    stride: int = 1
     most_slices: int = 1
     crowded: bool = False
     mostly_long: bool = False
@@ -97,20 +103,22 @@ class Slices:
         """
         keys, order, spark = tuple(keys), tuple(order), rows.sparkSession
         n_rows = rows.count()
-        n_slices = min(MAX_SLICES, SLICES_PER_PARTITION * shuffle_partitions(spark))
-        slice_rows = max(MIN_SLICE_ROWS, n_rows / n_slices)
+        fair_share = n_rows / (SLICES_PER_PARTITION * shuffle_partitions(spark))
+        slice_rows = min(max(fair_share, MIN_SLICE_ROWS), MAX_SLICE_ROWS)
         if n_rows <= 2 * slice_rows:
             return cls(keys, order)
 
         positions = rows.selectExpr(*all_quoted(keys), f"{_position(order)} AS _position")
-        rate = min(1.0, MARKS_PER_SLICE / slice_rows)
+        affordable = int(MOST_MARKS * slice_rows / n_rows)
+        stride = min(MARKS_PER_SLICE, max(LEAST_MARKS_PER_SLICE, affordable))
+        rate = min(1.0, stride / slice_rows)
         drawn = aggregate(
             positions.sample(rate, seed=0),
             keys,
             _marks="sort_array(collect_set(_position))",
             _draws="count(*)",
         )
-        long_series = drawn.where(f"_draws >= {2 * MARKS_PER_SLICE}").toArrow()
+        long_series = drawn.where(f"_draws >= {2 * stride}").toArrow()
         if not long_series.num_rows:
             return cls(keys, order)
         n_marks = pc.list_value_length(long_series["_marks"])
@@ -119,8 +127,9 @@ class Slices:
             keys,
             order,
             marks=spark.createDataFrame(long_series.drop_columns("_draws")),
-            most_slices=(pc.max(n_marks).as_py() - 1) // MARKS_PER_SLICE + 1,
-            crowded=pc.max(repeats).as_py() > MARKS_PER_SLICE,
+            stride=stride,
+            most_slices=(pc.max(n_marks).as_py() - 1) // stride + 1,
+            crowded=pc.max(repeats).as_py() > stride,
             mostly_long=pc.sum(long_series["_draws"]).as_py() > rate * n_rows / 2,
             null_keys=any(long_series[key].null_count for key in keys),
         )
@@ -137,28 +146,26 @@ class Slices:
         return f"OVER (PARTITION BY {partition} ORDER BY {order} {frame})"
 
     def assign(self, rows: DataFrame, before: int = 0, after: int = 0) -> DataFrame:
-        """Put each row in its slice, and lend rows near a cut to the slice across it.
+        """Put each row in its slice, and lend rows near a cut to the slices across it.
 
         Afterwards every row finds its ``before`` predecessors and ``after`` successors in its own
         slice. The loans are dropped again by ``running`` or ``finish``.
         """
-        if max(before, after) > MARKS_PER_SLICE:
-            raise ValueError(f"a window can reach at most {MARKS_PER_SLICE} rows either way")
         if self.most_slices == 1:
             return derive(rows, _slice="0", _cut="false", _own="true")
 
         rows = derive(self.attach(rows, self.marks), _position=self.position)
-        rows = with_bin(rows, "_home", "_position", "_marks", self.most_slices, MARKS_PER_SLICE)
+        rows = with_bin(rows, "_home", "_position", "_marks", self.most_slices, self.stride)
 
         targets = ["_home"]
-        if before:
-            mark = f"(_home + 1) * {MARKS_PER_SLICE}"
-            lent = f"{mark} < size(_marks) AND _position >= get(_marks, {mark} - {before})"
-            targets.append(f"IF({lent}, _home + 1, NULL)")
-        if after:
-            mark = f"get(_marks, _home * {MARKS_PER_SLICE} + {after - 1})"
-            lent = f"_home > 0 AND coalesce(_position <= {mark}, true)"
-            targets.append(f"IF({lent}, _home - 1, NULL)")
+        for step in range(1, ceil(before / self.stride) + 1):
+            start = f"(_home + {step}) * {self.stride}"
+            in_reach = f"coalesce(_position >= get(_marks, {start} - {before}), true)"
+            targets.append(f"IF({start} < size(_marks) AND {in_reach}, _home + {step}, NULL)")
+        for step in range(1, ceil(after / self.stride) + 1):
+            end = f"(_home - {step - 1}) * {self.stride}"
+            in_reach = f"coalesce(_position <= get(_marks, {end} + {after - 1}), true)"
+            targets.append(f"IF(_home >= {step} AND {in_reach}, _home - {step}, NULL)")
         placed = rows.selectExpr(
             "* EXCEPT (_marks, _position)",
             "_marks IS NOT NULL AS _cut",
@@ -221,23 +228,12 @@ class Slices:
             result = derive(result, **combined)
         return result.drop(*carried)
 
-    def split_by_length(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-        """The rows of series that fit in one task, and those of the long ones if there are any."""
-        if self.marks is None:
-            return rows, None
-        long_keys = self.marks.drop("_marks")
-        return self._join(rows, long_keys, "left_anti"), self._join(rows, long_keys, "left_semi")
-
     def attach(self, rows: DataFrame, per_series: DataFrame) -> DataFrame:
         """Add the one other column of a small table that has at most one row per series."""
         if self.keys:
-            return self._join(rows, per_series, "left")
+            return join_on(rows, F.broadcast(per_series), self.keys, "left", self.null_keys)
         return rows.withColumn(per_series.columns[0], per_series.scalar())
 
-    def _join(self, rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
-        """Join a table with one row for each of at most ``MAX_SLICES`` series."""
-        return join_on(rows, F.broadcast(table), self.keys, how, self.null_keys)
-
 
 def _position(order: Sequence[str]) -> str:
     columns = all_quoted(order)

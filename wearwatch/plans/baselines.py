@@ -16,8 +16,7 @@ from wearwatch.operators.baselines import (
 from wearwatch.operators.frames import aggregate, derive, melt
 from wearwatch.operators.joins import lookup
 from wearwatch.operators.quantiles import Periods, exact_quantiles, interpolated, quantile_array
-from wearwatch.operators.series import distinct_readings, without_nan
-from wearwatch.operators.slices import Slices
+from wearwatch.operators.series import distinct_readings, split_by_length, without_nan
 from wearwatch.sources.scratch import cached, pinned, staged
 from wearwatch.sources.tables import read_table
 
@@ -91,7 +90,7 @@ def preset_quantile_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def per_machine_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each reading against its own machine's medians and thresholds.
 
-    Short logs are measured in one shuffle, and the few long ones by distributed quantiles.
+    Logs up to a fixed length are measured in one shuffle, and longer ones by distributed quantiles.
     """
     readings = read_table(spark, data_dir, "readings")
     columns = (
@@ -102,14 +101,14 @@ def per_machine_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
         "diff_median_sum_of_variables_preset",
         "n_equip_feats_abv_85_pct",
     )
-    short, long = Slices.plan(readings, MACHINE).split_by_length(readings)
+    short, long_lots = split_by_length(readings, MACHINE)
     short = distinct_readings(short.repartition(*MACHINE), *PRESETS)
     result = with_own_baselines(short, FLEET_SENSORS, "equipment_id").selectExpr(*columns)
-    if long is None:
-        return result
-    long = staged(distinct_readings(long, *PRESETS))
-    baselines = GroupBaselines.fit(long, FLEET_SENSORS, "equipment_id")
-    return result.unionByName(baselines.apply(long).selectExpr(*columns))
+    for lot in long_lots:
+        long = staged(distinct_readings(lot, *PRESETS))
+        baselines = GroupBaselines.fit(long, FLEET_SENSORS, "equipment_id")
+        result = result.unionByName(baselines.apply(long).selectExpr(*columns))
+    return result
 
 
 def past_only_baselines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wearwatch.functions.metrics import CELLS, F1, FALSE_POSITIVE_RATE, QUALITY_COLUMNS
+from wearwatch.functions.rowwise import measured
 from wearwatch.functions.times import week_start
+from wearwatch.learning.isotonic import fit_isotonic, with_calibrated
 from wearwatch.operators.curves import (
     area_under_roc,
     compact_roc_points,
@@ -23,8 +25,9 @@ from wearwatch.operators.diagnostics import (
 from wearwatch.operators.fleet import with_machine_details
 from wearwatch.operators.frames import aggregate, derive
 from wearwatch.operators.quantiles import exact_quantiles, interpolated
+from wearwatch.sources.folders import output_folder
 from wearwatch.sources.scratch import staged
-from wearwatch.sources.tables import read_table
+from wearwatch.sources.tables import read_table, write_table
 
 SCORER = ("scorer",)
 _CLASS = ("scorer", "label")
@@ -86,6 +89,31 @@ def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibration(_logged(spark, data_dir).distinct(), SCORER)
 
 
+def probability_recalibration(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, maps_path: str | None = None
+) -> DataFrame:
+    """Turn each classifier's scores into probabilities that match the observed failure rates.
+
+    Class weighting distorts scores but keeps their order, so each classifier gets a rising map,
+    fitted on its labelled scores and saved in ``calibration_maps``. Give that table as
+    ``maps_path`` to correct later scores without the examples. ``calibrated_prob`` is null for a
+    score outside [0, 1], and for a classifier without examples.
+    """
+    if maps_path:
+        maps = spark.read.parquet(maps_path)
+    else:
+        out_dir = output_folder(spark, out_dir, "probability_recalibration")
+        examples = staged(_logged(spark, data_dir).distinct().select(*_CLASS, "score"))
+        maps = write_table(fit_isotonic(examples, SCORER), f"{out_dir}/calibration_maps")
+    log = read_table(spark, data_dir, "score_log").select("score_id", "scorer", "prob_pos")
+    scores = derive(
+        log.distinct(),
+        prob_pos=measured("prob_pos"),
+        score="IF(prob_pos BETWEEN 0 AND 1, prob_pos, NULL)",
+    )
+    return with_calibrated(scores, maps, SCORER, key="score_id").drop("score")
+
+
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each classifier's exact ROC curve, without the points that add nothing to its shape."""
     logged = _logged(spark, data_dir)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wearwatch.columns import CYCLE, FLEET_SENSORS, LOAD, MACHINE, PRESETS, SERIES_FEATURES, Layout
 from wearwatch.operators.frames import aggregate, derive
+from wearwatch.operators.joins import lookup, without_keys_of
 from wearwatch.operators.series import (
     LOOKBACK,
     series_features,
@@ -12,8 +13,9 @@ from wearwatch.operators.series import (
     with_load,
     without_nan,
 )
+from wearwatch.sources.arrivals import new_arrivals
 from wearwatch.sources.folders import output_folder
-from wearwatch.sources.scratch import cached
+from wearwatch.sources.scratch import cached, staged
 from wearwatch.sources.tables import (
     CYCLE_FIELDS,
     SERIES_FIELDS,
@@ -39,21 +41,25 @@ def last_corrections(corrections: DataFrame) -> DataFrame:
 def readings_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the corrections into the stored history, and return it.
 
-    The first run stores the readings under ``history``. Every run then writes only the corrected
-    cycles, as one change, so it can be stopped or repeated at any point. ``origin`` is
-    ``original``, ``updated`` or ``inserted``.
+    Each run stores the readings that have landed since the last under ``history``. It then writes
+    only the corrected cycles, as one change, so it can be stopped or repeated at any point.
+    ``origin`` is ``original``, ``updated`` or ``inserted``.
     """
     out_dir = output_folder(spark, out_dir, "readings_merge")
     history = UpsertTable(spark, f"{out_dir}/history", _HISTORY_FIELDS, CYCLE)
-    readings = read_table(spark, data_dir, "readings").selectExpr(*CYCLE, *_VALUES)
-    originals = without_nan(readings, FLEET_SENSORS).distinct()
-    history.write(derive(originals, origin="'original'"), version=0)
-
-    with cached(last_corrections(read_table(spark, data_dir, "corrections"))) as corrections:
-        supplied = without_nan(corrections.where("NOT withdrawn"), FLEET_SENSORS)
-        known = history.read(before=1).select(*CYCLE).join(supplied, list(CYCLE), "left_semi")
-        upserts = supplied.join(derive(known, origin="'updated'"), list(CYCLE), "left")
-        history.write(upserts.fillna("inserted", "origin"), corrections.where("withdrawn"))
+    corrections = staged(last_corrections(read_table(spark, data_dir, "corrections")))
+    with new_arrivals(spark, data_dir, "readings", out_dir) as readings:
+        if readings is not None:
+            originals = without_nan(readings.select(*CYCLE, *_VALUES), FLEET_SENSORS).distinct()
+            if history.last_version() >= 0:
+                originals = without_keys_of(originals, corrections, CYCLE)
+            history.write(derive(originals, origin="'original'"))
+
+    supplied = without_nan(corrections.where("NOT withdrawn"), FLEET_SENSORS)
+    cycles = read_table(spark, data_dir, "readings").select(*CYCLE)
+    known = lookup(cycles, supplied.select(*CYCLE), CYCLE, "left_semi", spread_by=None).distinct()
+    upserts = supplied.join(derive(known, origin="'updated'"), list(CYCLE), "left")
+    history.write(upserts.fillna("inserted", "origin"), corrections.where("withdrawn"))
     return history.read()
 
 
@@ -61,32 +67,40 @@ def feature_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Bring the stored labels and rolling features up to date with the corrections.
 
     The first run stores the features of the readings under ``series_features``. Windows are then
-    redone only around the corrections, and only rows that differ are written. Returns what this
-    run ``added``, ``removed`` or ``changed``, with the new values, so nothing on a rerun.
+    redone only around the corrections and around readings that have landed since, and only rows
+    that differ are written. Returns what this run ``added``, ``removed`` or ``changed``, with the
+    new values, so nothing on a rerun.
     """
     out_dir = output_folder(spark, out_dir, "feature_refresh")
     table = UpsertTable(spark, f"{out_dir}/series_features", SERIES_FIELDS, CYCLE)
-    if table.last_version() < 0:
-        readings = read_table(spark, data_dir, "readings")
-        table.write(series_features(readings.selectExpr(*CYCLE, *FLEET_SENSORS, "fail"), Layout()))
-
-    corrections = read_table(spark, data_dir, "corrections")
-    fixes = with_load(last_corrections(corrections), FLEET_SENSORS)
-    stored = surroundings(table.read(), corrections, MACHINE, margin=LOOKBACK + 1)
-    with cached(_overlay(stored, fixes)) as merged:
-        changes = write_table(_differences(merged), f"{out_dir}/last_refresh")
-    table.write(changes.where("change_type != 'removed'"), changes.where("change_type = 'removed'"))
+    inputs = [*CYCLE, *FLEET_SENSORS, "fail"]
+    corrections = last_corrections(read_table(spark, data_dir, "corrections"))
+    fixes = corrections.select(*inputs, "withdrawn")
+    with new_arrivals(spark, data_dir, "readings", out_dir) as readings:
+        if table.last_version() < 0:
+            table.write(series_features(readings.select(*inputs), Layout()))
+        elif readings is not None:
+            landed = without_keys_of(readings.select(*inputs).distinct(), fixes, CYCLE)
+            fixes = fixes.unionByName(derive(landed, withdrawn="false"))
+
+        fixes = staged(with_load(fixes, FLEET_SENSORS))
+        stored = surroundings(table.read(), fixes, MACHINE, margin=LOOKBACK + 1)
+        with cached(_overlay(stored, fixes)) as merged:
+            changes = write_table(_differences(merged), f"{out_dir}/last_refresh")
+        is_removed = "change_type = 'removed'"
+        table.write(changes.where(f"NOT {is_removed}"), changes.where(is_removed))
     return changes.where("is_noticeable").selectExpr(*CYCLE, "change_type", *SERIES_FEATURES)
 
 
 def _overlay(stored: DataFrame, fixes: DataFrame) -> DataFrame:
     """Each cycle's corrected inputs, beside its stored values in ``old``."""
     values = f"struct(fail, {', '.join(SERIES_FEATURES)})"
-    old = stored.selectExpr(*CYCLE, "distance", f"{values} AS old")
+    in_reach = f"coalesce(steps_after <= {LOOKBACK} OR steps_before <= 1, false)"
+    old = stored.selectExpr(*CYCLE, f"{in_reach} AS in_reach", f"{values} AS old")
     return old.join(fixes, list(CYCLE), "full").selectExpr(
         *CYCLE,
         "old",
-        "coalesce(distance, 0) AS distance",
+        "coalesce(in_reach, true) AS in_reach",
         "coalesce(withdrawn, false) AS withdrawn",
         "IF(withdrawn IS NULL, old.fail, fail) AS fail",
         f"IF(withdrawn IS NULL, old.{LOAD}, {LOAD}) AS {LOAD}",
@@ -97,7 +111,7 @@ def _differences(merged: DataFrame) -> DataFrame:
     """The rows whose recomputed values are not the stored ones."""
     fresh = windowed(merged.where("NOT withdrawn"), MACHINE)
     # The outermost rows are there only to feed their neighbours' windows.
-    fresh = fresh.where(f"distance BETWEEN -1 AND {LOOKBACK}")
+    fresh = fresh.where("in_reach")
     same = " AND ".join(f"{name} <=> old.{name}" for name in ("fail", *SERIES_FEATURES))
     moved = " OR ".join(
         f"coalesce(abs({name} - old.{name}) > {NOTICEABLE}, NOT {name} <=> old.{name})"

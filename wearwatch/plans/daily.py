@@ -1,15 +1,15 @@
 """Scoring readings day by day as they arrive."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wearwatch.columns import CYCLE, LOAD, MACHINE, PRESETS
-from wearwatch.functions.literals import day, days
+from wearwatch.functions.literals import all_quoted, day, days
 from wearwatch.learning.model import FailureModel
 from wearwatch.learning.store import load_model
-from wearwatch.operators.frames import derive, distinct_days, keep
+from wearwatch.operators.frames import aggregate, derive, distinct_days, keep
 from wearwatch.operators.joins import LEAST_SALTS, without_keys_of
 from wearwatch.operators.series import (
     MODEL_LOOKBACK,
@@ -33,6 +33,7 @@ def daily_scoring(
     out_dir: str | None = None,
     first_date: date = date.min,
     last_date: date = date.max,
+    model: str | None = None,
 ) -> DataFrame:
     """Score the readings that arrived from ``first_date`` to ``last_date``; return all so far.
 
@@ -40,47 +41,51 @@ def daily_scoring(
     reading scored on its ``run_date``, the day it arrived. When one of its predecessors comes
     later, it is scored again and ``prob_pos`` and ``pred`` are updated.
 
-    Dates that ``daily_predictions`` already holds are skipped, so the job resumes after a stop. A
-    range is backfilled in one go, with the same result as running its dates one by one.
+    A date is due while it has a reading that ``daily_predictions`` lacks. So the job resumes after
+    a stop, and completes a date that it has seen only a part of. A range is backfilled in one go,
+    with the same result as running its dates one by one. ``model`` is as in ``load_model``.
     """
     out_dir = output_folder(spark, out_dir, "daily_scoring")
     table = UpsertTable(spark, f"{out_dir}/daily_predictions", _PREDICTIONS, CYCLE, ["run_date"])
-    model = load_model(spark, data_dir)
-    inputs = [*CYCLE, *PRESETS, *model.sensors, "run_date"]
+    scorer = load_model(spark, model or data_dir)
+    inputs = [*CYCLE, *PRESETS, *scorer.sensors, "run_date"]
     feed = derive(read_table(spark, data_dir, "new_readings"), run_date="DATE(received_at)")
     history = derive(read_table(spark, data_dir, "readings"), run_date="DATE(NULL)")
-    feed, history = keep(feed, inputs), keep(history, inputs)
+    feed, history, stored = keep(feed, inputs), keep(history, inputs), table.every_version()
 
-    finished = distinct_days(table.every_row(), "run_date")
-    arrivals = distinct_days(feed, "run_date")
-    due = [d for d in arrivals if first_date <= d <= last_date and d not in finished]
+    is_asked = f"run_date BETWEEN {day(first_date)} AND {day(last_date)}"
+    arrived = feed.where(is_asked).select(*CYCLE, "run_date").distinct()
+    due = distinct_days(without_keys_of(arrived, stored.where(is_asked), CYCLE), "run_date")
     if not due:
         return table.read()
 
-    today = max(due + finished)
-    known = _continued(history, feed).where(f"run_date IS NULL OR run_date <= {day(today)}")
-    if finished:
-        is_recent = f"run_date >= {day(min(due))} OR run_date > {day(max(finished))}"
-        changed = feed.where(f"run_date <= {day(today)} AND ({is_recent})")
-        known = surroundings(known, changed, MACHINE, MODEL_LOOKBACK)
-
-    scored = staged(_score_with_arrivals(staged(keep(known, inputs)), model))
-    upserts = _first_scores(scored, model, due)
-    if finished:
-        overtaken = scored.where(f"latest_predecessor > {day(max(finished))}")
-        stored = table.every_row().selectExpr(*CYCLE, "run_date", "first_prob_pos")
-        rescored = overtaken.join(stored, [*CYCLE, "run_date"]).select(upserts.columns).distinct()
-        upserts = upserts.unionByName(rescored)
+    # A reading that lands late belongs in the first scores of all dates from its own on.
+    begun = distinct_days(stored, "run_date")
+    redone = sorted(d for d in {*due, *begun} if d >= due[0])
+    news_since = day(min([due[0], *(d + timedelta(days=1) for d in begun[-1:])]))
+    known = _within_reach(history, feed, feed.where(f"run_date >= {news_since}"))
+    known = known.where(f"run_date IS NULL OR run_date <= {day(redone[-1])}")
+    scored = staged(_score_with_arrivals(staged(known), scorer))
+
+    overtaken = scored.where(f"run_date < {day(due[0])} AND latest_predecessor >= {news_since}")
+    rescored = aggregate(
+        overtaken.join(stored.drop("prob_pos", "pred"), [*CYCLE, "run_date"]),
+        [*CYCLE, "run_date", "prob_pos", "pred"],
+        first_prob_pos="max_by(first_prob_pos, table_version)",
+    )
+    upserts = _first_scores(scored, scorer, redone).unionByName(rescored)
     # Gathering rows by date avoids tiny files, and the salt keeps a busy date off a single task.
     salted = derive(upserts, salt=f"pmod(hash(seq), {LEAST_SALTS})")
     table.write(salted.hint("rebalance", "run_date", "salt"))
     return table.read()
 
 
-def _continued(history: DataFrame, feed: DataFrame) -> DataFrame:
-    """The feed, and as much of the history as its windows can reach."""
-    reachable = surroundings(history, feed, MACHINE, MODEL_LOOKBACK).drop("distance")
-    return without_keys_of(reachable, feed, CYCLE).unionByName(feed)
+def _within_reach(history: DataFrame, feed: DataFrame, news: DataFrame) -> DataFrame:
+    """The rows around the ``news``. Where the history and the feed have a cycle, the feed's."""
+    near = surroundings(history.unionByName(feed), news, MACHINE, MODEL_LOOKBACK)
+    values = ", ".join(all_quoted(name for name in feed.columns if name not in CYCLE))
+    rows = aggregate(near, CYCLE, row=f"max_by(struct({values}), run_date IS NOT NULL)")
+    return rows.selectExpr(*CYCLE, "row.*")
 
 
 def _score_with_arrivals(known: DataFrame, model: FailureModel) -> DataFrame:

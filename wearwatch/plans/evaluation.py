@@ -1,12 +1,15 @@
-"""How the saved models do on the labelled history."""
+"""How the saved models do on labelled readings.
+
+``model`` is a folder or a registry alias, as in ``load_model``. By default it is the newest
+two-class model in ``data_dir``.
+"""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wearwatch.columns import MACHINE, PRESETS, Layout
-from wearwatch.functions.literals import all_quoted, double, doubles
+from wearwatch.functions.literals import all_quoted, strings
 from wearwatch.functions.metrics import (
     CELLS,
     F1,
@@ -16,7 +19,7 @@ from wearwatch.functions.metrics import (
     row_margin,
 )
 from wearwatch.learning.model import FailureModel
-from wearwatch.learning.store import load_model, load_models
+from wearwatch.learning.store import load_model, model_tables
 from wearwatch.operators.baselines import compared_with_baselines
 from wearwatch.operators.curves import area_under_roc, plan_by_score, roc_points
 from wearwatch.operators.diagnostics import confusion_cells, confusion_totals, score_histogram
@@ -25,42 +28,72 @@ from wearwatch.operators.frames import aggregate, derive
 from wearwatch.operators.joins import lookup
 from wearwatch.operators.series import runs, series_features
 from wearwatch.operators.slices import Slices
+from wearwatch.session import side_by_side
 from wearwatch.sources.folders import output_folder
 from wearwatch.sources.scratch import pinned, staged
-from wearwatch.sources.tables import read_table, small_table, write_table
+from wearwatch.sources.tables import read_table, write_table
 
 VERSION = ("model_version",)
+HEADLINE = ("precision", "recall", "f1score", "auc")
 
 
 def evaluation_report(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, version: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    version: int | None = None,
+    model: str | None = None,
 ) -> DataFrame:
     """Score the history with a saved model and report its quality in one row.
 
-    Also writes the data of the usual three charts: ``confusion_cells``, ``histograms`` and
-    ``roc_points``. ``fpr`` and ``recall`` mark the model's own point on that curve.
+    Writes that ``report`` and the data of the usual three charts: ``confusion_cells``,
+    ``histograms`` and ``roc_points``. ``fpr`` and ``recall`` mark the model's own point on that
+    curve.
     """
     out_dir = output_folder(spark, out_dir, "evaluation_report")
-    model = load_model(spark, data_dir, version)
-    readings = essentials(read_table(spark, data_dir, "readings"), Layout(model.sensors))
-    scores = staged(
-        model.score(readings)
-        .where("verge_of_failing IS NOT NULL AND margin IS NOT NULL")
-        .selectExpr(*VERSION, "verge_of_failing AS label", "pred", "prob_pos AS score", "margin")
-    )
-    totals = pinned(derive(confusion_totals(scores, []), model_version=f"{model.version}L"))
-    write_table(confusion_cells(totals, VERSION), f"{out_dir}/confusion_cells")
-    write_table(score_histogram(scores, [*VERSION, "label"]), f"{out_dir}/histograms")
-    write_table(roc_points(scores, plan_by_score(scores, VERSION)), f"{out_dir}/roc_points")
+    scorer = load_model(spark, model or data_dir, version)
+    return diagnose_log(read_table(spark, data_dir, "readings"), MACHINE, scorer, out_dir)
+
 
+def diagnose_log(
+    log: DataFrame, series: Sequence[str], model: FailureModel, out_dir: str
+) -> DataFrame:
+    """Score a raw labelled log, and ``diagnose`` the rows that have a label and a score."""
+    scored = model.score(essentials(log, Layout(model.sensors, tuple(series))), series)
+    scores = scored.dropna(subset=["verge_of_failing", "margin"]).selectExpr(
+        *VERSION, "verge_of_failing AS label", "pred", "prob_pos AS score", "margin"
+    )
     # Probabilities saturate at 0 and 1, so the area is taken from the margins.
-    margins = derive(scores, score="margin")
-    area = area_under_roc(margins, plan_by_score(margins, VERSION))
+    return diagnose(staged(scores), model.version, out_dir, ranked_by="margin")
+
+
+def diagnose(scores: DataFrame, version: int, out_dir: str, ranked_by: str = "score") -> DataFrame:
+    """Write what ``evaluation_report`` describes for any stored scores, and return the report.
+
+    ``scores`` has ``model_version``, ``label``, ``pred`` and the probability as ``score``.
+    """
+
+    def write(name: str, rows: DataFrame) -> DataFrame:
+        return write_table(rows, f"{out_dir}/{name}")
+
+    def count_cells() -> DataFrame:
+        totals = pinned(derive(confusion_totals(scores, []), model_version=f"{version}L"))
+        write("confusion_cells", confusion_cells(totals, VERSION))
+        return totals
+
+    ranks = derive(scores, score=ranked_by)
+    totals, area, _, _ = side_by_side(
+        scores.sparkSession,
+        count_cells,
+        lambda: pinned(area_under_roc(ranks, plan_by_score(ranks, VERSION))),
+        lambda: write("histograms", score_histogram(scores, [*VERSION, "label"])),
+        lambda: write("roc_points", roc_points(scores, plan_by_score(scores, VERSION))),
+    )
     report = totals.join(area, list(VERSION), "left").selectExpr(
         *VERSION, *CELLS, *QUALITY_COLUMNS, f"{FALSE_POSITIVE_RATE} AS fpr", "auc"
     )
-    headline = ("precision", "recall", "f1score", "auc")
-    return report.selectExpr("*", *(f"bround({name}, 2) AS {name}_2dp" for name in headline))
+    two_places = (f"bround({name}, 2) AS {name}_2dp" for name in HEADLINE)
+    return write("report", report.selectExpr("*", *two_places))
 
 
 def model_version_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,12 +102,13 @@ def model_version_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     ``n_better`` counts the readings that a version gets right and the newest one wrong, and
     ``n_worse`` the reverse. The windows are computed once for all versions.
     """
-    models = load_models(spark, data_dir)
-    layout = Layout(models[-1].sensors)
-    if any(model.sensors != layout.sensors for model in models):
+    newest = load_model(spark, data_dir)
+    models, medians = model_tables(spark, data_dir)
+    if not models.where(f"sensors != {strings(newest.sensors)}").isEmpty():
         raise ValueError("only models of the same sensors can be compared")
+    layout = Layout(newest.sensors)
     rows = series_features(essentials(read_table(spark, data_dir, "readings"), layout), layout)
-    margins = staged(_margins_by_version(rows, models))
+    margins = staged(_margins_by_version(rows, newest, models, medians))
     scores = derive(margins.where("score IS NOT NULL"), pred="INT(score > 0)")
     counts = {
         "n_scored": "count(*)",
@@ -84,7 +118,7 @@ def model_version_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     labelled = scores.where("label IS NOT NULL")
     return (
-        small_table(spark, [(model.version,) for model in models], "model_version bigint")
+        models.select(*VERSION)
         .join(aggregate(scores, VERSION, **counts), list(VERSION), "left")
         .join(area_under_roc(labelled, plan_by_score(labelled, VERSION)), list(VERSION), "left")
         .fillna(0, list(counts))
@@ -92,12 +126,12 @@ def model_version_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def warning_lead(spark: SparkSession, data_dir: str) -> DataFrame:
+def warning_lead(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     """For every failure, how many readings in a row the saved model had been warning before it.
 
     The ``outcome`` is ``warned``, ``detected`` (an alarm only during the failure) or ``missed``.
     """
-    scored, slices = _scored_history(spark, data_dir)
+    scored, slices = _scored_history(spark, data_dir, model)
     stretches = runs(
         derive(scored, next_seq=f"lead(seq) {slices.over()}"),
         slices,
@@ -121,13 +155,13 @@ def warning_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def alarm_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def alarm_episodes(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     """Group the saved model's consecutive positive predictions into alarms, and rate each.
 
     An alarm is ``late`` if it starts during a failure, ``early`` if one begins during it or on the
     next reading, a ``false_alarm`` if all those readings are healthy, and otherwise ``unknown``.
     """
-    scored, slices = _scored_history(spark, data_dir)
+    scored, slices = _scored_history(spark, data_dir, model)
     alarms = runs(
         scored,
         slices,
@@ -145,30 +179,26 @@ def alarm_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return alarms.drop("state")
 
 
-def _margins_by_version(series: DataFrame, models: Sequence[FailureModel]) -> DataFrame:
-    """Each version's margin of each reading as ``score``, beside the newest one's prediction."""
-    newest = models[-1]
+def _margins_by_version(
+    series: DataFrame, newest: FailureModel, models: DataFrame, medians: DataFrame
+) -> DataFrame:
+    """As ``score``, a reading's margin by each version that knows its operating mode."""
     rows = newest.predict(series).selectExpr(*all_quoted(series.columns), "pred AS newest_pred")
-    numbers = ", ".join(
-        f"struct({m.version}L AS model_version, {doubles(m.baselines.thresholds)} AS thresholds, "
-        f"{double(m.baselines.median_sum)} AS median_sum_of_variables, "
-        f"{doubles(m.scaler.means)} AS means, {doubles(m.scaler.scales)} AS scales, "
-        f"{double(m.intercept)} AS intercept, {doubles(m.coefs)} AS coefs)"
-        for m in models
+    numbers = ("thresholds", "means", "scales", "intercept", "coefs")
+    per_mode = medians.withColumnRenamed("median_sum", "median_sum_of_variables_preset").join(
+        models.selectExpr(*VERSION, "median_sum AS median_sum_of_variables", *numbers), *VERSION
     )
-    medians = reduce(
-        lambda a, b: a.unionByName(b),
-        (derive(m.baselines.preset_medians, model_version=f"{m.version}L") for m in models),
-    ).withColumnRenamed("median_sum", "median_sum_of_variables_preset")
-    rows = lookup(rows.selectExpr("*", f"inline(array({numbers}))"), medians, [*VERSION, *PRESETS])
+    rows = lookup(rows, pinned(per_mode, row_weight=8), PRESETS, "inner", row_weight=8)
     margin = row_margin(model_inputs())
     return compared_with_baselines(rows, newest.sensors).selectExpr(
         *VERSION, "verge_of_failing AS label", "newest_pred", f"{margin} AS score"
     )
 
 
-def _scored_history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Slices]:
-    model = load_model(spark, data_dir)
-    readings = essentials(read_table(spark, data_dir, "readings"), Layout(model.sensors))
+def _scored_history(
+    spark: SparkSession, data_dir: str, model: str | None
+) -> tuple[DataFrame, Slices]:
+    scorer = load_model(spark, model or data_dir)
+    readings = essentials(read_table(spark, data_dir, "readings"), Layout(scorer.sensors))
     slices = Slices.plan(readings, MACHINE)
-    return model.score_slices(readings, slices), slices
+    return scorer.score_slices(readings, slices), slices

@@ -43,7 +43,7 @@ def regularization_path(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     with training_set(model_matrix(spark, data_dir)) as data:
         sample = data.sample().require_both_classes()
-        (coefs,), (loss,), (objective,) = data.fit([sample], [setting for _, setting in steps])
+        (coefs,), (loss,), (objective,), _ = data.fit([sample], [setting for _, setting in steps])
     rows = [
         (s.penalty, step_no, s.c, coefs[i, 0], coefs[i, 1:], objective[i], loss[i] / sample.n_rows)
         for i, (step_no, s) in enumerate(steps)
@@ -80,7 +80,7 @@ def per_machine_models(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Fit the default model for every machine on its own log alone.
 
     The models go to ``machine_models`` with their thresholds, medians and scalers. A machine that
-    has not seen both classes is ``skipped``.
+    has not seen both classes is ``skipped``, and one whose fit falls short is ``unconverged``.
     """
     out_dir = output_folder(spark, out_dir, "per_machine_models")
     models = fit_machine_models(read_table(spark, data_dir, "readings"), Setting())

@@ -1,4 +1,8 @@
-"""Scoring a batch of new readings with the saved model, and acting on the scores."""
+"""Scoring a batch of new readings with a saved model, and acting on the scores.
+
+``model`` is a folder or a registry alias, as in ``load_model``. By default it is the newest
+two-class model in ``data_dir``.
+"""
 
 from dataclasses import replace
 
@@ -24,23 +28,27 @@ MACHINES_PER_SITE = 10
 OWN_MODEL_POSITIVES = 10
 
 
-def score_new_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def score_new_readings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model: str | None = None
+) -> DataFrame:
     """Score the new readings from the saved model alone, and write them to ``predictions``.
 
     Readings that cannot be scored stay, with null scores. A rerun replaces the output.
     """
     out_dir = output_folder(spark, out_dir, "score_new_readings")
-    scored = load_model(spark, data_dir).score(read_table(spark, data_dir, "new_readings"))
+    scored = load_model(spark, model or data_dir).score(read_table(spark, data_dir, "new_readings"))
     predictions = scored.selectExpr(*CYCLE, "model_version", "margin", "prob_pos", "pred")
     return write_table(predictions, f"{out_dir}/predictions")
 
 
-def score_with_batch_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_with_batch_medians(
+    spark: SparkSession, data_dir: str, model: str | None = None
+) -> DataFrame:
     """Score the new readings against their own medians, and show which predictions that changes.
 
     Thresholds and scaler stay the model's. Operating modes that the model never saw get a score.
     """
-    stored = load_model(spark, data_dir)
+    stored = load_model(spark, model or data_dir)
     batch = keep(read_table(spark, data_dir, "new_readings"), [*CYCLE, *PRESETS, *stored.sensors])
     series = staged(series_features(batch, Layout(stored.sensors)))
     medians = Baselines.fit(series, sensors=())
@@ -64,6 +72,7 @@ def score_with_machine_models(
     data_dir: str,
     models_path: str | None = None,
     min_positives: int = OWN_MODEL_POSITIVES,
+    model: str | None = None,
 ) -> DataFrame:
     """Score each new reading with its machine's own model, or else with the saved fleet model.
 
@@ -71,7 +80,7 @@ def score_with_machine_models(
     operating modes that the machine has run in. ``models_path`` names the table that
     ``per_machine_models`` stored; without it the models are fitted first.
     """
-    fleet_model = load_model(spark, data_dir)
+    fleet_model = load_model(spark, model or data_dir)
     if models_path:
         models = spark.read.parquet(models_path)
     else:
@@ -90,14 +99,17 @@ def score_with_machine_models(
 
 
 def alarm_explanations(
-    spark: SparkSession, data_dir: str, n_features: int = EXPLAINING_FEATURES
+    spark: SparkSession,
+    data_dir: str,
+    n_features: int = EXPLAINING_FEATURES,
+    model: str | None = None,
 ) -> DataFrame:
     """For each new reading that raises an alarm, the features that pushed its score up most."""
-    model = load_model(spark, data_dir)
-    alarms = model.score(read_table(spark, data_dir, "new_readings")).where("pred = 1")
+    scorer = load_model(spark, model or data_dir)
+    alarms = scorer.score(read_table(spark, data_dir, "new_readings")).where("pred = 1")
     terms = ", ".join(
         f"struct({share} AS contribution, {-i} AS precedence, {value} AS feature_value)"
-        for i, (share, value) in enumerate(zip(model.contributions(), model_inputs(), strict=True))
+        for i, (share, value) in enumerate(zip(scorer.contributions(), model_inputs(), strict=True))
     )
     top = f"slice(sort_array(array({terms}), false), 1, {n_features})"
     return alarms.selectExpr(*CYCLE, f"posexplode({top}) AS (place, term)").selectExpr(
@@ -110,10 +122,13 @@ def alarm_explanations(
 
 
 def machine_risk_ranking(
-    spark: SparkSession, data_dir: str, n_machines: int = MACHINES_PER_SITE
+    spark: SparkSession,
+    data_dir: str,
+    n_machines: int = MACHINES_PER_SITE,
+    model: str | None = None,
 ) -> DataFrame:
     """Each site's machines that are most likely to fail next, by their latest scored reading."""
-    scored = load_model(spark, data_dir).score(read_table(spark, data_dir, "new_readings"))
+    scored = load_model(spark, model or data_dir).score(read_table(spark, data_dir, "new_readings"))
     latest = aggregate(
         scored.where("margin IS NOT NULL"),
         MACHINE,

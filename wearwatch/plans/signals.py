@@ -35,10 +35,11 @@ def pre_failure_trend(spark: SparkSession, data_dir: str, steps: int = TREND_STE
     """
     features = _fleet_features(spark, data_dir)
     slices = Slices.plan(features, MACHINE)
-    ahead = (f"WHEN lead(fail, {n}) {slices.over()} = 1 THEN {n}" for n in range(1, steps + 1))
-    distance = f"CASE WHEN fail = 1 THEN 0 {' '.join(ahead)} ELSE {steps + 1} END"
+    backwards = slices.over(direction="DESC")
+    numbered = derive(slices.assign(features, after=steps), row_no=f"row_number() {backwards}")
+    distance = f"least(row_no - max(IF(fail = 1, row_no, NULL)) {backwards}, {steps + 1})"
     return aggregate(
-        slices.finish(derive(slices.assign(features, after=steps), steps_before=distance)),
+        slices.finish(derive(numbered, steps_before=distance)),
         ["steps_before"],
         n_readings="count(*)",
         mean_sum=f"avg({LOAD})",
@@ -73,11 +74,19 @@ def flag_combination_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Pearson correlation of each two model inputs, and of each with the label, in one pass."""
+    """The Pearson correlation of each two model inputs, and of each with the label, in one pass.
+
+    It is null where either column is constant.
+    """
+    # Merging partitions leaves float noise in a constant column's deviation, but not in its range.
+    spread = {
+        name: f"IF(min({name}) < max({name}), stddev_pop({name}), NULL)"
+        for name in sorted([*MODEL_FEATURES, "label"])
+    }
     pairs = ", ".join(
         f"struct({string(a)} AS column_a, {string(b)} AS column_b, count(*) AS n_rows, "
-        f"try_divide(covar_pop({a}, {b}), stddev_pop({a}) * stddev_pop({b})) AS correlation)"
-        for a, b in combinations(sorted([*MODEL_FEATURES, "label"]), 2)
+        f"try_divide(covar_pop({a}, {b}), {spread[a]} * {spread[b]}) AS correlation)"
+        for a, b in combinations(spread, 2)
     )
     moments = aggregate(model_matrix(spark, data_dir), [], pairs=f"array({pairs})")
     return moments.selectExpr("inline(pairs)")

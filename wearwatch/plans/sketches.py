@@ -1,15 +1,18 @@
 """Estimated thresholds and medians, from one pass and in bounded memory."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wearwatch.columns import FLEET_SENSORS, LOAD, PRESETS, Layout
+from wearwatch.columns import CYCLE, FLEET_SENSORS, LOAD, PRESETS, Layout
 from wearwatch.functions.literals import quoted, string
 from wearwatch.operators.baselines import HAS_PRESETS, HIGH_QUANTILE, threshold_report
-from wearwatch.operators.frames import aggregate, derive, one_task_per_core
+from wearwatch.operators.frames import aggregate, derive, distinct_days, one_task_per_core
+from wearwatch.operators.joins import without_keys_of
 from wearwatch.operators.series import distinct_readings, without_nan
+from wearwatch.sources.arrivals import new_arrivals
 from wearwatch.sources.folders import output_folder
 from wearwatch.sources.scratch import staged
-from wearwatch.sources.tables import read_table
+from wearwatch.sources.tables import CYCLE_FIELDS, read_table, write_table
 from wearwatch.sources.upserts import UpsertTable
 
 # percentile_approx is off by at most 1 / ACCURACY in rank.
@@ -19,7 +22,7 @@ ACCURACY = 10_000
 SKETCH_SIZE = 2_048
 TRAILING_DAYS = 28
 
-_SKETCHES = "day date, sensor string, sketch binary, received_until timestamp_ntz"
+_SKETCHES = "day date, sensor string, sketch binary"
 
 
 def approx_sensor_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,38 +54,26 @@ def approx_trailing_thresholds(
     """Estimate each day's sensor thresholds over the last 28 days.
 
     Keeps one sketch per day and sensor in ``daily_sketches`` and answers from those alone. A later
-    run adds only the readings that were received since, late ones to the days they belong to.
+    run reads only the files that have landed since, whatever their rows' timestamps, and adds each
+    reading to the day it belongs to. Counted cycles are listed, so that a copy never counts again.
     """
     out_dir = output_folder(spark, out_dir, "approx_trailing_thresholds")
     table = UpsertTable(spark, f"{out_dir}/daily_sketches", _SKETCHES, ["day", "sensor"])
-    readings, stored = read_table(spark, data_dir, "readings"), table.read()
-    if stored.isEmpty():
-        table.write(daily_sketches(readings))
-    else:
-        (known_until,) = stored.selectExpr("max(received_until)").first()
-        added = daily_sketches(readings.where(f"received_at > TIMESTAMP_NTZ '{known_until}'"))
-        merged = aggregate(
-            added.unionByName(stored),
-            table.keys,
-            sketch=f"kll_merge_agg_double(sketch, {SKETCH_SIZE})",
-            received_until="max(received_until)",
-        )
-        table.write(merged.where(f"received_until > TIMESTAMP_NTZ '{known_until}'"))
+    with new_arrivals(spark, data_dir, "readings", out_dir) as readings:
+        if readings is not None:
+            _add_to_sketches(readings, table, f"{out_dir}/counted_cycles")
     return trailing_thresholds(table.read())
 
 
 def daily_sketches(readings: DataFrame) -> DataFrame:
-    """A mergeable ``sketch`` of each ``day`` and ``sensor``, and when its last reading arrived."""
-    dated = derive(readings.where("ts IS NOT NULL"), day="DATE(ts)")
+    """A mergeable ``sketch`` of each ``day`` and ``sensor``, from distinct readings."""
     per_day = aggregate(
-        distinct_readings(dated, "day", "received_at"),
+        readings,
         ["day"],
-        received_until="max(received_at)",
         **{name: f"kll_sketch_agg_double({name}, {SKETCH_SIZE})" for name in FLEET_SENSORS},
     )
     pairs = ", ".join(f"{string(name)}, {name}" for name in FLEET_SENSORS)
-    sketches = f"stack({len(FLEET_SENSORS)}, {pairs}) AS (sensor, sketch)"
-    return per_day.selectExpr("day", sketches, "received_until")
+    return per_day.selectExpr("day", f"stack({len(FLEET_SENSORS)}, {pairs}) AS (sensor, sketch)")
 
 
 def trailing_thresholds(sketches: DataFrame, n_days: int = TRAILING_DAYS) -> DataFrame:
@@ -98,3 +89,25 @@ def trailing_thresholds(sketches: DataFrame, n_days: int = TRAILING_DAYS) -> Dat
     return derive(merged.where("age = 0"), n_values="kll_sketch_get_n_double(sketch)").selectExpr(
         "day", "sensor", "n_values", f"IF(n_values > 0, {quantile}, NULL) AS threshold"
     )
+
+
+def _add_to_sketches(readings: DataFrame, table: UpsertTable, cycles_dir: str) -> None:
+    """A list of cycles is written ahead of its change to ``table``, and counts only after it."""
+    version = table.last_version() + 1
+    new = distinct_readings(derive(readings.where("ts IS NOT NULL"), day="DATE(ts)"), "day")
+    if version:
+        listed = table.spark.read.schema(f"{CYCLE_FIELDS}, day date, version bigint")
+        is_touched = F.col("day").isin(distinct_days(new, "day"))
+        counted = listed.parquet(cycles_dir).where(is_touched & (F.col("version") < version))
+        new = without_keys_of(new, counted, CYCLE)
+    new = staged(new.select(*CYCLE, "day", *FLEET_SENSORS))
+    cycles = new.select(*CYCLE, "day").sortWithinPartitions("day")
+    write_table(cycles, f"{cycles_dir}/version={version}")
+    added, stored = derive(daily_sketches(new), is_new="true"), derive(table.read(), is_new="false")
+    merged = aggregate(
+        added.unionByName(stored),
+        table.keys,
+        sketch=f"kll_merge_agg_double(sketch, {SKETCH_SIZE})",
+        is_new="max(is_new)",
+    )
+    table.write(merged.where("is_new"), version=version)

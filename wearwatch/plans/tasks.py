@@ -1,6 +1,6 @@
-"""The two main tasks, ``train`` and ``predict``, and the jobs that run them.
+"""The main tasks, ``train``, ``predict`` and ``evaluate``, and the jobs that run them.
 
-Both take a raw log, its series columns and a folder, and share nothing but that folder.
+All take a raw log, its series columns and a folder, and share nothing but that folder.
 """
 
 from collections.abc import Callable, Sequence
@@ -9,23 +9,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wearwatch.columns import Layout
 from wearwatch.functions.literals import double, string
-from wearwatch.functions.metrics import CELLS, QUALITY_COLUMNS
+from wearwatch.functions.metrics import CELLS, CUTOFF, QUALITY_COLUMNS, probability
 from wearwatch.learning.model import FailureModel
 from wearwatch.learning.search import NestedSearch
-from wearwatch.learning.store import ModelRegistry, load_model, save_model
+from wearwatch.learning.store import (
+    LATEST_ALIAS,
+    LATEST_TAGS,
+    ModelRegistry,
+    load_model,
+    save_model,
+)
 from wearwatch.learning.training_set import training_set
-from wearwatch.operators.diagnostics import confusion_totals
+from wearwatch.operators.curves import plan_by_score, roc_rates
+from wearwatch.operators.diagnostics import confusion_totals, with_score_bin
 from wearwatch.operators.features import as_feature_table, fit_matrix
 from wearwatch.operators.frames import derive
+from wearwatch.operators.joins import lookup, spread_join
 from wearwatch.operators.splits import with_nested_folds, with_random_split
+from wearwatch.plans.evaluation import HEADLINE, diagnose, diagnose_log
 from wearwatch.plans.workbooks import workbook_ingest
 from wearwatch.sources.folders import output_folder
-from wearwatch.sources.scratch import pinned
+from wearwatch.sources.scratch import pinned, staged
 from wearwatch.sources.tables import read_table, write_table
 
-# The registry alias of the model that was trained last.
-LATEST_ALIAS = "dev"
-
 WORKBOOK = ("workbook_id",)
 
 
@@ -62,6 +68,7 @@ def train(log: DataFrame, series: Sequence[str], out_dir: str) -> DataFrame:
         model,
         parameters={"cs": found.winner.cs, **found.setting.parameters()},
         metrics=report.select("precision", "recall", "f1score").first().asDict(),
+        tags=LATEST_TAGS,
     )
     registry.set_alias(LATEST_ALIAS, model.version)
     save_model(model, f"{out_dir}/model")
@@ -74,7 +81,8 @@ def predict(
     """Score a log with a saved model, by default the one that ``train`` left in ``out_dir``.
 
     Writes the log with every derived column, ``prob_pos`` and ``pred`` to ``predictions``,
-    replacing earlier output. The log needs no ``fail`` column.
+    replacing earlier output. The log needs no ``fail`` column. ``model_dir`` is a folder or a
+    registry alias, as in ``load_model``.
     """
     model = load_model(log.sparkSession, model_dir or f"{out_dir}/model")
     scored = model.score(log, series)
@@ -85,7 +93,18 @@ def predict(
     return write_table(table, f"{out_dir}/predictions")
 
 
-TASKS = {"train": train, "predict": predict}
+def evaluate(
+    log: DataFrame, series: Sequence[str], out_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """Judge a saved model on a labelled log, by default the one that ``train`` left in ``out_dir``.
+
+    Writes the tables of ``evaluation_report`` to ``evaluation``, and returns its report.
+    """
+    model = load_model(log.sparkSession, model_dir or f"{out_dir}/model")
+    return diagnose_log(log, series, model, f"{out_dir}/evaluation")
+
+
+TASKS = {"train": train, "predict": predict, "evaluate": evaluate}
 
 
 def task(name: str) -> Callable[..., DataFrame]:
@@ -108,6 +127,44 @@ def score_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     return task("predict")(readings, WORKBOOK, out_dir, model_dir=data_dir).drop("prob_pos")
 
 
+def train_then_evaluate(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Run ``train_job``, and diagnose the model that it saved on the rows that it held out.
+
+    The tables of ``evaluation_report`` go to ``evaluation``, and the metrics to the model's version
+    in the ``registry``. Returns every model row with the winning parameters. A held-out row also
+    has its score, its place in its label's histogram and on the ROC curve, and the curve's area.
+    """
+    out_dir = output_folder(spark, out_dir, "train_then_evaluate")
+    winner = train_job(spark, data_dir, out_dir).first()
+    registry = ModelRegistry(spark, f"{out_dir}/registry")
+    model = registry.load_alias(LATEST_ALIAS)
+    split = spark.read.parquet(f"{out_dir}/split")
+    row = (*WORKBOOK, "seq", "is_test", "label")
+    held_out = split.where("is_test").selectExpr(
+        *row, f"{model.version}L AS model_version", f"{probability(model.margin())} AS score"
+    )
+    scores = staged(derive(held_out, pred=f"INT(score > {CUTOFF})"))
+    metrics = diagnose(scores, model.version, f"{out_dir}/evaluation").select(*HEADLINE).first()
+    registry.add_metrics(model.version, metrics.asDict())
+
+    bins = spark.read.parquet(f"{out_dir}/evaluation/histograms")["label", "bin_no", "density"]
+    placed = lookup(with_score_bin(scores, ["label"]), bins, ["label", "bin_no"])
+    rates = roc_rates(scores, plan_by_score(scores, ["model_version"])).drop("model_version")
+    placed = spread_join(placed, rates, "score", spread_by="workbook_id, seq")
+    trained_on = split.where("NOT is_test").select(*row)
+    return placed.unionByName(trained_on, allowMissingColumns=True).selectExpr(
+        *row,
+        f"{double(winner.weight_0)} AS weight_0",
+        f"{string(winner.penalty)} AS penalty",
+        f"{double(winner.c)} AS c",
+        "score AS prob_pos",
+        *("pred", "bin_no", "density", "tpr", "fpr"),
+        f"IF(is_test, {double(metrics.auc)}, NULL) AS auc",
+    )
+
+
 def train_then_predict(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run ``train`` and then ``predict`` on the test rig's single series.
 

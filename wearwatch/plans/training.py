@@ -3,11 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wearwatch.columns import CYCLE, MODEL_TERMS, Layout
+from wearwatch.functions.literals import string
 from wearwatch.learning.model import fit_model
-from wearwatch.learning.store import ModelRegistry, highest_version, load_model, save_model
+from wearwatch.learning.store import (
+    DEFAULT_NAME,
+    LATEST_ALIAS,
+    LATEST_TAGS,
+    ModelRegistry,
+    highest_version,
+    load_model,
+    save_model,
+)
 from wearwatch.learning.training_set import Setting
 from wearwatch.operators.features import essentials, fit_matrix
 from wearwatch.operators.fleet import superseded_by, with_verdicts
+from wearwatch.plans.scoring import score_new_readings
 from wearwatch.sources.folders import output_folder
 from wearwatch.sources.scratch import staged
 from wearwatch.sources.tables import read_table, small_table, write_table
@@ -27,6 +37,44 @@ def model_save_load(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return write_table(scored.selectExpr(*CYCLE, "prob_pos", "pred"), f"{out_dir}/predictions")
 
 
+def promote_then_score(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_name: str = DEFAULT_NAME
+) -> DataFrame:
+    """Train the default model, promote it in the registry, and score the batch before and after.
+
+    The saved models join the ``registry`` under their own versions, and the alias ``dev`` starts at
+    the newest that knows both classes. Scoring is given only that alias, and writes to ``before``
+    and ``after``. A rerun that arrives at the same model adds no further version.
+    """
+    out_dir = output_folder(spark, out_dir, "promote_then_score")
+    registry = ModelRegistry(spark, f"{out_dir}/registry", model_name)
+
+    def promote_and_score(version: int, phase: str) -> DataFrame:
+        registry.set_alias(LATEST_ALIAS, version)
+        address = registry.address(LATEST_ALIAS)
+        stage = registry.run_of(version).tags.get("stage")
+        return score_new_readings(spark, data_dir, f"{out_dir}/{phase}", address).selectExpr(
+            f"{string(phase)} AS phase",
+            *CYCLE,
+            "model_version",
+            f"STRING({'NULL' if stage is None else string(stage)}) AS stage",
+            "prob_pos",
+            "pred",
+        )
+
+    registry.adopt(data_dir)
+    before = promote_and_score(load_model(spark, data_dir).version, "before")
+    model, _, objective = fit_model(fit_matrix(read_table(spark, data_dir, "readings")))
+    model = registry.register(
+        model,
+        Setting().parameters(),
+        {"objective": objective},
+        run_key=model.fingerprint(),
+        tags=LATEST_TAGS,
+    )
+    return before.unionByName(promote_and_score(model.version, "after"))
+
+
 def retrain_with_reports(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from wearwatch.columns import CYCLE
 from wearwatch.functions.metrics import QUALITY_COLUMNS
 from wearwatch.learning.model import FailureModel
-from wearwatch.learning.newton import TOLERANCE
 from wearwatch.learning.search import CLASS_0_WEIGHTS, NestedSearch, coarse_to_fine
 from wearwatch.learning.store import save_model
 from wearwatch.learning.training_set import Setting, training_set
@@ -28,7 +27,7 @@ def class_weight_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     settings = [Setting(weight_0=weight) for weight in CLASS_0_WEIGHTS]
     with training_set(with_folds(model_matrix(spark, data_dir), CYCLE), part="fold") as data:
         everything = data.sample()
-        pooled = cross_validate(data, fold_splits(data), settings, tolerance=TOLERANCE).sum(axis=0)
+        pooled = cross_validate(data, fold_splits(data), settings).sum(axis=0)
     class_sizes = (everything.n_rows - everything.n_positive, everything.n_positive)
     rows = [
         (setting.weight_0, np.dot(setting.class_weights, class_sizes), *counts)

@@ -1,5 +1,7 @@
 """Loading and auditing uploaded spreadsheet logs."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wearwatch.operators.frames import aggregate, derive
@@ -9,10 +11,13 @@ from wearwatch.sources.scratch import cached, pinned, staged
 from wearwatch.sources.tables import write_table
 from wearwatch.sources.workbooks import (
     FLEET_COLUMNS,
+    MAX_COLUMNS,
+    SheetColumn,
     audit,
     column_types,
     common_columns,
     newest_per_path,
+    newest_uploads,
     read_uploads,
     rejections,
     sheet_readings,
@@ -28,17 +33,29 @@ def workbook_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = No
     rerun replaces both.
     """
     out_dir = output_folder(spark, out_dir, "workbook_ingest")
-    return _load(read_uploads(spark, data_dir), out_dir, infer_columns=False)
+    with cached(unpack(newest_uploads(read_uploads(spark, data_dir)))) as sheets:
+        return _store(sheets, FLEET_COLUMNS, out_dir)
 
 
-def workbook_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Like ``workbook_ingest``, for logs whose columns are not known in advance.
+def workbook_scan(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    table: str | None = None,
+    max_columns: int = MAX_COLUMNS,
+) -> DataFrame:
+    """Like ``workbook_ingest``, for logs whose columns are not agreed in advance.
 
-    Every titled column is kept, with the type that most of its cells have. The fractional ones
-    come out as doubles, which makes them the sensors of any job that reads the result.
+    Reads ``table``, by default ``vendor_workbooks`` or else ``workbooks``, or else the files in
+    ``data_dir``. No column is required and no value is lost. Titles that differ only in case,
+    accents or spacing are one column, with the type that most of its cells have, and the cells of
+    other types are in ``<name>_text``. Dates become timestamps. Fractional numbers become doubles,
+    which makes them the sensors of any job that reads the result.
     """
     out_dir = output_folder(spark, out_dir, "workbook_scan")
-    return _load(read_uploads(spark, data_dir), out_dir, infer_columns=True)
+    uploads = read_uploads(spark, data_dir, [table] if table else ["vendor_workbooks", "workbooks"])
+    with cached(unpack(newest_uploads(uploads), free_form=True)) as sheets:
+        return _store(sheets, common_columns(sheets, max_columns), out_dir)
 
 
 def workbook_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,9 +89,7 @@ def workbook_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_types(unpack(read_uploads(spark, data_dir).select("workbook_id", "file_bytes")))
 
 
-def _load(uploads: DataFrame, out_dir: str, infer_columns: bool) -> DataFrame:
-    with cached(unpack(uploads, only=newest_per_path(uploads))) as sheets:
-        columns = common_columns(sheets) if infer_columns else FLEET_COLUMNS
-        readings = write_table(sheet_readings(sheets, columns), f"{out_dir}/workbook_readings")
-        write_table(rejections(sheets), f"{out_dir}/rejected_workbooks")
+def _store(sheets: DataFrame, columns: Sequence[SheetColumn], out_dir: str) -> DataFrame:
+    readings = write_table(sheet_readings(sheets, columns), f"{out_dir}/workbook_readings")
+    write_table(rejections(sheets), f"{out_dir}/rejected_workbooks")
     return readings

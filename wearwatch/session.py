@@ -1,8 +1,10 @@
 """Spark session set-up."""
 
 import os
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -19,14 +21,6 @@ SETTINGS = {
     "spark.sql.codegen.maxFields": "1000",
 }
 
-# The streams remember every key that they have seen, which outgrows the heap on a real feed.
-LARGE_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 # A local JVM lives for minutes and spends much of them compiling, so favour a quick warm-up.
 _LOCAL_JVM_OPTIONS = (
     "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:MetaspaceSize=512m "
@@ -70,3 +64,10 @@ def find_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent actions at once, so that the small stages of one leave no cores idle."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in started]

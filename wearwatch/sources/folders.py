@@ -3,11 +3,16 @@
 import logging
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
 logger = logging.getLogger(__name__)
 
+_short_lived: ContextVar[list[str]] = ContextVar("short_lived")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach: ``spark.checkpoint.dir``.
@@ -37,9 +42,30 @@ def scratch_folder(spark: SparkSession) -> str:
     file_system, path = _resolve(spark, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
+    _short_lived.get([]).append(folder)
     return folder
 
 
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that a ``with`` block makes as soon as it ends."""
+    made: list[str] = []
+    outer = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        for folder in made:
+            remove_own(spark, folder)
+
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller itself has made in this run."""
+    file_system, path = _resolve(spark, folder)
+    file_system.cancelDeleteOnExit(path)
+    file_system.delete(path, True)
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at ``location``."""
     file_system, path = _resolve(spark, location)
@@ -52,11 +78,34 @@ def full_uri(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toUri().toASCIIString()
 
 
-def finished_writes(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the subfolders that hold a completed Spark write."""
-    file_system, pattern = _resolve(spark, f"{folder}/*/_SUCCESS")
-    markers = file_system.globStatus(pattern) or []
-    return sorted(marker.getPath().getParent().getName() for marker in markers)
+def finished_writes(spark: SparkSession, folder: str, marker: str = "_SUCCESS") -> list[str]:
+    """The names of the subfolders that hold ``marker``, which Spark leaves after a whole write."""
+    file_system, pattern = _resolve(spark, f"{folder}/*/{marker}")
+    paths = (found.getPath().toString() for found in file_system.globStatus(pattern) or [])
+    return sorted(path.removesuffix(f"/{marker}").rpartition("/")[2] for path in paths)
+
+
+def overlooked_files(spark: SparkSession, location: str) -> Iterator[tuple[str, str, int]]:
+    """The path, URI and size of each file at or below ``location`` that Spark's readers skip.
+
+    Those are the empty ones, and those with ``_`` or ``.`` at the start of their own name or of a
+    folder's below ``location``.
+    """
+    file_system, top = _resolve(spark, location)
+    waiting = [(status.getPath(), False) for status in file_system.globStatus(top) or []]
+    while waiting:
+        folder, in_hidden_folder = waiting.pop()
+        for status in file_system.listStatus(folder):
+            path = status.getPath()
+            is_hidden = in_hidden_folder or _is_hidden(path.getName())
+            if status.isDirectory():
+                waiting.append((path, is_hidden))
+            elif not (size := status.getLen()) or is_hidden:
+                yield path.toString(), path.toUri().toASCIIString(), size
+
+
+def _is_hidden(name: str) -> bool:
+    return name.startswith(".") or (name.startswith("_") and "=" not in name)
 
 
 def _new_folder(spark: SparkSession, name: str) -> str:

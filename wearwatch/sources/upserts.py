@@ -1,13 +1,13 @@
 """A Parquet table that takes inserts, updates and deletes."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wearwatch.operators.frames import derive, keep
-from wearwatch.sources.folders import finished_writes
+from wearwatch.sources.folders import finished_writes, remove_own
 from wearwatch.sources.tables import small_table, write_table
 
 COMPACT_AFTER = 100
@@ -19,8 +19,11 @@ class UpsertTable:
 
     A change costs only its own rows, and it counts only once Spark has marked its folder as
     complete, so a stopped job leaves the table as it was. Readers take each key's newest row.
-    Every ``COMPACT_AFTER`` changes the table is written out whole as a snapshot. Folders older
-    than the newest snapshot are no longer read and can be expired. One job may write at a time.
+    One job may write at a time.
+
+    Every ``compact_after`` changes, by default ``COMPACT_AFTER``, the table is written out whole
+    as a snapshot. Folders that the snapshot before that one replaced are then removed, if this
+    object wrote them. Those of earlier runs are no longer read either, and can be expired.
     """
 
     spark: SparkSession
@@ -28,6 +31,8 @@ class UpsertTable:
     schema: str
     keys: Sequence[str]
     partition_by: Sequence[str] = ()
+    compact_after: int | None = None
+    _written: set[tuple[int, str]] = field(default_factory=set, init=False, compare=False)
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, keys: Sequence[str]) -> "UpsertTable":
@@ -44,7 +49,7 @@ class UpsertTable:
         return max((version for version, _ in self._live_folders()), default=-1)
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was before change number ``before``."""
+        """The table as it is now, or as it was before the recent change number ``before``."""
         folders = self._live_folders(before)
         rows = self._scan(folders[:1])
         if len(folders) > 1:
@@ -52,15 +57,20 @@ class UpsertTable:
             changes = self._scan(folders[1:])
             untouched = rows.join(keep(changes, self.keys), list(self.keys), "left_anti")
             rows = untouched.unionByName(self._newest(changes) if len(folders) > 2 else changes)
-        return self._visible(rows)
+        return keep(rows.where("NOT _deleted"), self._columns())
 
     def every_row(self, before: int | None = None) -> DataFrame:
         """All stored rows, outdated ones included. Needs no shuffle, unlike ``read``.
 
         Enough for columns that never change once their key has been written.
         """
+        return self.every_version(before).drop("table_version")
+
+    def every_version(self, before: int | None = None) -> DataFrame:
+        """Like ``every_row``, with a ``table_version`` that is higher for a key's newer rows."""
         folders = self._live_folders(before)
-        return self._visible(self._scan(folders[:1]).unionByName(self._scan(folders[1:])))
+        rows = self._scan(folders[:1]).unionByName(self._scan(folders[1:]))
+        return keep(rows.where("NOT _deleted"), [*self._columns(), "table_version"])
 
     def write(
         self, upserts: DataFrame, deletes: DataFrame | None = None, version: int | None = None
@@ -80,23 +90,38 @@ class UpsertTable:
             tombstones = derive(keep(deletes, self.keys), _deleted="true")
             change = change.unionByName(tombstones, allowMissingColumns=True)
         self._store(change, "changes", version)
-        if len(folders) >= COMPACT_AFTER:
-            self._store(derive(self.read(), _deleted="false"), "snapshots", version)
+        if len(folders) >= (self.compact_after or COMPACT_AFTER):
+            self.compact(self.read())
+
+    def compact(self, rows: DataFrame) -> None:
+        """Make ``rows`` the table's snapshot, unless there has been no change since the last."""
+        version, kind = self._live_folders()[-1]
+        if kind == "snapshots":
+            return
+        previous = max(self._completed("snapshots"), default=(-1, ""))
+        self._store(derive(keep(rows, self._columns()), _deleted="false"), "snapshots", version)
+        # A change sorts before the snapshot of the same number, which includes it.
+        for outdated in [written for written in self._written if written < previous]:
+            remove_own(self.spark, self._path(*outdated))
+            self._written.remove(outdated)
 
     def _store(self, rows: DataFrame, kind: str, version: int) -> None:
-        write_table(rows, f"{self.folder}/{kind}/table_version={version}", self.partition_by)
+        write_table(rows, self._path(version, kind), self.partition_by)
+        self._written.add((version, kind))
 
-    def _live_folders(self, before: int | None = None) -> list[tuple[int, str]]:
-        """The newest snapshot and the changes since, as ascending (version, kind) pairs."""
+    def _path(self, version: int, kind: str) -> str:
+        return f"{self.folder}/{kind}/table_version={version}"
 
-        def completed(kind: str) -> list[tuple[int, str]]:
-            names = finished_writes(self.spark, f"{self.folder}/{kind}")
-            versions = sorted(int(name.partition("=")[2]) for name in names)
-            return [(version, kind) for version in versions if before is None or version < before]
+    def _completed(self, kind: str, before: int | None = None) -> list[tuple[int, str]]:
+        names = finished_writes(self.spark, f"{self.folder}/{kind}")
+        versions = sorted(int(name.partition("=")[2]) for name in names)
+        return [(version, kind) for version in versions if before is None or version < before]
 
-        snapshot = completed("snapshots")[-1:]
+    def _live_folders(self, before: int | None = None) -> list[tuple[int, str]]:
+        """The newest snapshot and the changes since, as ascending (version, kind) pairs."""
+        snapshot = self._completed("snapshots", before)[-1:]
         since = snapshot[0][0] if snapshot else -1
-        return snapshot + [change for change in completed("changes") if change[0] > since]
+        return snapshot + [own for own in self._completed("changes", before) if own[0] > since]
 
     def _scan(self, folders: Sequence[tuple[int, str]]) -> DataFrame:
         schema = f"{self.schema}, _deleted boolean, table_version bigint"
@@ -110,8 +135,5 @@ class UpsertTable:
         window = f"PARTITION BY {', '.join(self.keys)} ORDER BY table_version DESC"
         return derive(changes, _age=f"row_number() OVER ({window})").where("_age = 1").drop("_age")
 
-    def _visible(self, rows: DataFrame) -> DataFrame:
-        return keep(rows.where("NOT _deleted"), self._columns())
-
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names

@@ -8,7 +8,10 @@ from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -16,15 +19,18 @@ from wearwatch.columns import FLEET_SENSORS
 from wearwatch.functions.literals import quoted, string, strings
 from wearwatch.functions.rowwise import count_true
 from wearwatch.operators.frames import aggregate, derive
+from wearwatch.operators.joins import lookup
 from wearwatch.session import shuffle_partitions
-from wearwatch.sources.folders import exists
-from wearwatch.sources.tables import SCHEMAS, VALUE_FIELDS, table_path
-from wearwatch.sources.xlsx import BOOLEAN, ERROR, NUMBER, TEXT, sheet_records
+from wearwatch.sources.folders import exists, overlooked_files
+from wearwatch.sources.scratch import pinned
+from wearwatch.sources.tables import SCHEMAS, VALUE_FIELDS, small_table, table_path
+from wearwatch.sources.xlsx import BOOLEAN, DATE, ERROR, NUMBER, TEXT, sheet_records, title_key
 
 # The column titles that a log must have.
 REQUIRED_TITLES = ("Fail", "Preset_1", "Preset_2")
 
-MAX_TITLES = 900
+# More different titles than this suggest sheets whose first row holds data.
+MAX_COLUMNS = 900
 
 READING_FIELDS = (
     f"workbook_id bigint, seq bigint, equipment_id bigint, {VALUE_FIELDS}, fail int, remark string"
@@ -33,7 +39,7 @@ _ROW_KEYS = ("workbook_id", "seq", "equipment_id")
 
 _SHEET_FIELDS = """
     problem string,
-    header array<struct<column_no: int, title: string>>,
+    header array<struct<column_no: int, title: string, key: string>>,
     rows array<struct<
         row_no: bigint, cells: array<struct<kind: tinyint, number: double, text: string>>>>
 """
@@ -44,9 +50,13 @@ _CONVERSIONS = {
     "failure": "IF({0}.number IN (0, 1), INT({0}.number), NULL)",
     "integer": "IF({0}.kind = {NUMBER}, try_cast({0}.number AS BIGINT), NULL)",
     "float": "IF({0}.kind = {NUMBER}, {0}.number, NULL)",
-    "boolean": "IF({0}.kind = {BOOLEAN}, {0}.number = 1, NULL)",
+    "boolean": "IF({0}.number IN (0, 1), {0}.number = 1, NULL)",
+    "date": "IF({0}.kind = {DATE}, try_cast({0}.text AS TIMESTAMP_NTZ), NULL)",
     "text": "IF({0}.kind = {TEXT}, {0}.text, NULL)",
+    "any": """CASE {0}.kind WHEN {ERROR} THEN NULL WHEN {BOOLEAN} THEN STRING({0}.number = 1)
+        WHEN {NUMBER} THEN regexp_replace(STRING({0}.number), '[.]0$', '') ELSE {0}.text END""",
 }
+_KINDS = {"NUMBER": NUMBER, "BOOLEAN": BOOLEAN, "TEXT": TEXT, "ERROR": ERROR, "DATE": DATE}
 
 _CELL_COUNTS = {
     "n_values": f"count_if(kind != {ERROR})",
@@ -57,15 +67,20 @@ _CELL_COUNTS = {
 
 
 class SheetColumn(NamedTuple):
-    """The leftmost sheet column with this ``title``, read as ``type`` into the column ``name``."""
+    """The leftmost sheet column with this ``key``, read as ``type`` into the column ``name``.
 
-    title: str
+    With ``misfits`` it holds the other cells instead, those that are not of that type, as text.
+    """
+
+    key: str
     name: str
     type: str
+    misfits: bool = False
 
     def value(self, cell: str) -> str:
         """The SQL that reads a raw cell."""
-        return _CONVERSIONS[self.type].format(cell, NUMBER=NUMBER, BOOLEAN=BOOLEAN, TEXT=TEXT)
+        typed = _read_as(self.type, cell)
+        return f"IF({typed} IS NULL, {_read_as('any', cell)}, NULL)" if self.misfits else typed
 
 
 _PRESET_COLUMNS = (
@@ -81,18 +96,44 @@ _CHECKED_COLUMNS = (
 FLEET_COLUMNS = (*_CHECKED_COLUMNS, SheetColumn("Remark", "remark", "text"))
 
 
-def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``workbooks`` table of a folder or, if it has none, the ``.xlsx`` files below it."""
-    path = table_path(data_dir, "workbooks")
-    if exists(spark, path):
-        return spark.read.schema(SCHEMAS["workbooks"]).parquet(path).drop("uploaded_at")
+def read_uploads(
+    spark: SparkSession, data_dir: str, tables: Sequence[str] = ("workbooks",)
+) -> DataFrame:
+    """The first of these tables that a folder has or, without any, the ``.xlsx`` files below it."""
+    for path in (table_path(data_dir, name) for name in tables):
+        if exists(spark, path):
+            return spark.read.schema(SCHEMAS["workbooks"]).parquet(path).drop("uploaded_at")
     return read_workbook_files(spark, data_dir)
 
 
 def read_workbook_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``.xlsx`` files at or below a path as uploads. A file's id is the hash of its path."""
+    """Every ``.xlsx`` file at or below a path as an upload. A file's id is the hash of its path.
+
+    Spark's reader skips empty files and names that start with ``_`` or ``.``. Those are listed
+    apart, and the executors fetch them through Arrow.
+    """
+
+    def fetch(uri: str) -> bytes:
+        file_system, place = FileSystem.from_uri(uri)
+        with file_system.open_input_file(place) as file:
+            return file.read()
+
+    @F.arrow_udf("binary")
+    def contents(uris: pa.Array) -> pa.Array:
+        return pa.array([fetch(uri) if uri else b"" for uri in uris.to_pylist()], pa.binary())
+
     reader = spark.read.format("binaryFile")
     files = reader.load(path, pathGlobFilter="*.[xX][lL][sS][xX]", recursiveFileLookup=True)
+    files = files.select("path", "content")
+    overlooked = [
+        (name, uri if size else None)
+        for name, uri, size in overlooked_files(spark, path)
+        if name.lower().endswith(".xlsx")
+    ]
+    if overlooked:
+        others = small_table(spark, overlooked, "path string, uri string")
+        files = files.join(others, "path", "left_anti")
+        files = files.unionByName(others.select("path", contents("uri").alias("content")))
     return files.selectExpr(
         "xxhash64(path) AS workbook_id",
         "path AS file_path",
@@ -106,22 +147,26 @@ def newest_per_path(uploads: DataFrame) -> DataFrame:
     return aggregate(uploads, ["file_path"], workbook_id="max(workbook_id)")
 
 
-def unpack(uploads: DataFrame, only: DataFrame | None = None) -> DataFrame:
-    """The sheets of all uploads, or of those whose ``workbook_id`` is in ``only``.
+def newest_uploads(uploads: DataFrame) -> DataFrame:
+    """The upload that counts for each path. It is chosen without reading the files' bytes."""
+    ids = pinned(newest_per_path(uploads).select("workbook_id"))
+    return lookup(uploads, ids, ["workbook_id"], "left_semi", spread_by=None)
+
+
+def unpack(uploads: DataFrame, free_form: bool = False) -> DataFrame:
+    """The sheets of the uploads. ``free_form`` ones, as in ``sheet_records``, need no set titles.
 
     The uploads' other columns are kept. ``status`` is ``ok``, ``unreadable`` or
     ``missing_columns``, the latter with ``missing_names``. Unpacking costs far more than reading,
-    so the files are first dealt out evenly, in the same shuffle that filters them.
+    so the files are first dealt out evenly.
     """
     spark = uploads.sparkSession
     n_tasks = min(shuffle_partitions(spark), 4 * spark.sparkContext.defaultParallelism)
     dealt = uploads.repartition(n_tasks, "workbook_id")
-    if only is not None:
-        dealt = dealt.join(only.select("workbook_id"), "workbook_id", "left_semi")
     schema = StructType([*dealt.drop("file_bytes").schema, *StructType.fromDDL(_SHEET_FIELDS)])
-    sheets = dealt.mapInArrow(partial(sheet_records, to_arrow_schema(schema)), schema)
+    sheets = dealt.mapInArrow(partial(sheet_records, to_arrow_schema(schema), free_form), schema)
 
-    lacking = f"array_except({strings(REQUIRED_TITLES)}, header.title)"
+    lacking = f"array_except({strings(() if free_form else REQUIRED_TITLES)}, header.title)"
     readable_status = f"IF(size({lacking}) > 0, 'missing_columns', 'ok')"
     return derive(
         sheets,
@@ -174,28 +219,57 @@ def column_types(sheets: DataFrame) -> DataFrame:
     )
 
 
-def common_columns(sheets: DataFrame) -> list[SheetColumn]:
-    """One set of columns for all usable sheets: the required ones and every other title.
+def common_columns(sheets: DataFrame, max_columns: int = MAX_COLUMNS) -> list[SheetColumn]:
+    """One set of columns that holds every value of all free-form sheets.
 
-    A title gets the type of most of its cells, so stray text does not spoil a sensor. Spark takes
-    names that differ only in case as equal, so of those the one with most values is kept.
+    Titles with the same key are one column, under their most frequent spelling. It gets the type
+    that most of its cells have, so stray text does not spoil a sensor, and the other cells go to
+    ``<name>_text``. Presets and ``fail`` are always there. A name that is taken gets ``sheet_``
+    put before it. Error cells are missing values.
     """
-    kind = """CASE
-        WHEN 2 * n_numbers > n_values THEN IF(n_whole = n_numbers, 'integer', 'float')
-        WHEN 2 * n_booleans > n_values THEN 'boolean'
-        ELSE 'text'
-    END"""
-    cells = _cells(sheets.where("status = 'ok'"))
-    counts = aggregate(cells, ["column_name"], place="min(column_no)", **_CELL_COUNTS)
-    titles = derive(counts, type=kind).take(MAX_TITLES + 1)
-    if len(titles) > MAX_TITLES:
-        raise ValueError(f"the workbooks have more than {MAX_TITLES} different column titles")
-
-    required = (*_PRESET_COLUMNS, _FAIL_COLUMN)
-    taken = {*_ROW_KEYS, *(column.name for column in required)}
-    by_name = {t.column_name.lower(): t for t in sorted(titles, key=lambda t: (t.n_values, t))}
-    others = sorted((t.place, t.column_name, t.type) for n, t in by_name.items() if n not in taken)
-    return [*required, *(SheetColumn(title, title, kind) for _, title, kind in others)]
+    fits = {f"n_{name}": f"count({_read_as(name, 'cell')})" for name in _CONVERSIONS}
+    counts = aggregate(
+        _cells(sheets),
+        ["key"],
+        title="mode(column_name, true)",
+        place="min(column_no)",
+        n_whole="count_if(number % 1 = 0 AND abs(number) < 1e18)",
+        n_numeric="count(number)",
+        **fits,
+    )
+    found = sorted(counts.take(max_columns + 1), key=lambda title: (title.place, title.key))
+    if len(found) > max_columns:
+        raise ValueError(f"the workbooks have more than max_columns={max_columns} different titles")
+
+    required = {c.name: c._replace(key=c.name) for c in (*_PRESET_COLUMNS, _FAIL_COLUMN)}
+    columns, taken = list(required.values()), {*_ROW_KEYS, *(title.key for title in found)}
+
+    def free_name(name: str) -> str:
+        while title_key(name) in taken:
+            name = f"sheet_{name}"
+        taken.add(title_key(name))
+        return name
+
+    for title in found:
+        if not (column := required.get(title.key)):
+            name = free_name(title.title) if title.key in _ROW_KEYS else title.title
+            columns.append(column := SheetColumn(title.key, name, _prevailing_type(title)))
+        if title[f"n_{column.type}"] < title.n_any:
+            columns.append(column._replace(name=free_name(f"{column.name}_text"), misfits=True))
+    return columns
+
+
+def _prevailing_type(counts: Row) -> str:
+    """The type of over half of a column's values. Beside booleans, 0 and 1 are booleans too."""
+    if counts.n_boolean > max(counts.n_float, counts.n_any / 2):
+        return "boolean"
+    if counts.n_float > counts.n_any / 2:
+        return "integer" if counts.n_whole == counts.n_numeric else "float"
+    return "date" if counts.n_date > counts.n_any / 2 else "any"
+
+
+def _read_as(type_name: str, cell: str) -> str:
+    return _CONVERSIONS[type_name].format(cell, **_KINDS)
 
 
 def _cells(sheets: DataFrame) -> DataFrame:
@@ -203,7 +277,12 @@ def _cells(sheets: DataFrame) -> DataFrame:
     rows = sheets.selectExpr("workbook_id", "header", "inline_outer(rows)")
     pairs = "inline(arrays_zip(header, coalesce(cells, array()))) AS (heading, cell)"
     return rows.selectExpr("workbook_id", pairs).selectExpr(
-        "workbook_id", "heading.column_no", "heading.title AS column_name", "cell.*"
+        "workbook_id",
+        "heading.column_no",
+        "heading.title AS column_name",
+        "heading.key",
+        "cell",
+        "cell.*",
     )
 
 
@@ -214,7 +293,7 @@ def _picked_cells(
 
     A sheet without rows gives one row of nulls.
     """
-    places = ", ".join(f"INT(array_position(header.title, {string(c.title)}))" for c in columns)
+    places = ", ".join(f"INT(array_position(header.key, {string(c.key)}))" for c in columns)
     located = derive(sheets, places=f"array({places})")
     return located.selectExpr(*kept, "places", "inline_outer(rows)").selectExpr(
         *kept,

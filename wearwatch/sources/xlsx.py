@@ -1,13 +1,14 @@
 """Unpacks the first sheet of ``.xlsx`` files into cells. What the cells mean is left to Spark."""
 
 import io
-import lzma
 import math
 import posixpath
+import re
 import sys
+import unicodedata
 import zipfile
-import zlib
 from collections.abc import Iterator
+from datetime import datetime, timedelta
 from functools import reduce
 from xml.etree import ElementTree
 
@@ -17,32 +18,29 @@ from pyspark import cloudpickle
 # Tasks carry this module's code with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The kinds of non-empty cells. Numbers and booleans have a `number`, text has a `text`.
-NUMBER, BOOLEAN, TEXT, ERROR = range(4)
+# The kinds of non-empty cells. Numbers and booleans have a `number`, the others a `text`.
+NUMBER, BOOLEAN, TEXT, ERROR, DATE = range(5)
 
 ROWS_PER_RECORD = 1_000
 
-# What the zip and XML readers raise on a damaged file.
-_DAMAGE = (
-    zipfile.BadZipFile,
-    zlib.error,
-    lzma.LZMAError,
-    ElementTree.ParseError,
-    EOFError,
-    LookupError,
-    OSError,
-    RuntimeError,
-    ValueError,
-)
+# The format's limits, its built-in number formats that show a date, and day 0 of its two calendars.
+_MAX_ROW, _MAX_COLUMN = 1_048_576, 16_384
+_DATE_FORMAT_IDS = {*range(14, 18), 22, *range(27, 32), 36, 50, 51, 54, 57, 58}
+_DAY_ZERO_1900, _DAY_ZERO_1904 = datetime(1899, 12, 30), datetime(1904, 1, 1)
 
 Cell = tuple[int, float | None, str | None]
 
 
-def sheet_records(schema: pa.Schema, uploads: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def sheet_records(
+    schema: pa.Schema, free_form: bool, uploads: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Replace ``file_bytes`` by ``problem``, ``header`` and ``rows``.
 
-    Each row's cells line up with the header. A long sheet gives several records and any other
-    file exactly one, with a ``problem`` if it cannot be read.
+    The header has each column's number, title and key, and a row's cells line up with it. A long
+    sheet gives several records and any other file exactly one, with a ``problem`` if it cannot be
+    read. A key is just the title, unless the sheets are ``free_form``. Then it is the
+    ``title_key``, columns without a title or with a repeated one get their own, and dates are
+    told from numbers.
     """
     for batch in uploads:
         details = batch.drop_columns("file_bytes").to_pylist()
@@ -50,48 +48,86 @@ def sheet_records(schema: pa.Schema, uploads: Iterator[pa.RecordBatch]) -> Itera
             # Damage may show only at a file's end, so nothing is passed on before that. The format
             # limits a sheet to about a million rows.
             try:
+                sheet = first_sheet_rows(content.as_py() or b"", with_dates=free_form)
                 pieces = [
                     pa.RecordBatch.from_pylist([upload | record], schema)
-                    for record in _records(first_sheet_rows(content.as_py() or b""))
+                    for record in _records(sheet, free_form)
                 ]
-            except _DAMAGE as error:
+            except MemoryError:
+                raise
+            except Exception as error:
+                # A damaged file can raise nearly anything, and none may stop the other files.
                 record = {"problem": f"{type(error).__name__}: {error}", "header": [], "rows": []}
                 pieces = [pa.RecordBatch.from_pylist([upload | record], schema)]
             yield from pieces
 
 
-def first_sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, Cell]]]:
+def first_sheet_rows(content: bytes, with_dates: bool) -> Iterator[tuple[int, dict[int, Cell]]]:
     """The leftmost tab's non-empty rows, as their number and their cells by column, from 1."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        book = dict(_links(archive, "").values())["officeDocument"]
-        links = _links(archive, book)
-        tab = ElementTree.fromstring(archive.read(book)).findall("{*}sheets/{*}sheet")[0]
+        book_part = dict(_links(archive, "").values())["officeDocument"]
+        book, links = ElementTree.fromstring(archive.read(book_part)), _links(archive, book_part)
+        tab = book.findall("{*}sheets/{*}sheet")[0]
         link = {name.rpartition("}")[2]: value for name, value in tab.attrib.items()}["id"]
-        shared = []
-        if strings_part := dict(links.values()).get("sharedStrings"):
-            shared = [_text(item) for item in ElementTree.fromstring(archive.read(strings_part))]
+        reader = _CellReader(archive, book, dict(links.values()), with_dates)
 
-        row_no, column_of = 0, {}
+        row_no = 0
         for _, element in ElementTree.iterparse(archive.open(links[link][1])):
             if element.tag.endswith("}row"):
                 row_no = int(element.get("r", row_no + 1))
-                if cells := _cells(element, shared, column_of):
+                if not 1 <= row_no <= _MAX_ROW:
+                    raise ValueError(f"no sheet has a row {row_no}")
+                if cells := reader.cells(element):
                     yield row_no, cells
                 element.clear()
 
 
-def _records(sheet: Iterator[tuple[int, dict[int, Cell]]]) -> Iterator[dict]:
-    header, rows = [], []
+def title_key(title: str) -> str:
+    """What titles share that differ only in case, accents, white space or underscores."""
+    letters = unicodedata.normalize("NFKD", title.upper()).casefold()
+    plain = "".join(letter for letter in letters if not "̀" <= letter <= "ͯ")
+    return "_".join(plain.replace("_", " ").split())
+
+
+class _Header:
+    """A sheet's columns as (number, title, key), in the order in which they were met."""
+
+    def __init__(self, free_form: bool):
+        self.free_form = free_form
+        self.columns: dict[int, tuple[int, str, str]] = {}
+        self._keys: set[str] = set()
+
+    def add(self, column: int, title: str = "") -> None:
+        key = title
+        if self.free_form:
+            title = plain = " ".join(title.split()) if title_key(title) else f"column {column}"
+            n_uses = 1
+            while (key := title_key(title)) in self._keys:
+                n_uses += 1
+                title = f"{plain} ({n_uses})"
+            self._keys.add(key)
+        self.columns[column] = (column, title, key)
+
+    def record(self, rows: list[tuple[int, dict[int, Cell]]]) -> dict:
+        lined_up = [(row_no, list(map(cells.get, self.columns))) for row_no, cells in rows]
+        return {"header": list(self.columns.values()), "rows": lined_up}
+
+
+def _records(sheet: Iterator[tuple[int, dict[int, Cell]]], free_form: bool) -> Iterator[dict]:
+    header, rows = _Header(free_form), []
     for row_no, cells in sheet:
         if row_no == 1:
-            titles = sorted(cells.items())
-            header = [(column, text or f"{number:.15g}") for column, (_, number, text) in titles]
+            for column, (_, number, text) in sorted(cells.items()):
+                header.add(column, text or f"{number:.15g}")
             continue
+        if free_form:
+            for column in sorted(cells.keys() - header.columns.keys()):
+                header.add(column)
         if len(rows) == ROWS_PER_RECORD:
-            yield {"header": header, "rows": rows}
+            yield header.record(rows)
             rows = []
-        rows.append((row_no, [cells.get(column) for column, _ in header]))
-    yield {"header": header, "rows": rows}
+        rows.append((row_no, cells))
+    yield header.record(rows)
 
 
 def _links(archive: zipfile.ZipFile, part: str) -> dict[str, tuple[str, str]]:
@@ -107,31 +143,78 @@ def _links(archive: zipfile.ZipFile, part: str) -> dict[str, tuple[str, str]]:
     }
 
 
-def _cells(
-    row: ElementTree.Element, shared: list[str], column_of: dict[str, int]
-) -> dict[int, Cell]:
-    cells, column, value_tag = {}, 0, row.tag.removesuffix("row") + "v"
-    for cell in row:
-        letters = cell.get("r", "").rstrip("0123456789")
-        if letters not in column_of:
-            column_of[letters] = reduce(lambda n, letter: 26 * n + ord(letter) - 64, letters, 0)
-        column = column_of[letters] or column + 1
-        kind, value = cell.get("t", "n"), cell.findtext(value_tag)
-        if kind == "inlineStr":
-            value = "".join(map(_text, cell.iterfind("{*}is")))
-        elif kind == "s" and value:
-            value = shared[int(value)]
-        if not value:
-            continue
-        if kind == "n" and math.isfinite(number := float(value)):
-            cells[column] = (NUMBER, number, None)
-        elif kind == "b":
-            cells[column] = (BOOLEAN, float(value in ("1", "true")), None)
-        else:
-            cells[column] = (ERROR if kind in ("e", "n") else TEXT, None, value)
-    return cells
+class _CellReader:
+    """Reads cells with the help of a workbook's shared strings, styles and calendar."""
+
+    def __init__(
+        self,
+        archive: zipfile.ZipFile,
+        book: ElementTree.Element,
+        parts: dict[str, str],
+        with_dates: bool,
+    ):
+        self.with_dates, self.shared, self.date_styles, self.column_of = with_dates, [], set(), {}
+        if "sharedStrings" in parts:
+            strings = ElementTree.fromstring(archive.read(parts["sharedStrings"]))
+            self.shared = [_text(item) for item in strings]
+        if with_dates and "styles" in parts:
+            self.date_styles = _date_styles(ElementTree.fromstring(archive.read(parts["styles"])))
+        is_1904 = any(p.get("date1904") in ("1", "true") for p in book.iterfind("{*}workbookPr"))
+        self.day_zero = _DAY_ZERO_1904 if is_1904 else _DAY_ZERO_1900
+
+    def cells(self, row: ElementTree.Element) -> dict[int, Cell]:
+        cells, column, value_tag = {}, 0, row.tag.removesuffix("row") + "v"
+        for cell in row:
+            letters = cell.get("r", "").rstrip("0123456789")
+            if letters not in self.column_of:
+                self.column_of[letters] = reduce(lambda n, c: 26 * n + ord(c) - 64, letters, 0)
+            column = self.column_of[letters] or column + 1
+            if not 1 <= column <= _MAX_COLUMN:
+                raise ValueError(f"no sheet has a column {letters or column}")
+            kind, value = cell.get("t", "n"), cell.findtext(value_tag)
+            if kind == "inlineStr":
+                value = "".join(map(_text, cell.iterfind("{*}is")))
+            elif kind == "s" and value:
+                value = self.shared[int(value)]
+            if not value:
+                continue
+            if kind == "n" and math.isfinite(number := float(value)):
+                is_date = self.date_styles and cell.get("s", "0") in self.date_styles
+                cells[column] = self._date(number) if is_date else (NUMBER, number, None)
+            elif kind == "b":
+                cells[column] = (BOOLEAN, float(value in ("1", "true")), None)
+            elif kind == "d" and self.with_dates:
+                cells[column] = (DATE, None, value)
+            else:
+                cells[column] = (ERROR if kind in ("e", "n") else TEXT, None, _unescaped(value))
+        return cells
+
+    def _date(self, days: float) -> Cell:
+        try:
+            moment = self.day_zero + timedelta(milliseconds=round(days * 86_400_000))
+        except OverflowError:
+            return NUMBER, days, None
+        return DATE, None, moment.isoformat()
+
+
+def _date_styles(styles: ElementTree.Element) -> set[str]:
+    """The numbers of the cell styles that show a day, a month's name or a year."""
+    is_date = dict.fromkeys(map(str, _DATE_FORMAT_IDS), True)
+    for custom in styles.iterfind("{*}numFmts/{*}numFmt"):
+        fields = re.sub(r'"[^"]*"|\[[^]]*]|[\\_*].', "", custom.get("formatCode", ""))
+        is_date[custom.get("numFmtId")] = bool(re.search("d|y|mmm", fields.lower()))
+    formats = (style.get("numFmtId") for style in styles.iterfind("{*}cellXfs/{*}xf"))
+    return {str(style) for style, format_id in enumerate(formats) if is_date.get(format_id)}
 
 
 def _text(item: ElementTree.Element) -> str:
     """A string that is stored whole or in formatted runs, without its phonetic hints."""
     return "".join(t.text or "" for path in ("{*}t", "{*}r/{*}t") for t in item.iterfind(path))
+
+
+def _unescaped(text: str) -> str:
+    """Decode the UTF-16 units that are written like ``_x000D_``."""
+    if "_x" not in text:
+        return text
+    units = re.sub("_x([0-9A-Fa-f]{4})_", lambda escape: chr(int(escape[1], 16)), text)
+    return units.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")

@@ -1,19 +1,31 @@
 """Reading tables as streams, and running a stream into its sink."""
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from wearwatch.operators.frames import derive
+from wearwatch.sources.folders import short_lived_scratch
 from wearwatch.sources.scratch import cached
 from wearwatch.sources.tables import SCHEMAS
 from wearwatch.sources.upserts import UpsertTable
 
 BATCH_BYTES_PER_CORE = 128 * 2**20
 
+# A row counts however late it comes, so streams remember every key, which outgrows any heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_starting = Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -35,10 +47,11 @@ class Pace:
         # The braces make the path a pattern, which may match a single file as well as a folder.
         return reader.parquet(f"{data_dir}/{{{name}}}.parquet")
 
-    def run(self, writer: DataStreamWriter, out_dir: str) -> None:
-        """Run a stream, keeping its progress under ``out_dir``."""
+    def run(self, spark: SparkSession, writer: DataStreamWriter, out_dir: str) -> None:
+        """Run a stream, keeping its progress under ``out_dir`` and its state in RocksDB."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        query = writer.trigger(**trigger).start(checkpointLocation=f"{out_dir}/progress")
+        with _state_on_disk(spark):
+            query = writer.trigger(**trigger).start(checkpointLocation=f"{out_dir}/progress")
         try:
             query.awaitTermination()
         finally:
@@ -65,11 +78,11 @@ class Pace:
             elif apply is None:
                 table.write(batch, version=batch_no)
             else:
-                with cached(batch):
+                with cached(batch), short_lived_scratch(table.spark):
                     batch.count()
                     apply(batch, batch_no)
 
-        self.run(stream.writeStream.outputMode("update").foreachBatch(once), out_dir)
+        self.run(table.spark, stream.writeStream.outputMode("update").foreachBatch(once), out_dir)
         return table.read()
 
 
@@ -79,15 +92,22 @@ UNTIL_DONE = Pace()
 def first_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The first row of a stream for each key, however much later a copy comes.
 
-    A stream's ``dropDuplicates`` sends every copy to the task that owns its key. So copies that
-    lie near each other are dropped first, in case a sender floods the feed with one row.
+    A stream's ``dropDuplicates`` sends every copy to the task that owns its key. So the copies
+    from each input partition are merged first, in case a sender floods the feed with one row.
     """
-    keys = list(keys)
+    thinned = derive(stream, _source="spark_partition_id()").dropDuplicates([*keys, "_source"])
+    return thinned.drop("_source").dropDuplicates(list(keys))
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table({key: batch[key] for key in keys} | {"row": np.arange(len(batch))})
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
-            yield batch.take(firsts["row_min"].combine_chunks())
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(keys)
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Apply those ``STATE_SETTINGS`` that the session leaves open, for streams started within."""
+    with _starting:
+        unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, STATE_SETTINGS[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

@@ -26,7 +26,7 @@ CYCLE_RECORD = (
     f"{CYCLE_FIELDS}, status string, ts timestamp_ntz, received_at timestamp_ntz, {VALUE_FIELDS}, "
     "n_reports bigint, report_id bigint, fail boolean"
 )
-_CURRENT = "file_path string, workbook_id bigint"
+_CURRENT = "file_path string, workbook_id bigint, n_rows bigint"
 _REJECTED = "workbook_id bigint, file_path string, status string, reason string"
 
 
@@ -48,7 +48,7 @@ def stream_reading_ingest(
     routed = derive(first_copies(readings, CYCLE), route=route)
     landed = f"{out_dir}/landed_readings"
     writer = routed.writeStream.format("parquet").partitionBy("route").option("path", landed)
-    pace.run(writer, out_dir)
+    pace.run(spark, writer, out_dir)
     return spark.read.schema(routed.schema).parquet(landed)
 
 
@@ -95,7 +95,8 @@ def stream_workbook_upsert(
 
     Rows are stored per upload in ``workbook_rows``, and ``current_workbooks`` names the upload
     that counts for each path. Changing that one entry replaces all of a path's rows at once.
-    Unusable uploads go to ``rejected_workbooks`` and leave the earlier rows in place.
+    Once replaced rows are the majority, ``workbook_rows`` is compacted without them. Unusable
+    uploads go to ``rejected_workbooks`` and leave the earlier rows in place.
     """
     out_dir = output_folder(spark, out_dir, "stream_workbook_upsert")
     rows = UpsertTable(spark, f"{out_dir}/workbook_rows", READING_FIELDS, ["workbook_id", "seq"])
@@ -103,13 +104,17 @@ def stream_workbook_upsert(
     rejected = UpsertTable(spark, f"{out_dir}/rejected_workbooks", _REJECTED, ["workbook_id"])
 
     def apply(sheets: DataFrame, batch_no: int) -> None:
-        held = current.read().withColumnRenamed("workbook_id", "held_id")
+        held = current.read().selectExpr("file_path", "workbook_id AS held_id")
         offered = newest_per_path(sheets.where("status = 'ok'")).join(held, "file_path", "left")
         with cached(offered.where("held_id IS NULL OR workbook_id > held_id")) as newer:
             rejected.write(rejections(sheets), version=batch_no)
             accepted = sheets.join(newer.select("workbook_id"), "workbook_id", "left_semi")
             rows.write(sheet_readings(accepted), version=batch_no)
-            current.write(newer, version=batch_no)
+            sizes = aggregate(accepted, ["file_path", "workbook_id"], n_rows="sum(size(rows))")
+            current.write(sizes, version=batch_no)
+        (n_current,) = current.read().selectExpr("coalesce(sum(n_rows), 0)").first()
+        if rows.every_row().count() > 2 * n_current:
+            rows.compact(rows.every_row().join(current.read(), "workbook_id", "left_semi"))
 
     uploads = pace.read(spark, data_dir, "workbooks").drop("uploaded_at")
     paths = pace.maintain(current, unpack(uploads), out_dir, apply)

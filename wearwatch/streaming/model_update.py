@@ -1,32 +1,48 @@
 """Keeping the saved model's coefficients current as labelled readings stream in."""
 
+from collections import deque
 from dataclasses import replace
+from math import exp, log
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wearwatch.columns import CYCLE, FLEET_SENSORS, LOAD, MODEL_FEATURES, MODEL_TERMS, PRESETS
-from wearwatch.functions.literals import doubles, strings
+from wearwatch.functions.literals import double, doubles, strings
 from wearwatch.learning.model import FailureModel
-from wearwatch.learning.online import Belief
+from wearwatch.learning.online import Belief, Lesson
 from wearwatch.learning.store import highest_version, load_model, save_model
-from wearwatch.learning.training_set import training_set
-from wearwatch.operators.features import matrix_rows
-from wearwatch.operators.frames import aggregate
+from wearwatch.learning.training_set import Setting, training_set
+from wearwatch.operators.features import IS_USABLE, model_inputs
+from wearwatch.operators.frames import aggregate, derive
 from wearwatch.operators.series import with_load
-from wearwatch.sources.folders import output_folder
-from wearwatch.sources.tables import CYCLE_FIELDS, VALUE_FIELDS, small_table
+from wearwatch.sources.folders import exists, output_folder, remove_own
+from wearwatch.sources.scratch import staged
+from wearwatch.sources.tables import (
+    CYCLE_FIELDS,
+    VALUE_FIELDS,
+    read_table,
+    small_table,
+    table_path,
+)
 from wearwatch.sources.upserts import UpsertTable
 from wearwatch.streaming.feeds import UNTIL_DONE, Pace
 from wearwatch.streaming.landing import reported_cycles
-from wearwatch.streaming.series import revised_windows
+from wearwatch.streaming.stored_series import StoredSeries, revised_windows
+
+KEPT_SAVES = 10
 
-_CYCLES = f"{CYCLE_FIELDS}, {VALUE_FIELDS}, {LOAD} double, fail int"
-_EXAMPLES = f"{CYCLE_FIELDS}, batch_no bigint, label int, " + ", ".join(
-    f"{name} double" for name in MODEL_FEATURES
+_INPUTS = (*CYCLE, *PRESETS, *FLEET_SENSORS, LOAD, "fail")
+_EXAMPLE = ", ".join(["label int", *(f"{name} double" for name in MODEL_FEATURES)])
+_EXAMPLES = f"{CYCLE_FIELDS}, batch_no bigint, {_EXAMPLE}"
+_CYCLES = (
+    f"{CYCLE_FIELDS}, {VALUE_FIELDS}, {LOAD} double, fail int, batch_no bigint, "
+    f"example struct<{_EXAMPLE}>"
 )
 _UPDATES = (
-    "batch_no bigint, n_rows bigint, n_positive bigint, loss_before double, loss_after double, "
+    "batch_no bigint, n_rows bigint, n_positive bigint, n_taken_back bigint, "
+    "n_positive_taken_back bigint, loss_before double, loss_after double, log_memory double, "
     "coefs array<double>, precision array<array<double>>"
 )
 
@@ -40,59 +56,120 @@ def stream_model_update(
 ) -> DataFrame:
     """Update the saved model from live readings and failure reports, without the history.
 
-    A reading is learnt from once, as soon as reports give it a label. Thresholds, medians and
-    scaler stay as saved. ``memory`` is the share of earlier evidence that each update keeps.
+    A reading is learnt from as soon as reports give it a label. If a later report or neighbour
+    changes its example, the old one is taken back and the new one learnt. So ``examples`` ends the
+    same however the feeds are split, and the coefficients within about one standard error.
+
+    Thresholds, medians and scaler stay as saved. A ``saved_fits`` table, if there is one, gives the
+    model's class weights and how much evidence it rests on. ``memory`` is the share of earlier
+    evidence that each update keeps.
 
     After every batch the model is saved under ``model`` and the step is logged in ``updates``.
-    Returns each term's saved and current coefficient, with the examples so far and their mean log
-    loss just before and just after they were learnt.
+    Returns each term's saved and current coefficient, with the examples that count and the mean
+    log loss of all that were learnt, just before and just after.
     """
+    if not 0 < memory <= 1:
+        raise ValueError(f"memory must be above 0 and at most 1, not {memory}")
     out_dir = output_folder(spark, out_dir, "stream_model_update")
-    cycles = UpsertTable(spark, f"{out_dir}/cycles", _CYCLES, CYCLE)
+    cycles = StoredSeries(spark, f"{out_dir}/cycles", _CYCLES)
     examples = UpsertTable(spark, f"{out_dir}/examples", _EXAMPLES, CYCLE)
-    updates = UpsertTable(spark, f"{out_dir}/updates", _UPDATES, ["batch_no"])
-    saved = load_model(spark, data_dir)
-    version = highest_version(spark, data_dir) + 1
+    learner = _Learner(spark, data_dir, out_dir, memory)
 
     def apply(batch: DataFrame, batch_no: int) -> None:
-        with revised_windows(batch, cycles.read(before=batch_no)) as revised:
-            labelled = matrix_rows(saved.baselines.apply(revised), CYCLE)
-            unseen = labelled.join(examples.every_row(before=batch_no), list(CYCLE), "left_anti")
-            examples.write(unseen.selectExpr("*", f"{batch_no}L AS batch_no"), version=batch_no)
-        cycles.write(batch, version=batch_no)
-
-        with training_set(examples.every_row().where(f"batch_no = {batch_no}")) as data:
-            sample = data.sample(scaler=saved.scaler)
-            fading = memory if sample.n_rows else 1.0
-            belief, *losses = _last_belief(updates, saved).updated(data, sample, fading)
-        model = FailureModel.of(saved.baselines, saved.scaler, belief.coefs)
-        save_model(replace(model, version=version), f"{out_dir}/model")
-        step = (batch_no, sample.n_rows, sample.n_positive, *losses, *(a.tolist() for a in belief))
-        updates.write(small_table(spark, [step], _UPDATES), version=batch_no)
+        rows = _with_examples(batch, cycles.near(batch, batch_no), learner.saved, batch_no)
+        changed = rows.where("NOT example <=> old.example")
+        new = changed.where("example IS NOT NULL").select(*CYCLE, "batch_no", "example.*")
+        outdated = changed.where("old.example IS NOT NULL").select("old.batch_no", "old.example.*")
+        cycles.write(rows, batch_no)
+        examples.write(new, changed.where("example IS NULL"), version=batch_no)
+        learner.learn(new, outdated, batch_no)
 
     arrived = reported_cycles(spark, data_dir, pace).where("status != 'no_reading'")
-    inputs = (*CYCLE, *PRESETS, *FLEET_SENSORS, LOAD, "fail")
-    stream = with_load(arrived, saved.sensors).selectExpr(*inputs)
-    totals = aggregate(
-        pace.maintain(updates, stream, out_dir, apply),
-        [],
-        coefs=f"coalesce(max_by(coefs, batch_no), {doubles(saved.terms)})",
-        n_rows="coalesce(sum(n_rows), 0)",
-        n_positive="coalesce(sum(n_positive), 0)",
-        log_loss_before="try_divide(sum(loss_before), sum(n_rows))",
-        log_loss_after="try_divide(sum(loss_after), sum(n_rows))",
-    )
-    return totals.selectExpr("*", f"posexplode({strings(MODEL_TERMS)}) AS (i, term)").selectExpr(
-        "term",
-        f"{doubles(saved.terms)}[i] AS saved_coefficient",
-        "coefs[i] AS coefficient",
-        f"{version}L AS model_version",
-        "* EXCEPT (coefs, i, term)",
-    )
-
-
-def _last_belief(updates: UpsertTable, saved: FailureModel) -> Belief:
-    last = updates.every_row().orderBy("batch_no", ascending=False).first()
-    if last is None:
-        return Belief.around(saved.terms)
-    return Belief(np.array(last.coefs), np.array(last.precision))
+    stream = with_load(arrived, learner.saved.sensors).selectExpr(*_INPUTS)
+    pace.maintain(learner.updates, stream, out_dir, apply)
+    return learner.summary()
+
+
+def _with_examples(
+    batch: DataFrame, near: DataFrame, saved: FailureModel, batch_no: int
+) -> DataFrame:
+    """The affected cycles with their ``example`` and its ``batch_no``, now and in ``old``."""
+    features = map(" AS ".join, zip(model_inputs(), MODEL_FEATURES, strict=True))
+    example = f"IF({IS_USABLE}, struct(verge_of_failing AS label, {', '.join(features)}), NULL)"
+    with revised_windows(batch, near) as revised:
+        rows = saved.baselines.apply(revised).selectExpr(*_INPUTS, f"{example} AS example")
+        old = near.selectExpr(*CYCLE, "struct(batch_no, example) AS old")
+        learnt_in = f"IF(example <=> old.example, old.batch_no, {batch_no}L)"
+        return staged(derive(rows.join(old, list(CYCLE), "left"), batch_no=learnt_in))
+
+
+class _Learner:
+    """The belief in the coefficients, logged step by step in ``updates``."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, out_dir: str, memory: float):
+        self.spark, self.out_dir, self.memory = spark, out_dir, memory
+        self.updates = UpsertTable(spark, f"{out_dir}/updates", _UPDATES, ["batch_no"])
+        self.saved = load_model(spark, data_dir)
+        self.version = highest_version(spark, data_dir) + 1
+        self.class_weights, self.first_belief = np.ones(2), Belief.around(self.saved.terms)
+        if exists(spark, table_path(data_dir, "saved_fits")):
+            fits = read_table(spark, data_dir, "saved_fits")
+            if fit := fits.where(f"model_version = {self.saved.version}").first():
+                self.class_weights = np.array(Setting(weight_0=fit.weight_0).class_weights)
+                sizes = (fit.n_rows - fit.n_positive, fit.n_positive)
+                self.first_belief = Belief.around(self.saved.terms, self.class_weights * sizes)
+        self._saves: deque[str] = deque()
+
+    def learn(self, new: DataFrame, outdated: DataFrame, batch_no: int) -> None:
+        """Take back the ``outdated`` examples, learn the ``new`` ones, and save the model."""
+        steps, scaler = self.updates.every_row(), self.saved.scaler
+        belief, log_memory = self.first_belief, 0.0
+        if last := steps.orderBy("batch_no", ascending=False).first():
+            belief = Belief(np.array(last.coefs), np.array(last.precision))
+            log_memory = last.log_memory
+
+        with training_set(outdated, part="batch_no") as data:
+            lessons = {}
+            for earlier in steps.where(F.col("batch_no").isin(data.parts)).collect():
+                faded = exp(log_memory - earlier.log_memory) * self.class_weights
+                lessons[earlier.batch_no] = Lesson(earlier.coefs, faded)
+            belief, gone = belief.without(data, scaler, lessons), data.sample()
+        with training_set(new) as data:
+            sample = data.sample(scaler=scaler)
+            memory = self.memory if sample.n_rows else 1.0
+            belief, *losses = belief.updated(data, sample, self.class_weights, memory)
+
+        self._save(belief)
+        counts = (sample.n_rows, sample.n_positive, gone.n_rows, gone.n_positive)
+        state = (log_memory + log(memory), belief.coefs.tolist(), belief.precision.tolist())
+        step = small_table(self.spark, [(batch_no, *counts, *losses, *state)], _UPDATES)
+        self.updates.write(step, version=batch_no)
+
+    def summary(self) -> DataFrame:
+        """A row per term, with the totals of all steps."""
+        healthy, failing = map(double, self.class_weights)
+        weight = f"sum({healthy} * (n_rows - n_positive) + {failing} * n_positive)"
+        totals = aggregate(
+            self.updates.every_row(),
+            [],
+            coefs=f"coalesce(max_by(coefs, batch_no), {doubles(self.saved.terms)})",
+            n_rows="coalesce(sum(n_rows - n_taken_back), 0)",
+            n_positive="coalesce(sum(n_positive - n_positive_taken_back), 0)",
+            log_loss_before=f"try_divide(sum(loss_before), {weight})",
+            log_loss_after=f"try_divide(sum(loss_after), {weight})",
+        )
+        terms = totals.selectExpr("*", f"posexplode({strings(MODEL_TERMS)}) AS (i, term)")
+        return terms.selectExpr(
+            "term",
+            f"{doubles(self.saved.terms)}[i] AS saved_coefficient",
+            "coefs[i] AS coefficient",
+            f"{self.version}L AS model_version",
+            "* EXCEPT (coefs, i, term)",
+        )
+
+    def _save(self, belief: Belief) -> None:
+        model = FailureModel.of(self.saved.baselines, self.saved.scaler, belief.coefs)
+        model = replace(model, version=self.version)
+        self._saves.append(save_model(model, f"{self.out_dir}/model"))
+        if len(self._saves) > KEPT_SAVES:
+            remove_own(self.spark, self._saves.popleft())

@@ -1,32 +1,18 @@
 """Streams whose results depend on a reading's neighbours in its series.
 
-A reading may arrive at any time between two that are long since stored, so no bounded state per
-machine would do. Each batch fetches its neighbours from the stored table instead, reuses the
-batch operators on them, and upserts only the rows that it can have changed.
+Each batch fetches its neighbours from a ``StoredSeries``, reuses the batch operators on them, and
+upserts only the rows that it can have changed.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 
-from wearwatch.columns import CYCLE, FLEET_SENSORS, LOAD, MACHINE, PRESETS, SERIES_FEATURES
+from wearwatch.columns import CYCLE, FLEET_SENSORS, LOAD, PRESETS, SERIES_FEATURES
 from wearwatch.learning.store import load_model
-from wearwatch.operators.frames import derive, keep
-from wearwatch.operators.joins import without_keys_of
-from wearwatch.operators.series import (
-    LOOKBACK,
-    surroundings,
-    with_label,
-    with_load,
-    with_rolling_load,
-)
-from wearwatch.operators.slices import Slices
+from wearwatch.operators.series import with_load
 from wearwatch.sources.folders import output_folder
-from wearwatch.sources.scratch import cached
 from wearwatch.sources.tables import CYCLE_FIELDS, SERIES_FIELDS, VALUE_FIELDS
-from wearwatch.sources.upserts import UpsertTable
 from wearwatch.streaming.feeds import UNTIL_DONE, Pace
+from wearwatch.streaming.stored_series import StoredSeries, revised_windows
 
 _SCORED = (
     f"{CYCLE_FIELDS}, {VALUE_FIELDS}, {LOAD} double, "
@@ -42,55 +28,41 @@ def stream_labelled_features(
     A new reading completes the label before it, and a late one revises the four rows after it.
     """
     out_dir = output_folder(spark, out_dir, "stream_labelled_features")
-    table = UpsertTable(spark, f"{out_dir}/series_features", SERIES_FIELDS, CYCLE)
+    stored = StoredSeries(spark, f"{out_dir}/series_features", SERIES_FIELDS)
 
     def apply(batch: DataFrame, batch_no: int) -> None:
-        with revised_windows(batch, table.every_row()) as revised:
-            table.write(revised, version=batch_no)
+        with revised_windows(batch, stored.near(batch, batch_no)) as revised:
+            stored.write(revised, batch_no)
 
     readings = with_load(pace.read(spark, data_dir, "readings"), FLEET_SENSORS)
-    features = pace.maintain(table, readings.selectExpr(*CYCLE, LOAD, "fail"), out_dir, apply)
-    return features.selectExpr(*CYCLE, *SERIES_FEATURES)
+    inputs = readings.selectExpr(*CYCLE, LOAD, "fail")
+    return pace.maintain(stored.table, inputs, out_dir, apply).selectExpr(*CYCLE, *SERIES_FEATURES)
 
 
 def stream_scoring(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = UNTIL_DONE
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    pace: Pace = UNTIL_DONE,
+    model: str | None = None,
 ) -> DataFrame:
-    """Score live readings with the saved model into ``live_predictions``.
+    """Score live readings with a saved model into ``live_predictions``.
 
     Windows carry across batches and restarts, and the rows after a late one are scored again.
+    ``model`` is as in ``load_model``. It is loaded for each batch, so a promotion needs no restart.
     """
     out_dir = output_folder(spark, out_dir, "stream_scoring")
-    table = UpsertTable(spark, f"{out_dir}/live_predictions", _SCORED, CYCLE)
-    model = load_model(spark, data_dir)
+    stored = StoredSeries(spark, f"{out_dir}/live_predictions", _SCORED)
+    sensors = load_model(spark, model or data_dir).sensors
 
     def apply(batch: DataFrame, batch_no: int) -> None:
-        with revised_windows(batch, table.every_row()) as revised:
-            table.write(model.predict(revised), version=batch_no)
+        scorer = load_model(spark, model or data_dir)
+        if scorer.sensors != sensors:
+            raise ValueError(f"model {scorer.version} has other sensors than the stored readings")
+        with revised_windows(batch, stored.near(batch, batch_no)) as revised:
+            stored.write(scorer.predict(revised), batch_no)
 
-    readings = with_load(pace.read(spark, data_dir, "new_readings"), model.sensors)
+    readings = with_load(pace.read(spark, data_dir, "new_readings"), sensors)
     inputs = readings.selectExpr(*CYCLE, *PRESETS, *FLEET_SENSORS, LOAD)
-    predictions = pace.maintain(table, inputs, out_dir, apply)
+    predictions = pace.maintain(stored.table, inputs, out_dir, apply)
     return predictions.selectExpr(*CYCLE, "model_version", "prob_pos", "pred")
-
-
-@contextmanager
-def revised_windows(batch: DataFrame, stored: DataFrame) -> Iterator[DataFrame]:
-    """The rows of ``batch`` and the ``stored`` rows that they affect, with fresh windows.
-
-    ``batch`` needs the cycle and the load, and gets labels too if it has ``fail``. ``stored`` must
-    have all its columns. Where both have a cycle, the batch's row counts.
-    """
-    ahead = int("fail" in batch.columns)
-    rows = derive(batch, is_new="true")
-    if not stored.isEmpty():
-        near = surroundings(keep(stored, batch.columns), batch, MACHINE, LOOKBACK + ahead)
-        near = without_keys_of(near.drop("distance"), batch, CYCLE)
-        rows = rows.unionByName(derive(near, is_new="false"))
-    with cached(rows):
-        slices = Slices.plan(rows, MACHINE)
-        spread = slices.spread(rows, LOOKBACK, ahead)
-        spread = with_rolling_load(with_label(spread, slices) if ahead else spread, slices)
-        reach = slices.over(f"ROWS BETWEEN {LOOKBACK} PRECEDING AND {ahead} FOLLOWING")
-        marked = derive(spread, is_affected=f"max(is_new) {reach}")
-        yield slices.finish(marked).where("is_affected").drop("is_new", "is_affected")
