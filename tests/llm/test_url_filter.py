@@ -89,3 +89,12 @@ def test_the_longest_listed_rule_decides(spark, tmp_path):
     judged = jobs.url_verdicts(spark, write_corpus(tmp_path, pages=enumerate(cases)))
     found = tuples(judged, "page_id", "host", "path", "rule", "verdict")
     assert [row[1:] for row in found] == list(cases.values())
+
+
+def test_the_job_learns_from_labels_and_from_the_company_of_spam_words(spark, tmp_path):
+    hosts = ["lucky-casino.com", "rants.com", "casinos-in-history.com"] * 12 + ["lucky.org"]
+    pages = [(i, f"http://{host}/") for i, host in enumerate(hosts)]
+    labels = [(i, 1, int(i % 3 == 1)) for i in range(36) if i % 3]
+    judged = jobs.url_verdicts(spark, write_corpus(tmp_path, pages=pages, labels=labels))
+    allowed = judged.where("verdict = 'allow'").select("host").distinct()
+    assert tuples(allowed) == [("casinos-in-history.com",)]

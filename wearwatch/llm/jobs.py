@@ -1,7 +1,7 @@
 """Each operator with its production settings, over the whole tables of a data folder.
 
 The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic),
-``benchmark`` (item_id, text) and ``pages`` (page_id, url), where a page has its document's id.
+``benchmark`` (item_id, text) and ``pages`` (page_id, url).
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +18,7 @@ from wearwatch.llm.simhash import find_near_copies
 from wearwatch.llm.token_counts import PieceCounter, word_pieces_of
 from wearwatch.llm.token_files import read_token_files, write_token_files
 from wearwatch.llm.tokenizing import DocumentEncoder, tokenizer_file
-from wearwatch.llm.url_filter import ListedRule, judge_urls, mine_rules
+from wearwatch.llm.url_filter import ListedRule, host_mentions, judge_urls, mine_rules
 from wearwatch.sources.folders import output_folder, scratch_folder
 from wearwatch.sources.tables import read_table
 
@@ -32,6 +32,9 @@ URL_RULES = (
     ListedRule("allow", "org", "/fr/"),
 )
 
+# Words of gambling, pill-selling and adult sites. A host that names one is an unwanted example.
+SPAM_WORDS = ("adult", "bets", "casino", "lottery", "pills", "poker", "porn", "viagra", "xxx")
+
 # The curated sources by domain. Every other source is of the domain "web".
 DOMAINS = {
     "encyclopedias": ("src1", "src2", "src3"),
@@ -45,13 +48,17 @@ LANGUAGE_WEIGHTS = {"en": 50, "de": 17, "fr": 17, "es": 15}
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page, by the listed rules or else by rules mined from the labels.
 
-    A labelled page is unwanted if it is toxic or of low quality.
+    A page is an unwanted example if its id is labelled toxic or of low quality. Labels are scarce,
+    so it is one too if its host has one of the ``SPAM_WORDS``. Those words block nothing by
+    themselves: like any other token, they and their companions must earn a rule.
     """
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
     labels = read_table(spark, data_dir, "labels").selectExpr(
         "doc_id AS page_id", "toxic = 1 OR quality = 0 AS unwanted"
     )
-    return judge_urls(pages, mine_rules(pages.join(labels, "page_id")), URL_RULES)
+    is_unwanted = F.when(host_mentions(SPAM_WORDS), True).otherwise(F.col("unwanted"))
+    examples = pages.join(labels, "page_id", "left").withColumn("unwanted", is_unwanted)
+    return judge_urls(pages, mine_rules(examples), URL_RULES)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,12 +38,17 @@ class ListedRule:
     path: str = "/"
 
 
+def host_mentions(words: Sequence[str]) -> Column:
+    """Whether one of these lower-case words stands by itself in the host of ``url``."""
+    return F.arrays_overlap(F.split(F.expr(_URL_PARTS["host"]), "[.-]"), F.lit(list(words)))
+
+
 def mine_rules(
     examples: DataFrame,
     min_support: float = 0.0005,
     min_count: int = 10,
-    min_confidence: float = 0.6,
-    basket_tokens: int = 8,
+    min_confidence: float = 0.8,
+    basket_tokens: int = 12,
 ) -> DataFrame:
     """Find the token combinations that mark unwanted URLs.
 
@@ -67,7 +72,7 @@ def mine_rules(
     frequent = staged(aggregate(uses, ["token"], **tallies).where(f"n_unwanted >= {least_count}"))
     by_risk = "sort_array(collect_list(struct(n_unwanted / n AS risk, token)), false).token"
     baskets = aggregate(
-        lookup(uses, frequent, ["token"], "inner", spread_by="id", row_weight=4),
+        lookup(uses, frequent, ["token"], "inner", spread_by="id"),
         ["id", "unwanted"],
         items=f"slice({by_risk}, 1, {basket_tokens})",
     ).selectExpr(f"IF(unwanted, array_append(items, '{_UNWANTED}'), items) AS items")
@@ -76,7 +81,7 @@ def mine_rules(
         _confident_combinations(staged(baskets), least_count, min_confidence),
         token="explode(tokens)",
     )
-    members = lookup(members, frequent, ["token"], "inner", spread_by="tokens", row_weight=4)
+    members = lookup(members, frequent, ["token"], "inner", spread_by="tokens")
     candidates = staged(aggregate(members, ["tokens"], rarest="min(struct(n, token)).token"))
     fits = _with_fitting(labelled, candidates).selectExpr("unwanted", "inline(fitting)")
     rules = aggregate(fits, ["tokens", "rarest"], **tallies).selectExpr(
@@ -146,7 +151,7 @@ def _with_fitting(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """
     keyed = derive(urls, url_key="xxhash64(id, url)")
     probes = _with_tokens(keyed).selectExpr("url_key", "explode(url_tokens) AS rarest")
-    found = lookup(probes, rules, ["rarest"], "inner", spread_by="url_key", row_weight=16)
+    found = lookup(probes, rules, ["rarest"], "inner", spread_by="url_key")
     rule = f"struct({', '.join(rules.columns)})"
     candidates = aggregate(found, ["url_key"], candidates=f"collect_set({rule})")
     return derive(
