@@ -19,9 +19,6 @@ _CLAUSE = r"(?s).{1,32}+[^\n.!?。]{0,223}+.?"
 _MEAN_CLAUSES = 16
 _MOST_CLAUSES = 64
 
-# How many ordinary rows the longest chunk weighs when a table of chunks might be broadcast.
-_CHUNK_WEIGHT = 1024
-
 
 def with_chunks(rows: DataFrame) -> DataFrame:
     """Replace ``text`` by a row per ``chunk``, with its ``position``. Empty text is one chunk.
@@ -57,9 +54,7 @@ def find_exact_copies(docs: DataFrame, text: Column | None = None, id_bits: int
     chunks = with_chunks(derive(texts, text_sha256="sha2(text, 256)"))
     chunks = derive(chunks, hash=f"shiftright(xxhash64(chunk), {64 - id_bits})")
 
-    identified = lookup(
-        chunks, _variants(chunks), ["hash", "chunk"], spread_by="doc_id", row_weight=_CHUNK_WEIGHT
-    )
+    identified = lookup(chunks, _variants(chunks), ["hash", "chunk"], spread_by="doc_id")
     # The digest serves only to tell apart different texts that come under one id.
     steps = "sort_array(collect_set(struct(position, hash, coalesce(variant, 0L) AS variant)))"
     recipe = f"flatten(transform({steps}, step -> array(step.hash, step.variant)))"

@@ -82,10 +82,13 @@ def fit_language_identifier(
 
     A language's known text is a seeded sample of its distinct texts, of at most
     ``language_bytes``, or less where all together would exceed ``total_bytes``. The model takes
-    about 15 bytes per byte of known text. Rows without a language or a letter are ignored.
+    about 15 bytes per byte of known text. So that this bounds it, more languages than kilobytes
+    are refused. Rows without a language or a letter are ignored, and so are other columns.
     """
     usable = examples.selectExpr("STRING(lang) AS stratum", "text").where("stratum IS NOT NULL")
     n_languages = usable.select("stratum").distinct().count()
+    if n_languages * STRETCH_BYTES > total_bytes:
+        raise ValueError(f"total_bytes={total_bytes} is too little for {n_languages} languages")
     budget = min(language_bytes, -(-total_bytes // max(n_languages, 1)))
 
     def build(sample: pa.Table) -> pa.Table:

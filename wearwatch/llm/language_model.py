@@ -63,8 +63,9 @@ def score_documents(
     """Train on every row of ``docs`` (``doc_id``, ``text``) but the ``held_out``, and score all.
 
     Training is one pass over all such rows. In each phase of ``schedule``, every task trains on its
-    part of the phase's documents, and Spark averages the tasks' weights. The counts of common
-    words, up to ``lexicon_bytes``, are broadcast; that bound does not affect any count.
+    part of the phase's documents, and Spark averages the tasks' weights. So the network, unlike
+    the counts, depends a little on how the rows are partitioned. The counts of common words, up to
+    ``lexicon_bytes``, are broadcast; that bound does not affect any count.
 
     Each row is scored and learnt from by itself, even if repeated. A null text is empty, which
     leaves the end token, and a null ``held_out`` is false. With nothing to learn from, all counts
@@ -212,7 +213,11 @@ def _encode(shared: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa
 
 
 def _rare_word_gains(encoded: DataFrame, counts: DataFrame) -> DataFrame:
-    """What each row's rare words add for having been seen. Frequent words are not in this join."""
+    """What each row's rare words add for having been seen.
+
+    The frequent words, which would be this join's hot keys, are served by the lexicon. One that
+    is frequent only in held-out rows, or too long for the lexicon, is left to adaptive skew joins.
+    """
     uses = encoded.selectExpr("row", "explode(rare) AS token").join(counts, "token")
     gain = f"sum(log10(1 + n / {double(SMOOTHING)}))"
     return aggregate(uses, ["row"], n_rare_known="count(*)", rare_gain=gain)

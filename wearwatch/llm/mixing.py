@@ -112,7 +112,7 @@ def _draw(recipe: Recipe) -> str:
 
 
 def _of_leaf(rows: DataFrame, leaves: DataFrame, keys: list[str]) -> DataFrame:
-    return lookup(rows, leaves, keys, "inner", spread_by="doc_id", row_weight=4, null_safe=True)
+    return lookup(rows, leaves, keys, "inner", spread_by="doc_id", null_safe=True)
 
 
 def _weight(level: Level, path: list[str]) -> Column:
