@@ -82,3 +82,11 @@ def test_a_table_too_large_to_broadcast_is_salted(spark, fleet, plan_of, monkeyp
     monkeypatch.setattr(joins, "BROADCAST_ROWS", machines.count() - 1)
     salted = shuffles(plan_of(lookup(readings, machines, MACHINE)))
     assert ["_salt" in shuffle for shuffle in salted] == [True, True]
+
+
+def test_a_table_of_few_but_long_rows_is_not_broadcast(spark, plan_of, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 10_000)
+    rows = spark.range(9).selectExpr("id", "id AS seq")
+    for length, n_shuffles in [(100, 0), (9_000, 2)]:
+        table = spark.range(3).selectExpr("id", f"array(repeat('x', {length})) AS notes")
+        assert len(shuffles(plan_of(lookup(rows, table, ["id"])))) == n_shuffles

@@ -55,8 +55,8 @@ def with_calibrated(scores: DataFrame, maps: DataFrame, keys: Sequence[str], key
         *keys, "_map.low_score AS _lows", "_map.high_score AS _highs", "_map.rate AS _rates"
     )
     listed = staged(listed)
-    most, mean = listed.selectExpr("max(size(_lows))", "avg(size(_lows))").first()
-    rows = lookup(scores, listed, keys, spread_by=key, row_weight=ceil(mean or 1))
+    (most,) = listed.selectExpr("max(size(_lows))").first()
+    rows = lookup(scores, listed, keys, spread_by=key)
     rows = with_bin(rows, "_i", "score", "_lows", most or 1)
     along = "greatest(score - _highs[_i], 0) / (get(_lows, _i + 1) - _highs[_i])"
     value = f"_rates[_i] + coalesce({along} * (get(_rates, _i + 1) - _rates[_i]), 0)"

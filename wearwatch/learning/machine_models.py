@@ -67,7 +67,7 @@ def own_model_margins(series: DataFrame, models: DataFrame, sensors: Sequence[st
         *MACHINE, "inline(preset_medians) AS (preset_1, preset_2, median_sum_of_variables_preset)"
     )
     rows = lookup(series, per_mode, [*MACHINE, *PRESETS])
-    rows = lookup(rows, per_machine, MACHINE, row_weight=8)
+    rows = lookup(rows, per_machine, MACHINE)
     margin = row_margin(model_inputs())
     return compared_with_baselines(rows, sensors).selectExpr(
         *all_quoted(series.columns), f"{margin} AS own_margin"

@@ -5,14 +5,19 @@ from math import isqrt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from wearwatch.functions.literals import quoted
+from wearwatch.functions.rowwise import row_sum
 from wearwatch.operators.frames import derive
 from wearwatch.session import shuffle_partitions
 
 BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 128 * 2**20
 LEAST_SALTS = 16
 
+_OF_ANY_LENGTH = (ArrayType, BinaryType, MapType, StringType, StructType)
+
 
 def join_on(
     rows: DataFrame,
@@ -37,18 +42,16 @@ def lookup(
     how: str = "left",
     *,
     spread_by: str | None = "seq",
-    row_weight: int = 1,
     null_safe: bool = False,
 ) -> DataFrame:
     """Attach the columns of ``table`` to ``rows``, however unevenly these use the keys.
 
-    The table is broadcast if it has at most ``BROADCAST_ROWS`` rows, counting each of them
-    ``row_weight`` times if they are wide. A larger one is joined on the keys and a salt taken
-    from ``spread_by``, so that a hot key lands on many tasks, which adaptive execution can split
-    further. Pass None if no key is frequent in ``rows``. The check reads the table, so pass one
-    that is stored or pinned.
+    The table is broadcast if it is found to be within ``BROADCAST_ROWS`` and ``BROADCAST_BYTES``.
+    A larger one is joined on the keys and a salt taken from ``spread_by``, so that a hot key lands
+    on many tasks, which adaptive execution can split further. Pass None if no key is frequent in
+    ``rows``. The check reads the table, so pass one that is stored or pinned.
     """
-    if table.select().offset(BROADCAST_ROWS // row_weight).isEmpty():
+    if _fits_broadcast(table):
         return join_on(rows, F.broadcast(table), keys, how, null_safe)
     if spread_by is None:
         return join_on(rows, table.hint("merge"), keys, how, null_safe)
@@ -80,3 +83,17 @@ def without_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) ->
     """
     taken = others.selectExpr(*keys, "true AS _taken").distinct()
     return rows.join(taken, list(keys), "left").where("_taken IS NULL").drop("_taken")
+
+
+def _fits_broadcast(table: DataFrame) -> bool:
+    """Half of the bytes may go to eight for each value, and half to values of any length."""
+    most_rows = min(BROADCAST_ROWS, BROADCAST_BYTES // (16 * len(table.columns)))
+    if not table.select().offset(most_rows).isEmpty():
+        return False
+    lengths = [
+        f"octet_length(STRING({quoted(field.name)}))"
+        for field in table.schema
+        if isinstance(field.dataType, _OF_ANY_LENGTH)
+    ]
+    total = f"coalesce(sum({row_sum(lengths)}), 0)"
+    return not lengths or table.selectExpr(total).first()[0] <= BROADCAST_BYTES / 2

@@ -204,8 +204,8 @@ def surroundings(
     masks which rings hold rows, and a second keeps the nearest ``margin`` of those. So the history
     is not sorted, and it is shuffled only if the changed series are too many to broadcast.
     """
-    ranges, most_ranges, mean_ranges = _changed_ranges(changed, series)
-    placed = lookup(history, ranges, series, "inner", row_weight=mean_ranges)
+    ranges, most_ranges = _changed_ranges(changed, series)
+    placed = lookup(history, ranges, series, "inner")
     placed = with_bin(placed, "_gap", "seq", "_firsts", most_ranges + 1)
     placed = derive(placed, _from="_lasts[_gap]", _to="get(_firsts, _gap + 1)")
     placed = derive(
@@ -226,8 +226,8 @@ def surroundings(
     )
 
 
-def _changed_ranges(changed: DataFrame, series: Sequence[str]) -> tuple[DataFrame, int, int]:
-    """Each series' ``_firsts`` and ``_lasts``, behind a null, and the most and mean ranges."""
+def _changed_ranges(changed: DataFrame, series: Sequence[str]) -> tuple[DataFrame, int]:
+    """Each series' ``_firsts`` and ``_lasts``, behind a null, and a bound on their number."""
     spans = pinned(aggregate(changed, series, _first="DOUBLE(min(seq))", _last="DOUBLE(max(seq))"))
     n_cells = min(max(MOST_RANGES // max(spans.count(), 1), 1), RANGES_PER_SERIES)
     width = f"greatest((_last - _first) / {n_cells}, {2 * LOOKBACK})"
@@ -238,9 +238,7 @@ def _changed_ranges(changed: DataFrame, series: Sequence[str]) -> tuple[DataFram
         f"{end}s": f"array_prepend(sort_array(collect_list({end})), NULL)"
         for end in ("_first", "_last")
     }
-    listed = pinned(aggregate(ranges, series, **ends))
-    most, mean = listed.selectExpr("max(size(_firsts) - 1)", "avg(size(_firsts) - 1)").first()
-    return listed, most or 1, ceil(mean or 1)
+    return pinned(aggregate(ranges, series, **ends)), n_cells
 
 
 def _ring(high: str, low: str) -> str:

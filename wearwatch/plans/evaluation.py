@@ -188,7 +188,7 @@ def _margins_by_version(
     per_mode = medians.withColumnRenamed("median_sum", "median_sum_of_variables_preset").join(
         models.selectExpr(*VERSION, "median_sum AS median_sum_of_variables", *numbers), *VERSION
     )
-    rows = lookup(rows, pinned(per_mode, row_weight=8), PRESETS, "inner", row_weight=8)
+    rows = lookup(rows, pinned(per_mode, row_weight=8), PRESETS, "inner")
     margin = row_margin(model_inputs())
     return compared_with_baselines(rows, newest.sensors).selectExpr(
         *VERSION, "verge_of_failing AS label", "newest_pred", f"{margin} AS score"
