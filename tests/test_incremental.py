@@ -10,6 +10,7 @@ from tests.fleets import deliver, deliver_models, reading, table_of
 from tests.support import assert_same_table, run_sql
 from wearwatch.columns import CYCLE
 from wearwatch.plans import corrections, corrections_sql, daily, daily_sql
+from wearwatch.sources import tails
 from wearwatch.sources.arrivals import new_arrivals
 from wearwatch.sources.tables import SERIES_FIELDS
 from wearwatch.sources.upserts import UpsertTable
@@ -70,16 +71,22 @@ def test_a_single_date_sees_nothing_of_later_dates(spark, awkward_fleet):
     assert_same_table(table.selectExpr(*CYCLE, "prob_pos AS first_prob_pos"), expected)
 
 
-def test_daily_scoring_completes_days_that_landed_in_lots(spark, awkward_fleet, tmp_path):
-    deliver_models(tmp_path)
-    deliver(tmp_path, "readings", run_sql(awkward_fleet, "FROM readings"))
+def test_daily_scoring_completes_days_that_landed_in_lots(
+    spark, awkward_fleet, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(tails, "TAIL_ROWS", 12)
+    data_dir = deliver_models(tmp_path)
+    deliver(tmp_path, "readings", run_sql(awkward_fleet, "FROM readings WHERE seq % 2 = 0"))
     noon = "TIMESTAMP '2024-03-07 12:00'"
-    lots = [f"received_at < {noon} AND seq % 9 != 0", f"received_at >= {noon}", "seq % 9 = 0"]
-    for lot in lots:
-        rows = run_sql(awkward_fleet, f"FROM new_readings WHERE {lot}")
-        data_dir = deliver(tmp_path, "new_readings", rows)
+    for name, lot in [
+        ("new_readings", f"received_at < {noon} AND seq % 9 != 0"),
+        ("new_readings", f"received_at >= {noon}"),
+        ("new_readings", "seq % 9 = 0"),
+        ("readings", "seq % 2 != 0"),
+    ]:
+        deliver(tmp_path, name, run_sql(awkward_fleet, f"FROM {name} WHERE {lot}"))
         table = daily.daily_scoring(spark, data_dir, tmp_path / "out")
-    assert_same_table(table, run_sql(awkward_fleet, daily_sql.DAILY_SCORING))
+        assert_same_table(table, run_sql(data_dir, daily_sql.DAILY_SCORING))
     rerun = daily.daily_scoring(spark, data_dir, tmp_path / "out")
     assert sorted(rerun.inputFiles()) == sorted(table.inputFiles())
 

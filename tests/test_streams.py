@@ -13,16 +13,9 @@ from wearwatch.learning.online import LEAST_PRECISION
 from wearwatch.learning.store import load_model
 from wearwatch.plans.features_sql import matrix_of
 from wearwatch.plans.monitoring_sql import REPORTED_SCORES
+from wearwatch.sources import tails
 from wearwatch.sources.upserts import UpsertTable
-from wearwatch.streaming import (
-    landing,
-    landing_sql,
-    series,
-    series_sql,
-    stored_series,
-    watches,
-    watches_sql,
-)
+from wearwatch.streaming import landing, landing_sql, series, series_sql, watches, watches_sql
 from wearwatch.streaming.feeds import Pace
 from wearwatch.streaming.model_update import stream_model_update
 
@@ -43,7 +36,7 @@ def run_with_stops(job, spark, source: str, folder, monkeypatch):
     """Deliver the feeds in four random lots, losing the job just before and just after a write."""
     data_dir = deliver_models(folder / "data")
     deliver(folder / "data", "machines", run_sql(source, "FROM machines"))
-    monkeypatch.setattr(stored_series, "TAIL_ROWS", 12)
+    monkeypatch.setattr(tails, "TAIL_ROWS", 12)
     write = UpsertTable.write
 
     def stop_before(*args, **kwargs):

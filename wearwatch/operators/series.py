@@ -21,7 +21,7 @@ from wearwatch.functions.rowwise import measured, row_max, row_std, row_sum
 from wearwatch.operators.frames import aggregate, derive, keep, with_bin
 from wearwatch.operators.joins import lookup
 from wearwatch.operators.slices import Running, Slices
-from wearwatch.sources.scratch import pinned
+from wearwatch.sources.scratch import pinned, staged
 
 # Rows in the trailing windows of the summed differences, the mean and the standard deviation.
 TREND_ROWS = 4
@@ -220,7 +220,7 @@ def surroundings(
         f"IF(_ring_{side} = 0, 0, bit_count(_{side} & (_ring_{side} - 1)) + 1) AS steps_{side}"
         for side in ("after", "before")
     )
-    counted = lookup(placed, pinned(occupied), [*series, "_gap"], "inner")
+    counted = lookup(placed, staged(occupied), [*series, "_gap"], "inner")
     return counted.selectExpr(*all_quoted(history.columns), *steps).where(
         f"least(steps_after, steps_before) <= {margin}"
     )
@@ -238,7 +238,7 @@ def _changed_ranges(changed: DataFrame, series: Sequence[str]) -> tuple[DataFram
         f"{end}s": f"array_prepend(sort_array(collect_list({end})), NULL)"
         for end in ("_first", "_last")
     }
-    return pinned(aggregate(ranges, series, **ends)), n_cells
+    return staged(aggregate(ranges, series, **ends)), n_cells
 
 
 def _ring(high: str, low: str) -> str:

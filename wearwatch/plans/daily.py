@@ -1,30 +1,37 @@
 """Scoring readings day by day as they arrive."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wearwatch.columns import CYCLE, LOAD, MACHINE, PRESETS
 from wearwatch.functions.literals import all_quoted, day, days
 from wearwatch.learning.model import FailureModel
 from wearwatch.learning.store import load_model
 from wearwatch.operators.frames import aggregate, derive, distinct_days, keep
-from wearwatch.operators.joins import LEAST_SALTS, without_keys_of
+from wearwatch.operators.joins import LEAST_SALTS, lookup
 from wearwatch.operators.series import (
     MODEL_LOOKBACK,
     surroundings,
     windowed,
     with_load,
     with_rolling_load,
+    without_nan,
 )
 from wearwatch.operators.slices import Slices
+from wearwatch.sources.arrivals import new_arrivals
 from wearwatch.sources.folders import output_folder
 from wearwatch.sources.scratch import staged
-from wearwatch.sources.tables import CYCLE_FIELDS, read_table
+from wearwatch.sources.tables import CYCLE_FIELDS, read_table, small_table
+from wearwatch.sources.tails import Tails
 from wearwatch.sources.upserts import UpsertTable
 
 _PREDICTIONS = f"{CYCLE_FIELDS}, run_date date, first_prob_pos double, prob_pos double, pred int"
+_DATES = "run_date date, is_begun boolean, is_due boolean"
 
 
 def daily_scoring(
@@ -41,49 +48,107 @@ def daily_scoring(
     reading scored on its ``run_date``, the day it arrived. When one of its predecessors comes
     later, it is scored again and ``prob_pos`` and ``pred`` are updated.
 
-    A date is due while it has a reading that ``daily_predictions`` lacks. So the job resumes after
-    a stop, and completes a date that it has seen only a part of. A range is backfilled in one go,
+    A date is due from when rows land that bear on it until it is scored. So the job resumes after a
+    stop, and completes a date that it has seen only a part of. A range is backfilled in one go,
     with the same result as running its dates one by one. ``model`` is as in ``load_model``.
     """
     out_dir = output_folder(spark, out_dir, "daily_scoring")
     table = UpsertTable(spark, f"{out_dir}/daily_predictions", _PREDICTIONS, CYCLE, ["run_date"])
+    calendar = UpsertTable(spark, f"{out_dir}/run_dates", _DATES, ["run_date"])
     scorer = load_model(spark, model or data_dir)
-    inputs = [*CYCLE, *PRESETS, *scorer.sensors, "run_date"]
-    feed = derive(read_table(spark, data_dir, "new_readings"), run_date="DATE(received_at)")
-    history = derive(read_table(spark, data_dir, "readings"), run_date="DATE(NULL)")
-    feed, history, stored = keep(feed, inputs), keep(history, inputs), table.every_version()
+    with (
+        _growing_log(spark, data_dir, "readings", out_dir, scorer) as history,
+        _growing_log(spark, data_dir, "new_readings", out_dir, scorer) as feed,
+    ):
+        dates = calendar.read().collect()
+        begun = {row.run_date for row in dates if row.is_begun}
+        waiting = {row.run_date for row in dates if row.is_due}
+        waiting.update(distinct_days(feed.landed, "run_date"))
+        if begun:
+            waiting.update(_dates_behind_changed_history(history, feed))
+
+        if due := {d for d in waiting if first_date <= d <= last_date}:
+            _score_dates(due, begun, history, feed, scorer, table)
+        if waiting:
+            changes = [(d, d in begun | due, d not in due) for d in waiting]
+            calendar.write(small_table(spark, changes, _DATES).coalesce(1))
+    return table.read()
 
-    is_asked = f"run_date BETWEEN {day(first_date)} AND {day(last_date)}"
-    arrived = feed.where(is_asked).select(*CYCLE, "run_date").distinct()
-    due = distinct_days(without_keys_of(arrived, stored.where(is_asked), CYCLE), "run_date")
-    if not due:
-        return table.read()
 
+class _GrowingLog(NamedTuple):
+    """All ``rows`` of a log, those that have ``landed`` since the last run, and the old tails."""
+
+    rows: DataFrame
+    landed: DataFrame
+    tails: Tails
+
+    def near(self, news: DataFrame) -> DataFrame:
+        """At least the rows around the ``news``, as far as possible without reading old files."""
+        recent, older = self.tails.near(news, lambda: self.rows)
+        rows = self.landed.unionByName(recent)
+        return rows if older is None else rows.unionByName(keep(older, rows.columns))
+
+
+@contextmanager
+def _growing_log(
+    spark: SparkSession, data_dir: str, name: str, out_dir: str, model: FailureModel
+) -> Iterator[_GrowingLog]:
+    def inputs(log: DataFrame) -> DataFrame:
+        dated = derive(log, run_date="DATE(NULL)" if name == "readings" else "DATE(received_at)")
+        columns = [*CYCLE, *PRESETS, *model.sensors, "run_date"]
+        return keep(without_nan(dated, model.sensors), columns)
+
+    with new_arrivals(spark, data_dir, name, out_dir) as arrivals:
+        rows = inputs(read_table(spark, data_dir, name))
+        tails = Tails(spark, f"{out_dir}/tails_of_{name}", rows.schema.toDDL())
+        yield _GrowingLog(rows, rows.limit(0) if arrivals is None else inputs(arrivals), tails)
+        if arrivals is not None:
+            tails.add(inputs(arrivals))
+
+
+def _dates_behind_changed_history(history: _GrowingLog, feed: _GrowingLog) -> list[date]:
+    """The dates of the feed's rows after a row that the history gains, or loses to the feed."""
+    replaced = history.near(feed.landed).join(feed.landed, list(CYCLE), "left_semi")
+    firsts = staged(aggregate(history.landed.unionByName(replaced), MACHINE, first_seq="min(seq)"))
+    if firsts.isEmpty():
+        return []
+    return distinct_days(lookup(feed.rows, firsts, MACHINE).where("seq > first_seq"), "run_date")
+
+
+def _score_dates(
+    due: set[date],
+    begun: set[date],
+    history: _GrowingLog,
+    feed: _GrowingLog,
+    model: FailureModel,
+    table: UpsertTable,
+) -> None:
     # A reading that lands late belongs in the first scores of all dates from its own on.
-    begun = distinct_days(stored, "run_date")
-    redone = sorted(d for d in {*due, *begun} if d >= due[0])
-    news_since = day(min([due[0], *(d + timedelta(days=1) for d in begun[-1:])]))
-    known = _within_reach(history, feed, feed.where(f"run_date >= {news_since}"))
+    redone = sorted(d for d in due | begun if d >= min(due))
+    news_since = day(min(*due, max(begun or due) + timedelta(days=1)))
+    known = _within_reach(history, feed, feed.rows.where(f"run_date >= {news_since}"))
     known = known.where(f"run_date IS NULL OR run_date <= {day(redone[-1])}")
-    scored = staged(_score_with_arrivals(staged(known), scorer))
+    scored = staged(_score_with_arrivals(staged(known), model))
 
-    overtaken = scored.where(f"run_date < {day(due[0])} AND latest_predecessor >= {news_since}")
+    overtaken = scored.where(f"run_date < {day(min(due))} AND latest_predecessor >= {news_since}")
+    their_dates = F.col("run_date").isin(distinct_days(overtaken, "run_date"))
+    stored = table.every_version().where(their_dates).drop("prob_pos", "pred")
     rescored = aggregate(
-        overtaken.join(stored.drop("prob_pos", "pred"), [*CYCLE, "run_date"]),
+        overtaken.join(stored, [*CYCLE, "run_date"]),
         [*CYCLE, "run_date", "prob_pos", "pred"],
         first_prob_pos="max_by(first_prob_pos, table_version)",
     )
-    upserts = _first_scores(scored, scorer, redone).unionByName(rescored)
+    upserts = _first_scores(scored, model, redone).unionByName(rescored)
     # Gathering rows by date avoids tiny files, and the salt keeps a busy date off a single task.
     salted = derive(upserts, salt=f"pmod(hash(seq), {LEAST_SALTS})")
     table.write(salted.hint("rebalance", "run_date", "salt"))
-    return table.read()
 
 
-def _within_reach(history: DataFrame, feed: DataFrame, news: DataFrame) -> DataFrame:
+def _within_reach(history: _GrowingLog, feed: _GrowingLog, news: DataFrame) -> DataFrame:
     """The rows around the ``news``. Where the history and the feed have a cycle, the feed's."""
-    near = surroundings(history.unionByName(feed), news, MACHINE, MODEL_LOOKBACK)
-    values = ", ".join(all_quoted(name for name in feed.columns if name not in CYCLE))
+    candidates = history.near(news).unionByName(feed.near(news))
+    near = surroundings(candidates, news, MACHINE, MODEL_LOOKBACK)
+    values = ", ".join(all_quoted(name for name in news.columns if name not in CYCLE))
     rows = aggregate(near, CYCLE, row=f"max_by(struct({values}), run_date IS NOT NULL)")
     return rows.selectExpr(*CYCLE, "row.*")
 

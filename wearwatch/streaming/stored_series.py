@@ -1,83 +1,41 @@
-"""A stored table of series, in which a micro-batch finds its neighbours.
-
-A reading may arrive at any time between two that are long since stored, so no bounded state per
-machine would do. But nearly all arrive at or near the end of their series. So the last rows of
-each machine are also kept in a small table of *tails*, and the full table is read only for the
-machines that have a row too late for their tail.
-"""
+"""A stored table of series, in which a micro-batch finds its neighbours."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from wearwatch.columns import CYCLE, MACHINE
 from wearwatch.operators.frames import aggregate, derive, keep
-from wearwatch.operators.joins import lookup, without_keys_of
-from wearwatch.operators.series import LOOKBACK, surroundings, with_label, with_rolling_load
+from wearwatch.operators.joins import without_keys_of
+from wearwatch.operators.series import LOOKBACK, with_label, with_rolling_load
 from wearwatch.operators.slices import Slices
-from wearwatch.sources.scratch import cached, staged
+from wearwatch.sources.scratch import cached
+from wearwatch.sources.tails import Tails
 from wearwatch.sources.upserts import UpsertTable
 
-TAIL_ROWS = 64
-
-# Up to this many late machines are named in the scan, which then skips the pages of all others.
-NAMED_MACHINES = 10_000
-
-# A new row changes the label of the row before it, which has a window of its own.
-_REACH = LOOKBACK + 1
-_TAIL_CHANGES = 8
-
 
 class StoredSeries:
-    """The table in ``folder``, whose ``schema`` begins with the cycle, and its tails."""
+    """The table in ``folder``, whose ``schema`` begins with the cycle, and its ``Tails``."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: str):
-        row = StructType.fromDDL(schema)
-        self._row = f"struct({', '.join(row.names)})"
         self.table = UpsertTable(spark, folder, schema, CYCLE)
-        self.tails = UpsertTable(
-            spark,
-            f"{folder}/tails",
-            f"equipment_id bigint, tail array<{row.simpleString()}>",
-            MACHINE,
-            compact_after=_TAIL_CHANGES,
-        )
+        self._tails = Tails(spark, f"{folder}/tails", schema)
 
     def near(self, batch: DataFrame, batch_no: int) -> DataFrame:
         """The rows stored before this batch that its rows can affect, and those that these need."""
-        if not batch_no:
-            return self.table.read(before=batch_no)
-        firsts = aggregate(batch, MACHINE, first_seq="min(seq)")
-        tails = staged(self.tails.read(before=batch_no).join(firsts, list(MACHINE)))
-        is_enough = f"size(tail) < {TAIL_ROWS} OR get(tail, {_REACH - 1}).seq < first_seq"
-        recent = tails.where(is_enough).selectExpr("inline(tail)")
-        late = tails.where(f"NOT ({is_enough})").select(*MACHINE)
-        named = [row.equipment_id for row in late.take(NAMED_MACHINES + 1)]
-        if not named:
+        history = partial(self.table.every_version, before=batch_no)
+        recent, older = self._tails.near(batch, history, before=batch_no)
+        if older is None:
             return recent
-        history = self.table.every_version(before=batch_no)
-        if len(named) <= NAMED_MACHINES:
-            history = history.where(f"equipment_id IN ({', '.join(map(str, named))})")
-        older = surroundings(history, lookup(batch, late, MACHINE, "left_semi"), MACHINE, _REACH)
-        newest = aggregate(older, CYCLE, row=f"max_by({self._row}, table_version)")
-        return recent.unionByName(staged(newest.select("row.*")))
+        newest = f"max_by(struct({', '.join(recent.columns)}), table_version)"
+        return recent.unionByName(aggregate(older, CYCLE, row=newest).select("row.*"))
 
     def write(self, rows: DataFrame, batch_no: int) -> None:
         """Upsert rows as change ``batch_no``, to the tails first and then to the table."""
         with cached(rows):
-            age = "row_number() OVER (PARTITION BY equipment_id ORDER BY seq DESC)"
-            last = derive(rows, _age=age).where(f"_age <= {TAIL_ROWS}")
-            fresh = aggregate(
-                last, MACHINE, fresh=f"collect_list({self._row})", cycles="collect_list(seq)"
-            )
-            kept = "filter(coalesce(tail, array()), row -> NOT array_contains(cycles, row.seq))"
-            both = derive(
-                fresh.join(self.tails.read(before=batch_no), list(MACHINE), "left"),
-                tail=f"reverse(slice(sort_array(concat(fresh, {kept}), false), 1, {TAIL_ROWS}))",
-            )
-            self.tails.write(both, version=batch_no)
+            self._tails.add(rows, batch_no)
             self.table.write(rows.sortWithinPartitions(*CYCLE), version=batch_no)
 
 
