@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from wearwatch.llm.selection import bounded_sample
 from wearwatch.llm.tasks import in_chunks, map_texts
 from wearwatch.llm.words import Words, bounds_of, run_sums, spans
+from wearwatch.sources.scratch import staged
 
 BUCKETS = 1 << 20
 GRAM_SIZES = range(3, 6)
@@ -67,9 +68,8 @@ def fit_quality_model(
     known = usable.join(docs.select("doc_id"), "doc_id", "left_semi").distinct()
     chosen = known.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "label").limit(sample_rows)
     examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    sample = bounded_sample(
-        examples.selectExpr("'all' AS stratum", "label", "text"), sample_bytes, seed
-    ).toArrow()
+    examples = staged(examples.selectExpr("'all' AS stratum", "label", "text"))
+    sample = bounded_sample(examples, sample_bytes, seed).toArrow()
     if not len(sample):
         return QualityModel(np.zeros(BUCKETS, np.float32), np.inf)
     sample = sample.sort_by([("text", "ascending"), ("label", "ascending")])

@@ -1,10 +1,11 @@
 """Choosing documents: a training sample of bounded size, or all but the unwanted ones."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wearwatch.operators.frames import aggregate, derive
 from wearwatch.operators.joins import lookup
-from wearwatch.sources.scratch import pinned, staged
+from wearwatch.sources.scratch import staged
 
 _SPARE_ROWS = 64
 
@@ -14,7 +15,8 @@ def bounded_sample(examples: DataFrame, stratum_bytes: int, seed: int) -> DataFr
 
     The order comes from a hash of the text, so neither ids nor partitioning affect it. A text is
     cut only if it alone exceeds the budget. Rows are thinned out before they are ranked, so a
-    task never sorts much more than twice the budget, however large a stratum is.
+    task never sorts much more than twice the budget, however large a stratum is. The strata must
+    be few, and named by strings that are not null.
     """
     clipped = f"IF(octet_length(text) > {stratum_bytes}, left(text, {stratum_bytes}), text)"
     drawn = derive(
@@ -23,8 +25,9 @@ def bounded_sample(examples: DataFrame, stratum_bytes: int, seed: int) -> DataFr
         _draw=f"xxhash64({seed}, text) / pow(2, 64) + 0.5",
     )
     rate = f"2D * {stratum_bytes} / sum(_size) + {_SPARE_ROWS} / count(*)"
-    rates = pinned(aggregate(drawn, ["stratum"], _rate=f"greatest({rate}, min(_draw))"))
-    thinned = lookup(drawn, rates, ["stratum"], spread_by="_draw").where("_draw <= _rate")
+    rates = aggregate(drawn, ["stratum"], rate=f"greatest({rate}, min(_draw))").collect()
+    rate_of = F.create_map(*(F.lit(value) for row in rates for value in row))
+    thinned = drawn.where(F.col("_draw") <= rate_of.cast("map<string, double>")[F.col("stratum")])
     order = "PARTITION BY stratum ORDER BY _draw"
     filled = derive(thinned.distinct(), _before=f"sum(_size) OVER ({order}) - _size")
     return filled.where(f"_before < {stratum_bytes}").select(*examples.columns)
