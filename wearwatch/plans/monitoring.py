@@ -56,14 +56,17 @@ def sensor_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_drift(read_table(spark, data_dir, "readings"), derive(recent, day="DATE(ts)"))
 
 
-def reported_outcome_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def reported_outcome_metrics(
+    spark: SparkSession, data_dir: str, model: str | None = None
+) -> DataFrame:
     """The saved model's quality per day of arrival, judged by the failure reports.
 
-    Readings without a label or without a score are ``n_unjudged``.
+    Readings without a label or without a score are ``n_unjudged``. ``model`` is a folder or a
+    registry alias, as in ``load_model``.
     """
-    model = load_model(spark, data_dir)
+    scorer = load_model(spark, model or data_dir)
     counts = aggregate(
-        model.predict(_reported_series(spark, data_dir, model)),
+        scorer.predict(_reported_series(spark, data_dir, scorer)),
         ["day"],
         n_readings="count(*)",
         n_unjudged="count_if(verge_of_failing IS NULL OR pred IS NULL)",

@@ -85,8 +85,8 @@ def first_sheet_rows(content: bytes, with_dates: bool) -> Iterator[tuple[int, di
 def title_key(title: str) -> str:
     """What titles share that differ only in case, accents, white space or underscores."""
     letters = unicodedata.normalize("NFKD", title.upper()).casefold()
-    plain = "".join(letter for letter in letters if not "̀" <= letter <= "ͯ")
-    return "_".join(plain.replace("_", " ").split())
+    without_accents = re.sub(r"[\u0300-\u036f]", "", letters)
+    return "_".join(without_accents.replace("_", " ").split())
 
 
 class _Header:

@@ -58,7 +58,7 @@ def stream_model_update(
 
     A reading is learnt from as soon as reports give it a label. If a later report or neighbour
     changes its example, the old one is taken back and the new one learnt. So ``examples`` ends the
-    same however the feeds are split, and the coefficients within about one standard error.
+    same however the feeds are split, and the coefficients within a quarter of a standard error.
 
     Thresholds, medians and scaler stay as saved. A ``saved_fits`` table, if there is one, gives the
     model's class weights and how much evidence it rests on. ``memory`` is the share of earlier
