@@ -69,13 +69,19 @@ def fit_quality_model(
     chosen = known.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "label").limit(sample_rows)
     examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     examples = staged(examples.selectExpr("'all' AS stratum", "label", "text"))
-    sample = bounded_sample(examples, sample_bytes, seed).toArrow()
-    if not len(sample):
+
+    def fit(sample: pa.Table) -> pa.Table:
+        sample = sample.sort_by([("text", "ascending"), ("label", "ascending")])
+        chunks = in_chunks(sample.to_batches(), 1 << 20)
+        bags = [bag for chunk in chunks for bag in _Features(chunk["text"]).bags()]
+        model = _descend(bags, sample["label"].to_numpy(), dimensions, steps, learning_rate, seed)
+        return pa.table({"margins": [model.margins], "bias": [model.bias]})
+
+    sample = bounded_sample(examples, sample_bytes, seed).groupBy("stratum")
+    fitted = sample.applyInArrow(fit, "margins array<float>, bias double").toArrow()
+    if not len(fitted):
         return QualityModel(np.zeros(BUCKETS, np.float32), np.inf)
-    sample = sample.sort_by([("text", "ascending"), ("label", "ascending")])
-    chunks = in_chunks(sample.to_batches(), 1 << 20)
-    bags = [bag for chunk in chunks for bag in _Features(chunk["text"]).bags()]
-    return _descend(bags, sample["label"].to_numpy(), dimensions, steps, learning_rate, seed)
+    return QualityModel(fitted["margins"][0].values.to_numpy(), fitted["bias"][0].as_py())
 
 
 def _descend(

@@ -45,6 +45,7 @@ def in_chunks(
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches by the size of their ``text`` column. Texts stay whole."""
     for batch in batches:
+        _return_freed_memory()
         for rows in even_slices(_sizes(batch["text"]), chunk_bytes):
             yield batch[rows]
 
@@ -54,11 +55,18 @@ def map_texts(text: Column | str, model: Callable[[pa.Array], pa.Array], returns
     shared = share(model)
 
     def apply_model(texts: pa.Array) -> pa.Array:
+        _return_freed_memory()
         chunks = [texts[rows] for rows in even_slices(_sizes(texts), CHUNK_BYTES)]
         return pa.concat_arrays([shared.value(chunk) for chunk in chunks or [texts]])
 
     return F.arrow_udf(apply_model, returns)(text)
 
 
+def _return_freed_memory() -> None:
+    """Workers outlive their tasks, and each allocator would otherwise hold on to its own peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _sizes(texts: pa.Array) -> np.ndarray:
     return pc.binary_length(texts).fill_null(0).to_numpy()

@@ -3,17 +3,17 @@
 import os
 from array import array
 from functools import cached_property
-from itertools import batched, islice
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from wearwatch.llm.words import Words, flat_bytes
+from wearwatch.llm.words import Words, binaries, flat_bytes
 
-_REMEMBERED_WORDS = 1_000_000
-_REMEMBERED_WORD_BYTES = 32
+_REMEMBERED_BYTES = 40 << 20
 _TEXTS_PER_CALL = 500
 
 
@@ -34,18 +34,16 @@ class DocumentEncoder:
         self.definition = Path(path).read_text(encoding="utf-8")
         self.end_id = end_id
         self.by_word = by_word
-        self._known: dict[bytes, bytes] = {}
+        self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each has. Null is an empty text."""
         if self.by_word:
             words = Words.of(texts)
-            encoded = pa.array(self._recall(words.spellings()), pa.large_binary())
-            data, word_bounds = flat_bytes(encoded.take(words.codes))
+            data, word_bounds = flat_bytes(self._recall(words.distinct).take(words.codes))
             bounds = word_bounds[words.bounds] // 4
         else:
-            encoded = self._tokenize(texts.cast(pa.large_binary()).fill_null(b"").to_pylist())
-            data, byte_bounds = flat_bytes(pa.array(encoded, pa.large_binary()))
+            data, byte_bounds = flat_bytes(self._tokenize(texts))
             bounds = byte_bounds // 4
         ids = np.insert(np.frombuffer(data, np.uint32), bounds[1:], self.end_id)
         return ids, np.diff(bounds) + 1
@@ -59,24 +57,29 @@ class DocumentEncoder:
         tokenizer.no_padding()
         return tokenizer
 
-    def _tokenize(self, texts: list[bytes]) -> list[bytes]:
-        packed = []
-        for some in batched(texts, _TEXTS_PER_CALL):
+    def _tokenize(self, texts: pa.Array) -> pa.Array:
+        """Each text's ids as a binary of unsigned 32-bit integers."""
+        ids, bounds = array("I"), array("q", [0])
+        raw = texts.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False)
+        for some in batched(raw, _TEXTS_PER_CALL):
             decoded = [text.decode(errors="replace") for text in some]
-            encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-            packed += [array("I", encoding.ids).tobytes() for encoding in encodings]
-        return packed
+            for encoding in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False):
+                ids.fromlist(encoding.ids)
+                bounds.append(len(ids))
+        return binaries(np.asarray(ids), 4 * np.asarray(bounds))
 
-    def _recall(self, words: list[bytes]) -> list[bytes]:
-        if len(self._known) > _REMEMBERED_WORDS:
-            # Frequent words turn up early, so the latest are the ones to forget.
-            surplus = len(self._known) - _REMEMBERED_WORDS * 3 // 4
-            for word in list(islice(reversed(self._known), surplus)):
-                del self._known[word]
-        found = list(map(self._known.get, words))
-        new = [i for i, ids in enumerate(found) if ids is None]
-        for i, ids in zip(new, self._tokenize([words[i] for i in new]), strict=True):
-            found[i] = ids
-            if len(words[i]) <= _REMEMBERED_WORD_BYTES:
-                self._known[words[i]] = ids
-        return found
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """Like ``_tokenize``, for distinct words. A full memory starts over with just these."""
+        found = pc.index_in(self._known_words, words)
+        places = np.full(len(words), -1)
+        places[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
+        new_words = words.filter(places < 0)
+        places[places < 0] = len(self._known_words) + np.arange(len(new_words))
+        self._known_words, self._known_ids = (
+            pa.concat_arrays([self._known_words, new_words]),
+            pa.concat_arrays([self._known_ids, self._tokenize(new_words)]),
+        )
+        ids = self._known_ids.take(places)
+        if self._known_words.nbytes + self._known_ids.nbytes > _REMEMBERED_BYTES:
+            self._known_words, self._known_ids = words, ids
+        return ids
