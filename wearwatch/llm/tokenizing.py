@@ -11,10 +11,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from wearwatch.llm.words import Words, binaries, flat_bytes
+from wearwatch.llm.words import Words, binaries, bounds_of, flat_bytes
 
 _REMEMBERED_BYTES = 40 << 20
-_TEXTS_PER_CALL = 500
+_TEXTS_PER_CALL = 64
+
+# A call costs the tokenizer about as much as a word. So words go to it in one string, with this
+# rare word between them to show where the ids of each end.
+_SEPARATOR = "~"
 
 
 def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> Path:
@@ -59,14 +63,29 @@ class DocumentEncoder:
 
     def _tokenize(self, texts: pa.Array) -> pa.Array:
         """Each text's ids as a binary of unsigned 32-bit integers."""
-        ids, bounds = array("I"), array("q", [0])
+        ids, lengths = array("I"), array("q")
         raw = texts.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False)
         for some in batched(raw, _TEXTS_PER_CALL):
             decoded = [text.decode(errors="replace") for text in some]
-            for encoding in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False):
-                ids.fromlist(encoding.ids)
-                bounds.append(len(ids))
-        return binaries(np.asarray(ids), 4 * np.asarray(bounds))
+            for own in self._together(decoded) if self.by_word else self._one_by_one(decoded):
+                ids.fromlist(own)
+                lengths.append(len(own))
+        return binaries(np.asarray(ids), 4 * bounds_of(lengths))
+
+    def _one_by_one(self, texts: list[str]) -> list[list[int]]:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [encoding.ids for encoding in encodings]
+
+    def _together(self, words: list[str]) -> list[list[int]]:
+        ids, separator = self._one_by_one([f" {_SEPARATOR} ".join([*words, ""]), _SEPARATOR])
+        if len(separator) != 1 or ids.count(separator[0]) != len(words):
+            return self._one_by_one(words)
+        pieces, start = [], 0
+        for _ in words:
+            end = ids.index(separator[0], start)
+            pieces.append(ids[start:end])
+            start = end + 1
+        return pieces
 
     def _recall(self, words: pa.Array) -> pa.Array:
         """Like ``_tokenize``, for distinct words. A full memory starts over with just these."""
