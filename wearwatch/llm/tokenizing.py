@@ -5,6 +5,7 @@ from array import array
 from functools import cached_property
 from itertools import batched
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,9 @@ _TEXTS_PER_CALL = 64
 # rare word between them to show where the ids of each end.
 _SEPARATOR = "~"
 
+_IS_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
+_IS_MARK = np.isin(np.arange(256), list(b'!"#$%&()*,.:;?'))
+
 
 def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> Path:
     """A vocabulary file in ``tokenizer_dir``, by default the folder that TOKENIZER_DIR names."""
@@ -30,8 +34,8 @@ class DocumentEncoder:
     """Turns documents into ids, without special tokens but with ``end_id`` after each.
 
     The file is read here, so the executors need not have it. Pass ``by_word`` if the tokenizer
-    drops ASCII white space and never looks across it. Each worker then encodes a word once and
-    remembers it, which gives the same ids several times faster.
+    drops ASCII white space and looks neither across it nor from a letter to a punctuation mark.
+    Each worker then encodes a word once and remembers it, which gives the same ids much faster.
     """
 
     def __init__(self, path: Path | str, end_id: int, by_word: bool = False):
@@ -44,11 +48,12 @@ class DocumentEncoder:
         """The ids of all texts end to end, and how many each has. Null is an empty text."""
         if self.by_word:
             words = Words.of(texts)
-            data, word_bounds = flat_bytes(self._recall(words.distinct).take(words.codes))
-            bounds = word_bounds[words.bounds] // 4
+            parts = Words.of(_marks_set_apart(words.distinct))
+            encoded = _joined(_joined(self._recall(parts.distinct), parts), words)
         else:
-            data, byte_bounds = flat_bytes(self._tokenize(texts))
-            bounds = byte_bounds // 4
+            encoded = self._tokenize(texts)
+        data, byte_bounds = flat_bytes(encoded)
+        bounds = byte_bounds // 4
         ids = np.insert(np.frombuffer(data, np.uint32), bounds[1:], self.end_id)
         return ids, np.diff(bounds) + 1
 
@@ -102,3 +107,17 @@ class DocumentEncoder:
         if self._known_words.nbytes + self._known_ids.nbytes > _REMEMBERED_BYTES:
             self._known_words, self._known_ids = words, ids
         return ids
+
+
+def _marks_set_apart(words: pa.Array) -> pa.Array:
+    """Put a space between a letter and a punctuation mark, so that "end," is no new word."""
+    data, bounds = flat_bytes(words)
+    data = np.frombuffer(data, np.uint8)
+    marks = np.flatnonzero(_IS_LETTER.take(data[:-1]) & _IS_MARK.take(data[1:])) + 1
+    return binaries(np.insert(data, marks, ord(" ")), bounds + np.searchsorted(marks, bounds))
+
+
+def _joined(ids: pa.Array, words: Words) -> pa.Array:
+    """Each text's ids, given those of each distinct word."""
+    data, bounds = flat_bytes(ids.take(words.codes))
+    return binaries(data, bounds[words.bounds])
