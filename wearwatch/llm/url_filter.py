@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from wearwatch.operators.frames import aggregate, derive
 from wearwatch.operators.joins import lookup
+from wearwatch.session import shuffle_partitions
 from wearwatch.sources.scratch import staged
 
 _UNWANTED = "unwanted"
@@ -135,12 +136,16 @@ def _confident_combinations(
     """The sorted ``tokens`` that imply the label, and would not do so with one token less."""
     if not (n_baskets := baskets.count()):
         return baskets.selectExpr("items AS tokens")
-    miner = FPGrowth(minSupport=(least_count - 0.5) / n_baskets, minConfidence=min_confidence)
+    miner = FPGrowth(
+        minSupport=(least_count - 0.5) / n_baskets,
+        minConfidence=min_confidence,
+        numPartitions=shuffle_partitions(baskets.sparkSession),
+    )
     implying = miner.fit(baskets).associationRules.where(f"consequent[0] = '{_UNWANTED}'")
     confident = staged(implying.selectExpr("array_sort(antecedent) AS tokens"))
     shortened = derive(confident, fewer="explode(transform(tokens, t -> array_remove(tokens, t)))")
-    redundant = shortened.join(confident.toDF("fewer"), "fewer", "left_semi")
-    return confident.subtract(redundant.select("tokens"))
+    redundant = shortened.join(confident.toDF("fewer").hint("merge"), "fewer", "left_semi")
+    return confident.join(redundant.hint("merge"), "tokens", "left_anti")
 
 
 def _with_fitting(urls: DataFrame, rules: DataFrame) -> DataFrame:
@@ -155,7 +160,7 @@ def _with_fitting(urls: DataFrame, rules: DataFrame) -> DataFrame:
     rule = f"struct({', '.join(rules.columns)})"
     candidates = aggregate(found, ["url_key"], candidates=f"collect_set({rule})")
     return derive(
-        _with_tokens(keyed.join(candidates, "url_key", "left")),
+        _with_tokens(keyed.join(candidates.hint("merge"), "url_key", "left")),
         fitting="filter(candidates, rule -> size(array_except(rule.tokens, url_tokens)) = 0)",
     )
 
