@@ -9,7 +9,7 @@ from tests.llm.corpora import ODD_TEXTS, SYLLABLES, documents, prose, sample_row
 from tests.support import tuples
 from wearwatch.llm import jobs
 from wearwatch.llm.language_id import fit_language_identifier
-from wearwatch.llm.suffix_automaton import SuffixAutomaton
+from wearwatch.llm.suffix_automaton import Stretches, SuffixAutomaton
 
 FEW_BYTES = st.lists(st.sampled_from([0, 1, 97, 98, 255]), max_size=60).map(bytes)
 
@@ -22,18 +22,27 @@ def count_phrases(text: bytes, known: bytes) -> int:
     return n_phrases
 
 
+def parsed(texts: list[bytes], known: bytes, stretch_bytes: int) -> list[int]:
+    data, bounds = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
+    stretches = Stretches.of(data, bounds, stretch_bytes)
+    return SuffixAutomaton.of(known).count_phrases(stretches).tolist()
+
+
 def identified(spark, model, texts: list[str | None]) -> list[tuple[str, float]]:
     found = documents(spark, enumerate(texts)).select("doc_id", model.identify().alias("found"))
     return [row[1:] for row in tuples(found.select("doc_id", "found.*"))]
 
 
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
-@given(FEW_BYTES | st.binary(max_size=300), st.lists(FEW_BYTES, max_size=5))
-def test_phrase_counts_equal_brute_force(known, texts):
-    texts = sorted([*texts, known, known[::-1]], key=len, reverse=True)
-    columns = [np.array([t[i] for t in texts if t[i:]], np.uint8) for i in range(len(texts[0]))]
-    counts = SuffixAutomaton.of(known).count_phrases(columns, len(texts))
-    assert counts.tolist() == [count_phrases(text, known) for text in texts]
+@given(FEW_BYTES | st.binary(max_size=300), st.lists(FEW_BYTES, max_size=5), st.integers(1, 70))
+def test_phrase_counts_equal_brute_force_for_any_stretch(known, texts, stretch_bytes):
+    texts = [*texts, known, b"", known[::-1], known * 3]
+    assert parsed(texts, known, stretch_bytes) == [count_phrases(text, known) for text in texts]
+
+
+def test_parses_that_never_meet_and_texts_without_bytes():
+    assert parsed([b"a" * 100_000], b"aaa", 1024) == [33_334]
+    assert parsed([b"", b""], b"aaa", 1024) == [0, 0]
 
 
 def test_held_out_accuracy(spark, corpus):

@@ -15,16 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearwatch.llm.selection import bounded_sample
-from wearwatch.llm.suffix_automaton import SuffixAutomaton
+from wearwatch.llm.suffix_automaton import Stretches, SuffixAutomaton
 from wearwatch.llm.tasks import map_texts
-from wearwatch.llm.words import flat_bytes, keeping_only, spans
+from wearwatch.llm.words import flat_bytes, keeping_only
 
 UNDETERMINED = "und"
 
-# Every text is parsed in stretches of this many bytes, side by side, so that a long text takes no
-# more steps than a short one. A phrase also ends where a stretch does, in every language alike.
-STRETCH_BYTES = 1024
-
+_LEAST_KNOWN_BYTES = 1024
 _LETTERS = keeping_only(ascii_lowercase)
 
 
@@ -59,17 +56,8 @@ class LanguageIdentifier:
 
     def _count_phrases(self, texts: pa.Array) -> np.ndarray:
         """The number of phrases by language and text."""
-        data, bounds = _letters_and_spaces(texts)
-        per_text = -(-np.diff(bounds) // STRETCH_BYTES)
-        text = np.repeat(np.arange(len(texts)), per_text)
-        starts = bounds[text] + spans(np.zeros_like(per_text), per_text) * STRETCH_BYTES
-        lengths = np.minimum(bounds[text + 1] - starts, STRETCH_BYTES)
-        order = np.argsort(-lengths, kind="stable")
-        n_running = np.searchsorted(-lengths[order], -np.arange(lengths.max()))
-        starts, text = starts[order], text[order]
-        columns = [data[step:].take(starts[:n]) for step, n in enumerate(n_running)]
-        phrases = [automaton.count_phrases(columns, len(order)) for automaton in self.automata]
-        return np.stack([np.bincount(text, counts, len(texts)) for counts in phrases])
+        stretches = Stretches.of(*_letters_and_spaces(texts))
+        return np.stack([automaton.count_phrases(stretches) for automaton in self.automata])
 
 
 def fit_language_identifier(
@@ -87,7 +75,7 @@ def fit_language_identifier(
     """
     usable = examples.selectExpr("STRING(lang) AS stratum", "text").where("stratum IS NOT NULL")
     n_languages = usable.select("stratum").distinct().count()
-    if n_languages * STRETCH_BYTES > total_bytes:
+    if n_languages * _LEAST_KNOWN_BYTES > total_bytes:
         raise ValueError(f"total_bytes={total_bytes} is too little for {n_languages} languages")
     budget = min(language_bytes, -(-total_bytes // max(n_languages, 1)))
 

@@ -1,15 +1,49 @@
 """A suffix automaton that cuts many texts at once into longest matches with a known text."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
 import numpy as np
 
+from wearwatch.llm.words import spans
+
+STRETCH_BYTES = 1024
+
 _ALPHABET = 256
 
 # The root's row is the first 256 slots. The dead state has no edges, so it always begins a phrase.
-_DEAD = 1
+_ROOT, _DEAD = 0, 1
+
+
+@dataclass(frozen=True)
+class Stretches:
+    """Texts cut into stretches, so that a long text takes no more array steps than a short one.
+
+    Stretch ``s`` is ``data[starts[s]:ends[s]]`` of text ``owners[s]``. Its byte ``i`` is also
+    ``columns[i][lanes[s]]``; the longest stretches have the first lanes.
+    """
+
+    data: np.ndarray
+    n_texts: int
+    owners: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    lanes: np.ndarray
+    columns: list[np.ndarray]
+
+    @classmethod
+    def of(cls, data: np.ndarray, bounds: np.ndarray, size: int = STRETCH_BYTES) -> "Stretches":
+        """Cut the texts between the ``bounds`` of ``data``. ``size`` never changes a parse."""
+        per_text = -(-np.diff(bounds) // size)
+        owners = np.repeat(np.arange(len(per_text)), per_text)
+        starts = bounds[owners] + spans(np.zeros_like(per_text), per_text) * size
+        ends = np.minimum(starts + size, bounds[owners + 1])
+        lengths = ends - starts
+        order = np.argsort(-lengths, kind="stable")
+        n_running = np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)))
+        firsts = starts[order]
+        columns = [data[step:].take(firsts[:n]) for step, n in enumerate(n_running)]
+        return cls(data, len(per_text), owners, starts, ends, np.argsort(order), columns)
 
 
 @dataclass(frozen=True)
@@ -35,19 +69,47 @@ class SuffixAutomaton:
         targets[slots] = [offsets[target] for row in edges for target in row.values()]
         return cls(labels, targets)
 
-    def count_phrases(self, columns: Sequence[np.ndarray], n_texts: int) -> np.ndarray:
+    def count_phrases(self, texts: Stretches) -> np.ndarray:
         """How many longest matches each text falls into. An unknown byte is a phrase by itself.
 
-        The texts come longest first, and ``columns[i]`` has byte ``i`` of all that have one.
+        All stretches are parsed side by side as if each began a phrase, and then corrected for the
+        phrase that runs into them. The counts are those of parsing each text from end to end.
         """
-        phrases = np.zeros(n_texts, np.int32)
-        states = np.full(n_texts, _DEAD, np.int32)
-        for column in columns:
-            states = states[: len(column)]
+        phrases, last_states = self._parse_apart(texts)
+        self._carry_over(texts, phrases, last_states.tolist())
+        return np.bincount(texts.owners, phrases, texts.n_texts).astype(np.int64)
+
+    def _parse_apart(self, texts: Stretches) -> tuple[np.ndarray, np.ndarray]:
+        """The phrases of each stretch taken by itself, and the state that it ends in."""
+        phrases = np.zeros(len(texts.owners), np.int32)
+        last_states = np.full(len(texts.owners), _DEAD, np.int32)
+        for column in texts.columns:
+            states = last_states[: len(column)]
             is_stuck = self.labels.take(states + column) != column
             phrases[: len(column)] += is_stuck
-            states = self.targets.take(states * ~is_stuck + column)
-        return phrases
+            states[:] = self.targets.take(states * ~is_stuck + column)
+        return phrases[texts.lanes], last_states[texts.lanes]
+
+    def _carry_over(self, texts: Stretches, phrases: np.ndarray, last_states: list[int]) -> None:
+        """Redo each stretch from its true first state, until that parse meets the assumed one.
+
+        From there on the two are the same. In prose they meet within a few phrases.
+        """
+        labels, targets, data = map(memoryview, (self.labels, self.targets, texts.data))
+        starts, ends = texts.starts.tolist(), texts.ends.tolist()
+        for stretch in (np.flatnonzero(np.diff(texts.owners) == 0) + 1).tolist():
+            true, assumed, surplus = last_states[stretch - 1], _DEAD, 0
+            for byte in data[starts[stretch] : ends[stretch]]:
+                if labels[true + byte] != byte:
+                    true, surplus = _ROOT, surplus - 1
+                if labels[assumed + byte] != byte:
+                    assumed, surplus = _ROOT, surplus + 1
+                true, assumed = targets[true + byte], targets[assumed + byte]
+                if true == assumed:
+                    break
+            else:
+                last_states[stretch] = true
+            phrases[stretch] -= surplus
 
 
 def _substring_edges(known: bytes) -> list[dict[int, int]]:
@@ -79,8 +141,8 @@ def _substring_edges(known: bytes) -> list[dict[int, int]]:
 
 def _row_offsets(edges: list[dict[int, int]]) -> list[int]:
     """Give each state an offset of its own at which its edges fall on free slots, fullest first."""
-    offsets = [0] + [_DEAD] * (len(edges) - 1)
-    used_offsets = {0, _DEAD}
+    offsets = [_ROOT] + [_DEAD] * (len(edges) - 1)
+    used_offsets = {_ROOT, _DEAD}
     taken = bytearray(b"\1" * _ALPHABET)
     states = sorted((s for s in range(1, len(edges)) if edges[s]), key=lambda s: -len(edges[s]))
     for _, equally_full in groupby(states, key=lambda state: len(edges[state])):
