@@ -69,6 +69,16 @@ def test_a_frequent_url_of_many_tokens_does_not_explode(spark):
     rows = [(long_url, True)] * 40 + [("http://good.example/", False), (None, True)] * 40
     mined = mine_rules(small_table(spark, rows, EXAMPLES))
     assert tuples(mined.selectExpr("size(tokens)", "confidence").distinct()) == [(1, 1.0)]
+    assert mined.count() == 62
+
+
+def test_a_long_url_of_mixed_labels_gives_the_rules_of_its_last_token(spark):
+    long_url = "http://mixed.example/" + "/".join(f"part{i}" for i in range(2_000))
+    rows = [(f"{long_url}?win", True), (long_url, False), ("http://good.example/?win", False)] * 20
+    mined = mine_rules(small_table(spark, rows, EXAMPLES))
+    companions = {"site:mixed.example", "host:mixed", *(f"path:part{i}" for i in range(2_000))}
+    expected = sorted(sorted([token, "query:win"]) for token in companions)
+    assert sorted(rule.tokens for rule in mined.collect()) == expected
 
 
 def test_the_longest_listed_rule_decides(spark, tmp_path):

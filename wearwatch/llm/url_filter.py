@@ -11,16 +11,14 @@ from math import ceil
 from string import ascii_lowercase, ascii_uppercase
 from typing import Literal
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wearwatch.llm.association_rules import RuleMiner
 from wearwatch.operators.frames import aggregate, derive
 from wearwatch.operators.joins import lookup
-from wearwatch.session import shuffle_partitions
 from wearwatch.sources.scratch import staged
 
-_UNWANTED = "unwanted"
 _TOKEN_CHARS = 64
 _HOST = "coalesce(regexp_extract(url, '://([^/?#]*)'), '')"
 _URL_PARTS = {
@@ -49,17 +47,16 @@ def mine_rules(
     min_support: float = 0.0005,
     min_count: int = 10,
     min_confidence: float = 0.8,
-    basket_tokens: int = 12,
+    narrow_tokens: int = 12,
 ) -> DataFrame:
     """Find the token combinations that mark unwanted URLs.
 
     ``examples`` has ``url`` and a boolean ``unwanted``. Every row counts, repeated ones too,
     unless its label is null. The unwanted examples that a rule fits must be ``min_support`` of all
-    examples, ``min_count`` at least, and ``min_confidence`` of all that it fits. A rule that only
-    adds a token to another is left out. No examples give no rules.
+    examples, ``min_count`` at least, and ``min_confidence`` of all that it fits. A rule that
+    contains another is left out. No examples give no rules.
 
-    A frequent URL of n tokens has 2^n frequent subsets, so each URL proposes combinations of its
-    ``basket_tokens`` most telling tokens. Support and confidence are then counted on whole URLs.
+    All tokens of all URLs count. ``narrow_tokens`` only divides the work, as ``RuleMiner`` says.
 
     Returns ``tokens``, the ``rarest`` of them, ``support`` and ``confidence``.
     """
@@ -68,30 +65,12 @@ def mine_rules(
     n_examples = labelled.count()
     least_count = max(ceil(min_support * n_examples), min_count, 1)
 
-    uses = _with_tokens(labelled).selectExpr("id", "unwanted", "explode(url_tokens) AS token")
-    tallies = {"n": "count(*)", "n_unwanted": "count_if(unwanted)"}
-    frequent = staged(aggregate(uses, ["token"], **tallies).where(f"n_unwanted >= {least_count}"))
-    by_risk = "sort_array(collect_list(struct(n_unwanted / n AS risk, token)), false).token"
-    baskets = aggregate(
-        lookup(uses, frequent, ["token"], "inner", spread_by="id"),
-        ["id", "unwanted"],
-        items=f"slice({by_risk}, 1, {basket_tokens})",
-    ).selectExpr(f"IF(unwanted, array_append(items, '{_UNWANTED}'), items) AS items")
-
-    members = derive(
-        _confident_combinations(staged(baskets), least_count, min_confidence),
-        token="explode(tokens)",
+    uses = _with_tokens(labelled).selectExpr(
+        "id", "unwanted AS marked", "explode(url_tokens) AS token"
     )
-    members = lookup(members, frequent, ["token"], "inner", spread_by="tokens")
-    candidates = staged(aggregate(members, ["tokens"], rarest="min(struct(n, token)).token"))
-    fits = _with_fitting(labelled, candidates).selectExpr("unwanted", "inline(fitting)")
-    rules = aggregate(fits, ["tokens", "rarest"], **tallies).selectExpr(
-        "tokens",
-        "rarest",
-        f"n_unwanted / {max(n_examples, 1)} AS support",
-        "n_unwanted / n AS confidence",
-    )
-    return staged(rules.where(F.col("confidence") >= min_confidence))
+    rules = RuleMiner(least_count, min_confidence, narrow_tokens).mine(uses)
+    measures = (f"n_marked / {max(n_examples, 1)} AS support", "n_marked / n AS confidence")
+    return staged(rules.selectExpr("tokens", "rarest", *measures))
 
 
 def judge_urls(pages: DataFrame, mined: DataFrame, listed: Sequence[ListedRule] = ()) -> DataFrame:
@@ -130,24 +109,6 @@ def _with_tokens(urls: DataFrame) -> DataFrame:
     return derive(derive(urls, **_URL_PARTS), url_tokens=f"array_distinct({short})")
 
 
-def _confident_combinations(
-    baskets: DataFrame, least_count: int, min_confidence: float
-) -> DataFrame:
-    """The sorted ``tokens`` that imply the label, and would not do so with one token less."""
-    if not (n_baskets := baskets.count()):
-        return baskets.selectExpr("items AS tokens")
-    miner = FPGrowth(
-        minSupport=(least_count - 0.5) / n_baskets,
-        minConfidence=min_confidence,
-        numPartitions=shuffle_partitions(baskets.sparkSession),
-    )
-    implying = miner.fit(baskets).associationRules.where(f"consequent[0] = '{_UNWANTED}'")
-    confident = staged(implying.selectExpr("array_sort(antecedent) AS tokens"))
-    shortened = derive(confident, fewer="explode(transform(tokens, t -> array_remove(tokens, t)))")
-    redundant = shortened.join(confident.toDF("fewer").hint("merge"), "fewer", "left_semi")
-    return confident.join(redundant.hint("merge"), "tokens", "left_anti")
-
-
 def _with_fitting(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """Add the rules that are ``fitting`` to rows of ``id`` and ``url``.
 
