@@ -112,6 +112,15 @@ def test_odd_rows_have_exact_counts_beyond_the_lexicon(spark, n_held_out):
     assert_exact_counts(ordered, [text for _, text in rows], held_out)
 
 
+def test_frequent_words_that_the_lexicon_lacks_have_exact_counts(spark):
+    too_long, held_out = "x" * 300, [i % 2 == 1 for i in range(60)]
+    texts = [f"{too_long} {'once never ' * 3 if out else 'usual'}" for out in held_out]
+    texts[0] += " once"
+    rule = F.col("doc_id") % 2 == 1
+    scored = score_documents(documents(spark, enumerate(texts)), rule, lexicon_bytes=30)
+    assert_exact_counts(frame(scored, "doc_id"), texts, held_out)
+
+
 def test_the_model_beats_counts_on_held_out_documents(spark, corpus):
     docs, scored = sample_rows(corpus), frame(jobs.language_model_scores(spark, corpus), "doc_id")
     held_out = [crc32(str(doc["doc_id"]).encode()) % 10 == 0 for doc in docs]

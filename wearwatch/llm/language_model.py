@@ -24,6 +24,7 @@ from wearwatch.llm.gru import Architecture, Network, Trainer
 from wearwatch.llm.tasks import in_chunks, share
 from wearwatch.llm.words import LOWER_CASE, Words, binaries, flat_bytes, run_sums
 from wearwatch.operators.frames import aggregate, derive
+from wearwatch.operators.joins import spread_join
 from wearwatch.sources.scratch import staged
 
 SMOOTHING = 0.1
@@ -215,12 +216,15 @@ def _encode(shared: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa
 def _rare_word_gains(encoded: DataFrame, counts: DataFrame) -> DataFrame:
     """What each row's rare words add for having been seen.
 
-    The frequent words, which would be this join's hot keys, are served by the lexicon. One that
-    is frequent only in held-out rows, or too long for the lexicon, is left to adaptive skew joins.
+    The frequent words, which would be this join's hot keys, are served by the lexicon. It cannot
+    vouch for words of held-out rows, nor for those too long for it, so their uses are salted.
     """
-    uses = encoded.selectExpr("row", "explode(rare) AS token").join(counts, "token")
+    uses = encoded.selectExpr("row", "held_out", "explode(rare) AS token")
+    may_be_hot = f"held_out OR octet_length(token) > {_LONGEST_COMMON_WORD}"
+    salted = spread_join(uses.where(may_be_hot), counts, "token", spread_by="row")
+    seen = uses.where(f"NOT ({may_be_hot})").join(counts, "token").unionByName(salted)
     gain = f"sum(log10(1 + n / {double(SMOOTHING)}))"
-    return aggregate(uses, ["row"], n_rare_known="count(*)", rare_gain=gain)
+    return aggregate(seen, ["row"], n_rare_known="count(n)", rare_gain=gain)
 
 
 def _sequences(symbols: pa.Array) -> tuple[np.ndarray, np.ndarray]:
