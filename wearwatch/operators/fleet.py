@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from wearwatch.columns import CYCLE, MACHINE
 from wearwatch.operators.frames import aggregate, derive
 from wearwatch.operators.joins import lookup, without_keys_of
-from wearwatch.sources.scratch import pinned
+from wearwatch.sources.scratch import staged
 
 UNKNOWN = "'unknown'"
 
@@ -32,7 +32,7 @@ def with_verdicts(readings: DataFrame, reports: DataFrame) -> DataFrame:
 
 def superseded_by(history: DataFrame, recent: DataFrame) -> DataFrame:
     """Both logs as one. Where both have a cycle, only the rows of ``recent`` are kept."""
-    marked = lookup(history, pinned(aggregate(recent, MACHINE, _first="min(seq)")), MACHINE)
+    marked = lookup(history, staged(aggregate(recent, MACHINE, _first="min(seq)")), MACHINE)
     # Only history at or after a machine's first recent cycle can clash, so only that is probed.
     clear = marked.where("_first IS NULL OR seq < _first")
     doubtful = without_keys_of(marked.where("seq >= _first"), recent, CYCLE)

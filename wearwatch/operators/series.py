@@ -228,7 +228,7 @@ def surroundings(
 
 def _changed_ranges(changed: DataFrame, series: Sequence[str]) -> tuple[DataFrame, int]:
     """Each series' ``_firsts`` and ``_lasts``, behind a null, and a bound on their number."""
-    spans = pinned(aggregate(changed, series, _first="DOUBLE(min(seq))", _last="DOUBLE(max(seq))"))
+    spans = staged(aggregate(changed, series, _first="DOUBLE(min(seq))", _last="DOUBLE(max(seq))"))
     n_cells = min(max(MOST_RANGES // max(spans.count(), 1), 1), RANGES_PER_SERIES)
     width = f"greatest((_last - _first) / {n_cells}, {2 * LOOKBACK})"
     cell = f"least(floor((seq - _first) / {width}), {n_cells - 1})"

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wearwatch.operators.frames import aggregate, derive
 from wearwatch.operators.joins import lookup
 from wearwatch.sources.folders import output_folder
-from wearwatch.sources.scratch import cached, pinned, staged
+from wearwatch.sources.scratch import cached, staged
 from wearwatch.sources.tables import write_table
 from wearwatch.sources.workbooks import (
     FLEET_COLUMNS,
@@ -71,8 +71,8 @@ def workbook_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     files = staged(audit(unpack(uploads), ["file_path", "digest"]))
     newest = newest_per_path(files).withColumnRenamed("workbook_id", "newest_id")
     firsts = aggregate(files.where("digest IS NOT NULL"), ["digest"], first_id="min(workbook_id)")
-    files = lookup(files, pinned(newest), ["file_path"], spread_by="workbook_id")
-    files = lookup(files, pinned(firsts), ["digest"], spread_by="workbook_id")
+    files = lookup(files, staged(newest), ["file_path"], spread_by="workbook_id")
+    files = lookup(files, staged(firsts), ["digest"], spread_by="workbook_id")
     return files.selectExpr(
         "workbook_id",
         "workbook_id = newest_id AS is_current",

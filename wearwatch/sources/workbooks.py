@@ -22,7 +22,7 @@ from wearwatch.operators.frames import aggregate, derive
 from wearwatch.operators.joins import lookup
 from wearwatch.session import shuffle_partitions
 from wearwatch.sources.folders import exists, overlooked_files
-from wearwatch.sources.scratch import pinned
+from wearwatch.sources.scratch import staged
 from wearwatch.sources.tables import SCHEMAS, VALUE_FIELDS, small_table, table_path
 from wearwatch.sources.xlsx import BOOLEAN, DATE, ERROR, NUMBER, TEXT, sheet_records, title_key
 
@@ -149,7 +149,7 @@ def newest_per_path(uploads: DataFrame) -> DataFrame:
 
 def newest_uploads(uploads: DataFrame) -> DataFrame:
     """The upload that counts for each path. It is chosen without reading the files' bytes."""
-    ids = pinned(newest_per_path(uploads).select("workbook_id"))
+    ids = staged(newest_per_path(uploads).select("workbook_id"))
     return lookup(uploads, ids, ["workbook_id"], "left_semi", spread_by=None)
 
 
