@@ -23,6 +23,7 @@ def pretend_huge(patch: pytest.MonkeyPatch) -> None:
     """Take the paths meant for huge tables: slices, salted joins, staging and extra passes."""
     cut_thinly(patch)
     patch.setattr(joins, "BROADCAST_ROWS", 2)
+    patch.setattr(joins, "NAMED_KEYS", 2)
     patch.setattr(series, "SHORT_ROWS", 48)
     patch.setattr(scratch, "PINNED_ROWS", 2)
     patch.setattr(quantiles, "FANOUT", 8)

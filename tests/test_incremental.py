@@ -1,15 +1,18 @@
 """Jobs that update stored tables end where a full rebuild would, however they are run."""
 
-from datetime import date
+from datetime import date, timedelta
+from unittest.mock import Mock
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from tests.fleets import deliver, deliver_models, reading, table_of
-from tests.support import assert_same_table, run_sql
-from wearwatch.columns import CYCLE
+from tests.fleets import START, deliver, deliver_models, reading, table_of
+from tests.support import assert_same_table, run_sql, tuples
+from wearwatch.columns import CYCLE, FLEET_SENSORS
+from wearwatch.operators.series import surroundings
 from wearwatch.plans import corrections, corrections_sql, daily, daily_sql
+from wearwatch.session import shuffle_partitions
 from wearwatch.sources import tails
 from wearwatch.sources.arrivals import new_arrivals
 from wearwatch.sources.tables import SERIES_FIELDS
@@ -48,6 +51,51 @@ def test_refreshed_features_equal_a_rebuild(spark, awkward_fleet, tmp_path):
     assert [n > 0 for n in n_changes] == [True, True, False]
 
 
+def correction(number: int, machine: int, seq: int, level: float, hour: int) -> dict:
+    issue = {"correction_id": number, "issued_at": START + timedelta(hours=hour)}
+    return reading(machine, seq, level, withdrawn=False, **issue)
+
+
+def test_a_merge_writes_only_the_cycles_that_have_news(spark, tmp_path):
+    def merged() -> list[tuple]:
+        history = corrections.readings_merge(spark, str(tmp_path), tmp_path / "out")
+        return tuples(history, "seq", "s1", "origin")
+
+    deliver(tmp_path, "readings", [reading(1, 1), reading(1, 2)])
+    deliver(tmp_path, "corrections", [correction(seq, 1, seq, 5.0, hour=9) for seq in (1, 2, 3)])
+    assert merged() == [(1, 5.0, "updated"), (2, 5.0, "updated"), (3, 5.0, "inserted")]
+
+    # An outranked correction lands late, and so does the reading that another one supplied.
+    deliver(tmp_path, "corrections", [correction(4, 1, 2, 7.0, hour=8)])
+    deliver(tmp_path, "readings", [reading(1, 3)])
+    assert merged() == merged() == [(seq, 5.0, "updated") for seq in (1, 2, 3)]
+    written = UpsertTable.open(spark, f"{tmp_path}/out/history", CYCLE).every_version()
+    assert tuples(written.where("table_version > 1"), "seq") == [(2,), (3,)]
+
+
+def test_a_refresh_reads_no_more_of_a_tenfold_history(spark, tmp_path, monkeypatch):
+    def rows_read(n_machines: int) -> int:
+        data_dir = tmp_path / str(n_machines)
+        sensors = (f"DOUBLE(id % 7) AS {name}" for name in FLEET_SENSORS)
+        log = spark.range(n_machines * 100).selectExpr(
+            "id DIV 100 AS equipment_id", "id % 100 AS seq", *sensors, "false AS fail"
+        )
+        log.write.parquet(f"{data_dir}/readings.parquet")
+        deliver(data_dir, "corrections", [correction(1, 500, 50, 9.0, hour=1)])
+        search = Mock(wraps=surroundings)
+        monkeypatch.setattr(corrections, "surroundings", search)
+        assert corrections.feature_refresh(spark, str(data_dir)).count() == 5
+
+        history = search.call_args.args[0]
+        assert len(history.collect()) == 100
+        scan = history._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value()
+
+    # Parquet skips whole pages of 20,000 rows, and the machine may fall into one of each file.
+    one_page_per_file = 20_000 * shuffle_partitions(spark)
+    assert max(rows_read(1_000), rows_read(10_000)) <= one_page_per_file
+
+
 @pytest.mark.parametrize(
     "ranges",
     [[(4, 4), (5, 5), (5, 5), (6, 8), (1, 31)], [(7, 7), (10, 11), (4, 5), (1, 31)]],

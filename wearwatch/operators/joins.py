@@ -15,6 +15,7 @@ from wearwatch.session import shuffle_partitions
 BROADCAST_ROWS = 1_000_000
 BROADCAST_BYTES = 128 * 2**20
 LEAST_SALTS = 16
+NAMED_KEYS = 10_000
 
 _OF_ANY_LENGTH = (ArrayType, BinaryType, MapType, StringType, StructType)
 
@@ -75,6 +76,18 @@ def spread_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str) ->
     return salted.join(copies, [key, "_salt"], "left").drop("_salt")
 
 
+def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Name the ``wanted`` values of an integer key in the scan of ``rows``, ahead of a join.
+
+    The scan then skips the Parquet pages of all other keys. With over ``NAMED_KEYS`` values, all
+    rows are returned. Finding them reads ``wanted``, so pass one that is stored or pinned.
+    """
+    values = wanted.select(key).dropna().distinct().take(NAMED_KEYS + 1)
+    if len(values) > NAMED_KEYS:
+        return rows
+    return rows.where(f"{quoted(key)} IN ({', '.join(f'{v:d}L' for (v,) in values) or 'NULL'})")
+
+
 def without_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys do not occur in ``others``.
 

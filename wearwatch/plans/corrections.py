@@ -1,10 +1,14 @@
 """Applying corrected, recovered and withdrawn readings to stored tables."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wearwatch.columns import CYCLE, FLEET_SENSORS, LOAD, MACHINE, PRESETS, SERIES_FEATURES, Layout
 from wearwatch.operators.frames import aggregate, derive
-from wearwatch.operators.joins import lookup, without_keys_of
+from wearwatch.operators.joins import lookup, narrowed_to, without_keys_of
 from wearwatch.operators.series import (
     LOOKBACK,
     series_features,
@@ -42,24 +46,23 @@ def readings_merge(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Merge the corrections into the stored history, and return it.
 
     Each run stores the readings that have landed since the last under ``history``. It then writes
-    only the corrected cycles, as one change, so it can be stopped or repeated at any point.
-    ``origin`` is ``original``, ``updated`` or ``inserted``.
+    only the corrected cycles that have news, as one change, so it can be stopped or repeated at any
+    point. ``origin`` is ``original``, ``updated`` or ``inserted``.
     """
     out_dir = output_folder(spark, out_dir, "readings_merge")
     history = UpsertTable(spark, f"{out_dir}/history", _HISTORY_FIELDS, CYCLE)
-    corrections = staged(last_corrections(read_table(spark, data_dir, "corrections")))
-    with new_arrivals(spark, data_dir, "readings", out_dir) as readings:
+    with _news(spark, data_dir, out_dir) as (readings, corrections):
         if readings is not None:
             originals = without_nan(readings.select(*CYCLE, *_VALUES), FLEET_SENSORS).distinct()
             if history.last_version() >= 0:
                 originals = without_keys_of(originals, corrections, CYCLE)
             history.write(derive(originals, origin="'original'"))
-
-    supplied = without_nan(corrections.where("NOT withdrawn"), FLEET_SENSORS)
-    cycles = read_table(spark, data_dir, "readings").select(*CYCLE)
-    known = lookup(cycles, supplied.select(*CYCLE), CYCLE, "left_semi", spread_by=None).distinct()
-    upserts = supplied.join(derive(known, origin="'updated'"), list(CYCLE), "left")
-    history.write(upserts.fillna("inserted", "origin"), corrections.where("withdrawn"))
+        if corrections is not None:
+            supplied = without_nan(corrections.where("NOT withdrawn"), FLEET_SENSORS)
+            known = _of_cycles(read_table(spark, data_dir, "readings").select(*CYCLE), supplied)
+            origins = derive(known.distinct(), origin="'updated'")
+            upserts = supplied.join(origins, list(CYCLE), "left").fillna("inserted", "origin")
+            history.write(upserts, corrections.where("withdrawn"))
     return history.read()
 
 
@@ -67,24 +70,28 @@ def feature_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Bring the stored labels and rolling features up to date with the corrections.
 
     The first run stores the features of the readings under ``series_features``. Windows are then
-    redone only around the corrections and around readings that have landed since, and only rows
-    that differ are written. Returns what this run ``added``, ``removed`` or ``changed``, with the
-    new values, so nothing on a rerun.
+    redone only around the corrections and readings that have landed since the last run, and only
+    rows that differ are written. The table is stored by machine, so a run skips the pages of
+    machines without news. Returns what this run ``added``, ``removed`` or ``changed``, with the new
+    values, so nothing on a rerun.
     """
     out_dir = output_folder(spark, out_dir, "feature_refresh")
     table = UpsertTable(spark, f"{out_dir}/series_features", SERIES_FIELDS, CYCLE)
     inputs = [*CYCLE, *FLEET_SENSORS, "fail"]
-    corrections = last_corrections(read_table(spark, data_dir, "corrections"))
-    fixes = corrections.select(*inputs, "withdrawn")
-    with new_arrivals(spark, data_dir, "readings", out_dir) as readings:
+    with _news(spark, data_dir, out_dir) as (readings, corrections):
+        if corrections is None:
+            nothing = derive(table.read().limit(0), change_type="STRING(NULL)")
+            return nothing.select(*CYCLE, "change_type", *SERIES_FEATURES)
+        fixes = corrections.select(*inputs, "withdrawn")
         if table.last_version() < 0:
             table.write(series_features(readings.select(*inputs), Layout()))
         elif readings is not None:
             landed = without_keys_of(readings.select(*inputs).distinct(), fixes, CYCLE)
-            fixes = fixes.unionByName(derive(landed, withdrawn="false"))
+            fixes = staged(fixes.unionByName(derive(landed, withdrawn="false")))
 
-        fixes = staged(with_load(fixes, FLEET_SENSORS))
-        stored = surroundings(table.read(), fixes, MACHINE, margin=LOOKBACK + 1)
+        fixes = with_load(fixes, FLEET_SENSORS)
+        history = narrowed_to(table.read(), fixes, *MACHINE)
+        stored = surroundings(history, fixes, MACHINE, margin=LOOKBACK + 1)
         with cached(_overlay(stored, fixes)) as merged:
             changes = write_table(_differences(merged), f"{out_dir}/last_refresh")
         is_removed = "change_type = 'removed'"
@@ -92,6 +99,35 @@ def feature_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return changes.where("is_noticeable").selectExpr(*CYCLE, "change_type", *SERIES_FEATURES)
 
 
+@contextmanager
+def _news(
+    spark: SparkSession, data_dir: str, out_dir: str
+) -> Iterator[tuple[DataFrame | None, DataFrame | None]]:
+    """The newly landed readings, and the correction that counts for each cycle with any news.
+
+    As in ``new_arrivals``, the first is ``None`` without new readings, both are if nothing has
+    landed, and the files count as dealt with only when the ``with`` block ends without an error.
+    """
+    with (
+        new_arrivals(spark, data_dir, "readings", out_dir) as readings,
+        new_arrivals(spark, data_dir, "corrections", out_dir) as issued,
+    ):
+        landed = [rows.select(*CYCLE) for rows in (readings, issued) if rows is not None]
+        if not landed:
+            yield None, None
+            return
+        # A correction can land after one that outranks it, so all those of its cycle are compared.
+        rivals = read_table(spark, data_dir, "corrections")
+        if issued is None or set(issued.inputFiles()) != set(rivals.inputFiles()):
+            rivals = _of_cycles(rivals, staged(reduce(DataFrame.union, landed).distinct()))
+        yield readings, staged(last_corrections(rivals))
+
+
+def _of_cycles(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    near = narrowed_to(rows, wanted, *MACHINE)
+    return lookup(near, wanted.select(*CYCLE), CYCLE, "left_semi", spread_by=None)
+
+
 def _overlay(stored: DataFrame, fixes: DataFrame) -> DataFrame:
     """Each cycle's corrected inputs, beside its stored values in ``old``."""
     values = f"struct(fail, {', '.join(SERIES_FEATURES)})"

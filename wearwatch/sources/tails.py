@@ -13,16 +13,13 @@ from pyspark.sql.types import StructType
 from wearwatch.columns import MACHINE
 from wearwatch.functions.literals import all_quoted
 from wearwatch.operators.frames import aggregate, derive
-from wearwatch.operators.joins import lookup
+from wearwatch.operators.joins import lookup, narrowed_to
 from wearwatch.operators.series import LOOKBACK, surroundings
 from wearwatch.sources.scratch import staged
 from wearwatch.sources.upserts import UpsertTable
 
 TAIL_ROWS = 64
 
-# Up to this many late machines are named in the scan, which then skips the pages of all others.
-NAMED_MACHINES = 10_000
-
 # A new row changes the label of the row before it, which has a window of its own.
 _REACH = LOOKBACK + 1
 _COMPACT_AFTER = 8
@@ -64,11 +61,8 @@ class Tails:
         is_enough = f"size(tail) < {TAIL_ROWS} OR get(tail, {_REACH - 1}).seq < first_seq"
         recent = tails.where(is_enough).selectExpr("inline(tail)")
         late = tails.where(f"NOT ({is_enough})").select(*MACHINE)
-        named = [str(row.equipment_id) for row in late.take(NAMED_MACHINES + 1)]
-        if not named:
+        if late.isEmpty():
             return recent, None
-        rows = history()
-        if len(named) <= NAMED_MACHINES:
-            rows = rows.where(f"equipment_id IN ({', '.join(named)})")
+        rows = narrowed_to(history(), late, *MACHINE)
         late_rows = lookup(batch, late, MACHINE, "left_semi")
         return recent, staged(surroundings(rows, late_rows, MACHINE, _REACH))

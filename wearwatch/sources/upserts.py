@@ -94,12 +94,16 @@ class UpsertTable:
             self.compact(self.read())
 
     def compact(self, rows: DataFrame) -> None:
-        """Make ``rows`` the table's snapshot, unless there has been no change since the last."""
+        """Make ``rows`` the table's snapshot, unless there has been no change since the last.
+
+        Each file is in the order of the keys, so that a search for a few can skip most pages.
+        """
         version, kind = self._live_folders()[-1]
         if kind == "snapshots":
             return
         previous = max(self._completed("snapshots"), default=(-1, ""))
-        self._store(derive(keep(rows, self._columns()), _deleted="false"), "snapshots", version)
+        ordered = keep(rows, self._columns()).sortWithinPartitions(*self.partition_by, *self.keys)
+        self._store(derive(ordered, _deleted="false"), "snapshots", version)
         # A change sorts before the snapshot of the same number, which includes it.
         for outdated in [written for written in self._written if written < previous]:
             remove_own(self.spark, self._path(*outdated))
