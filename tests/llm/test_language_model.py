@@ -69,12 +69,26 @@ def test_the_gradient_equals_finite_differences(network):
         return -sum(plain_log_likelihood(nudged, text) for text in targets.tolist())
 
     previous = np.insert(targets[:, :-1], 0, END, axis=1)
-    gradient, _ = network.gradient(previous.T, targets.T, np.ones((4, 2)))
+    gradient, _ = network.gradient(previous.T, targets.T, np.ones((2, 4)))
     nudges = 1e-6 * np.eye(len(gradient))
     slopes = [(loss(network.weights + d) - loss(network.weights - d)) / 2e-6 for d in nudges]
     assert gradient == pytest.approx(slopes, abs=1e-5)
 
 
+@pytest.mark.filterwarnings("error")
+def test_saturated_gates_and_huge_logits_do_not_overflow(network):
+    precise = network.with_weights(40 * network.weights)
+    single = precise.with_weights(precise.weights.astype(np.float32))
+    text = np.array([3, 1, 5, 5, 2, 4, END])
+    (found,) = single.log_likelihoods(text, np.array([0, len(text)]))
+    with np.errstate(over="ignore"):
+        expected = plain_log_likelihood(precise, text.tolist())
+    assert found == pytest.approx(expected, rel=1e-4)
+    state = np.zeros((1, 4), np.float32)
+    gradient, _ = single.gradient(np.roll(text, 1)[:, None], text[:, None], state)
+    assert np.isfinite(gradient).all()
+
+
 def test_the_model_learns_word_order(spark):
     cycle = [f"word{i}" for i in range(7)] * 40
     rows = [(i, " ".join(cycle[i % 7 : 150 + i])) for i in range(100)]

@@ -2,23 +2,23 @@
 
 Symbol ``s`` is member ``s % class_size`` of class ``s // class_size``. Its probability is that of
 the class times that of the member, so a prediction costs two small softmaxes instead of a large
-one. Many sequences advance together as *lanes*, and arrays hold one lane per column.
+one. Many sequences advance together as *lanes*, and a state holds one lane per row.
 """
 
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from math import prod
 from typing import NamedTuple
 
 import numpy as np
 
 from wearwatch.llm.tasks import even_slices
-from wearwatch.llm.words import bounds_of
 
 _SCORING_LANES = 1024
 _PREDICTIONS_AT_ONCE = 4096
 _TRAINING_LANES = 256
 _LEAST_UPDATES = 64
+_SAFE_LOGIT = 30
 
 
 @dataclass(frozen=True)
@@ -62,22 +62,84 @@ class Layers(NamedTuple):
 
 def _layers(flat: np.ndarray, architecture: Architecture) -> Layers:
     shapes = architecture.shapes()
-    parts = np.split(flat, np.cumsum([prod(shape) for shape in shapes])[:-1])
+    parts = (flat[slice(*run)] for run in pairwise(accumulate(map(prod, shapes), initial=0)))
     return Layers(*(part.reshape(shape) for part, shape in zip(parts, shapes, strict=True)))
 
 
 class _Step(NamedTuple):
     """What one step computed, as far as its gradient needs it."""
 
-    embedded: np.ndarray
-    goes_on: np.ndarray
+    restarted: np.ndarray
     before: np.ndarray
     gates: np.ndarray
     recalled: np.ndarray
-    candidate: np.ndarray
+    retained: np.ndarray
     state: np.ndarray
 
 
+class _Cell:
+    """The recurrent layer, arranged for many steps with the same weights.
+
+    What a symbol adds to the gates is tabulated once. The weights are scaled so that all gates
+    come from ``exp``, which is cheaper than ``tanh``: ``tanh(x) = 2 / (1 + exp(-2x)) - 1``.
+    """
+
+    def __init__(self, layers: Layers, end_symbol: int):
+        scale = np.array([-1, -1, -2], layers.embedding.dtype).reshape(3, 1, 1)
+        self.end_symbol, self.from_state = end_symbol, layers.from_state
+        self.of_state = (scale * _by_gate(layers.from_state)).mT.copy()
+        self.of_symbol = layers.embedding @ (scale * _by_gate(layers.from_input)).mT
+        self.of_symbol += (scale * _by_gate(layers.gate_bias)).mT
+
+    def forward(self, previous: np.ndarray, state: np.ndarray) -> _Step:
+        """Read one symbol in each lane."""
+        (restarted,) = (previous == self.end_symbol).nonzero()
+        if len(restarted):
+            state = state.copy()
+            state[restarted] = 0
+        gates, from_state = self.of_symbol.take(previous, axis=1), state @ self.of_state
+        reset_and_update, candidate, recalled = gates[:2], gates[2], from_state[2]
+        reset_and_update += from_state[:2]
+        _falling_logistic(reset_and_update, 1)
+        recalled = recalled * gates[0]
+        candidate += recalled
+        _falling_logistic(candidate, 2)
+        candidate -= 1
+        retained = state - candidate
+        retained *= gates[1]
+        return _Step(restarted, state, gates, recalled, retained, candidate + retained)
+
+    def backward(
+        self, step: _Step, error: np.ndarray, slopes: Layers, gate_errors: np.ndarray
+    ) -> np.ndarray:
+        """Fill ``gate_errors``, add to ``slopes``, and pass an error on to the earlier state."""
+        reset, update, candidate = step.gates[0], step.gates[1], step.gates[2]
+        earlier = error * update
+        renewed = error - earlier
+        of_candidate = renewed * (1 - candidate * candidate)
+        of_recalled = of_candidate * reset
+        # ``step.recalled`` carries the candidate's scale of -2.
+        of_reset = (of_candidate - of_recalled) * step.recalled * -0.5
+        np.concatenate([of_reset, renewed * step.retained, of_recalled], axis=1, out=gate_errors)
+        slopes.from_state[:] += gate_errors.T @ step.before
+        earlier += gate_errors @ self.from_state
+        if len(step.restarted):
+            earlier[step.restarted] = 0
+        gate_errors[:, -error.shape[1] :] = of_candidate
+        return earlier
+
+
+def _by_gate(weights: np.ndarray) -> np.ndarray:
+    return weights.reshape(3, -1, weights.shape[1])
+
+
+def _falling_logistic(values: np.ndarray, height: int) -> None:
+    """Replace each x by ``height / (1 + exp(x))``. An overflow of ``exp`` rightly gives zero."""
+    np.exp(values, out=values)
+    values += 1
+    np.divide(height, values, out=values)
+
+
 class Network:
     """A network with its weights. The state starts from zero after each ``end_symbol``."""
 
@@ -109,19 +171,20 @@ class Network:
     def log_likelihoods(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The natural log probability of each whole sequence; each ends with the end symbol."""
         lengths, previous = np.diff(bounds), np.roll(symbols, 1)
-        totals = np.zeros(len(lengths))
+        cell, totals = _Cell(self.layers, self.end_symbol), np.zeros(len(lengths))
         longest_first = np.argsort(-lengths, kind="stable")
         for first in range(0, len(lengths), _SCORING_LANES):
             lanes = longest_first[first : first + _SCORING_LANES]
             starts, numbers = bounds[lanes], np.arange(len(lanes))
             n_running = np.searchsorted(-lengths[lanes], -np.arange(lengths[lanes[0]]))
-            state = np.zeros((self.architecture.state_size, len(lanes)), self.weights.dtype)
+            state = np.zeros((len(lanes), self.architecture.state_size), self.weights.dtype)
             for window in even_slices(n_running, _PREDICTIONS_AT_ONCE):
                 states, places = [], []
-                for time, n in enumerate(n_running[window].tolist(), window.start):
-                    places.append(starts[:n] + time)
-                    state = self._step(previous.take(places[-1]), state[:, :n]).state
-                    states.append(state)
+                with np.errstate(over="ignore"):
+                    for time, n in enumerate(n_running[window].tolist(), window.start):
+                        places.append(starts[:n] + time)
+                        state = cell.forward(previous.take(places[-1]), state[:n]).state
+                        states.append(state)
                 prediction = _Prediction(self.layers, states, symbols[np.concatenate(places)])
                 lane = np.concatenate([numbers[: len(some)] for some in places])[prediction.order]
                 totals[lanes] += np.bincount(lane, prediction.log_probabilities(), len(lanes))
@@ -131,87 +194,68 @@ class Network:
         self, previous: np.ndarray, targets: np.ndarray, state: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """The gradient of the summed loss over a window (steps by lanes), and the last state."""
-        steps = []
-        for symbols in previous:
-            steps.append(self._step(symbols, state))
-            state = steps[-1].state
+        cell, steps = _Cell(self.layers, self.end_symbol), []
+        with np.errstate(over="ignore"):
+            for symbols in previous:
+                steps.append(cell.forward(symbols, state))
+                state = steps[-1].state
         flat = np.zeros_like(self.weights)
         slopes = _layers(flat, self.architecture)
         prediction = _Prediction(self.layers, [step.state for step in steps], targets.reshape(-1))
-        from_output = np.split(prediction.backward(slopes), len(steps), axis=1)
-
-        later, embedded = np.zeros_like(state), []
-        for step, direct in zip(reversed(steps), reversed(from_output), strict=True):
-            later, to_embedding = self._step_back(step, later + direct, slopes)
-            embedded.append(to_embedding)
-        inputs = previous[::-1].reshape(-1).astype(np.intp)
-        for column, values in enumerate(np.concatenate(embedded, axis=1)):
-            slopes.embedding[:, column] = np.bincount(inputs, values, len(slopes.embedding))
+        direct = prediction.backward(slopes).reshape(len(steps), *state.shape)
+
+        later = np.zeros_like(state)
+        errors = np.empty((*previous.shape, len(slopes.gate_bias)), flat.dtype)
+        for time in reversed(range(len(steps))):
+            later = cell.backward(steps[time], later + direct[time], slopes, errors[time])
+        self._set_input_slopes(previous.reshape(-1), errors.reshape(previous.size, -1), slopes)
         return flat, state
 
-    def _step(self, previous: np.ndarray, state: np.ndarray) -> _Step:
-        layers, size = self.layers, len(state)
-        embedded = layers.embedding.take(previous, axis=0)
-        goes_on = (previous != self.end_symbol).astype(state.dtype)
-        before = state * goes_on
-        incoming, recalled = layers.from_input @ embedded.T, layers.from_state @ before
-        incoming += layers.gate_bias
-        gates = _sigmoid(incoming[: 2 * size] + recalled[: 2 * size])
-        candidate = np.tanh(incoming[2 * size :] + gates[:size] * recalled[2 * size :])
-        state = candidate + gates[size:] * (before - candidate)
-        return _Step(embedded, goes_on, before, gates, recalled[2 * size :], candidate, state)
-
-    def _step_back(
-        self, step: _Step, error: np.ndarray, slopes: Layers
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Add to ``slopes``, and pass a state's error on to the earlier state and the embedding."""
-        size = len(error)
-        reset, update = step.gates[:size], step.gates[size:]
-        kept = error * update
-        candidate = (error - kept) * (1 - step.candidate * step.candidate)
-        errors = np.concatenate(
-            [candidate * step.recalled, error * (step.before - step.candidate), candidate]
-        )
-        errors[: 2 * size] *= step.gates * (1 - step.gates)
-        slopes.from_input[:] += errors @ step.embedded
-        slopes.gate_bias[:] += errors.sum(axis=1, keepdims=True)
-        to_embedding = self.layers.from_input.T @ errors
-        errors[2 * size :] *= reset
-        slopes.from_state[:] += errors @ step.before.T
-        return (kept + self.layers.from_state.T @ errors) * step.goes_on, to_embedding
+    def _set_input_slopes(self, inputs: np.ndarray, errors: np.ndarray, slopes: Layers) -> None:
+        """These do not feed back into the recurrence, so a whole window is done at once."""
+        layers, inputs = self.layers, inputs.astype(np.intp)
+        slopes.from_input[:] = errors.T @ layers.embedding.take(inputs, axis=0)
+        slopes.gate_bias[:, 0] = np.ones(len(inputs), errors.dtype) @ errors
+        for column, values in enumerate(layers.from_input.T @ errors.T):
+            slopes.embedding[:, column] = np.bincount(inputs, values, len(slopes.embedding))
 
 
 class _Prediction:
     """Both softmaxes for some states, which are put in the ``order`` of their target's class."""
 
     def __init__(self, layers: Layers, states: list[np.ndarray], targets: np.ndarray):
-        _, class_size, width = layers.to_member.shape
+        n_classes, class_size, width = layers.to_member.shape
         self.layers, self.order = layers, np.argsort(targets, kind="stable")
-        classes, members = np.divmod(targets[self.order].astype(np.intp), class_size)
-        self.runs = [slice(*run) for run in pairwise(bounds_of(np.bincount(classes)).tolist())]
-        self.inputs = np.ones((width, len(targets)), layers.to_class.dtype)
-        np.concatenate(states, axis=1).take(self.order, axis=1, out=self.inputs[:-1], mode="clip")
-        member_logits = np.empty((class_size, len(targets)), self.inputs.dtype)
-        for weights, run in zip(layers.to_member, self.runs, strict=False):
-            np.matmul(weights, self.inputs[:, run], out=member_logits[:, run])
-        self.of_class = _Softmax(layers.to_class @ self.inputs, classes)
-        self.of_member = _Softmax(member_logits, members)
+        targets = targets.take(self.order).astype(np.intp)
+        classes = targets // class_size
+        bounds = classes.searchsorted(np.arange(n_classes + 1))
+        self.runs = [slice(*run) for run in pairwise(bounds.tolist())]
+        inputs = np.ones((len(targets), width), layers.to_class.dtype)
+        np.concatenate(states, out=inputs[:, :-1])
+        self.inputs = inputs.take(self.order, axis=0)
+        member_logits = np.empty((class_size, len(targets)), inputs.dtype)
+        for weights, run in zip(layers.to_member, self.runs, strict=True):
+            np.matmul(weights, self.inputs[run].T, out=member_logits[:, run])
+        self.of_member = _Softmax(member_logits, targets - classes * class_size)
+        self.of_class = _Softmax(layers.to_class @ self.inputs.T, classes)
 
     def log_probabilities(self) -> np.ndarray:
         return self.of_class.log_probabilities() + self.of_member.log_probabilities()
 
     def backward(self, slopes: Layers) -> np.ndarray:
         """Set the output layers of ``slopes``; return the states' errors in their first order."""
-        class_errors, member_errors = self.of_class.errors(), self.of_member.errors()
-        slopes.to_class[:] = class_errors @ self.inputs.T
-        errors = np.empty_like(self.inputs)
+        class_errors = self.of_class.errors()
+        slopes.to_class[:] = class_errors @ self.inputs
+        errors = class_errors.T @ self.layers.to_class[:, :-1]
+        member_errors, from_members = self.of_member.errors(), np.empty_like(errors)
         for number, run in enumerate(self.runs):
-            np.matmul(member_errors[:, run], self.inputs[:, run].T, out=slopes.to_member[number])
-            np.matmul(self.layers.to_member[number].T, member_errors[:, run], out=errors[:, run])
-        errors += self.layers.to_class.T @ class_errors
+            of_run = member_errors[:, run]
+            np.matmul(of_run, self.inputs[run], out=slopes.to_member[number])
+            np.matmul(of_run.T, self.layers.to_member[number, :, :-1], out=from_members[run])
+        errors += from_members
         place = np.empty_like(self.order)
         place[self.order] = np.arange(len(place))
-        return errors[:-1].take(place, axis=1)
+        return errors.take(place, axis=0)
 
 
 class _Softmax:
@@ -219,7 +263,8 @@ class _Softmax:
 
     def __init__(self, logits: np.ndarray, targets: np.ndarray):
         self.cells = targets * len(targets) + np.arange(len(targets))
-        logits -= logits.max(axis=0)
+        if np.abs(peaks := logits.max(axis=0)).max() > _SAFE_LOGIT:
+            logits -= peaks
         self.target_logits = logits.take(self.cells)
         self.odds = np.exp(logits, out=logits)
         self.totals = self.odds.sum(axis=0)
@@ -233,14 +278,6 @@ class _Softmax:
         return self.odds
 
 
-def _sigmoid(values: np.ndarray) -> np.ndarray:
-    values *= 0.5
-    np.tanh(values, out=values)
-    values += 1
-    values *= 0.5
-    return values
-
-
 class Trainer:
     """Trains a copy of a network by truncated backpropagation through time, with Adam steps."""
 
@@ -259,7 +296,7 @@ class Trainer:
         n_lanes = min(max(len(symbols) // (window * _LEAST_UPDATES), 1), _TRAINING_LANES)
         shape = (n_lanes, -(-len(symbols) // n_lanes))
         previous, targets = (np.resize(s, shape).T.copy() for s in (np.roll(symbols, 1), symbols))
-        state = np.zeros((network.architecture.state_size, n_lanes), np.float32)
+        state = np.zeros((n_lanes, network.architecture.state_size), np.float32)
         for start in range(0, len(targets), window):
             steps = slice(start, start + window)
             gradient, state = network.gradient(previous[steps], targets[steps], state)
