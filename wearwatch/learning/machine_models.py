@@ -1,7 +1,7 @@
 """One failure model per machine.
 
-A task fits thousands of short logs side by side. Those beyond a fixed number of rows are fitted by
-the whole cluster from blocks of their rows, thousands in the same passes.
+A task fits short logs side by side, a few megabytes at a time. Those beyond a fixed number of rows
+are fitted by the whole cluster from blocks of their rows, thousands in the same passes.
 """
 
 import sys
@@ -29,6 +29,7 @@ from wearwatch.operators.features import IS_USABLE, essentials, matrix_rows, mod
 from wearwatch.operators.frames import aggregate, derive
 from wearwatch.operators.joins import lookup
 from wearwatch.operators.series import series_features, split_by_length
+from wearwatch.session import small_arrow_batches
 from wearwatch.sources.scratch import staged
 from wearwatch.sources.tables import small_table
 
@@ -99,7 +100,8 @@ def _fit_within_tasks(features: DataFrame, setting: Setting) -> DataFrame:
         return _fit_logs(logs, *numbers)
 
     fitted = machines.withColumn("model", fit(F.expr(f"IF({_HAS_BOTH_CLASSES}, log, NULL)")))
-    return fitted.selectExpr("* EXCEPT (log, model)", "model.*")
+    with small_arrow_batches(features.sparkSession):
+        return staged(fitted.selectExpr("* EXCEPT (log, model)", "model.*"))
 
 
 def _fit_logs(

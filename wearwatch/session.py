@@ -1,8 +1,9 @@
 """Spark session set-up."""
 
 import os
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -21,6 +22,8 @@ SETTINGS = {
     "spark.sql.codegen.maxFields": "1000",
 }
 
+ARROW_BATCH_BYTES = 4 << 20
+
 # A local JVM lives for minutes and spends much of them compiling, so favour a quick warm-up.
 _LOCAL_JVM_OPTIONS = (
     "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:MetaspaceSize=512m "
@@ -66,6 +69,21 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def small_arrow_batches(spark: SparkSession) -> Iterator[None]:
+    """Let the actions of a ``with`` block hand Python about ``ARROW_BATCH_BYTES`` at a time.
+
+    Spark's usual 10,000 rows are far too many where each of them holds a whole array of data.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, ARROW_BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent actions at once, so that the small stages of one leave no cores idle."""
     with ThreadPoolExecutor(len(actions)) as pool:
