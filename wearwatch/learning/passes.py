@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 
 from wearwatch.learning.kernels import design, group_moments
 from wearwatch.operators.frames import aggregate
+from wearwatch.session import small_arrow_batches
 
 # Tasks carry this module's code with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -102,7 +103,8 @@ def sum_over_blocks(
     if n_tasks * n_models * width > FETCHED_NUMBERS:
         added = ", ".join(f"sum(sums[{i}])" for i in range(width))
         partials = aggregate(partials, ["model"], sums=f"array({added})")
-    fetched = partials.toArrow()
+    with small_arrow_batches(blocks.sparkSession):
+        fetched = partials.toArrow()
     slots = fetched["model"].to_numpy()[:, None] * width + np.arange(width)
     sums = pc.list_flatten(fetched["sums"]).to_numpy()
     return np.bincount(slots.ravel(), sums, n_models * width).reshape(n_models, width)
@@ -114,6 +116,15 @@ def as_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, np.ndarray]]:
+    """One block at a time: its other columns, and its features with one line for each."""
+    for batch in batches:
+        others = batch.drop_columns("features").to_struct_array()
+        for row, features in zip(others, batch["features"], strict=True):
+            block = row.as_py()
+            yield block, np.frombuffer(features.as_py()).reshape(-1, block["n_rows"])
+
+
 def _pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for lot in batched(batches, BATCHES_PER_LOT):
         part, label, *columns = (c.combine_chunks() for c in pa.Table.from_batches(lot).columns)
@@ -146,9 +157,8 @@ def _sum_partition(
             for models in requests.audiences[part][number].models:
                 per_class[label, models] += sums[line_of[requests.point_of[models]]]
 
-    for block in (block for batch in batches for block in batch.to_pylist()):
+    for block, features in unpacked(batches):
         part, label = block["part"], block["label"]
-        features = np.frombuffer(block["features"]).reshape(-1, block["n_rows"])
         for number, audience in enumerate(requests.audiences.get(part, ())):
             x = design(features, audience.means, audience.scales)
             sums = kernel(x, label, requests.points[asked_by(part, number)])
