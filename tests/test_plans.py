@@ -8,7 +8,7 @@ from wearwatch.columns import CYCLE, MACHINE, Layout
 from wearwatch.operators import joins
 from wearwatch.operators.joins import lookup, without_keys_of
 from wearwatch.operators.series import series_features, surroundings
-from wearwatch.plans import classifiers, features, sampling, scoring
+from wearwatch.plans import classifiers, evaluation, features, sampling, scoring
 from wearwatch.sources.tables import read_table
 
 
@@ -90,3 +90,21 @@ def test_a_table_of_few_but_long_rows_is_not_broadcast(spark, plan_of, monkeypat
     for length, n_shuffles in [(100, 0), (9_000, 2)]:
         table = spark.range(3).selectExpr("id", f"array(repeat('x', {length})) AS notes")
         assert len(shuffles(plan_of(lookup(rows, table, ["id"])))) == n_shuffles
+
+
+def test_versions_are_scored_by_code_short_enough_to_be_compiled(spark, fleet, capsys, monkeypatch):
+    staged = evaluation.staged
+
+    def explained(rows):
+        rows.explain("codegen")
+        return staged(rows)
+
+    monkeypatch.setattr(evaluation, "staged", explained)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        evaluation.model_version_comparison(spark, fleet)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    # The JVM only interprets a method of over 8,000 bytes.
+    assert max(map(int, sizes)) < 7_000

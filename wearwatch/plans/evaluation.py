@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wearwatch.columns import MACHINE, PRESETS, Layout
+from wearwatch.columns import LOAD, MACHINE, PRESETS, Layout
 from wearwatch.functions.literals import all_quoted, strings
 from wearwatch.functions.metrics import (
     CELLS,
@@ -23,7 +23,7 @@ from wearwatch.learning.store import load_model, model_tables
 from wearwatch.operators.baselines import compared_with_baselines
 from wearwatch.operators.curves import area_under_roc, plan_by_score, roc_points
 from wearwatch.operators.diagnostics import confusion_cells, confusion_totals, score_histogram
-from wearwatch.operators.features import essentials, model_inputs
+from wearwatch.operators.features import WARMUP_FEATURES, essentials, model_inputs
 from wearwatch.operators.frames import aggregate, derive
 from wearwatch.operators.joins import lookup
 from wearwatch.operators.series import runs, series_features
@@ -183,7 +183,9 @@ def _margins_by_version(
     series: DataFrame, newest: FailureModel, models: DataFrame, medians: DataFrame
 ) -> DataFrame:
     """As ``score``, a reading's margin by each version that knows its operating mode."""
-    rows = newest.predict(series).selectExpr(*all_quoted(series.columns), "pred AS newest_pred")
+    inputs = all_quoted([*PRESETS, *newest.sensors, LOAD, *WARMUP_FEATURES, "verge_of_failing"])
+    # In one stage with the windows, the two scorings give a method too long for the JVM to compile.
+    rows = staged(newest.predict(series).selectExpr("seq", *inputs, "pred AS newest_pred"))
     numbers = ("thresholds", "means", "scales", "intercept", "coefs")
     per_mode = medians.withColumnRenamed("median_sum", "median_sum_of_variables_preset").join(
         models.selectExpr(*VERSION, "median_sum AS median_sum_of_variables", *numbers), *VERSION
