@@ -4,11 +4,12 @@ import re
 
 import pytest
 
+from tests.fleets import deliver, reading
 from wearwatch.columns import CYCLE, MACHINE, Layout
 from wearwatch.operators import joins
 from wearwatch.operators.joins import lookup, without_keys_of
 from wearwatch.operators.series import series_features, surroundings
-from wearwatch.plans import classifiers, evaluation, features, sampling, scoring
+from wearwatch.plans import baselines, classifiers, evaluation, features, sampling, scoring
 from wearwatch.sources.tables import read_table
 
 
@@ -108,3 +109,11 @@ def test_versions_are_scored_by_code_short_enough_to_be_compiled(spark, fleet, c
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
     # The JVM only interprets a method of over 8,000 bytes.
     assert max(map(int, sizes)) < 7_000
+
+
+def test_more_machines_make_more_tasks_and_not_larger_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("wearwatch.operators.series.SHORT_ROWS_PER_TASK", 100)
+    rows = [reading(machine, seq, level=seq) for machine in range(400) for seq in range(5)]
+    result = baselines.per_machine_baselines(spark, deliver(tmp_path, "readings", rows))
+    sizes = result.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    assert sum(n for _, n in sizes) == 2_000 and max(n for _, n in sizes) <= 200

@@ -102,7 +102,7 @@ def per_machine_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_equip_feats_abv_85_pct",
     )
     short, long_lots = split_by_length(readings, MACHINE)
-    short = distinct_readings(short.repartition(*MACHINE), *PRESETS)
+    short = distinct_readings(short, *PRESETS)
     result = with_own_baselines(short, FLEET_SENSORS, "equipment_id").selectExpr(*columns)
     for lot in long_lots:
         long = staged(distinct_readings(lot, *PRESETS))
