@@ -50,7 +50,7 @@ def loss_sums(x: np.ndarray, label: int, coefs: np.ndarray) -> np.ndarray:
     for tile, groups in _tiles(x * (1 - 2 * label), len(coefs)):
         products = tile[upper] * tile[lower]
         for models in groups:
-            loss, slope, curvature = _row_terms(coefs[models] @ tile)
+            loss, slope, curvature = row_terms(coefs[models] @ tile)
             sums[models, 0] += loss.sum(axis=1)
             sums[models, 1 : 1 + width] += slope @ tile.T
             sums[models, 1 + width :] += curvature @ products.T
@@ -63,7 +63,7 @@ def own_loss_sums(
     """Like ``loss_sums``, where each model has its own consecutive group of weighted rows."""
     upper, lower = np.triu_indices(len(x))
     signed = x * (1 - 2 * labels)
-    loss, slope, curvature = _row_terms(np.sum(np.repeat(coefs.T, sizes, axis=1) * signed, axis=0))
+    loss, slope, curvature = row_terms(np.sum(np.repeat(coefs.T, sizes, axis=1) * signed, axis=0))
     bent, starts = weights * curvature * x, np.cumsum(sizes) - sizes
     products = (bent[i] * x[j] for i, j in zip(upper, lower, strict=True))
     terms = chain([weights * loss], weights * slope * signed, products)
@@ -95,7 +95,7 @@ def _tiles(x: np.ndarray, n_models: int) -> Iterator[tuple[np.ndarray, list[slic
         yield tile, [slice(start, start + size) for start in range(0, n_models, size)]
 
 
-def _row_terms(against: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def row_terms(against: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The log loss and its two derivatives, given the margins against each row's true class."""
     # Beyond this margin exp() would overflow, and the loss grows one for one.
     excess = np.maximum(against - 700, 0) if against.max() > 700 else None

@@ -26,6 +26,9 @@ MAX_PASSES = 100
 _OUTLIER_STEP = 0.75
 _MAX_SIGN_CHANGES = 100
 
+# Sums that models share are this precise, so a smaller rise of the objective is no overshoot.
+_LOSS_NOISE = 1e-8
+
 
 class Expansion(NamedTuple):
     """Each model's loss at some coefficients, with its first and second derivatives."""
@@ -91,7 +94,7 @@ def minimise(
         point = np.rint(trial[models] / pitch[models, None]) * pitch[models, None]
         here = expand(models, point)
         objective = here.loss + penalty(point, l1[models], l2[models])
-        better = objective <= lowest[models] * (1 + 1e-12)
+        better = objective <= lowest[models] * (1 + _LOSS_NOISE)
 
         moving, overshot = models[better], models[~better]
         coefs[moving], lowest[moving] = point[better], objective[better]
