@@ -1,9 +1,10 @@
 """Models that lie close together share their loss sums, and still get their own."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from wearwatch.learning import kernels, neighbours, newton
+from wearwatch.learning import kernels, neighbours, newton, passes
 from wearwatch.learning.neighbours import shared_loss_sums
 
 
@@ -71,3 +72,20 @@ def test_a_path_of_penalties_reaches_the_same_minima(penalty):
     assert shared.converged.all()
     assert shared.loss == pytest.approx(plain.loss, rel=1e-8)
     assert np.abs((shared.coefs - plain.coefs) @ x[:, 3:]).max() < 1e-6
+
+
+def test_shuffled_folds_are_joined_into_blocks_large_enough_to_share(monkeypatch):
+    monkeypatch.setattr(passes, "JOINED_ROWS", 50)
+    monkeypatch.setattr(passes, "WAITING_ROWS", 120)
+    values, taken, given = np.arange(4_000.0), [], []
+
+    def batches():
+        for lot in np.split(values, 100):
+            taken.extend(lot)
+            yield passes.as_blocks(pa.array(range(4)), pa.array([0] * 4), lot[None], np.full(4, 10))
+
+    for part, _, (features,) in passes._joined(batches()):
+        assert (features // 10 % 4 == part).all()
+        assert len(taken) - sum(map(len, given)) <= 120 + 40
+        given.append(features)
+    assert len(given) < 100 and sorted(np.concatenate(given)) == list(values)

@@ -5,6 +5,7 @@ converted once into blocks, each a row of the DataFrame that holds a dense array
 """
 
 import sys
+from collections import Counter, defaultdict
 from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
 from functools import cache, partial
 from itertools import batched
@@ -32,6 +33,10 @@ FETCHED_NUMBERS = 1_000_000
 # About how many sums a task holds back before it adds them to its models' totals.
 PENDING_NUMBERS = 2_000_000
 
+# Small blocks are joined until they have this many rows, but no more than WAITING_ROWS are held.
+JOINED_ROWS = 32_768
+WAITING_ROWS = 300_000
+
 Kernel = Callable[[np.ndarray, int, np.ndarray], np.ndarray]
 
 
@@ -125,6 +130,21 @@ def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, np.ndarr
             yield block, np.frombuffer(features.as_py()).reshape(-1, block["n_rows"])
 
 
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Hashable, int, np.ndarray]]:
+    """The part, label and features of larger blocks, since a kernel pays per block and model."""
+    waiting, sizes = defaultdict(list), Counter()
+    for block, features in unpacked(batches):
+        key = block["part"], block["label"]
+        waiting[key].append(features)
+        sizes[key] += block["n_rows"]
+        while sizes[key] >= JOINED_ROWS or sizes.total() > WAITING_ROWS:
+            largest = max(sizes, key=sizes.get)
+            del sizes[largest]
+            yield *largest, np.hstack(waiting.pop(largest))
+    for key in sizes:
+        yield *key, np.hstack(waiting.pop(key))
+
+
 def _pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for lot in batched(batches, BATCHES_PER_LOT):
         part, label, *columns = (c.combine_chunks() for c in pa.Table.from_batches(lot).columns)
@@ -157,8 +177,7 @@ def _sum_partition(
             for models in requests.audiences[part][number].models:
                 per_class[label, models] += sums[line_of[requests.point_of[models]]]
 
-    for block, features in unpacked(batches):
-        part, label = block["part"], block["label"]
+    for part, label, features in _joined(batches):
         for number, audience in enumerate(requests.audiences.get(part, ())):
             x = design(features, audience.means, audience.scales)
             sums = kernel(x, label, requests.points[asked_by(part, number)])
