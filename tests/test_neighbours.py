@@ -4,8 +4,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from wearwatch.learning import kernels, neighbours, newton, passes
+from wearwatch.columns import MODEL_FEATURES
+from wearwatch.learning import kernels, neighbours, newton, passes, training_set
 from wearwatch.learning.neighbours import shared_loss_sums
+from wearwatch.learning.validation import fold_splits, strength_grid
 
 
 def spiky_rows(n_rows: int) -> np.ndarray:
@@ -89,3 +91,19 @@ def test_shuffled_folds_are_joined_into_blocks_large_enough_to_share(monkeypatch
         assert len(taken) - sum(map(len, given)) <= 120 + 40
         given.append(features)
     assert len(given) < 100 and sorted(np.concatenate(given)) == list(values)
+
+
+def test_folds_that_share_their_sums_give_the_same_models(spark, monkeypatch):
+    x = spiky_rows(40_000)
+    labels = x[1] + x[3] - 2 > np.random.default_rng(3).logistic(size=40_000)
+    columns = {"fold": np.arange(40_000) // 10_000, "label": labels.astype(np.int32)}
+    columns |= dict(zip(MODEL_FEATURES, x[1:], strict=True))
+    matrix = spark.createDataFrame(pa.table(columns))
+    settings = [training_set.Setting(c, kind) for c in strength_grid(200) for kind in ("l1", "l2")]
+    with training_set.training_set(matrix, part="fold") as data:
+        samples = [split.train for split in fold_splits(data, n_folds=4)]
+        shared = data.fit(samples, settings)
+        monkeypatch.setattr(training_set, "shared_loss_sums", kernels.loss_sums)
+        plain = data.fit(samples, settings)
+    assert shared.objective == pytest.approx(plain.objective, rel=1e-7)
+    assert np.abs((shared.coefs - plain.coefs) @ x[:, 3:1_000]).max() < 1e-4
