@@ -12,7 +12,7 @@ from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_rows
 from tests.support import frame
 from wearwatch.llm import gru, jobs
 from wearwatch.llm.gru import Architecture, Network
-from wearwatch.llm.language_model import score_documents
+from wearwatch.llm.language_model import _rare_word_gains, score_documents
 
 TINY = Architecture(embedding_size=3, state_size=4, n_classes=2, class_size=3)
 END = 0
@@ -135,6 +135,15 @@ def test_frequent_words_that_the_lexicon_lacks_have_exact_counts(spark):
     assert_exact_counts(frame(scored, "doc_id"), texts, held_out)
 
 
+def test_words_learnt_only_once_are_looked_up_only_for_held_out_texts(spark):
+    counts = spark.createDataFrame([("once", 1), ("twice", 2)], "token string, n long")
+    uses = [(0, False, ["once"]), (1, False, ["twice"] * 2), (2, True, ["once", "never"])]
+    encoded = spark.createDataFrame(uses, "row long, held_out boolean, rare array<string>")
+    gains = frame(_rare_word_gains(encoded, counts), "row")
+    assert (list(gains.row), list(gains.n_rare_known)) == ([1, 2], [0, 1])
+    assert list(gains.rare_gain) == pytest.approx([2 * log10(2.1 / 1.1), log10(1.1 / 0.1)])
+
+
 def test_the_model_beats_counts_on_held_out_documents(spark, corpus):
     docs, scored = sample_rows(corpus), frame(jobs.language_model_scores(spark, corpus), "doc_id")
     held_out = [crc32(str(doc["doc_id"]).encode()) % 10 == 0 for doc in docs]

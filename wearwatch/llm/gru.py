@@ -19,6 +19,7 @@ _PREDICTIONS_AT_ONCE = 4096
 _TRAINING_LANES = 256
 _LEAST_UPDATES = 64
 _SAFE_LOGIT = 30
+_CACHE_LINE = 64
 
 
 @dataclass(frozen=True)
@@ -86,18 +87,21 @@ class _Cell:
 
     def __init__(self, layers: Layers, end_symbol: int):
         scale = np.array([-1, -1, -2], layers.embedding.dtype).reshape(3, 1, 1)
-        self.end_symbol, self.from_state = end_symbol, layers.from_state
+        self.end_symbol, self.from_state = end_symbol, _by_gate(layers.from_state)
         self.of_state = (scale * _by_gate(layers.from_state)).mT.copy()
         self.of_symbol = layers.embedding @ (scale * _by_gate(layers.from_input)).mT
         self.of_symbol += (scale * _by_gate(layers.gate_bias)).mT
 
-    def forward(self, previous: np.ndarray, state: np.ndarray) -> _Step:
-        """Read one symbol in each lane."""
+    def forward(
+        self, previous: np.ndarray, state: np.ndarray, gates: np.ndarray | None = None
+    ) -> _Step:
+        """Read one symbol in each lane. The gates are written to ``gates``, if given."""
         (restarted,) = (previous == self.end_symbol).nonzero()
         if len(restarted):
             state = state.copy()
             state[restarted] = 0
-        gates, from_state = self.of_symbol.take(previous, axis=1), state @ self.of_state
+        gates = self.of_symbol.take(previous, axis=1, out=gates, mode="clip")
+        from_state = state @ self.of_state
         reset_and_update, candidate, recalled = gates[:2], gates[2], from_state[2]
         reset_and_update += from_state[:2]
         _falling_logistic(reset_and_update, 1)
@@ -109,26 +113,40 @@ class _Cell:
         retained *= gates[1]
         return _Step(restarted, state, gates, recalled, retained, candidate + retained)
 
-    def backward(
-        self, step: _Step, error: np.ndarray, slopes: Layers, gate_errors: np.ndarray
-    ) -> np.ndarray:
-        """Fill ``gate_errors``, add to ``slopes``, and pass an error on to the earlier state."""
+    def backward(self, step: _Step, error: np.ndarray, slopes: np.ndarray) -> np.ndarray:
+        """Add to the ``slopes`` of ``from_state``, and pass an error on to the earlier state.
+
+        The step's gates are replaced by their errors and ``error`` is used up. Working in place
+        keeps a window within the CPU's cache.
+        """
         reset, update, candidate = step.gates[0], step.gates[1], step.gates[2]
         earlier = error * update
-        renewed = error - earlier
-        of_candidate = renewed * (1 - candidate * candidate)
-        of_recalled = of_candidate * reset
+        renewed = np.subtract(error, earlier, out=error)
+        np.multiply(renewed, step.retained, out=update)
+        candidate *= candidate
+        candidate *= renewed
+        of_candidate = np.subtract(renewed, candidate, out=renewed)
+        of_recalled = np.multiply(of_candidate, reset, out=candidate)
+        of_reset = np.subtract(of_candidate, of_recalled, out=reset)
+        of_reset *= step.recalled
         # ``step.recalled`` carries the candidate's scale of -2.
-        of_reset = (of_candidate - of_recalled) * step.recalled * -0.5
-        np.concatenate([of_reset, renewed * step.retained, of_recalled], axis=1, out=gate_errors)
-        slopes.from_state[:] += gate_errors.T @ step.before
-        earlier += gate_errors @ self.from_state
+        of_reset *= -0.5
+        slopes += step.gates.mT @ step.before
+        for through_gate in step.gates @ self.from_state:
+            earlier += through_gate
         if len(step.restarted):
             earlier[step.restarted] = 0
-        gate_errors[:, -error.shape[1] :] = of_candidate
+        step.gates[2] = of_candidate
         return earlier
 
 
+def _aligned(shape: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
+    """An empty array that starts on a cache line, so that no vector load straddles two."""
+    size = prod(shape) * dtype.itemsize
+    room = np.empty(size + _CACHE_LINE, np.uint8)
+    return room[-room.ctypes.data % _CACHE_LINE :][:size].view(dtype).reshape(shape)
+
+
 def _by_gate(weights: np.ndarray) -> np.ndarray:
     return weights.reshape(3, -1, weights.shape[1])
 
@@ -172,6 +190,7 @@ class Network:
         """The natural log probability of each whole sequence; each ends with the end symbol."""
         lengths, previous = np.diff(bounds), np.roll(symbols, 1)
         cell, totals = _Cell(self.layers, self.end_symbol), np.zeros(len(lengths))
+        outputs = _output_weights(self.layers)
         longest_first = np.argsort(-lengths, kind="stable")
         for first in range(0, len(lengths), _SCORING_LANES):
             lanes = longest_first[first : first + _SCORING_LANES]
@@ -185,7 +204,7 @@ class Network:
                         places.append(starts[:n] + time)
                         state = cell.forward(previous.take(places[-1]), state[:n]).state
                         states.append(state)
-                prediction = _Prediction(self.layers, states, symbols[np.concatenate(places)])
+                prediction = _Prediction(outputs, states, symbols[np.concatenate(places)])
                 lane = np.concatenate([numbers[: len(some)] for some in places])[prediction.order]
                 totals[lanes] += np.bincount(lane, prediction.log_probabilities(), len(lanes))
         return totals
@@ -195,85 +214,111 @@ class Network:
     ) -> tuple[np.ndarray, np.ndarray]:
         """The gradient of the summed loss over a window (steps by lanes), and the last state."""
         cell, steps = _Cell(self.layers, self.end_symbol), []
+        previous = previous.astype(np.intp)
+        gates = _aligned((len(previous), 3, *state.shape), self.weights.dtype)
         with np.errstate(over="ignore"):
-            for symbols in previous:
-                steps.append(cell.forward(symbols, state))
+            for symbols, own_gates in zip(previous, gates, strict=True):
+                steps.append(cell.forward(symbols, state, own_gates))
                 state = steps[-1].state
         flat = np.zeros_like(self.weights)
         slopes = _layers(flat, self.architecture)
-        prediction = _Prediction(self.layers, [step.state for step in steps], targets.reshape(-1))
+        states = [step.state for step in steps]
+        prediction = _Prediction(_output_weights(self.layers), states, targets.reshape(-1))
         direct = prediction.backward(slopes).reshape(len(steps), *state.shape)
 
-        later = np.zeros_like(state)
-        errors = np.empty((*previous.shape, len(slopes.gate_bias)), flat.dtype)
+        later, from_state = np.zeros_like(state), _by_gate(slopes.from_state)
         for time in reversed(range(len(steps))):
-            later = cell.backward(steps[time], later + direct[time], slopes, errors[time])
-        self._set_input_slopes(previous.reshape(-1), errors.reshape(previous.size, -1), slopes)
+            later += direct[time]
+            later = cell.backward(steps[time], later, from_state)
+        self._set_input_slopes(previous, gates, slopes)
         return flat, state
 
     def _set_input_slopes(self, inputs: np.ndarray, errors: np.ndarray, slopes: Layers) -> None:
         """These do not feed back into the recurrence, so a whole window is done at once."""
         layers, inputs = self.layers, inputs.astype(np.intp)
-        slopes.from_input[:] = errors.T @ layers.embedding.take(inputs, axis=0)
-        slopes.gate_bias[:, 0] = np.ones(len(inputs), errors.dtype) @ errors
-        for column, values in enumerate(layers.from_input.T @ errors.T):
-            slopes.embedding[:, column] = np.bincount(inputs, values, len(slopes.embedding))
+        embedded = layers.embedding.take(inputs, axis=0)[:, None]
+        _by_gate(slopes.from_input)[:] = (errors.mT @ embedded).sum(axis=0)
+        lanes = np.ones(inputs.shape[1], errors.dtype)
+        slopes.gate_bias[:, 0] = (lanes @ errors).sum(axis=0).reshape(-1)
+        from_input, of_embedding = _by_gate(layers.from_input), slopes.embedding.reshape(-1)
+        cells = np.arange(of_embedding.size).reshape(slopes.embedding.shape)
+        for symbols, own in zip(inputs, errors, strict=True):
+            passed_on = (own @ from_input).sum(axis=0)
+            np.add.at(of_embedding, cells.take(symbols, axis=0).ravel(), passed_on.ravel())
+
+
+def _output_weights(layers: Layers) -> np.ndarray:
+    """Per class, a column for the logit of every class and then for that of each of its members."""
+    to_class = np.broadcast_to(layers.to_class, (len(layers.to_class), *layers.to_class.shape))
+    return np.concatenate([to_class, layers.to_member], axis=1).mT.copy()
 
 
 class _Prediction:
-    """Both softmaxes for some states, which are put in the ``order`` of their target's class."""
+    """Both softmaxes for some states, which are put in the ``order`` of their target's class.
+
+    With ``_output_weights``, one small matrix product per class serves both.
+    """
 
-    def __init__(self, layers: Layers, states: list[np.ndarray], targets: np.ndarray):
-        n_classes, class_size, width = layers.to_member.shape
-        self.layers, self.order = layers, np.argsort(targets, kind="stable")
+    def __init__(self, weights: np.ndarray, states: list[np.ndarray], targets: np.ndarray):
+        n_classes, width, n_logits = weights.shape
+        class_size = n_logits - n_classes
+        self.weights, self.order = weights, np.argsort(targets, kind="stable")
         targets = targets.take(self.order).astype(np.intp)
         classes = targets // class_size
         bounds = classes.searchsorted(np.arange(n_classes + 1))
         self.runs = [slice(*run) for run in pairwise(bounds.tolist())]
-        inputs = np.ones((len(targets), width), layers.to_class.dtype)
+        inputs = np.ones((len(targets), width), weights.dtype)
         np.concatenate(states, out=inputs[:, :-1])
-        self.inputs = inputs.take(self.order, axis=0)
-        member_logits = np.empty((class_size, len(targets)), inputs.dtype)
-        for weights, run in zip(layers.to_member, self.runs, strict=True):
-            np.matmul(weights, self.inputs[run].T, out=member_logits[:, run])
-        self.of_member = _Softmax(member_logits, targets - classes * class_size)
-        self.of_class = _Softmax(layers.to_class @ self.inputs.T, classes)
+        self.inputs = inputs = inputs.take(self.order, axis=0)
+        logits = _aligned((len(targets), n_logits), inputs.dtype)
+        for own, run in zip(weights, self.runs, strict=True):
+            np.dot(inputs[run], own, out=logits[run])
+        columns = np.stack([classes, n_classes + targets - classes * class_size])
+        self.softmaxes = _Softmaxes(logits, n_classes, columns)
 
     def log_probabilities(self) -> np.ndarray:
-        return self.of_class.log_probabilities() + self.of_member.log_probabilities()
+        return self.softmaxes.log_probabilities().sum(axis=0)
 
     def backward(self, slopes: Layers) -> np.ndarray:
         """Set the output layers of ``slopes``; return the states' errors in their first order."""
-        class_errors = self.of_class.errors()
-        slopes.to_class[:] = class_errors @ self.inputs
-        errors = class_errors.T @ self.layers.to_class[:, :-1]
-        member_errors, from_members = self.of_member.errors(), np.empty_like(errors)
-        for number, run in enumerate(self.runs):
-            of_run = member_errors[:, run]
-            np.matmul(of_run, self.inputs[run], out=slopes.to_member[number])
-            np.matmul(of_run.T, self.layers.to_member[number, :, :-1], out=from_members[run])
-        errors += from_members
+        of_logits, to_state = self.softmaxes.errors(), self.weights.mT[:, :, :-1].copy()
+        by_class = np.empty_like(self.weights)
+        errors = _aligned((len(self.order), to_state.shape[2]), to_state.dtype)
+        for run, weights, own_slopes in zip(self.runs, to_state, by_class, strict=True):
+            np.dot(self.inputs[run].T, of_logits[run], out=own_slopes)
+            np.dot(of_logits[run], weights, out=errors[run])
+        slopes.to_class[:] = by_class.sum(axis=0).T[: len(self.runs)]
+        slopes.to_member[:] = by_class.mT[:, len(self.runs) :]
         place = np.empty_like(self.order)
         place[self.order] = np.arange(len(place))
         return errors.take(place, axis=0)
 
 
-class _Softmax:
-    """A softmax down each column, for one target per column. It works in the logits' array."""
+class _Softmaxes:
+    """Two softmaxes along each row, left and right of ``cut``. They work in the logits' array.
+
+    ``targets`` has a line for each of the two, with the column of every row's target.
+    """
 
-    def __init__(self, logits: np.ndarray, targets: np.ndarray):
-        self.cells = targets * len(targets) + np.arange(len(targets))
-        if np.abs(peaks := logits.max(axis=0)).max() > _SAFE_LOGIT:
-            logits -= peaks
+    def __init__(self, logits: np.ndarray, cut: int, targets: np.ndarray):
+        self.cells = targets + np.arange(0, logits.size, logits.shape[1])
+        self.sides = np.eye(2, dtype=logits.dtype).repeat([cut, logits.shape[1] - cut], axis=1)
         self.target_logits = logits.take(self.cells)
+        if max(logits.max(), -self.target_logits.min()) > _SAFE_LOGIT:
+            for side in (logits[:, :cut], logits[:, cut:]):
+                side -= side.max(axis=1, keepdims=True)
+            self.target_logits = logits.take(self.cells)
         self.odds = np.exp(logits, out=logits)
-        self.totals = self.odds.sum(axis=0)
+        self.totals = np.stack([side @ self.odds.T for side in self.sides])
 
     def log_probabilities(self) -> np.ndarray:
         return self.target_logits - np.log(self.totals)
 
     def errors(self) -> np.ndarray:
-        self.odds *= 1 / self.totals
+        shares = (1 / self.totals).T
+        for first in range(0, len(shares), _TRAINING_LANES):
+            rows = slice(first, first + _TRAINING_LANES)
+            self.odds[rows] *= shares[rows] @ self.sides
         self.odds.reshape(-1)[self.cells] -= 1
         return self.odds
 

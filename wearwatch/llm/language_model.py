@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from wearwatch.functions.literals import double
 from wearwatch.llm.gru import Architecture, Network, Trainer
 from wearwatch.llm.tasks import in_chunks, share
-from wearwatch.llm.words import LOWER_CASE, Words, binaries, flat_bytes, run_sums
+from wearwatch.llm.words import LOWER_CASE, Words, binaries, flat_bytes
 from wearwatch.operators.frames import aggregate, derive
 from wearwatch.operators.joins import spread_join
 from wearwatch.sources.scratch import staged
@@ -113,7 +113,7 @@ def _tokens(texts: pa.Array) -> Words:
     words = Words.of(texts, LOWER_CASE)
     return Words(
         pa.concat_arrays([words.distinct, pa.array([END])]),
-        np.insert(words.codes, words.bounds[1:], len(words.distinct)),
+        np.insert(words.codes, words.bounds[1:], len(words.distinct)).astype(np.intp),
         words.bounds + np.arange(len(words.bounds)),
     )
 
@@ -183,7 +183,7 @@ def _build_lexicon(counts: DataFrame, n_symbols: int, most_bytes: int) -> _Lexic
 
 
 def _encode(shared: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's symbols, and its sums over tokens as if all its ``rare`` words were unseen."""
+    """Each text's symbols, and its sums over tokens as if each ``rare`` word occurred only once."""
     lexicon: _Lexicon = shared.value
     for chunk in in_chunks(batches, _CHUNK_BYTES):
         tokens = _tokens(chunk["text"])
@@ -196,35 +196,45 @@ def _encode(shared: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa
             lexicon.ending_symbols[_endings(tokens.distinct, len(lexicon.ending_symbols))],
         )
         rare = np.flatnonzero((rank == len(lexicon.common)).take(tokens.codes))
-        sequence = symbols.take(tokens.codes)
+        rare_bounds = np.searchsorted(rare, tokens.bounds)
+        # A rare word of a text that is learnt from has been seen at least there.
+        n_own = np.diff(rare_bounds) * ~chunk["held_out"].to_numpy(zero_copy_only=False)
+        own_gain = n_own * log10(1 + 1 / SMOOTHING)
         yield pa.record_batch(
             {
                 "doc_id": chunk["doc_id"],
                 "held_out": chunk["held_out"],
-                "symbols": binaries(sequence, tokens.bounds * 2),
+                "symbols": binaries(symbols.take(tokens.codes), tokens.bounds * 2),
                 "n_tokens": tokens.lengths,
-                "n_known": tokens.total(counts > 0),
-                "log_counts": tokens.total(np.log10(counts + SMOOTHING)),
-                "log_mass": run_sums(np.log10(lexicon.symbol_mass).take(sequence), tokens.bounds),
+                "n_known": tokens.total(counts > 0) + n_own,
+                "log_counts": tokens.total(np.log10(counts + SMOOTHING)) + own_gain,
+                "log_mass": tokens.total(np.log10(lexicon.symbol_mass).take(symbols)),
                 "rare": pa.ListArray.from_arrays(
-                    np.searchsorted(rare, tokens.bounds), tokens.distinct.take(tokens.codes[rare])
+                    rare_bounds, tokens.distinct.take(tokens.codes[rare])
                 ),
             }
         )
 
 
 def _rare_word_gains(encoded: DataFrame, counts: DataFrame) -> DataFrame:
-    """What each row's rare words add for having been seen.
+    """What each row's rare words add for having been seen more often than ``_encode`` took.
 
     The frequent words, which would be this join's hot keys, are served by the lexicon. It cannot
     vouch for words of held-out rows, nor for those too long for it, so their uses are salted.
+    Most of a vocabulary occurs once, and the other uses need not be joined to that part.
     """
     uses = encoded.selectExpr("row", "held_out", "explode(rare) AS token")
     may_be_hot = f"held_out OR octet_length(token) > {_LONGEST_COMMON_WORD}"
     salted = spread_join(uses.where(may_be_hot), counts, "token", spread_by="row")
-    seen = uses.where(f"NOT ({may_be_hot})").join(counts, "token").unionByName(salted)
-    gain = f"sum(log10(1 + n / {double(SMOOTHING)}))"
-    return aggregate(seen, ["row"], n_rare_known="count(n)", rare_gain=gain)
+    others = uses.where(f"NOT ({may_be_hot})")
+    repeated = derive(others.join(counts.where("n > 1"), "token"), held_out="false")
+    smoothing = double(SMOOTHING)
+    return aggregate(
+        repeated.unionByName(salted),
+        ["row"],
+        n_rare_known="count_if(held_out AND n > 0)",
+        rare_gain=f"sum(log10((n + {smoothing}) / (INT(NOT held_out) + {smoothing})))",
+    )
 
 
 def _sequences(symbols: pa.Array) -> tuple[np.ndarray, np.ndarray]:
