@@ -11,6 +11,7 @@ from wearwatch.llm import jobs
 from wearwatch.llm.mixing import mix
 from wearwatch.llm.selection import without_documents
 from wearwatch.llm.simhash import find_near_copies
+from wearwatch.session import small_arrow_batches
 from wearwatch.sources.scratch import staged
 from wearwatch.sources.tables import read_table
 
@@ -19,9 +20,11 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Drop what the quality classifier rejects, after training it on the labelled documents.
 
     Null and empty texts are judged by the classifier's bias. Without labels, all documents stay.
+    The result is stored here, so that Python gets a few megabytes of text at a time in any session.
     """
     score = jobs.quality_of(docs, read_table(spark, sf_dir, "labels"))
-    return docs.where(score >= jobs.MIN_QUALITY)
+    with small_arrow_batches(spark):
+        return staged(docs.where(score >= jobs.MIN_QUALITY))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,8 +75,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply all stages to the ``documents`` table, storing each one's result as Parquet."""
-    *selections, (_, export) = STAGES
-    docs = read_table(spark, sf_dir, "documents")
+    (_, select_and_store), *selections, (_, export) = STAGES
+    docs = select_and_store(spark, read_table(spark, sf_dir, "documents"), sf_dir)
     for _, select in selections:
         docs = staged(select(spark, docs, sf_dir))
     return staged(export(spark, docs, sf_dir, out_dir))

@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from wearwatch.llm.postings import Postings, Windows, find_passages
-from wearwatch.llm.tasks import in_chunks, share
+from wearwatch.llm.tasks import gathered, in_chunks, share
 from wearwatch.llm.words import Words, bounds_of, keeping_only
+from wearwatch.session import small_arrow_batches
 
 _WORD_CHARACTERS = keeping_only(ascii_lowercase + digits)
 
@@ -57,7 +58,8 @@ class PhraseIndex:
         """
         texts = docs.selectExpr("BIGINT(doc_id) AS doc_id", "text")
         rows = texts.mapInArrow(partial(_segments, segment_bytes), from_arrow_schema(_ROWS))
-        rows.write.options(**_WRITE_OPTIONS).parquet(folder)
+        with small_arrow_batches(docs.sparkSession):
+            rows.write.options(**_WRITE_OPTIONS).parquet(folder)
         return cls(docs.sparkSession, folder)
 
     def documents(self) -> DataFrame:
@@ -122,7 +124,8 @@ class PhraseIndex:
 
 def _segments(segment_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     first_segment = TaskContext.get().partitionId() << 32
-    for segment, chunk in enumerate(in_chunks(batches, segment_bytes), first_segment):
+    chunks = in_chunks(gathered(batches, segment_bytes), segment_bytes)
+    for segment, chunk in enumerate(chunks, first_segment):
         words = Words.of(chunk["text"], _WORD_CHARACTERS)
         whole = [0, len(chunk)]
         yield _segment_rows(

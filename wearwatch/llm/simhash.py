@@ -21,6 +21,7 @@ from wearwatch.llm.components import connected_components
 from wearwatch.llm.tasks import map_texts
 from wearwatch.operators.frames import aggregate, derive
 from wearwatch.operators.joins import lookup, spread_join
+from wearwatch.session import small_arrow_batches
 from wearwatch.sources.scratch import staged
 
 SEED = 42
@@ -50,7 +51,9 @@ def find_near_copies(
     can be reached over links, null only if all of them are. Only distinct fingerprints are
     compared, so a flood of copies costs no more than one of them. Other columns are ignored.
     """
-    prints = staged(docs.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint")))
+    prints = docs.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint"))
+    with small_arrow_batches(docs.sparkSession):
+        prints = staged(prints)
     distinct = staged(aggregate(prints, ["fingerprint"], first_id="min(doc_id)", n="count(*)"))
     links = close_pairs(distinct.select("fingerprint"), max_distance, bucket_size)
     roots = connected_components(links)

@@ -48,6 +48,27 @@ def in_chunks(
         _return_freed_memory()
         for rows in even_slices(_sizes(batch["text"]), chunk_bytes):
             yield batch[rows]
+    _return_freed_memory()
+
+
+def gathered(batches: Iterable[pa.RecordBatch], text_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Join consecutive batches for as long as their ``text`` columns stay below ``text_bytes``."""
+    waiting, total = [], 0
+
+    def joined() -> pa.RecordBatch:
+        whole = pa.concat_batches(waiting)
+        waiting.clear()
+        return whole
+
+    for batch in batches:
+        size = int(_sizes(batch["text"]).sum())
+        if waiting and total + size >= text_bytes:
+            yield joined()
+            total = 0
+        waiting.append(batch)
+        total += size
+    if waiting:
+        yield joined()
 
 
 def map_texts(text: Column | str, model: Callable[[pa.Array], pa.Array], returns: str) -> Column:
@@ -63,9 +84,12 @@ def map_texts(text: Column | str, model: Callable[[pa.Array], pa.Array], returns
 
 
 def _return_freed_memory() -> None:
-    """Workers outlive their tasks, and each allocator would otherwise hold on to its own peak."""
+    """Workers outlive their tasks, and each allocator would otherwise hold on to its own peak.
+
+    Arrow's own keeps much of it even when asked, so from here on Arrow shares NumPy's allocator.
+    """
     pa.default_memory_pool().release_unused()
-    pa.system_memory_pool().release_unused()
+    pa.set_memory_pool(pa.system_memory_pool())
 
 
 def _sizes(texts: pa.Array) -> np.ndarray:

@@ -34,7 +34,7 @@ from wearwatch.llm import vbyte
 from wearwatch.llm.tasks import in_chunks, share
 from wearwatch.llm.tokenizing import DocumentEncoder
 from wearwatch.llm.words import binaries, bounds_of
-from wearwatch.session import shuffle_partitions
+from wearwatch.session import shuffle_partitions, small_arrow_batches
 from wearwatch.sources.folders import full_uri
 from wearwatch.sources.tables import small_table
 
@@ -109,7 +109,8 @@ def write_token_files(
     written = ordered.mapInArrow(
         partial(_write_shard, share(encoder), uri), "file string, n_docs long, n_tokens long"
     )
-    listing = [shard.asDict() for shard in sorted(written.collect())]
+    with small_arrow_batches(docs.sparkSession):
+        listing = [shard.asDict() for shard in sorted(written.collect())]
     draft = _draft_name(root)
     with files.open_output_stream(draft) as file:
         file.write(json.dumps({"end_id": encoder.end_id, "shards": listing}, indent=1).encode())
