@@ -98,6 +98,18 @@ def write_empty_fleet(folder: Path) -> str:
     return deliver_models(folder)
 
 
+def odd_readings() -> dict[str, list[dict]]:
+    """Logs in which every row has the same kind of dirt."""
+    log = [reading(1, seq, level=8.0 + seq % 7, fail=seq % 5 == 0) for seq in range(150)]
+    return {
+        "none": [],
+        "repeated": log + log,
+        "unlabelled": [row | {"fail": None} for row in log],
+        "modeless": [row | {"preset_1": None} for row in log],
+        "blank": [row | dict.fromkeys(FLEET_SENSORS) for row in log],
+    }
+
+
 def write_awkward_fleet(folder: Path) -> str:
     """A fleet with every kind of dirt at a high rate, and a machine with most of the rows.
 

@@ -1,15 +1,18 @@
-"""Shrinking size limits, running DuckDB over a data folder, and comparing tables."""
+"""Shrinking size limits, counting reads, running DuckDB on a data folder, and comparing tables."""
 
+from collections.abc import Callable
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from wearwatch.operators import joins, quantiles, series, slices
+from wearwatch.plans import evaluation
 from wearwatch.sources import scratch
 
 
@@ -17,6 +20,7 @@ def cut_thinly(patch: pytest.MonkeyPatch) -> None:
     """Cut even short series into many slices."""
     patch.setattr(slices, "MIN_SLICE_ROWS", 24)
     patch.setattr(slices, "MARKS_PER_SLICE", 10)
+    patch.setattr(evaluation, "PLANNING_SHARE", 0.5)
 
 
 def pretend_huge(patch: pytest.MonkeyPatch) -> None:
@@ -30,6 +34,21 @@ def pretend_huge(patch: pytest.MonkeyPatch) -> None:
     patch.setattr(quantiles, "SMALL_BUCKET", 8)
 
 
+def rows_read_by_stage(spark: SparkSession, job: Callable[[], DataFrame]) -> list[int]:
+    """Compute a job's result, and tell how many rows each of its stages took from files."""
+    context, tag = spark.sparkContext, uuid4().hex
+    context.addJobTag(tag)
+    try:
+        job().collect()
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    parts = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    stages = sorted({stage for part in parts for stage in part.stageIds})
+    return [core.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages]
+
+
 def run_sql(data_dir: str | Path, sql: str, **tables: pa.Table) -> pa.Table:
     """Run a statement with the folder's tables, and any given ones, as views."""
     with duckdb.connect() as connection:

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from tests.fleets import START, deliver
+from tests.fleets import START, deliver, deliver_models, odd_readings
 from tests.support import assert_same_table, frame, run_sql, sql_frame, tuples
 from wearwatch.learning import isotonic
 from wearwatch.plans import classifiers_sql, evaluation, evaluation_sql
@@ -42,6 +42,15 @@ def test_any_number_of_versions_can_be_compared(spark, awkward_fleet, tmp_path):
     assert_same_table(evaluation.model_version_comparison(spark, data_dir), expected)
 
 
+@pytest.mark.usefixtures("thin_slices")
+@pytest.mark.parametrize("kind", odd_readings())
+def test_versions_are_compared_on_odd_readings(spark, tmp_path, kind):
+    deliver(tmp_path, "readings", odd_readings()[kind])
+    data_dir = deliver_models(tmp_path)
+    expected = run_sql(data_dir, evaluation_sql.MODEL_VERSION_COMPARISON)
+    assert_same_table(evaluation.model_version_comparison(spark, data_dir), expected)
+
+
 def score_log(folder, scores: list[tuple]) -> str:
     rows = [
         {"score_id": i, "scorer": scorer, "scored_at": START, "prob_pos": p, "true_class": y}

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tests.fleets import deliver, reading
+from tests.support import rows_read_by_stage
 from wearwatch.columns import CYCLE, MACHINE, Layout
 from wearwatch.operators import joins
 from wearwatch.operators.joins import lookup, without_keys_of
@@ -111,6 +112,13 @@ def test_versions_are_scored_by_code_short_enough_to_be_compiled(spark, fleet, c
     assert max(map(int, sizes)) < 7_000
 
 
+def test_the_margins_of_all_versions_are_read_only_to_be_counted_and_ranked(spark, fleet):
+    n_readings = read_table(spark, fleet, "readings").count()
+    reads = rows_read_by_stage(spark, lambda: evaluation.model_version_comparison(spark, fleet))
+    assert sum(n_rows > n_readings for n_rows in reads) == 2
+    assert reads.count(read_table(spark, fleet, "saved_models").count()) == 2
+
+
 def test_more_machines_make_more_tasks_and_not_larger_ones(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("wearwatch.operators.series.SHORT_ROWS_PER_TASK", 100)
     rows = [reading(machine, seq, level=seq) for machine in range(400) for seq in range(5)]

@@ -107,6 +107,20 @@ def test_slices_do_not_grow_with_the_table(spark, monkeypatch):
     assert len(slices.marks.first()[0]) < 8_800
 
 
+@pytest.mark.parametrize("n_rows", [None, 2_000_000])
+def test_cuts_from_a_share_of_the_rows_fit_the_whole_table(spark, monkeypatch, n_rows):
+    monkeypatch.setattr(slicing, "MAX_SLICE_ROWS", 10_000)
+    rows = spark.range(2_000_000).toDF("seq")
+    drawn = rows.sample(0.01, seed=1)
+    slices = Slices.plan(drawn, [], share=0.01, n_rows=n_rows)
+    sizes = slices.assign(rows).groupBy("_slice").count()
+    n_slices, largest = sizes.selectExpr("count(*)", "max(count)").first()
+    assert 150 < n_slices < 250 and largest < 20_000
+    assert slices.mostly_long and not slices.crowded
+    flooded = derive(drawn, seq="IF(seq % 5 = 0, 0, seq)")
+    assert Slices.plan(flooded, [], share=0.01, n_rows=n_rows).crowded
+
+
 def test_series_are_short_by_their_rows_and_long_ones_come_in_lots(spark, monkeypatch):
     monkeypatch.setattr(series, "SHORT_ROWS", 5)
     monkeypatch.setattr(series, "LONG_SERIES_PER_LOT", 4)
