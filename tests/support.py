@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from wearwatch.operators import joins, quantiles, series, slices
-from wearwatch.plans import evaluation
+from wearwatch.plans import evaluation, signals
 from wearwatch.sources import scratch
 
 
@@ -21,6 +21,7 @@ def cut_thinly(patch: pytest.MonkeyPatch) -> None:
     patch.setattr(slices, "MIN_SLICE_ROWS", 24)
     patch.setattr(slices, "MARKS_PER_SLICE", 10)
     patch.setattr(evaluation, "PLANNING_SHARE", 0.5)
+    patch.setattr(signals, "PLANNING_SHARE", 0.5)
 
 
 def pretend_huge(patch: pytest.MonkeyPatch) -> None:

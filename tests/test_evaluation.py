@@ -8,7 +8,7 @@ import pytest
 from tests.fleets import START, deliver, deliver_models, odd_readings
 from tests.support import assert_same_table, frame, run_sql, sql_frame, tuples
 from wearwatch.learning import isotonic
-from wearwatch.plans import classifiers_sql, evaluation, evaluation_sql
+from wearwatch.plans import classifiers_sql, evaluation, evaluation_sql, signals, signals_sql
 from wearwatch.plans.classifiers import probability_recalibration
 from wearwatch.plans.common_sql import SCORED_HISTORY
 
@@ -51,6 +51,13 @@ def test_versions_are_compared_on_odd_readings(spark, tmp_path, kind):
     assert_same_table(evaluation.model_version_comparison(spark, data_dir), expected)
 
 
+@pytest.mark.parametrize("kind", odd_readings())
+def test_features_are_ranked_on_odd_readings(spark, tmp_path, kind):
+    data_dir = deliver(tmp_path, "readings", odd_readings()[kind])
+    expected = run_sql(data_dir, signals_sql.FEATURE_AUC_RANKING)
+    assert_same_table(signals.feature_auc_ranking(spark, data_dir), expected)
+
+
 def score_log(folder, scores: list[tuple]) -> str:
     rows = [
         {"score_id": i, "scorer": scorer, "scored_at": START, "prob_pos": p, "true_class": y}

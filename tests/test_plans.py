@@ -10,7 +10,7 @@ from wearwatch.columns import CYCLE, MACHINE, Layout
 from wearwatch.operators import joins
 from wearwatch.operators.joins import lookup, without_keys_of
 from wearwatch.operators.series import series_features, surroundings
-from wearwatch.plans import baselines, classifiers, evaluation, features, sampling, scoring
+from wearwatch.plans import baselines, classifiers, evaluation, features, sampling, scoring, signals
 from wearwatch.sources.tables import read_table
 
 
@@ -119,6 +119,13 @@ def test_the_margins_of_all_versions_are_read_only_to_be_counted_and_ranked(spar
     assert reads.count(read_table(spark, fleet, "saved_models").count()) == 2
 
 
+def test_features_are_read_once_for_the_cuts_and_once_to_be_ranked(spark, fleet, monkeypatch):
+    stored = signals._fleet_features(spark, fleet)
+    monkeypatch.setattr(signals, "_fleet_features", lambda *_: stored)
+    reads = rows_read_by_stage(spark, lambda: signals.feature_auc_ranking(spark, fleet))
+    assert reads.count(stored.count()) == 2
+
+
 def test_more_machines_make_more_tasks_and_not_larger_ones(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("wearwatch.operators.series.SHORT_ROWS_PER_TASK", 100)
     rows = [reading(machine, seq, level=seq) for machine in range(400) for seq in range(5)]

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wearwatch.columns import FLEET_SENSORS, LOAD, MACHINE, MODEL_FEATURES, Layout
 from wearwatch.functions.literals import string, strings
-from wearwatch.operators.curves import area_under_roc, plan_by_score
+from wearwatch.operators.curves import PLANNING_SHARE, area_under_roc, plan_by_score
 from wearwatch.operators.features import essentials, fit_features
 from wearwatch.operators.frames import aggregate, derive
 from wearwatch.operators.series import with_sensor_std
 from wearwatch.operators.slices import Slices
 from wearwatch.plans.features import model_matrix
+from wearwatch.sources.scratch import cached
 from wearwatch.sources.tables import read_table
 
 TREND_STEPS = 10
@@ -98,13 +99,10 @@ def feature_auc_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     An AUC far below 0.5 separates as well as one far above it.
     """
     features = with_sensor_std(_fleet_features(spark, data_dir), FLEET_SENSORS)
-    values = ", ".join(f"DOUBLE({name})" for name in RANKED_FEATURES)
-    scores = (
-        features.where("verge_of_failing IS NOT NULL")
-        .selectExpr("verge_of_failing AS label", f"posexplode(array({values})) AS (i, score)")
-        .where("score IS NOT NULL")
-    )
-    areas = area_under_roc(scores, plan_by_score(scores, ["i"]))
+    # The draw only places the cuts between tasks. Every labelled value is ranked.
+    with cached(_as_scores(features.sample(PLANNING_SHARE, seed=1))) as drawn:
+        slices = plan_by_score(drawn, ["i"], PLANNING_SHARE)
+    areas = area_under_roc(_as_scores(features), slices)
 
     # One entry per feature, so that those without values are listed and ranks need no self-join.
     entry = "struct(i, struct(n_positive + n_negative AS n_rows, auc))"
@@ -117,6 +115,16 @@ def feature_auc_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _as_scores(features: DataFrame) -> DataFrame:
+    """One row per labelled reading and value, with the feature's number as ``i``."""
+    values = ", ".join(f"DOUBLE({name})" for name in RANKED_FEATURES)
+    return (
+        features.where("verge_of_failing IS NOT NULL")
+        .selectExpr("verge_of_failing AS label", f"posexplode(array({values})) AS (i, score)")
+        .where("score IS NOT NULL")
+    )
+
+
 def _fleet_features(spark: SparkSession, data_dir: str) -> DataFrame:
     layout = Layout()
     features, _ = fit_features(essentials(read_table(spark, data_dir, "readings"), layout), layout)
