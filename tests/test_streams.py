@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 from tests import brute_force
 from tests.fleets import deliver, deliver_models, reading
 from tests.spreadsheets import plain_log, upload
-from tests.support import assert_same_table, frame, run_sql, sql_frame, tuples
+from tests.support import assert_same_table, frame, rows_read_by_stage, run_sql, sql_frame, tuples
 from wearwatch.columns import CYCLE, MODEL_TERMS
 from wearwatch.learning.online import LEAST_PRECISION
 from wearwatch.learning.store import load_model
@@ -93,6 +93,39 @@ def test_each_path_holds_its_newest_usable_upload(spark, tmp_path):
     assert stored.every_row().count() == 3
 
 
+def land(spark, folder, *uploads: dict):
+    data_dir = deliver(folder / "data", "workbooks", uploads)
+    return landing.stream_workbook_upsert(spark, data_dir, folder / "out")
+
+
+def test_a_new_upload_does_not_read_the_stored_rows(spark, tmp_path):
+    land(spark, tmp_path, upload(1, "a", plain_log(*[1.5] * 1_200)), upload(2, "b", plain_log(2.5)))
+    newer = upload(3, "b", plain_log(3.5))
+    assert 0 < sum(rows_read_by_stage(spark, lambda: land(spark, tmp_path, newer).limit(0))) < 100
+
+
+def test_replaced_rows_go_at_the_regular_compaction_too(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(landing, "COMPACT_AFTER", 1)
+    land(spark, tmp_path, upload(1, "a", plain_log(1.5, 1.5)), upload(2, "b", plain_log(2.5)))
+    table = land(spark, tmp_path, upload(3, "b", plain_log(3.5)))
+    assert tuples(table, "file_path", "s1") == [("a", 1.5), ("a", 1.5), ("b", 3.5)]
+    stored = UpsertTable.open(spark, f"{tmp_path}/out/workbook_rows", ["workbook_id", "seq"])
+    current = UpsertTable.open(spark, f"{tmp_path}/out/current_workbooks", ["file_path"])
+    assert tuples(stored.every_row(), "workbook_id") == [(1,), (1,), (3,)]
+    assert tuples(current.every_row(), "workbook_id", "n_rows") == [(1, 2), (3, 1)]
+
+
+def test_uploads_with_repeated_ids_no_path_or_no_content(spark, tmp_path):
+    twice = [upload(1, "a", plain_log(1.5)), upload(2, "b", None)] * 2
+    same_id = [upload(3, "c", plain_log(3.5)), upload(3, "d", b"")]
+    pathless, header_only = upload(4, None, plain_log(4.5)), upload(5, "e", plain_log())
+    table = land(spark, tmp_path, *twice, *same_id, pathless, header_only)
+    expected = [(None, 4.5), ("a", 1.5), ("a", 1.5), ("c", 3.5), ("d", 3.5)]
+    assert tuples(table, "file_path", "s1") == expected
+    rejected = spark.read.parquet(f"{tmp_path}/out/rejected_workbooks/changes")
+    assert tuples(rejected, "workbook_id", "file_path") == [(2, "b"), (3, "d")]
+
+
 def test_state_is_kept_on_disk_and_the_session_is_left_as_it_was(spark, awkward_fleet, tmp_path):
     landing.stream_reading_ingest(spark, awkward_fleet, tmp_path)
     assert "RocksDBStateStoreProvider" in (tmp_path / "progress/offsets/0").read_text()

stream_workbook_upsert: keep the books by row counts per upload

Symptom: Every batch reread the whole stored table, however few uploads it brought, and went over its unpacked sheets five times.
Evidence: Counting the stored rows to decide on compaction was 452,966 of 923,041 rows read for 6,000 uploads. Choosing the newest uploads and sizing them were separate passes over the sheets.
Fix: Count each upload's rows once, and use those counts to choose uploads and to decide on compaction. The rows and their index are now compacted together, so the regular compaction drops replaced rows too.
Effect: at 1 GB of input CPU 507 -> 516 s, shuffle 0.56 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 10.99 -> 8.86 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 37 -> 35 MB; at 6 GB of input CPU 2212 -> 1675 s, shuffle 3.34 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 54.21 -> 44.70 GB, longest task 46 -> 38 s, peak JVM execution memory of a task 58 -> 41 MB; with hot keys, at 1 GB of input CPU 603 -> 468 s, shuffle 0.56 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 10.99 -> 8.86 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 37 -> 35 MB.

@@ -1,5 +1,8 @@
 """Landing readings, workbooks and failure reports as they arrive."""
 
+import sys
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wearwatch.columns import CYCLE, FLEET_SENSORS, PRESETS
@@ -10,9 +13,9 @@ from wearwatch.operators.fleet import LAST_REPORT
 from wearwatch.operators.frames import aggregate, derive
 from wearwatch.operators.series import without_nan
 from wearwatch.sources.folders import output_folder
-from wearwatch.sources.scratch import cached
+from wearwatch.sources.scratch import cached, staged
 from wearwatch.sources.tables import CYCLE_FIELDS, VALUE_FIELDS
-from wearwatch.sources.upserts import UpsertTable
+from wearwatch.sources.upserts import COMPACT_AFTER, UpsertTable
 from wearwatch.sources.workbooks import (
     READING_FIELDS,
     newest_per_path,
@@ -28,6 +31,7 @@ CYCLE_RECORD = (
 )
 _CURRENT = "file_path string, workbook_id bigint, n_rows bigint"
 _REJECTED = "workbook_id bigint, file_path string, status string, reason string"
+_PER_UPLOAD = {"n_rows": "sum(size(rows))", "is_usable": "bool_or(status = 'ok')"}
 
 
 def stream_reading_ingest(
@@ -95,28 +99,41 @@ def stream_workbook_upsert(
 
     Rows are stored per upload in ``workbook_rows``, and ``current_workbooks`` names the upload
     that counts for each path. Changing that one entry replaces all of a path's rows at once.
-    Once replaced rows are the majority, ``workbook_rows`` is compacted without them. Unusable
-    uploads go to ``rejected_workbooks`` and leave the earlier rows in place.
+    Once replaced rows are the majority, and every ``COMPACT_AFTER`` batches, both tables are
+    compacted without them. Unusable uploads go to ``rejected_workbooks`` and leave the earlier rows
+    in place.
     """
     out_dir = output_folder(spark, out_dir, "stream_workbook_upsert")
-    rows = UpsertTable(spark, f"{out_dir}/workbook_rows", READING_FIELDS, ["workbook_id", "seq"])
-    current = UpsertTable(spark, f"{out_dir}/current_workbooks", _CURRENT, ["file_path"])
+    # These two are only compacted together, so the entries of one tell the size of the other.
+    paired = partial(UpsertTable, spark, compact_after=sys.maxsize)
+    rows = paired(f"{out_dir}/workbook_rows", READING_FIELDS, ["workbook_id", "seq"])
+    current = paired(f"{out_dir}/current_workbooks", _CURRENT, ["file_path"])
     rejected = UpsertTable(spark, f"{out_dir}/rejected_workbooks", _REJECTED, ["workbook_id"])
 
     def apply(sheets: DataFrame, batch_no: int) -> None:
+        sizes = staged(aggregate(sheets, ["file_path", "workbook_id"], **_PER_UPLOAD))
         held = current.read().selectExpr("file_path", "workbook_id AS held_id")
-        offered = newest_per_path(sheets.where("status = 'ok'")).join(held, "file_path", "left")
+        offered = newest_per_path(sizes.where("is_usable")).join(held, "file_path", "left")
         with cached(offered.where("held_id IS NULL OR workbook_id > held_id")) as newer:
             rejected.write(rejections(sheets), version=batch_no)
-            accepted = sheets.join(newer.select("workbook_id"), "workbook_id", "left_semi")
+            ids = newer.select("workbook_id")
+            accepted = sheets.join(ids, "workbook_id", "left_semi")
             rows.write(sheet_readings(accepted), version=batch_no)
-            sizes = aggregate(accepted, ["file_path", "workbook_id"], n_rows="sum(size(rows))")
-            current.write(sizes, version=batch_no)
-        (n_current,) = current.read().selectExpr("coalesce(sum(n_rows), 0)").first()
-        if rows.every_row().count() > 2 * n_current:
-            rows.compact(rows.every_row().join(current.read(), "workbook_id", "left_semi"))
+            current.write(sizes.join(ids, "workbook_id", "left_semi"), version=batch_no)
+        is_due = batch_no > 0 and batch_no % COMPACT_AFTER == 0
+        if is_due or _mostly_replaced(current):
+            stored = rows.read() if is_due else rows.every_row()
+            rows.compact(stored.join(current.read(), "workbook_id", "left_semi"))
+            current.compact(current.read())
 
     uploads = pace.read(spark, data_dir, "workbooks").drop("uploaded_at")
     paths = pace.maintain(current, unpack(uploads), out_dir, apply)
     stored = rows.every_row()
     return stored.join(paths, "workbook_id").select("file_path", *stored.columns)
+
+
+def _mostly_replaced(current: UpsertTable) -> bool:
+    """Whether the outdated entries of ``current_workbooks`` stand for more rows than the others."""
+    stored = current.every_row().selectExpr("n_rows AS n_stored")
+    both = stored.unionByName(current.read(), allowMissingColumns=True)
+    return bool(both.selectExpr("sum(n_stored) > 2 * sum(n_rows)").first()[0])
